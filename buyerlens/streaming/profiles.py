@@ -1,0 +1,56 @@
+"""One current profile per region and user, from snapshots that arrive in any order."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from buyerlens.operators.examples import fill_profiles
+from buyerlens.settings import TEXT_FEATURES
+from buyerlens.sources.tables import read_table
+from buyerlens.sources.versioned import VersionedTable
+from buyerlens.sources.workspace import new_workspace
+from buyerlens.streaming.landing import Feed, replay, start_batches
+
+PROFILE_FEATURES = (*TEXT_FEATURES, "tenure_months", "visits_30d")
+
+_USER = ["grass_region", "user_id"]
+_RECENCY = ["grass_date", "loaded_at"]
+
+
+def stream_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the snapshots through the profile job, and return its table."""
+    snapshots = read_table(spark, data_dir, "profile_snapshots")
+    output = new_workspace(spark, "profiles")
+    replay(lambda stream: start_latest_profiles(stream, output), Feed(snapshots, "loaded_at"))
+    return profile_table(snapshots, output).read()
+
+
+def profile_table(
+    snapshots: DataFrame, output: str, features: Sequence[str] = PROFILE_FEATURES
+) -> VersionedTable:
+    """The job's table, whose column types are those of ``snapshots``."""
+    schema = snapshots.select(*_USER, *_RECENCY, *features).schema
+    return VersionedTable(snapshots.sparkSession, f"{output}/profiles", schema, "grass_region")
+
+
+def start_latest_profiles(
+    snapshots: DataFrame, output: str, features: Sequence[str] = PROFILE_FEATURES
+) -> StreamingQuery:
+    """Upsert each known user's row of the newest day, then of the latest load.
+
+    Remaining ties go to the greater features. Keeping a maximum makes order and repeats irrelevant,
+    and lets Spark reduce the guest account's rows before they are shuffled.
+    """
+    table = profile_table(snapshots, output, features)
+    known = fill_profiles(snapshots.where(F.isnotnull("user_id")), features)
+
+    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        profile = F.max(F.struct(*_RECENCY, *features)).alias("profile")
+        return stored.unionByName(arrived).groupBy(*_USER).agg(profile).select(*_USER, "profile.*")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id, newest)
+
+    return start_batches(known.select(table.schema.names), upsert, output)
