@@ -93,7 +93,10 @@ class Ensembles:
         return self._with_reading(rows, "running_margins", "double")
 
     def with_credits(self, rows: DataFrame) -> DataFrame:
-        """Add ``credits``: per feature, how much the moves that it decided changed the margin."""
+        """Add ``credits``: per feature, how much the moves that it decided changed the margin.
+
+        One more entry at the end holds the moves out of nodes that test nothing.
+        """
         return self._with_reading(rows, "credits", "double")
 
     def with_stops(self, rows: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def explain_margins(profiles: DataFrame, ensembles: Ensembles) -> DataFrame:
         f"from_{name}": F.zeroifnull(F.get("credits", index))
         for index, name in enumerate(ensembles.features)
     }
-    numbers = {"margin": sum(parts.values())} | parts
+    undecided = F.zeroifnull(F.get("credits", len(ensembles.features)))
+    numbers = {"margin": sum(parts.values(), undecided)} | parts
     credited = ensembles.with_credits(ensembles.pair(profiles).join(bases, "model_id", "left"))
     rounded = [rounded_margin(number).alias(name) for name, number in numbers.items()]
     return credited.select("model_id", "user_id", *rounded)

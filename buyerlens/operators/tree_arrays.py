@@ -33,7 +33,7 @@ def compile_trees(
         *(_tests(nodes, feature == index, name in texts) for index, name in enumerate(features))
     )
     n_codes = [len(values) + 1 for values in levels]
-    paths = _trace(nodes, feature.clip(min=0), n_codes, np.hstack(goes_left))
+    paths = _trace(nodes, feature, n_codes, np.hstack(goes_left))
     if paths is None:
         return None
     tree, node, allowed, credits = paths
@@ -102,14 +102,16 @@ def _trace(nodes: pa.Table, feature: np.ndarray, n_codes: Sequence[int], goes_le
     left, right = (locate((tree_no << 32) + nodes[no].to_numpy()) for no in ("left_no", "right_no"))
     feature_of_code = np.repeat(np.arange(len(n_codes)), n_codes)
     roots = locate(np.unique(tree_no) << 32)
-    allowed, credits = np.ones((len(roots), sum(n_codes)), bool), np.zeros((len(roots), len(n_codes)))
+    allowed = np.ones((len(roots), sum(n_codes)), bool)
+    # The last column takes the moves of nodes without a feature, which send every code right.
+    credits = np.zeros((len(roots), len(n_codes) + 1))
     start = (np.arange(len(roots)), roots, allowed, credits)
     ended, under_way = [_some(start, roots == NO_NODE)], [_some(start, roots != NO_NODE)]
     while any(len(paths[0]) for paths in under_way):
         if sum(len(paths[0]) for paths in ended + under_way) > 2 * len(nodes):
             return None
         tree, node, allowed, credits = map(np.concatenate, zip(*under_way))
-        tested, under_way = feature_of_code == feature[node, None], []
+        tested, under_way = feature_of_code == feature[node, None].clip(min=0), []
         for child, taken in ((left[node], goes_left[node]), (right[node], ~goes_left[node])):
             narrowed, gained = allowed & (taken | ~tested), credits.copy()
             gained[np.arange(len(node)), feature[node]] += value[child] - value[node]

@@ -18,19 +18,20 @@ def read_by_joins(
 ) -> DataFrame:
     """The ``reading`` for each distinct (``model_id``, ``profile``), as ``tree_arrays`` gives it."""
     features = profiles.schema["profile"].dataType.names
+    deciders = [*features, None]
     nodes = nodes.select(*_ADDRESS, F.struct(*_NODE).alias("reached"))
     walkers = (
         profiles.join(trees, "model_id")
         .withColumn("node_no", F.lit(0))
         .join(nodes, _ADDRESS, "left")
         .withColumnRenamed("reached", "node")
-        .withColumn("credits", F.array_repeat(F.lit(0.0), len(features)))
+        .withColumn("credits", F.array_repeat(F.lit(0.0), len(deciders)))
     )
     moves = F.coalesce(F.col("reached.node_no") > F.col("node.node_no"), F.lit(False))
     gain = F.col("reached.value") - F.col("node.value")
     credited = [
-        F.col("credits")[index] + F.when(F.col("node.feature") == name, gain).otherwise(0.0)
-        for index, name in enumerate(features)
+        F.col("credits")[index] + F.when(F.col("node.feature").eqNullSafe(name), gain).otherwise(0.0)
+        for index, name in enumerate(deciders)
     ]
     stopped = []
     while not stopped or not walkers.isEmpty():
@@ -45,7 +46,7 @@ def read_by_joins(
     readings = {
         "margin": F.array(F.sum(value)),
         "running_margins": _in_tree_order(F.col("so_far")),
-        "credits": F.array(*[F.sum(F.col("credits")[index]) for index in range(len(features))]),
+        "credits": F.array(*[F.sum(F.col("credits")[index]) for index in range(len(deciders))]),
         "stops": _in_tree_order(F.coalesce("node.node_no", F.lit(NO_NODE))),
     }
     ends = union_sources(stopped).withColumn("so_far", so_far)
