@@ -24,6 +24,11 @@ def categories_of(snapshots: DataFrame) -> list[str]:
     return [name.removeprefix(LABEL_PREFIX) for name in names]
 
 
+def unknown_categories(snapshots: DataFrame, categories: Iterable[str]) -> list[str]:
+    """Those of the ``categories`` that have no label column."""
+    return [category for category in categories if label_name(category) not in snapshots.columns]
+
+
 def label_of(snapshots: DataFrame, category: str) -> Column:
     """A category's label as a 32-bit integer, or null where the value has no such reading.
 

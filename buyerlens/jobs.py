@@ -1,143 +1,103 @@
 """Every job that can be started by name, with a session and the folder of its tables."""
 
-from buyerlens.plans.audiences.campaigns import (
-    approx_audience_cutoffs,
-    audience_overlap,
-    best_category_per_user,
-    export_top_audiences,
-    merge_current_scores,
-)
-from buyerlens.plans.balance.history import approx_window_reach, window_ratio_backfill
-from buyerlens.plans.balance.reports import (
-    class_ratio_report,
-    positive_share_report,
-    segment_positive_rates,
-    window_class_ratio,
-    window_day_audit,
-)
-from buyerlens.plans.balance.requests import run_requested_windows
-from buyerlens.plans.evaluation.areas import (
-    binned_auc,
-    bootstrap_pr_auc_interval,
-    compare_successive_runs,
-    segment_auc,
-    write_model_summaries,
-)
-from buyerlens.plans.evaluation.audits import served_score_quality, split_audit
-from buyerlens.plans.evaluation.calibration import (
-    calibration_after_downsampling,
-    fit_sigmoid_calibration,
-)
-from buyerlens.plans.evaluation.decisions import (
-    choose_decision_threshold,
-    lift_by_decile,
-    roc_pr_curves,
-)
-from buyerlens.plans.features.profiles import (
-    assemble_feature_vectors,
-    feature_bin_edges,
-    feature_drift,
-)
-from buyerlens.plans.scoring.inspection import (
-    evaluate_saved_models,
-    explain_scores,
-    loss_by_boosting_round,
-    permutation_importance,
-)
-from buyerlens.plans.scoring.maintenance import models_needing_retraining, refresh_leaf_values
-from buyerlens.plans.scoring.serving import score_daily_snapshots
-from buyerlens.plans.snapshots.events import snapshots_from_events
-from buyerlens.plans.snapshots.loading import (
-    catalog_snapshot_table,
-    labels_to_long,
-    load_daily_snapshot,
-    union_snapshot_sources,
-)
-from buyerlens.plans.snapshots.upkeep import replace_redelivered_days, validate_snapshots
-from buyerlens.plans.training.backfill import resume_category_training
-from buyerlens.plans.training.daily import train_category_models, train_strided_models
-from buyerlens.plans.training.experiments import np_ratio_sweep, walk_forward_backtest
-from buyerlens.plans.training.next_day import fit_save_reload_score, train_region_models
-from buyerlens.plans.training.selection import train_with_early_stopping, tune_tree_settings
-from buyerlens.plans.training_sets.builders import (
-    build_strided_training_sets,
-    build_training_sets,
-    downsample_split_given_ratio,
-    latest_example_per_user,
-    user_level_split,
-)
-from buyerlens.plans.training_sets.rolling import advance_training_window
-from buyerlens.streaming.ingest import stream_snapshot_ingest
-from buyerlens.streaming.profiles import stream_latest_profiles
-from buyerlens.streaming.ratios import stream_daily_class_ratio, stream_rolling_window_ratio
-from buyerlens.streaming.retraining import stream_retrain_and_promote
-from buyerlens.streaming.scoring import stream_score_deliveries, stream_score_outcomes
+from buyerlens.plans.audiences import campaigns
+from buyerlens.plans.balance import history, reports, requests
+from buyerlens.plans.evaluation import areas, audits, calibration, decisions, monitoring
+from buyerlens.plans.features import profiles
+from buyerlens.plans.scoring import inspection, maintenance, serving
+from buyerlens.plans.snapshots import events, loading, upkeep
+from buyerlens.plans.training import backfill, daily, experiments, next_day, publishing, selection
+from buyerlens.plans.training_sets import builders, rolling
+from buyerlens.streaming import current_profiles, ingest, ratios, retraining, scoring
 
-_ALL = (
-    approx_audience_cutoffs,
-    audience_overlap,
-    best_category_per_user,
-    export_top_audiences,
-    merge_current_scores,
-    approx_window_reach,
-    window_ratio_backfill,
-    class_ratio_report,
-    positive_share_report,
-    segment_positive_rates,
-    window_class_ratio,
-    window_day_audit,
-    run_requested_windows,
-    binned_auc,
-    bootstrap_pr_auc_interval,
-    compare_successive_runs,
-    segment_auc,
-    write_model_summaries,
-    served_score_quality,
-    split_audit,
-    calibration_after_downsampling,
-    fit_sigmoid_calibration,
-    choose_decision_threshold,
-    lift_by_decile,
-    roc_pr_curves,
-    assemble_feature_vectors,
-    feature_bin_edges,
-    feature_drift,
-    evaluate_saved_models,
-    explain_scores,
-    loss_by_boosting_round,
-    permutation_importance,
-    models_needing_retraining,
-    refresh_leaf_values,
-    score_daily_snapshots,
-    snapshots_from_events,
-    catalog_snapshot_table,
-    labels_to_long,
-    load_daily_snapshot,
-    union_snapshot_sources,
-    replace_redelivered_days,
-    validate_snapshots,
-    resume_category_training,
-    train_category_models,
-    train_strided_models,
-    np_ratio_sweep,
-    walk_forward_backtest,
-    fit_save_reload_score,
-    train_region_models,
-    train_with_early_stopping,
-    tune_tree_settings,
-    build_strided_training_sets,
-    build_training_sets,
-    downsample_split_given_ratio,
-    latest_example_per_user,
-    user_level_split,
-    advance_training_window,
-    stream_snapshot_ingest,
-    stream_latest_profiles,
-    stream_daily_class_ratio,
-    stream_rolling_window_ratio,
-    stream_retrain_and_promote,
-    stream_score_deliveries,
-    stream_score_outcomes,
-)
+JOBS_BY_TOPIC = {
+    "Snapshots": (
+        loading.load_daily_snapshot,
+        loading.labels_to_long,
+        loading.catalog_snapshot_table,
+        loading.union_snapshot_sources,
+        upkeep.validate_snapshots,
+        upkeep.replace_redelivered_days,
+        upkeep.snapshot_arrival_delays,
+        events.snapshots_from_events,
+    ),
+    "Class balance": (
+        reports.class_ratio_report,
+        reports.positive_share_report,
+        reports.window_day_audit,
+        reports.window_class_ratio,
+        reports.segment_positive_rates,
+        history.window_ratio_backfill,
+        history.approx_window_reach,
+        requests.run_requested_windows,
+    ),
+    "Training sets": (
+        builders.build_training_sets,
+        builders.build_strided_training_sets,
+        builders.downsample_split_given_ratio,
+        builders.user_level_split,
+        builders.latest_example_per_user,
+        rolling.advance_training_window,
+    ),
+    "Features": (
+        profiles.assemble_feature_vectors,
+        profiles.feature_bin_edges,
+        profiles.feature_drift,
+        profiles.single_feature_auc,
+    ),
+    "Training": (
+        daily.train_category_models,
+        daily.train_strided_models,
+        backfill.resume_category_training,
+        next_day.fit_save_reload_score,
+        next_day.train_region_models,
+        selection.train_with_early_stopping,
+        selection.tune_tree_settings,
+        experiments.np_ratio_sweep,
+        experiments.walk_forward_backtest,
+        publishing.publish_model_tables,
+    ),
+    "Evaluation": (
+        areas.write_model_summaries,
+        areas.binned_auc,
+        areas.segment_auc,
+        areas.compare_successive_runs,
+        areas.bootstrap_pr_auc_interval,
+        decisions.roc_pr_curves,
+        decisions.lift_by_decile,
+        decisions.choose_decision_threshold,
+        calibration.calibration_after_downsampling,
+        calibration.fit_sigmoid_calibration,
+        audits.split_audit,
+        audits.served_score_quality,
+        monitoring.score_drift,
+        monitoring.serving_coverage,
+    ),
+    "Stored models": (
+        serving.score_daily_snapshots,
+        inspection.evaluate_saved_models,
+        inspection.loss_by_boosting_round,
+        inspection.explain_scores,
+        inspection.permutation_importance,
+        maintenance.models_needing_retraining,
+        maintenance.refresh_leaf_values,
+    ),
+    "Audiences": (
+        campaigns.export_top_audiences,
+        campaigns.approx_audience_cutoffs,
+        campaigns.best_category_per_user,
+        campaigns.audience_overlap,
+        campaigns.merge_current_scores,
+    ),
+    "Streams": (
+        ingest.stream_snapshot_ingest,
+        ratios.stream_daily_class_ratio,
+        ratios.stream_rolling_window_ratio,
+        current_profiles.stream_latest_profiles,
+        scoring.stream_score_deliveries,
+        scoring.stream_score_outcomes,
+        retraining.stream_retrain_and_promote,
+    ),
+}
 
-JOBS = {job.__name__: job for job in _ALL}
+JOBS = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}

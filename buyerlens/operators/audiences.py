@@ -23,7 +23,9 @@ def valid_scores(served_scores: DataFrame) -> DataFrame:
 def latest_scores(served_scores: DataFrame) -> DataFrame:
     """One valid ``probability`` per category, day and user: the latest, then the highest."""
     latest = F.max(F.struct("scored_at", "probability"))["probability"]
-    return valid_scores(served_scores).groupBy(*SCORING, "user_id").agg(latest.alias("probability"))
+    # This aggregate sorts by its keys, which is much faster with the most varied key first.
+    per_user = valid_scores(served_scores).groupBy("user_id", *SCORING)
+    return per_user.agg(latest.alias("probability"))
 
 
 def in_audience(name: str = "probability") -> Column:
@@ -78,13 +80,14 @@ def best_categories(scores: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("standing")).alias("lowered"), "category", "probability"))
     return (
         with_standing(scores)
-        .groupBy("score_day", "user_id")
+        .groupBy("user_id", "score_day")
         .agg(
             best["category"].alias("category"),
             (-best["lowered"]).alias("standing"),
             best["probability"].alias("probability"),
             F.count("*").cast("int").alias("n_categories"),
         )
+        .select("score_day", "user_id", "category", "standing", "probability", "n_categories")
     )
 
 
@@ -97,7 +100,7 @@ def audience_overlaps(scores: DataFrame) -> DataFrame:
     scores = checkpoint(scores.select(*SCORING, "user_id", in_audience().alias("picked")))
     shared = (
         scores.where("picked")
-        .groupBy("score_day", "user_id")
+        .groupBy("user_id", "score_day")
         .agg(F.sort_array(F.collect_list("category")).alias("members"))
         .where(F.size("members") > 1)
         .groupBy("score_day", "members")

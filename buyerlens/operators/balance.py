@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import categories_of, label_name, labels_of
+from buyerlens.functions.labels import label_name, labels_of, unknown_categories
 from buyerlens.functions.ratios import pn_ratio
 from buyerlens.functions.values import tagged_structs
 from buyerlens.operators.examples import feature_names, fill_profiles, per_class
@@ -50,7 +50,7 @@ def daily_class_ratios(
     The status is ``error`` without a label column, ``no_data`` without rows, and else ``ok``.
     """
     categories = list(dict.fromkeys(categories))
-    unknown = [name for name in categories if name not in categories_of(snapshots)]
+    unknown = unknown_categories(snapshots, categories)
     labeled = snapshots.withColumns({label_name(name): F.lit(None) for name in unknown})
     counts = count_classes(labeled, categories, ["grass_date"])
     requested = small_table(
@@ -88,9 +88,8 @@ def audit_days(
         steps,
         "window_kind string, category string, step_no int, grass_date date",
     )
-    wanted = snapshots.where(F.col("grass_date").isin(sorted({step[-1] for step in steps})))
     status = F.when(F.col("n_rows") == 0, "missing").otherwise("loaded")
-    audit = _with_counts(calendar, count_classes(wanted, categories, ["grass_date"]))
+    audit = _with_counts(calendar, count_classes(snapshots, categories, ["grass_date"]))
     return audit.select(*calendar.columns, *_COUNTS, status.alias("status"))
 
 

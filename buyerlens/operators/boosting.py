@@ -7,30 +7,27 @@ cells, whose number is bounded by the bins however many examples there are.
 """
 
 import math
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Bucketizer, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.logistic import margin_probability
-from buyerlens.functions.values import filled_number, quoted
-from buyerlens.operators.examples import text_and_numeric
-from buyerlens.operators.features import value_counts
+from buyerlens.functions.values import quoted
+from buyerlens.operators.binning import FeatureBins
 from buyerlens.operators.layout import task_slots
-from buyerlens.operators.ranking import exact_quantiles
-from buyerlens.settings import DECISION_THRESHOLD, UNKNOWN, Boosting
+from buyerlens.settings import DECISION_THRESHOLD, Boosting
 from buyerlens.sources.workspace import checkpoint
 
 AGGREGATION_MEMORY_MB = 2048
 
-# A task with fewer cells than the first number spends more time being scheduled than counting.
-_MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 8_000, 2_000_000
+# A task with fewer cells than this spends more time being scheduled than counting.
+_MIN_CELLS_PER_TASK = 8_000
+_MAX_CELLS_PER_TASK = 2_000_000
 
 # Keeping each cell's node between levels costs extra jobs, which pays off only for large tasks.
 _CELLS_PER_TASK_FOR_NODE_CACHE = 500_000
@@ -61,32 +58,33 @@ def bin_examples(
 
     The result can be shared by several fits. With ``validation`` they stop early.
     """
-    texts, numbers = text_and_numeric(train, features)
-    if not texts + numbers:
-        raise ValueError("at least one feature is needed")
-    *binners, assembler = encoder = _learn_encoder(train, texts, numbers, max_bins)
-    rows = train.select("label", *texts, *numbers, F.lit(False).alias("held_out"))
+    bins = FeatureBins.learn(train, features, max_bins)
+    binners, assembler = bins.stages(), bins.assembler()
+    rows = train.select("label", *bins.features, F.lit(False).alias("held_out"))
     if validation is not None:
         rows = rows.unionByName(validation.withColumn("held_out", F.lit(True)).select(rows.columns))
 
     keys = ["held_out", "label", *assembler.getInputCols()]
     binned = PipelineModel(binners).transform(rows)
     cells = checkpoint(binned.groupBy(*keys).agg(F.count("*").alias("weight")))
-    n_cells, n_train = cells.where("not held_out").agg(F.count("*"), F.sum("weight")).collect()[0]
+    n_cells, n_train = cells.where("not held_out").agg(F.count("*"), F.sum("weight")).first()
     if not n_cells:
         raise NothingToTrain("there are no training rows")
     if n_cells < max_bins:
         # MLlib insists on as many rows as a feature has categories; weightless copies add nothing.
         cells = cells.unionByName(cells.withColumn("weight", F.lit(0)))
-    for name in numbers:
-        # Bucketizer marks its output as categories, which would make trees ignore the order.
-        cells = cells.withMetadata(_bin_column(name), {"ml_attr": {"type": "numeric"}})
 
     n_tasks = min(math.ceil(n_cells / _MIN_CELLS_PER_TASK), task_slots(train.sparkSession))
     n_tasks = max(n_tasks, math.ceil(n_cells / _MAX_CELLS_PER_TASK))
-    vectors = assembler.transform(cells.repartition(n_tasks, *keys).sortWithinPartitions(*keys))
-    cells = checkpoint(vectors.select("held_out", "label", "features", "weight"))
-    return BinnedExamples(encoder, cells, n_train, validation is not None, n_cells // n_tasks)
+    in_order = bins.mark_ordered(cells).repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+    vectors = assembler.transform(in_order).select("held_out", "label", "features", "weight")
+    return BinnedExamples(
+        encoder=[*binners, assembler],
+        cells=checkpoint(vectors),
+        n_train=n_train,
+        has_validation=validation is not None,
+        cells_per_task=n_cells // n_tasks,
+    )
 
 
 def fit_trees(binned: BinnedExamples, boosting: Boosting = Boosting()) -> PipelineModel:
@@ -135,65 +133,3 @@ def log_losses(model: PipelineModel, binned: BinnedExamples, held_out: bool) ->
     cells = binned.cells.where(F.col("held_out") == held_out)
     # MLlib reports the deviance, which is twice the log loss.
     return [deviance / 2 for deviance in model.stages[-1].evaluateEachIteration(cells)]
-
-
-def _learn_encoder(
-    train: DataFrame, texts: Sequence[str], numbers: Sequence[str], max_bins: int
-) -> list[Transformer]:
-    words, edges = _learn_bins(train, texts, numbers, max_bins)
-    fills = {name: f"coalesce({quoted(name)}, '{UNKNOWN}')" for name in texts}
-    fills |= {name: f"coalesce(nanvl(double({quoted(name)}), 0D), 0D)" for name in numbers}
-    selected = ", ".join(f"{fill} AS {quoted(_filled_column(name))}" for name, fill in fills.items())
-    stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")]
-    if texts:
-        labels = [words.get(name, [UNKNOWN]) for name in texts]
-        stages.append(
-            StringIndexerModel.from_arrays_of_labels(labels, handleInvalid="keep", **_wiring(texts))
-        )
-    if numbers:
-        splits = [_bucket_bounds(edges.get(name, [])) for name in numbers]
-        stages.append(Bucketizer(splitsArray=splits, **_wiring(numbers)))
-    bins = [_bin_column(name) for name in fills]
-    return [*stages, VectorAssembler(inputCols=bins, outputCol="features")]
-
-
-def _learn_bins(
-    train: DataFrame, texts: Sequence[str], numbers: Sequence[str], max_bins: int
-) -> tuple[dict[str, list[str]], dict[str, list[float]]]:
-    """Fewer than ``max_bins`` words or edges per feature; rarer words share the last bin."""
-    filled = train.withColumns({name: filled_number(name) for name in numbers})
-    counts = checkpoint(value_counts(filled, [*texts, *numbers]))
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("n_rows"), "text")
-    words = (
-        counts.where(F.col("text").isNotNull())
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") < max_bins)
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_list("text")))
-    )
-    edges = exact_quantiles(counts.where(F.col("value").isNotNull()), ["feature"], max_bins)
-    return dict(words.collect()), dict(edges.collect())
-
-
-def _bucket_bounds(edges: Sequence[float]) -> list[float]:
-    """Bounds that put each edge into the bin below it and number the finite bins from 1.
-
-    MLlib infers how often 0 occurs from a sample, and could lose a bin with that number.
-    """
-    above_edges = {math.nextafter(edge, math.inf) for edge in edges}
-    return sorted({-math.inf, -sys.float_info.max, *above_edges, math.inf})
-
-
-def _wiring(features: Sequence[str]) -> dict[str, list[str]]:
-    return {
-        "inputCols": [_filled_column(name) for name in features],
-        "outputCols": [_bin_column(name) for name in features],
-    }
-
-
-def _filled_column(feature: str) -> str:
-    return f"{feature}__filled"
-
-
-def _bin_column(feature: str) -> str:
-    return f"{feature}__bin"

@@ -36,7 +36,7 @@ def pr_auc_intervals(
     seed: int = Sampling.seed,
     block_size: int = POSITIVES_PER_BLOCK,
 ) -> DataFrame:
-    """Per group with both classes: the exact ``pr_auc`` and its 95% interval ``low`` to ``high``."""
+    """Per group with both classes: the exact ``pr_auc`` and a 95% interval ``low``, ``high``."""
     keys, block = list(keys), [*keys, "block"]
     curve = exact_curve(rows, keys)
     blocks = checkpoint(_blocks(curve, keys, block_size))
@@ -94,7 +94,8 @@ def _blocks(curve: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame
 def _draw(seed: pa.Scalar, stretches: pa.ListScalar, resamples: int) -> np.ndarray:
     """Resampled counts, indexed by (leading negatives | positives | tied), stretch, resample."""
     counts = stretches.values.to_numpy().reshape(-1, 3).T
-    return np.random.default_rng(seed.as_py()).poisson(counts[..., None], (*counts.shape, resamples))
+    generator = np.random.default_rng(seed.as_py())
+    return generator.poisson(counts[..., None], (*counts.shape, resamples))
 
 
 def _block_totals(draws: np.ndarray) -> np.ndarray:

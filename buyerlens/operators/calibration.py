@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.labels import class_counts, has_both_classes
@@ -14,7 +14,15 @@ PROBABILITY_BINS = 10
 CLIP_LOW, CLIP_HIGH = 0.000001, 0.999999
 
 _MAX_NEWTON_STEPS = 100
-_STEP_TOLERANCE = 1e-5
+
+# The last step is still taken, which leaves an error of about this tolerance squared.
+_STEP_TOLERANCE = 1e-6
+
+
+def probability_bin() -> Column:
+    """The tenth of the scale, from 0, in which ``probability`` lies; 1 belongs to the last."""
+    tenth = F.floor(F.col("probability") * PROBABILITY_BINS)
+    return F.least(tenth, F.lit(PROBABILITY_BINS - 1)).cast("int")
 
 
 def odds_factors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,11 +46,10 @@ def odds_factors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def calibration_table(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per run and tenth of the probability scale: observed, raw and corrected test rates."""
     raw, factor = F.col("probability"), F.col("odds_factor")
-    bin_no = F.least(F.floor(raw * PROBABILITY_BINS), F.lit(PROBABILITY_BINS - 1)).cast("int")
     return (
         predictions.where(F.col("split") == "test")
         .join(as_lookup(odds_factors(predictions, keys)), list(keys))
-        .groupBy(*keys, bin_no.alias("bin"), "odds_factor")
+        .groupBy(*keys, probability_bin().alias("bin"), "odds_factor")
         .agg(
             F.count("*").alias("n_rows"),
             F.avg("label").alias("observed_rate"),
@@ -66,16 +73,22 @@ def fit_sigmoids(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     fits = checkpoint(_starting_fits(points, keys))
-    is_small = fits_broadcast(fits)
+    is_small, state = fits_broadcast(fits), fits.columns
+    sums, moves = _trial_sums(), _newton_moves()
+    step, size = F.abs("step_a") + F.abs("step_b"), 1 + F.abs("a") + F.abs("b")
+    is_moving = step > _STEP_TOLERANCE * size
     for _ in range(_MAX_NEWTON_STEPS):
         trials = points.join(F.broadcast(fits) if is_small else fits, list(keys))
-        fits = checkpoint(_newton_step(trials, fits.columns))
-        if fits.where(F.abs("step_a") + F.abs("step_b") > _STEP_TOLERANCE).isEmpty():
-            slope = (F.col("a") + F.col("step_a")) / F.col("scale")
-            intercept = F.col("b") + F.col("step_b") - slope * F.col("center")
-            line = slope.alias("slope"), intercept.alias("intercept")
-            return fits.select(*keys, "positives", "negatives", *line, "loss")
-    raise RuntimeError(f"the sigmoids did not converge in {_MAX_NEWTON_STEPS} steps")
+        fits = checkpoint(trials.groupBy(*state).agg(*sums).withColumns(moves).select(*state))
+        if fits.where(is_moving).isEmpty():
+            break
+    else:
+        raise RuntimeError(f"the sigmoids did not converge in {_MAX_NEWTON_STEPS} steps")
+
+    slope = (F.col("a") + F.col("step_a")) / F.col("scale")
+    intercept = F.col("b") + F.col("step_b") - slope * F.col("center")
+    line = slope.alias("slope"), intercept.alias("intercept")
+    return fits.select(*keys, "positives", "negatives", *line, "loss")
 
 
 def _starting_fits(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,15 +110,14 @@ def _starting_fits(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _newton_step(trials: DataFrame, state: Sequence[str]) -> DataFrame:
-    """Try each group's pending step: take it and plan the next, or halve it if the loss rose."""
+def _trial_sums() -> list[Column]:
+    """Aggregates over points: the loss, gradient ``g`` and Hessian ``h`` after the pending step."""
     positives, negatives, n_rows, hits = map(F.col, ("positives", "negatives", "n_rows", "hits"))
-    trial_a, trial_b = F.col("a") + F.col("step_a"), F.col("b") + F.col("step_b")
     x = (F.col("x") - F.col("center")) / F.col("scale")
-    z = trial_a * x + trial_b
+    z = (F.col("a") + F.col("step_a")) * x + F.col("b") + F.col("step_b")
     target = hits * ((positives + 1) / (positives + 2)) + (n_rows - hits) / (negatives + 2)
     residual, curvature = n_rows * sigmoid(z) - target, n_rows * sigmoid(z) * sigmoid(-z)
-    sums = {
+    terms = {
         "trial_loss": (n_rows * softplus(z) - target * z) / (positives + negatives),
         "g_a": residual * x,
         "g_b": residual,
@@ -113,18 +125,19 @@ def _newton_step(trials: DataFrame, state: Sequence[str]) -> DataFrame:
         "h_ab": curvature * x,
         "h_bb": curvature,
     }
-    tried = trials.groupBy(*state).agg(*[F.sum(term).alias(name) for name, term in sums.items()])
+    return [F.sum(term).alias(name) for name, term in terms.items()]
 
-    trial_loss, g_a, g_b, h_aa, h_ab, h_bb = map(F.col, sums)
+
+def _newton_moves() -> dict[str, Column]:
+    """Take the pending step and plan the next one, or halve it if it made the loss rise."""
+    a, b, step_a, step_b, loss = map(F.col, ("a", "b", "step_a", "step_b", "loss"))
+    g_a, g_b, h_aa, h_ab, h_bb = map(F.col, ("g_a", "g_b", "h_aa", "h_ab", "h_bb"))
     determinant = h_aa * h_bb - h_ab * h_ab
-    taken = (trial_loss <= F.col("loss") * (1 + 1e-12)) & (determinant > 0)
-    next_a, next_b = (h_ab * g_b - h_bb * g_a) / determinant, (h_ab * g_a - h_aa * g_b) / determinant
-    return tried.withColumns(
-        {
-            "a": F.when(taken, trial_a).otherwise(F.col("a")),
-            "b": F.when(taken, trial_b).otherwise(F.col("b")),
-            "step_a": F.when(taken, next_a).otherwise(F.col("step_a") / 2),
-            "step_b": F.when(taken, next_b).otherwise(F.col("step_b") / 2),
-            "loss": F.when(taken, trial_loss).otherwise(F.col("loss")),
-        }
-    ).select(*state)
+    taken = (F.col("trial_loss") <= loss * (1 + 1e-12)) & (determinant > 0)
+    return {
+        "a": F.when(taken, a + step_a).otherwise(a),
+        "b": F.when(taken, b + step_b).otherwise(b),
+        "step_a": F.when(taken, (h_ab * g_b - h_bb * g_a) / determinant).otherwise(step_a / 2),
+        "step_b": F.when(taken, (h_ab * g_a - h_aa * g_b) / determinant).otherwise(step_b / 2),
+        "loss": F.when(taken, F.col("trial_loss")).otherwise(loss),
+    }

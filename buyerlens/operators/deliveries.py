@@ -8,6 +8,11 @@ from buyerlens.operators.layout import as_lookup
 _DELIVERY = ["grass_region", "grass_date", "delivery_rank"]
 
 
+def as_originals(snapshots: DataFrame) -> DataFrame:
+    """The rows that first came for their days, marked by a null ``delivery_no``."""
+    return snapshots.withColumn("delivery_no", F.lit(None).cast("int"))
+
+
 def newest_deliveries(rows: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
     """The ``rows`` whose ``delivery_no`` is the day's greatest, also among those of ``rivals``.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.features import value_counts
@@ -19,6 +19,12 @@ _PERIOD = [*_FEATURE, "grass_date"]
 _BIN = ["text", "bin"]
 
 
+def stability_term(share: Column, base_share: Column) -> Column:
+    """One bin's part of the index. Rare and absent bins count as ``MIN_SHARE``."""
+    seen, usual = F.greatest(share, F.lit(MIN_SHARE)), F.greatest(base_share, F.lit(MIN_SHARE))
+    return (seen - usual) * F.log(seen / usual)
+
+
 def stability_indexes(snapshots: DataFrame, base: Lookback, features: Sequence[str]) -> DataFrame:
     """``psi`` per region, feature and day after the consecutive days of ``base``.
 
@@ -53,12 +59,11 @@ def stability_indexes(snapshots: DataFrame, base: Lookback, features: Sequence[s
     with_base = per_period.where(is_base).select(*_FEATURE)
     later_days = per_period.where(~is_base).join(with_base, _FEATURE).select(*_PERIOD, "total")
     expected = shares.where(is_base).select(*_FEATURE, *_BIN, F.col("share").alias("base_share"))
-    seen, usual = (F.greatest(F.max(name), F.lit(MIN_SHARE)) for name in ("share", "base_share"))
     indexes = (
         shares.where(~is_base)
         .unionByName(expected.join(later_days, _FEATURE), allowMissingColumns=True)
         .groupBy(*_PERIOD, *_BIN)
-        .agg(((seen - usual) * F.log(seen / usual)).alias("term"))
+        .agg(stability_term(F.max("share"), F.max("base_share")).alias("term"))
         .groupBy(*_PERIOD)
         .agg(F.sum("term").alias("psi"))
     )

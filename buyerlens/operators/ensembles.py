@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.logistic import rounded_margin
@@ -19,6 +19,7 @@ from buyerlens.functions.values import filled_number, filled_text
 from buyerlens.operators import tree_arrays
 from buyerlens.operators.layout import as_lookup
 from buyerlens.operators.tree_joins import read_by_joins
+from buyerlens.operators.tree_masks import compile_trees
 from buyerlens.operators.unions import union_sources
 from buyerlens.settings import NUMERIC_FEATURES, TEXT_FEATURES
 
@@ -39,7 +40,7 @@ def newest_saves(saved_models: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def serving_periods(saved_models: DataFrame) -> DataFrame:
-    """Each model serves after its ``model_day``, up to and including ``replaced_on`` if not null."""
+    """Each model serves after its ``model_day``, up to and including ``replaced_on``, if any."""
     successor = F.lead("model_day").over(Window.partitionBy("category").orderBy("model_day"))
     saves = newest_saves(saved_models, ["category", "model_day"])
     return saves.select("category", "model_id", "model_day", successor.alias("replaced_on"))
@@ -115,7 +116,7 @@ class Ensembles:
         nodes, compiled = self.nodes.where(F.col("model_id").isin(model_ids)).toArrow(), {}
         for model_id in model_ids:
             own = nodes.filter(pc.field("model_id") == model_id)
-            if trees := tree_arrays.compile_trees(own, self.features, self.texts):
+            if trees := compile_trees(own, self.features, self.texts):
                 compiled[model_id] = trees
             else:
                 self._joined.append(model_id)
@@ -133,16 +134,16 @@ class Ensembles:
         # The first group also takes the rows of models without trees.
         groups = [(~model_id.isin(elsewhere), first)]
         groups += [(model_id.isin(model_ids), broadcast) for model_ids, broadcast in further]
-        parts = [
-            rows.where(own).withColumn(reading, _reader(trees, reading, item_type)(model_id, *values))
-            for own, trees in groups
-        ]
+        parts = []
+        for is_own, broadcast in groups:
+            read = _reader(broadcast, reading, item_type)
+            parts.append(rows.where(is_own).withColumn(reading, read(model_id, *values)))
         if self._joined:
             keys = ["model_id", "profile"]
             keyed = rows.where(model_id.isin(self._joined)).withColumn("profile", F.struct(*values))
             profiles = keyed.select(*keys).distinct()
-            read = read_by_joins(profiles, self.trees, self.nodes, reading, self.texts)
-            parts.append(keyed.join(read, keys))
+            readings = read_by_joins(profiles, self.trees, self.nodes, reading, self.texts)
+            parts.append(keyed.join(readings, keys))
         return union_sources(parts)
 
 

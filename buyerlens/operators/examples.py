@@ -1,6 +1,6 @@
 """From wide snapshot rows, with one label column per category, to labeled examples."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +61,12 @@ def labeled_examples(
     return rows.where(is_usable()).select("category", *keep, "user_id", "label", *names)
 
 
-def per_class(snapshots: DataFrame, categories: Sequence[str], name: str, aggregate) -> Column:
+def per_class(
+    snapshots: DataFrame,
+    categories: Sequence[str],
+    name: str,
+    aggregate: Callable[[Column], Column],
+) -> Column:
     """An array of (category, label, ``name``) with one aggregate per category and class.
 
     ``aggregate`` takes the condition that a row is of the class. Grouping profiles with this array
@@ -125,7 +130,7 @@ def latest_examples(
     known = snapshots.where(F.col("user_id").isNotNull())
     return (
         labeled_examples(known, categories, names, keep=["grass_date", "loaded_at"])
-        .groupBy("category", "user_id")
+        .groupBy("user_id", "category")
         .agg(
             F.max(F.struct("grass_date", "loaded_at", "label", *names)).alias("newest"),
             (F.min("label") < F.max("label")).alias("had_both_labels"),

@@ -69,11 +69,12 @@ class VectorEncoding:
         if texts:
             # A feature's values are as many as its entries in a single output vector.
             slot = F.row_number().over(Window.partitionBy("feature").orderBy("text")) - 1
-            slots = as_lookup(value_counts(rows, texts).select("feature", "text", slot.alias("slot")))
+            vocabulary = value_counts(rows, texts).select("feature", "text")
+            slots = as_lookup(vocabulary.withColumn("slot", slot))
             widths |= dict(slots.groupBy("feature").count().collect())
         if numbers:
             averages = [F.zeroifnull(F.avg(finite(name) / _SUM_SCALE)) for name in numbers]
-            scaled = rows.agg(*averages).collect()[0]
+            scaled = rows.agg(*averages).first()
             means = {name: mean * _SUM_SCALE for name, mean in zip(numbers, scaled)}
         return cls(slots, widths, means)
 
@@ -84,7 +85,8 @@ class VectorEncoding:
             own = self.slots.where(F.col("feature") == name).drop("feature")
             rows = rows.join(own.toDF(name, f"_slot_{name}"), name, "left")
             blocks.append(_one_hot(F.coalesce(f"_slot_{name}", F.lit(width)), width + 1))
-        blocks += [F.array(F.coalesce(finite(name), F.lit(mean))) for name, mean in self.means.items()]
+        for name, mean in self.means.items():
+            blocks.append(F.array(F.coalesce(finite(name), F.lit(mean))))
         return rows.select(*keep, F.concat(*blocks).alias("features"))
 
 

@@ -23,7 +23,7 @@ def is_judgeable() -> Column:
 
 
 def score_steps(rows: DataFrame, keys: Sequence[str], score: str = "probability") -> DataFrame:
-    """Per group and distinct ``score``: ``n_rows`` of any label, ``positives`` and ``negatives``."""
+    """Per group and distinct ``score``: ``n_rows`` of any label, and the class counts."""
     steps = rows.groupBy(*keys, F.col(score).alias("score"))
     return steps.agg(F.count("*").alias("n_rows"), *class_counts())
 
@@ -48,7 +48,8 @@ def curve_areas(curve: DataFrame, keys: Sequence[str], *further: Column) -> Data
     positives, negatives = map(F.col, CLASSES)
     true_before = F.col("running_positives") - positives
     false_before = F.col("running_negatives") - negatives
-    precision_before = F.coalesce(F.try_divide(true_before, true_before + false_before), precision())
+    picked_before = true_before + false_before
+    precision_before = F.coalesce(F.try_divide(true_before, picked_before), precision())
     ordered_pairs = F.sum(negatives * (true_before + positives / 2))
     trapezoids = F.sum(positives * (precision_before + precision()) / 2)
 
@@ -71,9 +72,9 @@ def exact_areas(rows: DataFrame, keys: Sequence[str], score: str = "probability"
     return curve_areas(exact_curve(rows, keys, score), keys)
 
 
-def null_unless_both_classes(*names: str) -> list[Column]:
-    """The named metrics, left out where one class alone would make them look perfect or useless."""
-    return [F.when(has_both_classes(), F.col(name)).alias(name) for name in names]
+def if_both_classes(name: str) -> Column:
+    """The named metric, or null where one class alone would make it look perfect or useless."""
+    return F.when(has_both_classes(), F.col(name)).alias(name)
 
 
 def mean_score() -> Column:

@@ -1,6 +1,7 @@
 """What stored models do on new rows: loss per tree, reasons for a score, and feature importance."""
 
 import random
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +77,7 @@ def shuffled_errors(
         ((F.col("rank") - 1 + F.col("distance")) % F.col("total_rows") + 1).alias("rank"),
         F.struct(*features).alias("donor"),
     )
-    variants = {
-        swapped: {name: F.col("donor")[name] if name == swapped else F.col(name) for name in features}
-        | {"changed": ~F.col("donor")[swapped].eqNullSafe(F.col(swapped))}
-        for swapped in features
-    }
+    variants = {name: _with_donated(name, features) for name in features}
     changed = (
         own.join(donors, "rank")
         .select("model_id", "label", "error", F.inline(tagged_structs("feature", variants)))
@@ -101,5 +98,11 @@ def shuffled_errors(
     )
 
 
+def _with_donated(swapped: str, features: Sequence[str]) -> dict[str, Column]:
+    """A row's features with one of them taken from its ``donor``, and whether that changed it."""
+    own, donated = {name: F.col(name) for name in features}, F.col("donor")[swapped]
+    return own | {swapped: donated, "changed": ~donated.eqNullSafe(own[swapped])}
+
+
 def _squared_error() -> Column:
     return (margin_probability(F.col("margin")) - F.col("label")) ** 2

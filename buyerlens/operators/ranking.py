@@ -60,7 +60,8 @@ def exact_quantiles(value_counts: DataFrame, keys: Sequence[str], parts: int) ->
     """
     totals = running_totals(value_counts, keys, ["value"], ["n_rows"])
     reached = F.least(F.expr(f"running_n_rows * {parts} div total_n_rows"), F.lit(parts - 1))
-    n_edges = (reached - F.expr(f"(running_n_rows - n_rows) * {parts} div total_n_rows")).cast("int")
+    reached_before = F.expr(f"(running_n_rows - n_rows) * {parts} div total_n_rows")
+    n_edges = (reached - reached_before).cast("int")
     edges = F.sort_array(F.flatten(F.collect_list(F.array_repeat("value", n_edges))))
     return totals.where(n_edges > 0).groupBy(*keys).agg(edges.alias("edges"))
 

@@ -46,7 +46,7 @@ def draw_split(identity: Sequence[str], fraction: Column, sampling: Sampling) ->
 
 
 def split_examples(examples: DataFrame, fractions: DataFrame, sampling: Sampling) -> DataFrame:
-    """Add ``fraction``, looked up by the other columns of ``fractions``, and the drawn ``split``."""
+    """Add ``fraction``, looked up by the other columns of ``fractions``, and draw ``split``."""
     split = draw_split(examples.columns, F.col("fraction"), sampling)
     with_fraction = examples.join(fractions, fractions.drop("fraction").columns)
     return with_fraction.select(*examples.columns, "fraction", split.alias("split"))
@@ -116,7 +116,8 @@ def split_by_user(
     # One row per requested category.
     counts = F.broadcast(examples.groupBy("category").agg(*class_counts()))
     test, keep, validation = (portable_bucket("user_id", salt) for salt in ("test", "neg", "val"))
-    beyond_fraction = keep * F.col("negatives") >= F.col("positives") * (BUCKETS * sampling.np_ratio)
+    wanted_negatives = F.col("positives") * sampling.np_ratio
+    beyond_fraction = keep * F.col("negatives") >= wanted_negatives * BUCKETS
     split = (
         F.when(test >= round(BUCKETS * (1 - sampling.test_share)), "test")
         .when((F.col("label") == 0) & beyond_fraction, "dropped")

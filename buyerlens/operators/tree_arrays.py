@@ -1,8 +1,9 @@
 """Finding the leaves that one Arrow batch of profiles reaches in a model's trees.
 
 A feature value matters only through its *code*: its place among the thresholds or words that the
-model tests. For each code, a bit mask marks the root-to-leaf paths that allow it. The AND of a
-row's masks leaves exactly one path per tree, without any branching (Lucchese et al., SIGIR 2015).
+model tests, which are the feature's *levels*. For each code, a bit mask marks the root-to-leaf
+paths that allow it. The AND of a row's masks leaves exactly one path per tree, without any
+branching (Lucchese et al., "QuickScorer", SIGIR 2015).
 
 This module is shipped to Python workers by value, so executors need only NumPy and PyArrow.
 """
@@ -14,54 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-NO_NODE = -1
+WORD_BITS = 64
 
-_WORD_BITS = 64
 _WORDS_IN_CACHE = 1 << 15
 
 
-def compile_trees(
-    nodes: pa.Table, features: Sequence[str], texts: Sequence[str]
-) -> SimpleNamespace | None:
-    """One model's masks, and per path its last node, value and credit to each feature.
-
-    Returns None where nodes share children so heavily that paths far outnumber them.
-    """
-    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]).combine_chunks()
-    feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(-1).to_numpy()
-    levels, goes_left = zip(
-        *(_tests(nodes, feature == index, name in texts) for index, name in enumerate(features))
-    )
-    n_codes = [len(values) + 1 for values in levels]
-    paths = _trace(nodes, feature, n_codes, np.hstack(goes_left))
-    if paths is None:
-        return None
-    tree, node, allowed, credits = paths
-
-    # Each tree starts on a new word, so that a row has one non-zero word per tree.
-    sizes = np.bincount(tree)
-    padding = -sizes % _WORD_BITS
-    place = np.arange(len(tree)) + np.repeat(padding.cumsum() - padding, sizes)
-    path_at = np.full(len(tree) + padding.sum(), -1)
-    path_at[place] = np.argsort(tree, kind="stable")
-    masks = np.packbits(allowed[path_at].T & (path_at >= 0), axis=1, bitorder="little")
-    return SimpleNamespace(
-        levels=levels,
-        first_code=np.cumsum(n_codes) - n_codes,
-        masks=np.ascontiguousarray(masks).view("<u8"),
-        node_no=np.append(nodes["node_no"].to_numpy(), NO_NODE).astype(np.int32)[node[path_at]],
-        value=np.append(nodes["value"].to_numpy(), 0.0)[node[path_at]],
-        credits=credits[path_at].T.copy(),
-    )
-
-
 def read_batch(
     models: Mapping[int, SimpleNamespace],
     reading: str,
     model_ids: pa.Array,
     columns: Sequence[pa.Array],
 ) -> pa.Array:
-    """Each row's ``reading`` under the model it names, as a list; empty for a model without trees."""
+    """Each row's ``reading`` under the model it names, as a list that is empty without trees."""
     ids = model_ids.to_numpy()
     pieces, places = [], []
     for model_id in np.unique(ids):
@@ -76,77 +41,36 @@ def read_batch(
     return pa.concat_arrays(pieces).take(np.argsort(np.concatenate(places)))
 
 
-def _tests(nodes: pa.Table, own: np.ndarray, is_text: bool) -> tuple:
-    """A feature's levels, and for each of its ``own`` nodes the codes that go left."""
-    if is_text:
-        lists = nodes["left_values"].filter(own).combine_chunks()
-        words, owner = pc.list_flatten(lists), pc.list_parent_indices(lists)
-        levels, owner = words.drop_null().unique(), owner.filter(words.is_valid()).to_numpy()
-        goes_left = np.zeros((len(nodes), len(levels) + 1), bool)
-        goes_left[np.flatnonzero(own)[owner], _codes(levels, words.drop_null())] = True
-        return levels, goes_left
-    thresholds = np.where(own, nodes["threshold"].to_numpy(), np.nan)
-    levels = np.unique(thresholds[~np.isnan(thresholds)])
-    return levels, np.append(levels, np.nan) <= thresholds[:, None]
-
-
-def _trace(nodes: pa.Table, feature: np.ndarray, n_codes: Sequence[int], goes_left: np.ndarray):
-    """All paths that some row could take, as (tree, last node, allowed codes, credits)."""
-    tree_no = nodes["tree_no"].to_numpy().astype(np.int64)
-    address, value = (tree_no << 32) + nodes["node_no"].to_numpy(), nodes["value"].to_numpy()
-
-    def locate(wanted: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(address, wanted).clip(max=len(nodes) - 1)
-        return np.where(address[found] == wanted, found, NO_NODE)
-
-    left, right = (locate((tree_no << 32) + nodes[no].to_numpy()) for no in ("left_no", "right_no"))
-    feature_of_code = np.repeat(np.arange(len(n_codes)), n_codes)
-    roots = locate(np.unique(tree_no) << 32)
-    allowed = np.ones((len(roots), sum(n_codes)), bool)
-    # The last column takes the moves of nodes without a feature, which send every code right.
-    credits = np.zeros((len(roots), len(n_codes) + 1))
-    start = (np.arange(len(roots)), roots, allowed, credits)
-    ended, under_way = [_some(start, roots == NO_NODE)], [_some(start, roots != NO_NODE)]
-    while any(len(paths[0]) for paths in under_way):
-        if sum(len(paths[0]) for paths in ended + under_way) > 2 * len(nodes):
-            return None
-        tree, node, allowed, credits = map(np.concatenate, zip(*under_way))
-        tested, under_way = feature_of_code == feature[node, None].clip(min=0), []
-        for child, taken in ((left[node], goes_left[node]), (right[node], ~goes_left[node])):
-            narrowed, gained = allowed & (taken | ~tested), credits.copy()
-            gained[np.arange(len(node)), feature[node]] += value[child] - value[node]
-            possible = (narrowed & tested).any(axis=1)
-            under_way.append(_some((tree, child, narrowed, gained), possible & (child > node)))
-            ended.append(_some((tree, node, narrowed, credits), possible & (child <= node)))
-    return tuple(map(np.concatenate, zip(*ended)))
-
-
-def _some(paths: tuple, chosen: np.ndarray) -> tuple:
-    return tuple(part[chosen] for part in paths)
-
-
-def _codes(levels: np.ndarray | pa.Array, values: pa.Array) -> np.ndarray:
+def codes_of(levels: np.ndarray | pa.Array, values: pa.Array) -> np.ndarray:
+    """A number's code counts the thresholds below it; a word's is its place, or one past all."""
     if isinstance(levels, np.ndarray):
         return np.searchsorted(levels, values.to_numpy())
     return pc.index_in(values, levels).fill_null(len(levels)).to_numpy()
 
 
 def _read(trees: SimpleNamespace, reading: str, columns: Sequence[pa.Array]) -> np.ndarray:
-    codes = np.array(list(map(_codes, trees.levels, columns))) + trees.first_code[:, None]
+    codes = np.array(list(map(codes_of, trees.levels, columns))) + trees.first_code[:, None]
     n_words, tables = trees.masks.shape[1], []
     rows_at_once = max(1, _WORDS_IN_CACHE // n_words)
-    first_bit = np.tile(np.arange(n_words) * _WORD_BITS, rows_at_once)
+    first_bit = np.tile(np.arange(n_words) * WORD_BITS, rows_at_once)
     for start in range(0, codes.shape[1], rows_at_once):
         words = np.bitwise_and.reduce(trees.masks.take(codes[:, start : start + rows_at_once], 0))
         hits = np.flatnonzero(words != 0).reshape(len(words), -1)
+        # A hit has a single bit set, whose position is the number of ones below it.
         paths = first_bit.take(hits) + np.bitwise_count(words.take(hits) - np.uint64(1))
-        tables.append(_READERS[reading](trees, paths))
+        tables.append(_along_paths(trees, reading, paths))
     return np.concatenate(tables)
 
 
-_READERS = {
-    "margin": lambda trees, paths: trees.value.take(paths).sum(axis=1, keepdims=True),
-    "running_margins": lambda trees, paths: trees.value.take(paths).cumsum(axis=1),
-    "credits": lambda trees, paths: trees.credits.take(paths, axis=1).sum(axis=2).T,
-    "stops": lambda trees, paths: trees.node_no.take(paths),
-}
+def _along_paths(trees: SimpleNamespace, reading: str, paths: np.ndarray) -> np.ndarray:
+    """One row of the result from each row of ``paths``, which holds one path per tree."""
+    match reading:
+        case "margin":
+            return trees.value.take(paths).sum(axis=1, keepdims=True)
+        case "running_margins":
+            return trees.value.take(paths).cumsum(axis=1)
+        case "credits":
+            return trees.credits.take(paths, axis=1).sum(axis=2).T
+        case "stops":
+            return trees.node_no.take(paths)
+    raise ValueError(f"unknown reading {reading}")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.operators.tree_arrays import NO_NODE
+from buyerlens.operators.tree_masks import NO_NODE
 from buyerlens.operators.unions import union_sources
 from buyerlens.sources.workspace import checkpoint
 
@@ -16,7 +16,7 @@ _NODE = ["node_no", "value", "feature", "threshold", "left_values", "left_no", "
 def read_by_joins(
     profiles: DataFrame, trees: DataFrame, nodes: DataFrame, reading: str, texts: Sequence[str]
 ) -> DataFrame:
-    """The ``reading`` for each distinct (``model_id``, ``profile``), as ``tree_arrays`` gives it."""
+    """The ``reading`` of each distinct ``model_id`` and ``profile``, as in ``tree_arrays``."""
     features = profiles.schema["profile"].dataType.names
     deciders = [*features, None]
     nodes = nodes.select(*_ADDRESS, F.struct(*_NODE).alias("reached"))
@@ -29,8 +29,9 @@ def read_by_joins(
     )
     moves = F.coalesce(F.col("reached.node_no") > F.col("node.node_no"), F.lit(False))
     gain = F.col("reached.value") - F.col("node.value")
+    decider = F.col("node.feature")
     credited = [
-        F.col("credits")[index] + F.when(F.col("node.feature").eqNullSafe(name), gain).otherwise(0.0)
+        F.col("credits")[index] + F.when(decider.eqNullSafe(name), gain).otherwise(0.0)
         for index, name in enumerate(deciders)
     ]
     stopped = []

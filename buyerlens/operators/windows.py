@@ -7,14 +7,13 @@ bitwise OR per example, which Spark combines before the shuffle.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.values import day_number
 from buyerlens.operators.examples import feature_names, fill_profiles, per_class
-from buyerlens.settings import REGION, Lookback
+from buyerlens.settings import Lookback
 
 WINDOWS_PER_BLOCK = 62
 
@@ -26,15 +25,9 @@ def within(lookback: Lookback) -> Column:
     return in_span if lookback.stride == 1 else in_span & day.isin(lookback.days)
 
 
-def in_window(snapshots: DataFrame, lookback: Lookback, region: str = REGION) -> DataFrame:
-    return snapshots.where((F.col("grass_region") == region) & within(lookback))
-
-
-def on_day(snapshots: DataFrame, day: date, region: str = REGION) -> DataFrame:
-    return in_window(snapshots, Lookback(day, length=1), region)
-
-
-def over_sliding_windows(daily: DataFrame, by: Sequence[str], length: int, *aggregates) -> DataFrame:
+def over_sliding_windows(
+    daily: DataFrame, by: Sequence[str], length: int, *aggregates: Column
+) -> DataFrame:
     """Aggregate per-day summaries over the window that ends on each of their days."""
     day = F.col("grass_date")
     return (

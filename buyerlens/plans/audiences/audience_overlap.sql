@@ -2,7 +2,7 @@
 WITH kept AS (
     SELECT category, score_day, user_id, probability
     FROM served_scores
-    WHERE user_id IS NOT NULL AND probability BETWEEN 0 AND 1
+    WHERE user_id IS NOT NULL AND probability BETWEEN 0 AND 1 AND NOT isnan(probability)
     QUALIFY row_number() OVER (
         PARTITION BY category, score_day, user_id ORDER BY scored_at DESC, probability DESC
     ) = 1

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.operators import audiences
-from buyerlens.sources.tables import publish, read_table
+from buyerlens.sources.tables import distinct_values, publish, read_table
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
 
@@ -45,7 +45,9 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.audience_overlaps(_read_scores(spark, data_dir))
 
 
-def merge_current_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_current_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge each day not merged yet into the table of current scores, oldest first.
 
     ``movement`` says who entered or left a category's audience. A stopped job goes on from the last
@@ -55,7 +57,7 @@ def merge_current_scores(spark: SparkSession, data_dir: str, output: str | None
     table = VersionedTable(spark, output or new_workspace(spark, "current-scores"), CURRENT_SCORES)
     if table.last_version() is not None:
         served = served.where(F.col("score_day") > date.fromordinal(table.last_version()))
-    for (day,) in sorted(served.select("score_day").distinct().collect()):
+    for day in distinct_values(served, "score_day"):
         day_scores = audiences.latest_scores(served.where(F.col("score_day") == day))
         table.merge(day_scores, day.toordinal(), audiences.merge_day_of_scores)
     return table.read()

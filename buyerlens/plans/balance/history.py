@@ -10,8 +10,8 @@ from buyerlens.functions.ratios import pn_ratio
 from buyerlens.functions.values import quoted, tagged_structs
 from buyerlens.operators import windows
 from buyerlens.settings import CATEGORIES, TEXT_FEATURES, Lookback
-from buyerlens.sources.snapshots import PARTITION_COLUMNS
-from buyerlens.sources.tables import publish, read_table
+from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
+from buyerlens.sources.tables import publish
 from buyerlens.sources.workspace import new_workspace
 
 # A sketch keeps the 2**14 smallest user hashes: 128 KiB, with a standard error of 0.8%.
@@ -28,15 +28,16 @@ def window_ratio_backfill(
 
     All windows are counted from one shuffle of the distinct profiles, whatever their length.
     """
-    snapshots, by = read_table(spark, data_dir, "profile_snapshots"), ["grass_region"]
+    snapshots, by = read_snapshots(spark, data_dir), ["grass_region"]
     in_windows = windows.with_sliding_windows(snapshots, length)
     coverage = windows.example_coverage(in_windows, categories, TEXT_FEATURES, by)
     counts = windows.count_per_window(coverage, by)
     counts = counts.withColumn("starting_day", windows.last_day_of_window()).drop("window_no")
 
     days = snapshots.select(*PARTITION_COLUMNS).distinct()
+    days_loaded = F.count("*").cast("int").alias("days_loaded")
     return (
-        windows.over_sliding_windows(days, by, length, F.count("*").cast("int").alias("days_loaded"))
+        windows.over_sliding_windows(days, by, length, days_loaded)
         .withColumn("category", F.explode(F.array_distinct(F.lit(list(categories)))))
         .join(counts, [*by, "starting_day", "category"], "left")
         .fillna(0, ["positives", "negatives"])
@@ -52,7 +53,7 @@ def approx_window_reach(
     output: str | None = None,
 ) -> DataFrame:
     """Store a small summary of each day, and estimate every window's users and buyers from them."""
-    summaries = summarize_days(read_table(spark, data_dir, "profile_snapshots"), categories)
+    summaries = summarize_days(read_snapshots(spark, data_dir), categories)
     stored = publish(summaries, output or new_workspace(spark, "day-summaries"), ["grass_date"])
     return reach_from_summaries(stored, categories, length)
 

@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import categories_of
+from buyerlens.functions.labels import label_name, unknown_categories
 from buyerlens.functions.ratios import is_capped, pn_ratio, sampling_fraction
 from buyerlens.operators import balance
 from buyerlens.operators.examples import distinct_examples
-from buyerlens.operators.windows import in_window
 from buyerlens.settings import (
     CATEGORIES,
     CONFIGURED_CATEGORIES,
@@ -23,8 +21,13 @@ from buyerlens.settings import (
     Sampling,
     as_day,
 )
-from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshot_days
-from buyerlens.sources.tables import read_table
+from buyerlens.sources.snapshots import (
+    PARTITION_COLUMNS,
+    read_day_folders,
+    read_days,
+    read_snapshots,
+    read_window,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -41,8 +44,9 @@ def class_ratio_report(
     An absent day or a category without a label column gets a status instead of failing the report.
     """
     days = [as_day(day) for day in starting_days]
-    snapshots = read_snapshot_days(spark, data_dir, region, days)
-    for category in sorted(set(categories) - set(categories_of(snapshots))):
+    columns = ["user_id", *map(label_name, categories)]
+    snapshots = read_day_folders(spark, data_dir, days, region, columns)
+    for category in unknown_categories(snapshots, categories):
         logger.warning("The snapshots have no label column for %s", category)
     return balance.daily_class_ratios(snapshots, days, categories)
 
@@ -51,7 +55,7 @@ def positive_share_report(
     spark: SparkSession, data_dir: str, categories: Sequence[str] = CONFIGURED_CATEGORIES
 ) -> DataFrame:
     """Each category's share of positives among all rows, for every region and day."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
+    snapshots = read_snapshots(spark, data_dir)
     return balance.positive_shares(snapshots, categories, by=PARTITION_COLUMNS)
 
 
@@ -62,13 +66,13 @@ def window_day_audit(
     categories: Sequence[str] = CATEGORIES,
     region: str = REGION,
 ) -> DataFrame:
-    """Every day of the daily and the strided window with its class counts, missing days included."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
+    """Every day of the daily and the strided window with its class counts, even if missing."""
     lookbacks = {
         "daily": Lookback(starting_day),
         "strided": Lookback(starting_day, stride=STRIDED_LOOKBACK.stride),
     }
-    return balance.audit_days(snapshots.where(F.col("grass_region") == region), lookbacks, categories)
+    days = sorted({day for lookback in lookbacks.values() for day in lookback.days})
+    return balance.audit_days(read_days(spark, data_dir, days, region), lookbacks, categories)
 
 
 def window_class_ratio(
@@ -84,7 +88,7 @@ def window_class_ratio(
     A user who buys on one day of ten counts once in each class after deduplication, so the ratio
     rises sharply and the fraction can reach its cap.
     """
-    window = in_window(read_table(spark, data_dir, "profile_snapshots"), lookback, region)
+    window = read_window(spark, data_dir, lookback, region)
     return balance.counts_by_deduplication(window, categories, TEXT_FEATURES).withColumns(
         {
             "pn_ratio": pn_ratio(),
@@ -102,5 +106,6 @@ def segment_positive_rates(
     region: str = REGION,
 ) -> DataFrame:
     """The window's positive rate by age range and gender: the baseline that a model must beat."""
-    window = in_window(read_table(spark, data_dir, "profile_snapshots"), lookback, region)
-    return balance.segment_rates(distinct_examples(window, categories, TEXT_FEATURES), TEXT_FEATURES)
+    window = read_window(spark, data_dir, lookback, region)
+    examples = distinct_examples(window, categories, TEXT_FEATURES)
+    return balance.segment_rates(examples, TEXT_FEATURES)

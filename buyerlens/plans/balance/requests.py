@@ -15,7 +15,8 @@ from buyerlens.operators.windows import (
     window_bit,
 )
 from buyerlens.settings import CONFIGURED_CATEGORIES, TEXT_FEATURES, TrainingRun
-from buyerlens.sources.tables import read_table
+from buyerlens.sources.snapshots import read_snapshots
+from buyerlens.sources.tables import distinct_values, read_table
 from buyerlens.sources.workspace import checkpoint
 
 _DAY_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -34,8 +35,7 @@ def run_requested_windows(
     counted in one pass, however many there are and however they overlap.
     """
     requests = checked_requests(read_table(spark, data_dir, "run_requests"), configured, defaults)
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
-    snapshots = snapshots.where(F.col("grass_region") == defaults.region)
+    snapshots = read_snapshots(spark, data_dir).where(F.col("grass_region") == defaults.region)
 
     wanted = _windows_with_data(requests.where(F.isnull("fault")), snapshots)
     coverage = example_coverage(_with_windows(snapshots, wanted), configured, defaults.features)
@@ -82,7 +82,8 @@ def _windows_with_data(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     return checkpoint(
         requests.select(*_WINDOW)
         .distinct()
-        .select("*", F.monotonically_increasing_id().alias("window_no"), calendar.scalar().alias("days"))
+        .select("*", calendar.scalar().alias("days"))
+        .withColumn("window_no", F.monotonically_increasing_id())
         .withColumn("days", F.filter("days", lambda day: day_number(day).between(first, last)))
         .where(F.array_size("days") > 0)
     )
@@ -96,5 +97,5 @@ def _with_windows(snapshots: DataFrame, wanted: DataFrame) -> DataFrame:
         .groupBy("grass_date", block)
         .agg(F.bit_or(window_bit(F.col("window_no") % WINDOWS_PER_BLOCK)).alias("windows"))
     )
-    span = per_day.agg(F.min("grass_date"), F.max("grass_date")).collect()[0]
-    return snapshots.where(F.col("grass_date").between(*span)).join(per_day, "grass_date")
+    is_wanted = F.col("grass_date").isin(distinct_values(per_day, "grass_date"))
+    return snapshots.where(is_wanted).join(per_day, "grass_date")

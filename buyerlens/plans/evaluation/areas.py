@@ -15,15 +15,18 @@ from buyerlens.sources.workspace import new_workspace
 SIGNIFICANT_Z = 1.96
 
 
-def write_model_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_model_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the exact areas of every run and split; a run written again replaces only itself."""
     summaries = summarize_runs(read_table(spark, data_dir, "past_predictions"))
     return publish(summaries, output or new_workspace(spark, "summaries"), RUN)
 
 
 def summarize_runs(predictions: DataFrame) -> DataFrame:
-    """Per run and split: class counts, both areas, and how many rows were ``skipped`` as unusable."""
-    blanked = {name: F.when(metrics.is_judgeable(), F.col(name)) for name in ("label", "probability")}
+    """Per run and split: class counts, both areas, and how many unusable rows were ``skipped``."""
+    usable = metrics.is_judgeable()
+    blanked = {name: F.when(usable, F.col(name)) for name in ("label", "probability")}
     curve = metrics.exact_curve(predictions.withColumns(blanked), RUN_SPLIT)
     skipped = F.sum(F.col("n_rows") - F.col("positives") - F.col("negatives")).alias("skipped")
     areas = metrics.curve_areas(curve, RUN_SPLIT, skipped)
@@ -43,7 +46,7 @@ def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     mean = metrics.mean_score().alias("mean_probability")
     return metrics.curve_areas(metrics.exact_curve(segments, keys), keys, mean).select(
-        *keys, *metrics.CLASSES, *metrics.null_unless_both_classes("roc_auc"), "mean_probability"
+        *keys, *metrics.CLASSES, metrics.if_both_classes("roc_auc"), "mean_probability"
     )
 
 

@@ -10,8 +10,9 @@ from buyerlens.operators import metrics
 from buyerlens.operators.audiences import SCORING, latest_scores
 from buyerlens.operators.examples import daily_outcomes
 from buyerlens.plans.evaluation.predictions import RUN, RUN_SPLIT
-from buyerlens.settings import CONFIGURED_CATEGORIES, REGION
-from buyerlens.sources.tables import read_table
+from buyerlens.settings import REGION, SERVED_CATEGORIES
+from buyerlens.sources.snapshots import read_days
+from buyerlens.sources.tables import distinct_values, read_table
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are reduced per user and split first, so even the guest account is a few rows after that.
     """
     known, is_train = F.col("user_id").isNotNull(), F.col("split") == "train"
-    also_in_train = F.max(is_train).over(Window.partitionBy(*RUN, "user_id"))
+    also_in_train = F.max(is_train).over(Window.partitionBy("user_id", *RUN))
     leaked_rows = F.when(F.col("leaked"), F.col("positives") + F.col("negatives")).otherwise(0)
     return (
         read_table(spark, data_dir, "past_predictions")
@@ -44,24 +45,21 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_score_quality(
     spark: SparkSession,
     data_dir: str,
-    categories: Sequence[str] = CONFIGURED_CATEGORIES[:3],
+    categories: Sequence[str] = SERVED_CATEGORIES,
     region: str = REGION,
 ) -> DataFrame:
     """Per category and day: ROC area and Brier score of the served scores against later labels."""
     served = read_table(spark, data_dir, "served_scores")
     served = served.where(F.col("category").isin(list(categories)))
     # Naming the days lets the scan skip the rest of the snapshot history.
-    span = served.agg(F.min("score_day"), F.max("score_day")).collect()[0]
-    snapshots = read_table(spark, data_dir, "profile_snapshots").where(
-        (F.col("grass_region") == region) & F.col("grass_date").between(*span)
-    )
+    snapshots = read_days(spark, data_dir, distinct_values(served, "score_day"), region)
     outcomes = daily_outcomes(snapshots, categories).withColumnRenamed("grass_date", "score_day")
     judged = latest_scores(served).join(outcomes, [*SCORING, "user_id"], "left")
-    return metrics.curve_areas(
+    areas = metrics.curve_areas(
         metrics.exact_curve(judged, SCORING),
         SCORING,
         F.sum("n_rows").alias("n_scored"),
         metrics.brier_score().alias("brier"),
-    ).select(
-        *SCORING, "n_scored", *metrics.CLASSES, *metrics.null_unless_both_classes("roc_auc"), "brier"
     )
+    roc_auc = metrics.if_both_classes("roc_auc")
+    return areas.select(*SCORING, "n_scored", *metrics.CLASSES, roc_auc, "brier")

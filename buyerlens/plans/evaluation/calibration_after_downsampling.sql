@@ -1,6 +1,7 @@
 -- Observed, raw and corrected test rates per run and probability bin.
 WITH used AS (
-    SELECT * FROM past_predictions WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1
+    SELECT * FROM past_predictions
+    WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1 AND NOT isnan(probability)
 ),
 odds AS (
     SELECT category, run_day, split, sum(label) / sum(1 - label) AS odds

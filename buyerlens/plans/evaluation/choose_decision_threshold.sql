@@ -1,6 +1,7 @@
 -- Test confusion counts under the default and the best validation F1 threshold.
 WITH used AS (
-    SELECT * FROM past_predictions WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1
+    SELECT * FROM past_predictions
+    WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1 AND NOT isnan(probability)
 ),
 steps AS (
     SELECT category, run_day, probability,

@@ -2,6 +2,7 @@
 WITH used AS (
     SELECT * FROM past_predictions
     WHERE split = 'test' AND label IN (0, 1) AND probability BETWEEN 0 AND 1
+        AND NOT isnan(probability)
 ),
 steps AS (
     SELECT category, run_day, probability,

@@ -36,7 +36,8 @@ def choose_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     validation = read_judgeable(spark, data_dir, "validation")
     best = as_lookup(metrics.best_f1_thresholds(validation, RUN))
-    probability, default, tuned = F.col("probability"), F.lit(DECISION_THRESHOLD), F.col("threshold")
+    probability = F.col("probability")
+    default, tuned = F.lit(DECISION_THRESHOLD), F.col("threshold")
     rules = {
         "default": {"threshold": default, "picked": probability > default},
         "best_f1": {"threshold": tuned, "picked": probability >= tuned},

@@ -1,6 +1,7 @@
 -- Exact ROC and precision-recall areas per run and split.
 WITH used AS (
-    SELECT * FROM past_predictions WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1
+    SELECT * FROM past_predictions
+    WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1 AND NOT isnan(probability)
 ),
 steps AS (
     SELECT category, run_day, split, probability,

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from buyerlens.functions.values import filled_number, tagged_structs
 from buyerlens.operators.drift import stability_indexes
+from buyerlens.operators.examples import distinct_examples, text_and_numeric
 from buyerlens.operators.features import VectorEncoding, sketched_bin_edges
-from buyerlens.operators.windows import in_window, on_day
-from buyerlens.settings import FEATURES, NUMERIC_FEATURES, REGION, Boosting, Lookback
-from buyerlens.sources.tables import read_table
+from buyerlens.operators.metrics import CLASSES, exact_areas, if_both_classes
+from buyerlens.settings import CATEGORIES, FEATURES, NUMERIC_FEATURES, REGION, Boosting, Lookback
+from buyerlens.sources.snapshots import read_days, read_snapshots, read_window
 
 
 def assemble_feature_vectors(
@@ -19,9 +22,8 @@ def assemble_feature_vectors(
     region: str = REGION,
 ) -> DataFrame:
     """Learn the encoding on the window, and turn the next day's profiles into numeric vectors."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
-    encoding = VectorEncoding.learn(in_window(snapshots, lookback, region), features)
-    return encoding.apply(on_day(snapshots, lookback.next_day, region), keep=["user_id"])
+    encoding = VectorEncoding.learn(read_window(spark, data_dir, lookback, region), features)
+    return encoding.apply(read_days(spark, data_dir, [lookback.next_day], region), keep=["user_id"])
 
 
 def feature_bin_edges(
@@ -33,7 +35,7 @@ def feature_bin_edges(
     region: str = REGION,
 ) -> DataFrame:
     """Each numeric feature's missing values and the edges of equally filled bins in the window."""
-    window = in_window(read_table(spark, data_dir, "profile_snapshots"), lookback, region)
+    window = read_window(spark, data_dir, lookback, region)
     return sketched_bin_edges(window, features, bins)
 
 
@@ -44,4 +46,26 @@ def feature_drift(
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """How far each feature has moved from the training window, per region and later day."""
-    return stability_indexes(read_table(spark, data_dir, "profile_snapshots"), lookback, features)
+    return stability_indexes(read_snapshots(spark, data_dir), lookback, features)
+
+
+def single_feature_auc(
+    spark: SparkSession,
+    data_dir: str,
+    lookback: Lookback = Lookback(),
+    categories: Sequence[str] = CATEGORIES,
+    features: Sequence[str] = FEATURES,
+    region: str = REGION,
+) -> DataFrame:
+    """The ROC area of each numeric feature alone on the window's examples, with missing as 0.
+
+    A model that cannot beat the best of them is not worth serving, and an area near 0 or 1 suggests
+    that the feature leaks the label.
+    """
+    window = read_window(spark, data_dir, lookback, region)
+    _, numbers = text_and_numeric(window, features)
+    scores = tagged_structs("feature", {name: {"value": filled_number(name)} for name in numbers})
+    examples = distinct_examples(window, categories, features)
+    keys = ["category", "feature"]
+    areas = exact_areas(examples.select("category", "label", F.inline(scores)), keys, "value")
+    return areas.select(*keys, *CLASSES, if_both_classes("roc_auc"))

@@ -8,7 +8,7 @@ paired AS MATERIALIZED (
         if(category = 'category1', label_category1, label_category2) AS label,
         coalesce(age_range, 'unknown') AS age, coalesce(gender, 'unknown') AS sex,
         coalesce(tenure_months, 0) AS tenure, coalesce(visits_30d, 0) AS visits,
-        coalesce(nullif(spend_30d, 'NaN'), 0) AS spend
+        CASE WHEN NOT isnan(spend_30d) THEN spend_30d ELSE 0 END AS spend
     FROM profile_snapshots, models
     WHERE grass_region = 'TW' AND grass_date = '2020-10-31' AND label IN (0, 1)
 ),

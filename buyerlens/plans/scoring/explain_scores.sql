@@ -3,7 +3,7 @@ WITH RECURSIVE paired AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, model_id, user_id,
         coalesce(age_range, 'unknown') AS age, coalesce(gender, 'unknown') AS sex,
         coalesce(tenure_months, 0) AS tenure, coalesce(visits_30d, 0) AS visits,
-        coalesce(nullif(spend_30d, 'NaN'), 0) AS spend
+        CASE WHEN NOT isnan(spend_30d) THEN spend_30d ELSE 0 END AS spend
     FROM profile_snapshots, saved_models
     WHERE category = 'category2' AND model_day = '2020-10-29'
         AND grass_region = 'TW' AND grass_date = '2020-11-01'

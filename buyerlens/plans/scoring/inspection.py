@@ -11,8 +11,8 @@ from buyerlens.operators.ensembles import Ensembles
 from buyerlens.operators.examples import labeled_examples
 from buyerlens.operators.layout import spread
 from buyerlens.operators.metrics import CLASSES, exact_areas
-from buyerlens.operators.windows import in_window, on_day
 from buyerlens.settings import CATEGORIES, FEATURES, REGION, STARTING_DAY, Lookback, as_day
+from buyerlens.sources.snapshots import read_days, read_window
 from buyerlens.sources.tables import read_table
 
 MODEL_DAY = date(2020, 10, 29)
@@ -58,7 +58,7 @@ def explain_scores(
 ) -> DataFrame:
     """Each profile's margin divided among the features, to say why the model picked the user."""
     ensembles = read_ensembles(spark, data_dir, [category], model_day)
-    snapshots = on_day(read_table(spark, data_dir, "profile_snapshots"), day, region)
+    snapshots = read_days(spark, data_dir, [as_day(day)], region)
     profiles = snapshots.select(F.lit(category).alias("category"), "user_id", *FEATURES)
     return model_analysis.explain_margins(spread(profiles), ensembles)
 
@@ -83,13 +83,13 @@ def read_ensembles(
 ) -> Ensembles:
     """All saves of the categories' models of one day."""
     chosen = F.col("category").isin(*categories) & (F.col("model_day") == as_day(model_day))
-    saves = read_table(spark, data_dir, "saved_models").where(chosen)
-    return Ensembles(saves.select("model_id", "category"), read_table(spark, data_dir, "model_nodes"))
+    saves = read_table(spark, data_dir, "saved_models").where(chosen).select("model_id", "category")
+    return Ensembles(saves, read_table(spark, data_dir, "model_nodes"))
 
 
 def read_examples(
     spark: SparkSession, data_dir: str, categories: Sequence[str], lookback: Lookback, region: str
 ) -> DataFrame:
     """A window's rows with a usable label as (category, label, features); repeats stay."""
-    window = in_window(read_table(spark, data_dir, "profile_snapshots"), lookback, region)
+    window = read_window(spark, data_dir, lookback, region)
     return labeled_examples(window, categories, FEATURES).drop("user_id")

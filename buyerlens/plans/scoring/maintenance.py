@@ -11,7 +11,8 @@ from buyerlens.operators.leaf_refresh import refit_leaves, with_new_leaves
 from buyerlens.operators.unions import union_sources
 from buyerlens.plans.scoring.inspection import read_ensembles, read_examples
 from buyerlens.settings import REGION, Lookback
-from buyerlens.sources.tables import read_table, replace_partitions
+from buyerlens.sources.snapshots import read_days
+from buyerlens.sources.tables import distinct_values, read_table, replace_partitions
 from buyerlens.sources.workspace import new_workspace
 
 # A model is stale once the rows that came after its save exceed this percentage of those before.
@@ -23,18 +24,19 @@ def models_needing_retraining(
 ) -> DataFrame:
     """For each model's last save: the rows and whole days that reached its window after it."""
     models = newest_saves(read_table(spark, data_dir, "saved_models"), ["category", "model_day"])
-    window = F.sequence(F.date_sub("model_day", length - 1), "model_day")
-    model_days = models.select("model_id", "saved_at", F.explode(window).alias("grass_date"))
-    tables = [read_table(spark, data_dir, name) for name in ("profile_snapshots", "late_snapshots")]
+    window_day = F.explode(F.sequence(F.date_sub("model_day", length - 1), "model_day"))
+    model_days = as_lookup(models.select("model_id", "saved_at", window_day.alias("grass_date")))
+    days = distinct_values(model_days, "grass_date")
+    tables = read_days(spark, data_dir, days, region), read_table(spark, data_dir, "late_snapshots")
     arrivals = (
         union_sources([table.select("grass_region", "grass_date", "loaded_at") for table in tables])
-        .where(F.col("grass_region") == region)
+        .where((F.col("grass_region") == region) & F.col("grass_date").isin(days))
         .groupBy("grass_date", "loaded_at")
         .count()
     )
     in_time = F.when(F.col("loaded_at") <= F.col("saved_at"), F.col("count")).otherwise(0)
     sizes = (
-        arrivals.join(as_lookup(model_days), "grass_date")
+        arrivals.join(model_days, "grass_date")
         .groupBy("model_id", "grass_date")
         .agg(F.sum(in_time).alias("before"), F.sum(F.col("count") - in_time).alias("after"))
         .groupBy("model_id")

@@ -9,7 +9,7 @@ paired AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, model_id, user_id, grass_date, category,
         coalesce(age_range, 'unknown') AS age, coalesce(gender, 'unknown') AS sex,
         coalesce(tenure_months, 0) AS tenure, coalesce(visits_30d, 0) AS visits,
-        coalesce(nullif(spend_30d, 'NaN'), 0) AS spend
+        CASE WHEN NOT isnan(spend_30d) THEN spend_30d ELSE 0 END AS spend
     FROM profile_snapshots JOIN serving USING (grass_date)
     WHERE grass_region = 'TW' AND grass_date > '2020-10-31'
 ),

@@ -10,6 +10,7 @@ from buyerlens.functions.logistic import margin_probability
 from buyerlens.operators.ensembles import Ensembles, serving_periods
 from buyerlens.operators.layout import spread
 from buyerlens.settings import CATEGORIES, FEATURES, REGION, STARTING_DAY, as_day
+from buyerlens.sources.snapshots import read_snapshots
 from buyerlens.sources.tables import publish, read_table
 from buyerlens.sources.workspace import new_workspace
 
@@ -34,7 +35,7 @@ def score_daily_snapshots(
     ensembles = Ensembles(periods, read_table(spark, data_dir, "model_nodes"))
 
     profiles = (
-        read_table(spark, data_dir, "profile_snapshots")
+        read_snapshots(spark, data_dir)
         .where((F.col("grass_region") == region) & (day > after) & (day <= until))
         .select("user_id", "grass_date", *FEATURES)
         .transform(spread)

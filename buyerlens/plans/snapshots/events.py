@@ -10,7 +10,9 @@ from buyerlens.sources.workspace import new_workspace
 HIGH_VALUE = 150
 
 
-def snapshots_from_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def snapshots_from_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One labeled profile per user and day with events, stored in one folder per day.
 
     Events are reduced before the join, so a very active user is one row per day by then.

@@ -11,7 +11,7 @@ from buyerlens.operators.examples import category_rows, long_labels
 from buyerlens.operators.unions import union_sources
 from buyerlens.settings import DATABASE, REGION, STARTING_DAY, TEXT_FEATURES, as_day
 from buyerlens.sources.catalog import read_catalog_table, save_catalog_table
-from buyerlens.sources.snapshots import PARTITION_COLUMNS, SnapshotStore
+from buyerlens.sources.snapshots import PARTITION_COLUMNS, SnapshotStore, find_store, read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_table
 from buyerlens.sources.workspace import new_workspace
 
@@ -36,9 +36,14 @@ def load_daily_snapshot(
     region: str = REGION,
     output: str | None = None,
 ) -> DataFrame:
-    """Lay the snapshots out as folders, and load one of them as typed and filled training rows."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
-    store = SnapshotStore.create(snapshots, output or new_workspace(spark, "snapshots"))
+    """Load one day's folder for one category, as typed and filled training rows.
+
+    Snapshots that are still a plain table are first laid out as folders under ``output``.
+    """
+    store = find_store(spark, data_dir)
+    if store is None:
+        root = output or new_workspace(spark, "snapshots")
+        store = SnapshotStore.create(read_snapshots(spark, data_dir), root)
     return load_day(store, region, as_day(day), category, features)
 
 
@@ -52,7 +57,7 @@ def load_day(
 
 def labels_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One integer label per snapshot row and ``label_`` column, whatever the column's type."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
+    snapshots = read_snapshots(spark, data_dir)
     return long_labels(snapshots, categories_of(snapshots), keep=["user_id", *PARTITION_COLUMNS])
 
 
@@ -64,7 +69,7 @@ def catalog_snapshot_table(
     output: str | None = None,
 ) -> DataFrame:
     """Publish the snapshots in the catalog, and size each day of the table as read by name."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
+    snapshots = read_snapshots(spark, data_dir)
     folder = output or new_workspace(spark, "catalog")
     save_catalog_table(snapshots, database, table, PARTITION_COLUMNS, folder)
     return (
@@ -90,11 +95,11 @@ def union_snapshot_sources(
 ) -> DataFrame:
     """Unite snapshot tables by column name, and store each user's rows in one partition.
 
-    The partitions are folders ``user_bucket=<n>``. Many tasks can write one folder, so the shared
-    guest account does not end up in a single task.
+    The partitions are folders ``united/user_bucket=<n>``. Many tasks can write one folder, so the
+    shared guest account does not end up in a single task.
     """
     united = union_sources([read_table(spark, data_dir, name).select(*columns) for name in tables])
     bucketed = united.withColumn("user_bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
-    output = output or new_workspace(spark, "united")
-    replace_table(bucketed, output, ["user_bucket"])
-    return read_partitioned(spark, output, united.schema, [])
+    output = output or new_workspace(spark, "sources")
+    replace_table(bucketed, f"{output}/united", ["user_bucket"])
+    return read_partitioned(spark, f"{output}/united", united.schema, [])

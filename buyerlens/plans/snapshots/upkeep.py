@@ -4,17 +4,23 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, StringType
 
 from buyerlens.functions.labels import label_name, label_of, labels_of
-from buyerlens.operators.copies import count_copies, expand_copies
-from buyerlens.operators.deliveries import newest_deliveries
+from buyerlens.operators.copies import number_copies
+from buyerlens.operators.deliveries import as_originals, newest_deliveries
 from buyerlens.settings import CATEGORIES, NUMERIC_FEATURES, TEXT_FEATURES
-from buyerlens.sources.snapshots import PARTITION_COLUMNS, SnapshotStore
-from buyerlens.sources.tables import read_table, replace_table, require_columns
-from buyerlens.sources.workspace import checkpoint, new_workspace
+from buyerlens.sources.snapshots import PARTITION_COLUMNS, SnapshotStore, read_snapshots
+from buyerlens.sources.tables import (
+    distinct_values,
+    read_partitioned,
+    read_table,
+    replace_table,
+    require_columns,
+)
+from buyerlens.sources.workspace import new_workspace
 
 
 def validate_snapshots(
@@ -23,28 +29,36 @@ def validate_snapshots(
     categories: Sequence[str] = CATEGORIES,
     output: str | None = None,
 ) -> DataFrame:
-    """Write usable rows to ``clean`` and all others to ``quarantine``, and count them by verdict.
+    """Pass on the usable snapshot rows, quarantine the others, and count them by verdict.
 
-    A row is ``no_user`` without a user and ``bad_label`` unless every category's label is 0 or 1.
-    Of the other rows that are equal in all columns, one is ``clean`` and the rest are ``repeat``.
+    One write fills ``checked/zone=clean`` and ``checked/zone=quarantine``, each with folders by
+    region and day. The clean zone can be the ``data_dir`` of a training job.
     """
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
+    snapshots = read_snapshots(spark, data_dir)
     check_snapshot_columns(snapshots, categories)
     output = output or new_workspace(spark, "validated")
 
+    zone = F.when(F.col("verdict") == "clean", "clean").otherwise("quarantine")
+    judged = with_verdicts(snapshots, categories).withColumn("zone", zone)
+    replace_table(judged, f"{output}/checked", ["zone", *PARTITION_COLUMNS])
+    written = read_partitioned(spark, f"{output}/checked", judged.schema, PARTITION_COLUMNS)
+    return written.groupBy(*PARTITION_COLUMNS, "verdict").agg(F.count("*").alias("n_rows"))
+
+
+def with_verdicts(snapshots: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Every row with its ``verdict``.
+
+    A row is ``no_user`` without a user and ``bad_label`` unless every category's label is 0 or 1.
+    Of the other rows that are equal in all columns, one is ``clean`` and the rest are ``repeat``.
+    """
     usable = reduce(and_, [label.isin(0, 1) for label in labels_of(snapshots, categories).values()])
-    verdict = F.when(F.isnull("user_id"), "no_user").when(usable, "clean").otherwise("bad_label")
-    judged = checkpoint(count_copies(snapshots)).withColumn("verdict", verdict)
-    clean = judged.where(F.col("verdict") == "clean")
-    repeats = clean.where(F.col("copies") > 1).withColumns(
-        {"verdict": F.lit("repeat"), "copies": F.col("copies") - 1}
+    verdict = (
+        F.when(F.isnull("user_id"), "no_user")
+        .when(usable & (F.col("copy_no") == 1), "clean")
+        .when(usable, "repeat")
+        .otherwise("bad_label")
     )
-    rejected = judged.where(F.col("verdict") != "clean").unionByName(repeats)
-
-    replace_table(clean.drop("verdict", "copies"), f"{output}/clean", PARTITION_COLUMNS)
-    replace_table(expand_copies(rejected).drop("copy_no"), f"{output}/quarantine", ["verdict"])
-    written = clean.withColumn("copies", F.lit(1)).unionByName(rejected)
-    return written.groupBy(*PARTITION_COLUMNS, "verdict").agg(F.sum("copies").alias("n_rows"))
+    return number_copies(snapshots).withColumn("verdict", verdict).drop("copy_no")
 
 
 def check_snapshot_columns(snapshots: DataFrame, categories: Sequence[str]) -> None:
@@ -71,8 +85,7 @@ def replace_redelivered_days(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Build the store, apply the late deliveries to it, and size each day as read back."""
-    originals = read_table(spark, data_dir, "profile_snapshots")
-    originals = originals.withColumn("delivery_no", F.lit(None).cast("int"))
+    originals = as_originals(read_snapshots(spark, data_dir))
     store = SnapshotStore.create(originals, output or new_workspace(spark, "snapshots"))
     apply_deliveries(store, read_table(spark, data_dir, "late_snapshots"))
 
@@ -93,6 +106,30 @@ def apply_deliveries(store: SnapshotStore, deliveries: DataFrame) -> None:
     A delivery that the store already holds is written again, which repairs a day that a stopped run
     left incomplete. Neither order nor repetition therefore changes the outcome.
     """
-    days = [day for (day,) in deliveries.select("grass_date").distinct().collect()]
+    days = distinct_values(deliveries, "grass_date")
     held = store.read_all().where(F.col("grass_date").isin(days))
     store.replace_days(newest_deliveries(deliveries, rivals=held))
+
+
+def snapshot_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each region's snapshots are some days later, to choose when a day can close.
+
+    There is one row per region and delay that occurs. ``share_arrived`` is the share of the
+    region's rows loaded by then, and ``days_incomplete`` counts the days that got rows even later.
+    """
+    days_after = F.datediff(F.col("loaded_at").cast("date"), "grass_date").alias("days_after")
+    region = Window.partitionBy("grass_region")
+    until_now = region.orderBy("days_after")
+    last_arrival = F.max("days_after").over(Window.partitionBy(*PARTITION_COLUMNS))
+    rows, completed = F.sum("n_rows"), F.sum("days_completed")
+    return (
+        read_snapshots(spark, data_dir)
+        .groupBy(*PARTITION_COLUMNS, days_after)
+        .count()
+        .withColumn("is_last", F.col("days_after") == last_arrival)
+        .groupBy("grass_region", "days_after")
+        .agg(F.sum("count").alias("n_rows"), F.count_if("is_last").alias("days_completed"))
+        .withColumn("share_arrived", rows.over(until_now) / rows.over(region))
+        .withColumn("days_incomplete", completed.over(region) - completed.over(until_now))
+        .drop("days_completed")
+    )

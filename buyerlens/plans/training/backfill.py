@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators.windows import in_window
+from buyerlens.operators.windows import within
 from buyerlens.plans.tasks import side_by_side
 from buyerlens.plans.training.daily import train_categories
+from buyerlens.plans.training_sets.prepare import read_run_days
 from buyerlens.settings import LIGHT_BOOSTING, STARTING_DAY, TrainingRun, as_day
 from buyerlens.sources.ledger import Ledger
 from buyerlens.sources.models import is_saved, model_folder
-from buyerlens.sources.snapshots import read_snapshot_days
 from buyerlens.sources.workspace import new_workspace
 
 BACKFILL_DAYS = (date(2020, 9, 20), date(2020, 10, 24), STARTING_DAY)
@@ -60,19 +60,18 @@ def backfill_models(
     finished = {
         (day, category)
         for day, category in trained.select("starting_day", "category").collect()
-        if is_saved(spark, model_folder(f"{output}/models", category, day))
+        if is_saved(spark, model_folder(output, category, day))
     }
     pending = {}
     for day in days:
         if categories := [name for name in run.categories if (day, name) not in finished]:
-            lookback = replace(run.lookback, starting_day=day)
-            pending[day] = replace(run, lookback=lookback, categories=categories)
+            pending[day] = replace(run.starting_on(day), categories=categories)
 
     needed = sorted({day for one in pending.values() for day in one.lookback.days})
-    snapshots = read_snapshot_days(spark, data_dir, run.region, needed)
+    snapshots = read_run_days(spark, data_dir, run, needed)
 
     def train_day(day: date) -> None:
-        window = in_window(snapshots, pending[day].lookback, run.region)
+        window = snapshots.where(within(pending[day].lookback))
         train_categories(window, pending[day], output, ledger)
 
     side_by_side(spark, train_day, pending)

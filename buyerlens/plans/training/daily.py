@@ -30,20 +30,22 @@ from buyerlens.operators.splitting import as_sets
 from buyerlens.plans.evaluation.areas import summarize_runs
 from buyerlens.plans.evaluation.predictions import RUN
 from buyerlens.plans.tasks import attempt_training, side_by_side
-from buyerlens.plans.training_sets.prepare import PreparedSets, prepare_sets
+from buyerlens.plans.training_sets.prepare import PreparedSets, prepare_sets, read_run_days
 from buyerlens.settings import (
     CATEGORIES,
+    FEATURES,
+    REGION,
     SPLITS,
     STARTING_DAY,
     STRIDED_LOOKBACK,
     Boosting,
     Lookback,
     Method,
+    Sampling,
     TrainingRun,
 )
 from buyerlens.sources.ledger import Ledger, TaskRecord
 from buyerlens.sources.models import model_folder, save_model
-from buyerlens.sources.snapshots import read_snapshot_days
 from buyerlens.sources.tables import replace_partitions, small_table
 from buyerlens.sources.workspace import checkpoint, new_workspace
 
@@ -61,10 +63,16 @@ def train_category_models(
     starting_day: date | str = STARTING_DAY,
     categories: Sequence[str] = CATEGORIES,
     output: str | None = None,
+    length: int = Lookback.length,
+    features: Sequence[str] = FEATURES,
+    sampling: Sampling = Sampling(),
     boosting: Boosting = Boosting(),
+    method: Method = Method.DEDUPLICATED,
+    region: str = REGION,
 ) -> DataFrame:
-    """Train, save and evaluate each category's model on the deduplicated last ten days."""
-    run = TrainingRun(Lookback(starting_day), categories, boosting=boosting)
+    """Train, save and evaluate each category's model on the window that ends on a day."""
+    lookback = Lookback(starting_day, length)
+    run = TrainingRun(lookback, categories, features, sampling, boosting, method, region)
     return run_training(spark, data_dir, run, output)
 
 
@@ -74,10 +82,13 @@ def train_strided_models(
     lookback: Lookback = STRIDED_LOOKBACK,
     category: str = "category1",
     output: str | None = None,
+    features: Sequence[str] = FEATURES,
+    sampling: Sampling = Sampling(),
     boosting: Boosting = Boosting(),
+    region: str = REGION,
 ) -> DataFrame:
     """Train, save and evaluate one model on every row of every third day of the last four weeks."""
-    run = TrainingRun(lookback, [category], boosting=boosting, method=Method.EVERY_ROW)
+    run = TrainingRun(lookback, [category], features, sampling, boosting, Method.EVERY_ROW, region)
     return run_training(spark, data_dir, run, output).drop("category")
 
 
@@ -86,7 +97,7 @@ def run_training(
 ) -> DataFrame:
     """Run the job, and return per category and split the class counts, its size and its areas."""
     output = output or new_workspace(spark, "training")
-    window = read_snapshot_days(spark, data_dir, run.region, run.lookback.days)
+    window = read_run_days(spark, data_dir, run, run.lookback.days)
     _report_class_ratios(window, run, output)
     return train_categories(window, run, output, Ledger(spark, f"{output}/ledger"))
 
@@ -109,11 +120,11 @@ def train_categories(window: DataFrame, run: TrainingRun, output: str, ledger: L
     return small_table(spark, [row for rows in results.values() for row in rows], _RESULT)
 
 
-def publish_model(
+def save_with_summary(
     model: PipelineModel, examples: DataFrame, category: str, run: TrainingRun, output: str
 ) -> list[Row]:
     """Save a model and the summary of its areas on the examples' splits, scored in one pass."""
-    folder = model_folder(f"{output}/models", category, run.day)
+    folder = model_folder(output, category, run.day)
     save_model(examples.sparkSession, model, folder, run.boosting)
     predictions = score(model, examples.where(F.col("split").isin(*SPLITS)))
     names = {"category": F.lit(category), "run_day": F.lit(run.day)}
@@ -129,7 +140,7 @@ def _train(sets: PreparedSets, category: str, run: TrainingRun, output: str) ->
     if not (report.positives and report.negatives):
         raise NothingToTrain(f"{report.positives} positives and {report.negatives} negatives")
     model = fit_model(as_sets(examples).train, run.features, run.boosting)
-    return publish_model(model, examples, category, run, output)
+    return save_with_summary(model, examples, category, run, output)
 
 
 def _report_class_ratios(window: DataFrame, run: TrainingRun, output: str) -> None:

@@ -1,24 +1,28 @@
 """Experiments that fit several light models to answer one question about the training recipe."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import class_counts
+from buyerlens.functions.labels import class_counts, has_both_classes
 from buyerlens.operators import metrics
 from buyerlens.operators.boosting import score
 from buyerlens.operators.examples import distinct_examples, labeled_examples
 from buyerlens.operators.splitting import as_sets, draw_split
 from buyerlens.operators.unions import union_sources
 from buyerlens.plans.tasks import side_by_side
-from buyerlens.plans.training.single import fit_if_possible, only_category, read_splits, read_window
-from buyerlens.settings import LIGHT_BOOSTING, STARTING_DAY, TRAIN_ONLY, Lookback, TrainingRun, as_day
+from buyerlens.plans.training.single import fit_if_possible, read_splits
+from buyerlens.settings import LIGHT_BOOSTING, STARTING_DAY, TRAIN_ONLY, TrainingRun, as_day
+from buyerlens.sources.snapshots import read_days, read_window
 from buyerlens.sources.tables import small_table
 from buyerlens.sources.workspace import stage
 
+SWEEP_RUN = TrainingRun(categories=["category1"], boosting=LIGHT_BOOSTING)
+BACKTEST_RUN = TrainingRun(categories=["category2"], sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING)
+
 _SWEEP = (
     "np_ratio int, fraction double, train_rows long, roc_auc double, pr_auc double, "
     "mean_probability double"
@@ -28,24 +32,19 @@ _SWEEP = (
 def np_ratio_sweep(
     spark: SparkSession,
     data_dir: str,
-    run: TrainingRun = TrainingRun(categories=["category1"], boosting=LIGHT_BOOSTING),
+    run: TrainingRun = SWEEP_RUN,
     np_ratios: Sequence[int] = (1, 2, 4),
 ) -> DataFrame:
     """What thinning negatives saves in rows and costs in quality, judged on one shared test set."""
-    window = read_window(spark, data_dir, run)
-    examples = stage(distinct_examples(window, [only_category(run)], run.features))
-    positives, negatives = examples.agg(*class_counts()).collect()[0]
+    window = read_window(spark, data_dir, run.lookback, run.region)
+    examples = stage(distinct_examples(window, [run.category], run.features))
+    positives, negatives = examples.agg(*class_counts()).first()
 
     def trial(np_ratio: int) -> tuple:
         fraction = min(1.0, positives / negatives * np_ratio) if negatives else 1.0
         split = draw_split(examples.columns, F.lit(fraction), run.sampling)
         train, _, test = as_sets(examples.withColumn("split", split))
-        model, quality = fit_if_possible(train, run), (None, None, None)
-        if model is not None:
-            curve = metrics.exact_curve(score(model, test), keys=[])
-            areas = metrics.curve_areas(curve, [], metrics.mean_score().alias("mean"))
-            quality = areas.select(metrics.null_unless_both_classes("roc_auc", "pr_auc", "mean")).collect()[0]
-        return np_ratio, fraction, train.count(), *quality
+        return np_ratio, fraction, train.count(), *_quality(fit_if_possible(train, run), test)
 
     return small_table(spark, side_by_side(spark, trial, np_ratios).values(), _SWEEP)
 
@@ -53,9 +52,7 @@ def np_ratio_sweep(
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,
-    run: TrainingRun = TrainingRun(
-        categories=["category2"], sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING
-    ),
+    run: TrainingRun = BACKTEST_RUN,
     starting_days: Sequence[date | str] = (date(2020, 10, 17), date(2020, 10, 24), STARTING_DAY),
     horizon: int = 4,
 ) -> DataFrame:
@@ -64,28 +61,48 @@ def walk_forward_backtest(
     Unlike a random hold-out this shows how fast a model ages. Nothing after a starting day reaches
     its model or its encoding.
     """
-    category, days = only_category(run), sorted(set(map(as_day, starting_days)))
+    days, days_ahead = sorted(set(map(as_day, starting_days))), range(1, horizon + 1)
 
     def forecast(day: date) -> DataFrame:
-        past = replace(run, lookback=replace(run.lookback, starting_day=day))
-        future = replace(run, lookback=Lookback(day + timedelta(horizon), horizon))
-        examples = read_splits(spark, data_dir, past)
-        has_both_classes = all(examples.agg(*class_counts()).collect()[0])
-        model = fit_if_possible(as_sets(examples).train, run) if has_both_classes else None
-        later = read_window(spark, data_dir, future)
-        scored = score(model, labeled_examples(later, [category], run.features, ["grass_date"]))
-        days_ahead = F.datediff("grass_date", F.lit(day))
-        return scored.withColumns({"starting_day": F.lit(day), "days_ahead": days_ahead})
+        return _forecast(spark, data_dir, run.starting_on(day), days_ahead)
 
-    keys = ["starting_day", "days_ahead"]
     forecasts = union_sources(list(side_by_side(spark, forecast, days).values()))
-    was_scored = (F.count("score") > 0).alias("was_scored")
-    areas = metrics.curve_areas(metrics.exact_curve(forecasts, keys), keys, was_scored)
-    slots = [(day, ahead) for day in days for ahead in range(1, horizon + 1)]
+    keys = ["starting_day", "days_ahead"]
+    has_model = (F.count("score") > 0).alias("has_model")
+    areas = metrics.curve_areas(metrics.exact_curve(forecasts, keys), keys, has_model)
+
+    slots = [(day, ahead) for day in days for ahead in days_ahead]
+    can_judge = F.col("has_model") & has_both_classes()
+    judged = [F.when(can_judge, F.col(name)).alias(name) for name in ("roc_auc", "pr_auc")]
     return (
         small_table(spark, slots, "starting_day date, days_ahead int")
         .join(areas, keys, "left")
         .fillna(0, list(metrics.CLASSES))
-        .withColumns({name: F.when(F.col("was_scored"), F.col(name)) for name in ("roc_auc", "pr_auc")})
-        .select(*keys, *metrics.CLASSES, *metrics.null_unless_both_classes("roc_auc", "pr_auc"))
+        .select(*keys, *metrics.CLASSES, *judged)
+    )
+
+
+def _quality(model: PipelineModel | None, test: DataFrame) -> tuple:
+    """ROC area, precision-recall area and mean probability; null without a model or a class."""
+    names = "roc_auc", "pr_auc", "mean_probability"
+    if model is None:
+        return (None,) * len(names)
+    curve = metrics.exact_curve(score(model, test), keys=[])
+    areas = metrics.curve_areas(curve, [], metrics.mean_score().alias("mean_probability"))
+    return tuple(areas.select(*map(metrics.if_both_classes, names)).first())
+
+
+def _forecast(
+    spark: SparkSession, data_dir: str, run: TrainingRun, days_ahead: Sequence[int]
+) -> DataFrame:
+    """The examples of the days after the run, scored by its model if its window allows one."""
+    examples = read_splits(spark, data_dir, run)
+    positives, negatives = examples.agg(*class_counts()).first()
+    model = fit_if_possible(as_sets(examples).train, run) if positives and negatives else None
+
+    later = read_days(spark, data_dir, [run.day + timedelta(n) for n in days_ahead], run.region)
+    scored = score(model, labeled_examples(later, [run.category], run.features, ["grass_date"]))
+    starting_day = F.lit(run.day)
+    return scored.withColumns(
+        {"starting_day": starting_day, "days_ahead": F.datediff("grass_date", starting_day)}
     )

@@ -1,5 +1,7 @@
 """Jobs that fit a model and put it to work on the day after its window."""
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +12,16 @@ from buyerlens.operators.examples import category_rows, distinct_examples, featu
 from buyerlens.operators.layout import as_lookup
 from buyerlens.operators.splitting import as_sets, balancing_fractions, split_examples
 from buyerlens.operators.unions import union_sources
-from buyerlens.operators.windows import on_day, within
+from buyerlens.operators.windows import within
 from buyerlens.plans.tasks import attempt_training, side_by_side
-from buyerlens.plans.training.single import fit_if_possible, only_category, read_splits
+from buyerlens.plans.training.single import fit_if_possible, read_splits
 from buyerlens.settings import LIGHT_BOOSTING, TRAIN_ONLY, TrainingRun
 from buyerlens.sources.models import load_model, model_folder, save_model
-from buyerlens.sources.tables import read_table, replace_partitions, small_table
-from buyerlens.sources.workspace import checkpoint, new_workspace, stage
+from buyerlens.sources.snapshots import read_days, read_snapshots
+from buyerlens.sources.tables import replace_partitions, small_table
+from buyerlens.sources.workspace import new_workspace, stage
+
+REGION_RUN = TrainingRun(categories=["category2"], sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING)
 
 _REGION_OUTCOMES = (
     "starting_day date, category string, grass_region string, status string, error string, "
@@ -34,64 +39,63 @@ def fit_save_reload_score(
 
     The job fails if the copy scores any profile differently. Without training rows scores are null.
     """
-    category = only_category(run)
-    next_day = on_day(read_table(spark, data_dir, "profile_snapshots"), run.lookback.next_day, run.region)
-    profiles = category_rows(next_day, category, run.features)
-    model = fitted = fit_if_possible(as_sets(read_splits(spark, data_dir, run)).train, run)
+    folder = model_folder(output or new_workspace(spark, "training"), run.category, run.day)
+    fitted, loaded = fit_if_possible(as_sets(read_splits(spark, data_dir, run)).train, run), None
     if fitted is not None:
-        output = output or new_workspace(spark, "training")
-        folder = model_folder(f"{output}/models", category, run.day)
         save_model(spark, fitted, folder, run.boosting)
-        model = load_model(spark, folder)
+        loaded = load_model(spark, folder)
 
+    next_day = read_days(spark, data_dir, [run.lookback.next_day], run.region)
+    profiles = category_rows(next_day, run.category, run.features)
     expected = score(fitted, profiles).select(*profiles.columns, F.col("margin").alias("expected"))
-    scores = checkpoint(score(model, expected).drop(*feature_names(run.features)))
-    if not scores.where(F.col("margin") != F.col("expected")).isEmpty():
-        raise RuntimeError("the loaded model scores differently from the fitted one")
+    scores = stage(score(loaded, expected).drop(*feature_names(run.features)))
+    if n_differing := scores.where(F.col("margin") != F.col("expected")).count():
+        raise RuntimeError(f"the loaded model scores {n_differing} profiles unlike the fitted one")
     return scores.select("user_id", "label", "probability", "prediction")
 
 
 def train_region_models(
-    spark: SparkSession,
-    data_dir: str,
-    run: TrainingRun = TrainingRun(
-        categories=["category2"], sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING
-    ),
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, run: TrainingRun = REGION_RUN, output: str | None = None
 ) -> DataFrame:
     """Train one model per market, and score each market's next day with its own model.
 
     Models go to ``models/<region>/<category>/<day>/model``, and how each region ended to
     ``region_outcomes``. Every fit is a distributed job, so a market may be of any size.
     """
-    category, output = only_category(run), output or new_workspace(spark, "region-training")
-    snapshots, region = read_table(spark, data_dir, "profile_snapshots"), F.col("grass_region")
+    output = output or new_workspace(spark, "region-training")
+    snapshots, by = read_snapshots(spark, data_dir), ["grass_region"]
     window = snapshots.where(within(run.lookback))
-    examples = stage(distinct_examples(window, [category], run.features, ["grass_region"]), "grass_region")
-    fractions = as_lookup(balancing_fractions(examples, ["grass_region"], run.sampling.np_ratio))
+    examples = stage(distinct_examples(window, [run.category], run.features, by), *by)
+    fractions = as_lookup(balancing_fractions(examples, by, run.sampling.np_ratio))
     train = as_sets(split_examples(examples, fractions, run.sampling)).train
 
-    profiles = snapshots.where(F.col("grass_date") == run.lookback.next_day)
-    profiles = profiles.withColumn("label", label_of(snapshots, category))
+    next_day = snapshots.where(F.col("grass_date") == run.lookback.next_day)
     # Regions that appear only on the next day are listed too, without examples.
-    listed = examples.unionByName(profiles.select(region), allowMissingColumns=True)
-    counts = {name: classes for name, *classes in listed.groupBy(region).agg(*class_counts()).collect()}
-
-    def train_region(name: str) -> PipelineModel:
-        if not all(counts[name]):
-            raise NothingToTrain("{} positives and {} negatives".format(*counts[name]))
-        model = fit_model(train.where(region == name), run.features, run.boosting)
-        folder = model_folder(f"{output}/models", name, category, run.day)
-        save_model(spark, model, folder, run.boosting)
+    listed = examples.unionByName(next_day.select(*by), allowMissingColumns=True)
+    counts = {row.grass_region: row for row in listed.groupBy(*by).agg(*class_counts()).collect()}
+
+    def train_region(region: str) -> PipelineModel:
+        positives, negatives = counts[region].positives, counts[region].negatives
+        if not (positives and negatives):
+            raise NothingToTrain(f"{positives} positives and {negatives} negatives")
+        model = fit_model(train.where(F.col("grass_region") == region), run.features, run.boosting)
+        save_model(spark, model, model_folder(output, region, run.category, run.day), run.boosting)
         return model
 
-    outcomes = side_by_side(spark, lambda name: attempt_training(name, train_region), counts)
-    endings = [(run.day, category, name, *outcome.ending) for name, outcome in outcomes.items()]
+    outcomes = side_by_side(spark, lambda region: attempt_training(region, train_region), counts)
+    endings = [(run.day, run.category, region, *end.ending) for region, end in outcomes.items()]
     recorded = small_table(spark, endings, _REGION_OUTCOMES)
     replace_partitions(recorded, f"{output}/region_outcomes", ["starting_day", "category"])
 
-    models = {name: outcome.result for name, outcome in outcomes.items() if outcome.result}
-    parts = [score(model, profiles.where(region == name)) for name, model in models.items()]
-    scores = union_sources([score(None, profiles.where(~region.isin(list(models)))), *parts])
+    models = {region: outcome.result for region, outcome in outcomes.items() if outcome.result}
+    profiles = next_day.withColumn("label", label_of(snapshots, run.category))
     has_model = F.isnotnull("probability").alias("has_model")
+    scores = _score_by_region(models, profiles)
     return scores.select("grass_region", "user_id", "label", has_model, "probability")
+
+
+def _score_by_region(models: Mapping[str, PipelineModel], profiles: DataFrame) -> DataFrame:
+    """Each profile under its own region's model, and with null scores if there is none."""
+    region = F.col("grass_region")
+    scored = [score(model, profiles.where(region == name)) for name, model in models.items()]
+    return union_sources([score(None, profiles.where(~region.isin(list(models)))), *scored])

@@ -3,21 +3,24 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators.boosting import NothingToTrain, bin_examples, fit_trees, log_losses, score
-from buyerlens.operators.metrics import exact_areas, null_unless_both_classes
-from buyerlens.operators.splitting import as_sets
+from buyerlens.operators.metrics import exact_areas, if_both_classes
+from buyerlens.operators.splitting import TrainingSets, as_sets
 from buyerlens.plans.tasks import side_by_side
-from buyerlens.plans.training.daily import publish_model
-from buyerlens.plans.training.single import only_category, read_splits
+from buyerlens.plans.training.daily import save_with_summary
+from buyerlens.plans.training.single import read_splits
 from buyerlens.settings import Boosting, TrainingRun
 from buyerlens.sources.models import model_folder, save_model
 from buyerlens.sources.tables import small_table
 from buyerlens.sources.workspace import new_workspace
 
+TUNING_RUN = TrainingRun(categories=["category2"], boosting=Boosting(max_iter=10))
+
 _LOSSES = "round_no int, n_examples long, train_loss double, validation_loss double"
 _CANDIDATES = (
     "max_depth int, min_instances int, n_examples long, validation_roc_auc double, "
@@ -25,6 +28,12 @@ _CANDIDATES = (
 )
 
 
+class _Candidate(NamedTuple):
+    boosting: Boosting
+    model: PipelineModel | None = None
+    validation_roc_auc: float | None = None
+
+
 def train_with_early_stopping(
     spark: SparkSession,
     data_dir: str,
@@ -35,25 +44,29 @@ def train_with_early_stopping(
 
     The model is saved with the kept trees only, together with its summary.
     """
-    category, examples = only_category(run), read_splits(spark, data_dir, run)
+    category, examples = run.category, read_splits(spark, data_dir, run)
     train, validation, _ = as_sets(examples)
     if train.isEmpty() or validation.isEmpty():
         return small_table(spark, [], _LOSSES)
 
     binned = bin_examples(train, run.features, run.boosting.max_bins, validation)
     model = fit_trees(binned, run.boosting)
-    publish_model(model, examples, category, run, output or new_workspace(spark, "training"))
+    save_with_summary(model, examples, category, run, output or new_workspace(spark, "training"))
 
     n_examples = examples.count()
-    losses = zip(log_losses(model, binned, held_out=False), log_losses(model, binned, held_out=True))
-    rows = [(round_no, n_examples, *pair) for round_no, pair in enumerate(losses, start=1)]
+    train_losses = log_losses(model, binned, held_out=False)
+    validation_losses = log_losses(model, binned, held_out=True)
+    rows = [
+        (round_no, n_examples, *losses)
+        for round_no, losses in enumerate(zip(train_losses, validation_losses), start=1)
+    ]
     return small_table(spark, rows, _LOSSES)
 
 
 def tune_tree_settings(
     spark: SparkSession,
     data_dir: str,
-    run: TrainingRun = TrainingRun(categories=["category2"], boosting=Boosting(max_iter=10)),
+    run: TrainingRun = TUNING_RUN,
     depths: Sequence[int] = (4, 12),
     node_sizes: Sequence[int] = (64, 512),
     output: str | None = None,
@@ -62,38 +75,42 @@ def tune_tree_settings(
 
     The best has the highest validation ROC area; ties go to the simpler trees.
     """
-    category, examples = only_category(run), read_splits(spark, data_dir, run)
-    train, validation, test = as_sets(examples)
+    folder = model_folder(output or new_workspace(spark, "training"), run.category, run.day)
+    examples = read_splits(spark, data_dir, run)
     simplest_first = [
         replace(run.boosting, max_depth=depth, min_instances=node_size)
         for depth, node_size in product(sorted(depths), sorted(node_sizes, reverse=True))
     ]
+    candidates = _fit_candidates(as_sets(examples), run, simplest_first)
+    best = max(candidates, key=lambda candidate: candidate.validation_roc_auc or 0.0)
+    test_roc_auc = None
+    if best.model is not None:
+        save_model(spark, best.model, folder, best.boosting)
+        test_roc_auc = _roc_auc(best.model, as_sets(examples).test)
+
+    n_examples, rows = examples.count(), []
+    for candidate in candidates:
+        size = candidate.boosting.max_depth, candidate.boosting.min_instances
+        verdict = (True, test_roc_auc) if candidate is best else (False, None)
+        rows.append((*size, n_examples, candidate.validation_roc_auc, *verdict))
+    return small_table(spark, rows, _CANDIDATES)
 
-    def candidate(boosting: Boosting) -> tuple[PipelineModel, float | None]:
-        model = fit_trees(binned, boosting)
-        return model, _roc_auc(model, validation)
 
+def _fit_candidates(
+    sets: TrainingSets, run: TrainingRun, grid: Sequence[Boosting]
+) -> list[_Candidate]:
     try:
-        binned = bin_examples(train, run.features, run.boosting.max_bins)
-        candidates = side_by_side(spark, candidate, simplest_first)
+        binned = bin_examples(sets.train, run.features, run.boosting.max_bins)
     except NothingToTrain:
-        candidates = dict.fromkeys(simplest_first, (None, None))
+        return [_Candidate(boosting) for boosting in grid]
 
-    best = max(candidates, key=lambda boosting: candidates[boosting][1] or 0.0)
-    winner, test_area = candidates[best][0], None
-    if winner is not None:
-        output = output or new_workspace(spark, "training")
-        save_model(spark, winner, model_folder(f"{output}/models", category, run.day), best)
-        test_area = _roc_auc(winner, test)
+    def fit(boosting: Boosting) -> _Candidate:
+        model = fit_trees(binned, boosting)
+        return _Candidate(boosting, model, _roc_auc(model, sets.validation))
 
-    n_examples = examples.count()
-    rows = [
-        (one.max_depth, one.min_instances, n_examples, area, one == best, test_area if one == best else None)
-        for one, (_, area) in candidates.items()
-    ]
-    return small_table(spark, rows, _CANDIDATES)
+    return list(side_by_side(sets.train.sparkSession, fit, grid).values())
 
 
 def _roc_auc(model: PipelineModel, examples: DataFrame) -> float | None:
     areas = exact_areas(score(model, examples), keys=[])
-    return areas.select(*null_unless_both_classes("roc_auc")).collect()[0][0]
+    return areas.select(if_both_classes("roc_auc")).first().roc_auc

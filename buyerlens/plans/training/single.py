@@ -4,26 +4,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators.boosting import NothingToTrain, fit_model
-from buyerlens.operators.windows import in_window
 from buyerlens.plans.training_sets.prepare import assign_splits
 from buyerlens.settings import TrainingRun
-from buyerlens.sources.tables import read_table
+from buyerlens.sources.snapshots import read_window
 from buyerlens.sources.workspace import stage
 
 
-def only_category(run: TrainingRun) -> str:
-    if len(run.categories) != 1:
-        raise ValueError(f"this job takes exactly one category, not {run.categories}")
-    return run.categories[0]
-
-
-def read_window(spark: SparkSession, data_dir: str, run: TrainingRun) -> DataFrame:
-    return in_window(read_table(spark, data_dir, "profile_snapshots"), run.lookback, run.region)
-
-
 def read_splits(spark: SparkSession, data_dir: str, run: TrainingRun) -> DataFrame:
     """All the run's examples, computed once and stored in a folder per ``split``."""
-    return stage(assign_splits(read_window(spark, data_dir, run), run), "split")
+    window = read_window(spark, data_dir, run.lookback, run.region)
+    return stage(assign_splits(window, run), "split")
 
 
 def fit_if_possible(train: DataFrame, run: TrainingRun) -> PipelineModel | None:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators.examples import latest_examples
 from buyerlens.operators.splitting import split_by_user, split_with_ratio
-from buyerlens.operators.windows import in_window
 from buyerlens.plans.tasks import side_by_side
-from buyerlens.plans.training_sets.prepare import prepare_sets
+from buyerlens.plans.training_sets.prepare import prepare_sets, read_run_days
 from buyerlens.settings import (
     CATEGORIES,
     REGION,
@@ -22,7 +21,7 @@ from buyerlens.settings import (
     TrainingRun,
 )
 from buyerlens.sources.files import partition_folder
-from buyerlens.sources.snapshots import read_snapshot_days
+from buyerlens.sources.snapshots import read_window
 from buyerlens.sources.tables import read_partitioned, read_table, replace_table
 from buyerlens.sources.workspace import new_workspace
 
@@ -63,13 +62,13 @@ def write_sets(
     A category's earlier sets of the same day are replaced. One without examples is skipped.
     """
     output = output or new_workspace(spark, "training-sets")
-    window = read_snapshot_days(spark, data_dir, run.region, run.lookback.days)
+    window = read_run_days(spark, data_dir, run, run.lookback.days)
     sets = prepare_sets(window, run, output)
 
     def write(category: str) -> None:
         folder = f"{output}/sets/starting_day={run.day}/{partition_folder('category', category)}"
         used = sets.of(category).where(F.col("split").isin(*SPLITS))
-        replace_table(used.drop("fraction"), folder, ["split"])
+        used.drop("fraction").write.mode("overwrite").partitionBy("split").parquet(folder)
 
     side_by_side(spark, write, [name for name, row in sets.reports.items() if row.status == "ok"])
     return sets.rows
@@ -83,11 +82,11 @@ def downsample_split_given_ratio(
     table: str = "labeled_examples",
     output: str | None = None,
 ) -> DataFrame:
-    """Rebalance and split a prepared table by the caller's ratio, into one folder per split."""
+    """Rebalance and split a prepared table by the caller's ratio, into folders ``sets/split=``."""
     assigned = split_with_ratio(read_table(spark, data_dir, table), pn_ratio, sampling)
-    output = output or new_workspace(spark, "given-ratio-sets")
-    replace_table(assigned, output, ["split"])
-    return read_partitioned(spark, output, assigned.schema, ["split"])
+    output = output or new_workspace(spark, "given-ratio")
+    replace_table(assigned, f"{output}/sets", ["split"])
+    return read_partitioned(spark, f"{output}/sets", assigned.schema, ["split"])
 
 
 def user_level_split(
@@ -99,7 +98,7 @@ def user_level_split(
     region: str = REGION,
 ) -> DataFrame:
     """Split the window so that no user crosses splits and any system with MD5 can repeat it."""
-    window = in_window(read_table(spark, data_dir, "profile_snapshots"), lookback, region)
+    window = read_window(spark, data_dir, lookback, region)
     return split_by_user(window, categories, TEXT_FEATURES, sampling).drop("fraction")
 
 
@@ -111,5 +110,5 @@ def latest_example_per_user(
     region: str = REGION,
 ) -> DataFrame:
     """Each user's newest example of the window, so that no user brings both labels to training."""
-    window = in_window(read_table(spark, data_dir, "profile_snapshots"), lookback, region)
+    window = read_window(spark, data_dir, lookback, region)
     return latest_examples(window, categories, TEXT_FEATURES)

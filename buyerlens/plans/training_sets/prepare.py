@@ -1,16 +1,19 @@
 """The preparation that set building and training share: split a window once, and account for it."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import categories_of, class_counts, label_name
+from buyerlens.functions.labels import class_counts, label_name, unknown_categories
 from buyerlens.functions.ratios import pn_ratio
 from buyerlens.operators.balance import audit_days
 from buyerlens.operators.splitting import split_by_user, split_each_day, split_window
 from buyerlens.settings import SPLITS, Method, TrainingRun
+from buyerlens.sources.snapshots import read_day_folders
 from buyerlens.sources.tables import replace_partitions
 from buyerlens.sources.workspace import checkpoint, stage
 
@@ -28,6 +31,14 @@ class PreparedSets:
         return self.rows.where(F.col("category") == category).drop("category")
 
 
+def read_run_days(
+    spark: SparkSession, data_dir: str, run: TrainingRun, days: Sequence[date]
+) -> DataFrame:
+    """The snapshot folders of ``days`` in the run's region, with the columns that it uses."""
+    columns = ["user_id", *run.features, *map(label_name, run.categories)]
+    return read_day_folders(spark, data_dir, days, run.region, columns)
+
+
 def assign_splits(window: DataFrame, run: TrainingRun) -> DataFrame:
     """The window's examples with ``fraction`` and ``split``, by the run's method."""
     if run.method is Method.EVERY_ROW:
@@ -41,9 +52,9 @@ def prepare_sets(window: DataFrame, run: TrainingRun, output: str) -> PreparedSe
 
     A category without a label column has no examples; its report says so.
     """
-    unknown = [name for name in run.categories if name not in categories_of(window)]
+    unknown = unknown_categories(window, run.categories)
     window = window.withColumns({label_name(name): F.lit(None) for name in unknown})
-    rows = stage(assign_splits(window, run), "category")
+    rows = stage(assign_splits(window, run), "category", "split")
 
     status = (
         F.when(F.col("category").isin(unknown), "no_label_column")

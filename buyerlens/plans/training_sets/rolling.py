@@ -1,15 +1,14 @@
 """A stored, deduplicated training window that moves forward one day at a time."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.operators.examples import example_sightings
-from buyerlens.operators.windows import in_window, on_day
 from buyerlens.settings import TEXT_FEATURES, TrainingRun
-from buyerlens.sources.tables import read_table
+from buyerlens.sources.snapshots import read_days
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
 
@@ -21,38 +20,35 @@ def advance_training_window(
     steps: int = 3,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the window of ``steps`` days before the run's, and advance it to the run's day."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
-    output = output or new_workspace(spark, "training-window")
-    earlier = replace(run.lookback, starting_day=run.day - timedelta(steps))
-    advance_window(snapshots, replace(run, lookback=earlier), output)
-    return advance_window(snapshots, run, output)
-
-
-def advance_window(snapshots: DataFrame, run: TrainingRun, folder: str) -> DataFrame:
-    """Bring the window stored in ``folder`` up to the run's day; build it if there is none yet.
+    """Move the stored window of distinct examples day by day up to the run's starting day.
 
+    If ``output`` holds no window yet, the one that ends ``steps`` days earlier is stored first.
     Each step reads only the stored window and the new day: an example expires when its
     ``last_seen`` leaves the window. Versions are numbered by day, so a stopped job goes on from the
     last finished day, and advancing to the same day again does nothing.
     """
     if run.lookback.stride != 1:
         raise ValueError("only a window of consecutive days can advance day by day")
-    window = in_window(snapshots, run.lookback, run.region)
-    whole = example_sightings(window, run.categories, run.features)
-    table = VersionedTable(snapshots.sparkSession, folder, whole.schema)
+
+    def sightings(days: Sequence[date]) -> DataFrame:
+        snapshots = read_days(spark, data_dir, days, run.region)
+        return example_sightings(snapshots, run.categories, run.features)
+
+    first = run.starting_on(run.day - timedelta(steps))
+    first_window = sightings(first.lookback.days)
+    output = output or new_workspace(spark, "training-window")
+    table = VersionedTable(spark, output, first_window.schema)
     if table.last_version() is None:
-        table.replace(whole, run.day.toordinal())
+        table.replace(first_window, first.day.toordinal())
 
     for version in range(table.last_version() + 1, run.day.toordinal() + 1):
-        moved = replace(run.lookback, starting_day=date.fromordinal(version))
-        new_day = on_day(snapshots, moved.starting_day, run.region)
-        advanced = (
-            table.read()
-            .where(F.col("last_seen") >= moved.first_day)
-            .unionByName(example_sightings(new_day, run.categories, run.features))
-            .groupBy(*whole.drop("last_seen").columns)
-            .agg(F.max("last_seen").alias("last_seen"))
-        )
+        moved = run.starting_on(date.fromordinal(version))
+        advanced = _advanced(table.read(), sightings([moved.day]), moved.lookback.first_day)
         table.replace(advanced, version)
     return table.read()
+
+
+def _advanced(stored: DataFrame, new_day: DataFrame, first_day: date) -> DataFrame:
+    example = stored.drop("last_seen").columns
+    alive = stored.where(F.col("last_seen") >= first_day)
+    return alive.unionByName(new_day).groupBy(*example).agg(F.max("last_seen").alias("last_seen"))

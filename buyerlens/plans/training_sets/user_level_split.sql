@@ -17,7 +17,8 @@ counts AS (
 SELECT examples.*,
     CASE WHEN ('0x' || md5('test|' || user_id)[:8])::BIGINT % 10000 >= 9500 THEN 'test'
         WHEN label = 0
-            AND ('0x' || md5('neg|' || user_id)[:8])::BIGINT % 10000 * negatives >= 20000 * positives
+            AND ('0x' || md5('neg|' || user_id)[:8])::BIGINT % 10000 * negatives
+                >= 20000 * positives
             THEN 'dropped'
         WHEN ('0x' || md5('val|' || user_id)[:8])::BIGINT % 10000 >= 8000 THEN 'validation'
         ELSE 'train' END AS split

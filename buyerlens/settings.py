@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from enum import StrEnum
 
@@ -10,6 +10,7 @@ DATABASE = "ecommerce"
 REGION = "TW"
 STARTING_DAY = date(2020, 10, 31)
 CATEGORIES = ("category1", "category2")
+SERVED_CATEGORIES = ("category1", "category2", "category3")
 CONFIGURED_CATEGORIES = ("category1", "category2", "category3", "category4")
 
 TEXT_FEATURES = ("age_range", "gender")
@@ -87,6 +88,10 @@ class Boosting:
     min_instances: int = 512
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.max_iter, self.max_depth, self.min_instances) < 1 or self.max_bins < 2:
+            raise ValueError(f"a model needs a tree, a level, a row per node and two bins: {self}")
+
 
 STRIDED_LOOKBACK = Lookback(stride=3)
 
@@ -98,7 +103,12 @@ LIGHT_BOOSTING = Boosting(max_iter=20, max_depth=4, min_instances=32)
 
 
 class Method(StrEnum):
-    """How a window of snapshots becomes train, validation and test sets."""
+    """How a window of snapshots becomes train, validation and test sets.
+
+    ``DEDUPLICATED`` draws each distinct example and thins by the window's own class ratio.
+    ``EVERY_ROW`` draws each row of each day and thins by the starting day's share of positives.
+    ``BY_USER`` is like the first but draws per user, so that no user crosses splits.
+    """
 
     DEDUPLICATED = "deduplicated"
     EVERY_ROW = "every_row"
@@ -124,3 +134,14 @@ class TrainingRun:
     @property
     def day(self) -> date:
         return self.lookback.starting_day
+
+    @property
+    def category(self) -> str:
+        """The category of a run that must have exactly one."""
+        if len(self.categories) != 1:
+            raise ValueError(f"this job takes exactly one category, not {self.categories}")
+        return self.categories[0]
+
+    def starting_on(self, day: date) -> "TrainingRun":
+        """The same run for another starting day."""
+        return replace(self, lookback=replace(self.lookback, starting_day=day))

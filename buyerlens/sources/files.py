@@ -24,13 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """The sorted names in ``folder`` that start with ``prefix``; none if it is absent."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if name.startswith(prefix))
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in ``folder`` that match the glob ``pattern``; none if it is absent."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """True if a name in ``folder`` matches; cheap even where there are many thousands."""
+    return len(_entries(spark, folder, pattern)) > 0
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -47,7 +48,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _resolve(spark, source)
-    if not file_system.rename(location, _resolve(spark, target)[1]):
+    if not file_system.rename(location, _hadoop(spark, "Path")(target)):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -57,10 +58,20 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+
+
 def _resolve(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _hadoop(spark, "Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.fs.{class_name}")
 
 
 def _escaped(value: object) -> str:

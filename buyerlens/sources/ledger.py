@@ -56,4 +56,4 @@ class Ledger:
         return tasks.select(*task, "attempt", "latest.*")
 
     def _attempts(self) -> list[str]:
-        return files.list_names(self.spark, self.root, "attempt=")
+        return files.list_names(self.spark, self.root, "attempt=*")

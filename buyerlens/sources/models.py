@@ -1,26 +1,31 @@
-"""Saved MLlib pipelines, in folders like ``<category>/<day>/model``."""
+"""Saved models: MLlib pipelines in folders like ``<category>/<day>/model``, and model tables."""
 
 import json
+import secrets
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buyerlens.settings import Boosting
 from buyerlens.sources import files
+from buyerlens.sources.tables import small_table, table_path
 
 _MARKER = "_COMPLETE"
+_SETTINGS = "settings.json"
 
 
-def model_folder(root: str, *names: object) -> str:
-    """``<root>/<names...>/model``; names that come from data cannot lead outside ``root``."""
-    return "/".join([root, *map(files.plain_folder, names), "model"])
+def model_folder(output: str, *names: object) -> str:
+    """``<output>/models/<names...>/model``; names that come from data cannot lead elsewhere."""
+    return "/".join([output, "models", *map(files.plain_folder, names), "model"])
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str, settings: Boosting) -> None:
     """Replace the model in ``folder``. A marker written last tells it from a half-written one."""
     model.write().overwrite().save(folder)
-    files.write_text(spark, f"{folder}/settings.json", json.dumps(asdict(settings)))
+    files.write_text(spark, f"{folder}/{_SETTINGS}", json.dumps(asdict(settings)))
     files.write_text(spark, f"{folder}/{_MARKER}")
 
 
@@ -33,3 +38,43 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     if not is_saved(spark, folder):
         raise FileNotFoundError(f"no completely saved model in {folder}")
     return PipelineModel.load(folder)
+
+
+def load_settings(spark: SparkSession, folder: str) -> Boosting:
+    """The settings that the model in ``folder`` was fitted with."""
+    return Boosting(**json.loads(spark.read.text(f"{folder}/{_SETTINGS}").first().value))
+
+
+def read_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of tree nodes that MLlib wrote for the pipeline's last stage."""
+    last_stage = files.list_names(spark, f"{folder}/stages", "[0-9]*")[-1]
+    return spark.read.parquet(f"{folder}/stages/{last_stage}/data")
+
+
+def new_model_id() -> int:
+    """An id that needs no coordination between jobs that publish at the same time."""
+    return secrets.randbits(63)
+
+
+def append_to_model_tables(
+    data_dir: str, model_id: int, category: str, day: date, settings: Boosting, nodes: DataFrame
+) -> None:
+    """Add one save to ``model_nodes`` and ``saved_models``.
+
+    The nodes come first, so a job that stops in between leaves no save with missing trees.
+    """
+    params = {
+        "max_depth": settings.max_depth,
+        "max_iter": settings.max_iter,
+        "max_bins": settings.max_bins,
+        "min_instances_per_node": settings.min_instances,
+    }
+    columns = "model_id long, category string, model_day date"
+    save = small_table(nodes.sparkSession, [(model_id, category, day)], columns).withColumns(
+        {
+            "saved_at": F.localtimestamp(),
+            "model_params": F.struct(*[F.lit(value).alias(name) for name, value in params.items()]),
+        }
+    )
+    nodes.write.mode("append").parquet(table_path(data_dir, "model_nodes"))
+    save.write.mode("append").parquet(table_path(data_dir, "saved_models"))

@@ -1,7 +1,11 @@
-"""The snapshot store: Parquet folders ``grass_region=<region>/grass_date=<day>``."""
+"""The daily profile snapshots, as folders ``grass_region=<region>/grass_date=<day>`` or a table.
+
+A job's ``data_dir`` is either the root of such folders, or it holds ``profile_snapshots.parquet``,
+which in turn is such a root or a plain table.
+"""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,23 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
+from buyerlens.settings import Lookback
 from buyerlens.sources import files
 from buyerlens.sources.tables import (
     read_partitioned,
     read_table,
     replace_partitions,
     require_columns,
+    table_path,
 )
 from buyerlens.sources.workspace import new_workspace
 
 PARTITION_COLUMNS = ("grass_region", "grass_date")
 
+_TABLE = "profile_snapshots"
+_DATA_FILES = "[!_.]*"
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """Daily profile snapshots under ``root``, read with a declared ``schema``.
+    """Snapshot folders under ``root``, read with a declared ``schema``.
 
     Reads name their day folders, so their cost does not grow with the store's history.
     """
@@ -43,18 +52,14 @@ class SnapshotStore:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "SnapshotStore":
-        """Open existing folders, with the columns of their newest day as the schema."""
-        days = [
-            (day, region)
-            for region in files.list_names(spark, root, "grass_region=")
-            for day in files.list_names(spark, f"{root}/{region}", "grass_date=")
-        ]
-        for day, region in sorted(days, reverse=True):
-            if _holds_data(spark, f"{root}/{region}/{day}"):
-                stored = spark.read.parquet(f"{root}/{region}/{day}").drop(*PARTITION_COLUMNS)
-                schema = StructType(stored.schema.fields[:]).add("grass_region", StringType())
-                return cls(spark, root, schema.add("grass_date", DateType()))
-        raise FileNotFoundError(f"no snapshot folders under {root}")
+        """Open existing folders. The schema unites the columns of each region's newest day."""
+        regions = files.list_names(spark, root, "grass_region=*")
+        newest = [day for region in regions if (day := _newest_day(spark, f"{root}/{region}"))]
+        if not newest:
+            raise FileNotFoundError(f"no snapshot folders under {root}")
+        stored = spark.read.option("mergeSchema", True).parquet(*newest).drop(*PARTITION_COLUMNS)
+        schema = StructType(list(stored.schema)).add("grass_region", StringType())
+        return cls(spark, root, schema.add("grass_date", DateType()))
 
     def folder(self, region: str, day: date) -> str:
         names = map(files.partition_folder, PARTITION_COLUMNS, (region, day))
@@ -72,7 +77,7 @@ class SnapshotStore:
         """One scan over a region's ``days``; absent ones are logged and skipped."""
         folders = []
         for day in dict.fromkeys(days):
-            if _holds_data(self.spark, self.folder(region, day)):
+            if files.holds(self.spark, self.folder(region, day), _DATA_FILES):
                 folders.append(self.folder(region, day))
             else:
                 logger.warning("No snapshot for %s on %s; skipping the day", region, day)
@@ -81,30 +86,61 @@ class SnapshotStore:
     def read_day(self, region: str, day: date, required: Sequence[str] = ()) -> DataFrame:
         """One day that must exist and whose files must hold the ``required`` columns."""
         folder = self.folder(region, day)
-        if not _holds_data(self.spark, folder):
+        if not files.holds(self.spark, folder, _DATA_FILES):
             raise FileNotFoundError(f"no snapshot in {folder}")
         stored = [*self.spark.read.parquet(folder).columns, *PARTITION_COLUMNS]
         require_columns(stored, required, folder)
         return read_partitioned(self.spark, self.root, self.schema, PARTITION_COLUMNS, [folder])
 
 
-def read_snapshot_days(
-    spark: SparkSession, data_dir: str, region: str, days: Sequence[date]
+def find_store(spark: SparkSession, data_dir: str) -> SnapshotStore | None:
+    """The snapshot folders of ``data_dir``, or None if it keeps the snapshots as a plain table."""
+    for root in (data_dir, table_path(data_dir, _TABLE)):
+        if files.holds(spark, root, "grass_region=*"):
+            return SnapshotStore.open(spark, root)
+    return None
+
+
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All regions and days."""
+    store = find_store(spark, data_dir)
+    return store.read_all() if store else read_table(spark, data_dir, _TABLE)
+
+
+def read_window(spark: SparkSession, data_dir: str, lookback: Lookback, region: str) -> DataFrame:
+    return read_days(spark, data_dir, lookback.days, region)
+
+
+def read_days(spark: SparkSession, data_dir: str, days: Sequence[date], region: str) -> DataFrame:
+    """A region's ``days`` in one scan, without listing or reading the folders of any others."""
+    store = find_store(spark, data_dir)
+    return store.read_days(region, days) if store else _table_days(spark, data_dir, days, region)
+
+
+def read_day_folders(
+    spark: SparkSession, data_dir: str, days: Sequence[date], region: str, columns: Collection[str]
 ) -> DataFrame:
-    """A region's ``days``, read from snapshot folders.
+    """Like ``read_days``, for jobs that come back to single days and need only some ``columns``.
 
-    ``data_dir`` is either the root of such folders or holds the table ``profile_snapshots``. In
-    the second case the wanted days are first laid out as folders, so that a job which passes over
-    them several times scans the full table only once.
+    From a plain table those days and columns are first written as folders, without a shuffle, so
+    that the table is scanned only once.
     """
-    if files.list_names(spark, data_dir, "grass_region="):
-        store = SnapshotStore.open(spark, data_dir)
-    else:
-        wanted = (F.col("grass_region") == region) & F.col("grass_date").isin(list(days))
-        snapshots = read_table(spark, data_dir, "profile_snapshots").where(wanted)
-        store = SnapshotStore.create(snapshots, new_workspace(spark, "snapshots"))
+    store = find_store(spark, data_dir)
+    if store is None:
+        rows = _table_days(spark, data_dir, days, region)
+        rows = rows.drop(*set(rows.columns).difference(columns, PARTITION_COLUMNS))
+        store = SnapshotStore(spark, new_workspace(spark, "snapshots"), rows.schema)
+        rows.write.partitionBy(*PARTITION_COLUMNS).parquet(store.root)
     return store.read_days(region, days)
 
 
-def _holds_data(spark: SparkSession, folder: str) -> bool:
-    return any(not name.startswith(("_", ".")) for name in files.list_names(spark, folder))
+def _table_days(spark: SparkSession, data_dir: str, days: Sequence[date], region: str) -> DataFrame:
+    wanted = (F.col("grass_region") == region) & F.col("grass_date").isin(list(days))
+    return read_table(spark, data_dir, _TABLE).where(wanted)
+
+
+def _newest_day(spark: SparkSession, region_folder: str) -> str | None:
+    for name in reversed(files.list_names(spark, region_folder, "grass_date=*")):
+        if files.holds(spark, f"{region_folder}/{name}", _DATA_FILES):
+            return f"{region_folder}/{name}"
+    return None

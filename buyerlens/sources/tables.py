@@ -12,9 +12,13 @@ from buyerlens.functions.values import quoted
 from buyerlens.sources import files
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be a file or a partitioned folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -24,6 +28,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def distinct_values(rows: DataFrame, name: str) -> list:
+    """The sorted values of a column that tables are partitioned by, such as a day or a region."""
+    return sorted(value for (value,) in rows.select(name).distinct().collect())
+
+
 def require_columns(present: Sequence[str], required: Iterable[str], source: str) -> None:
     """Fail with the names of all ``required`` columns that ``source`` lacks."""
     missing = [name for name in required if name not in present]
@@ -71,6 +80,8 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFram
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
-    """The rebalance gives a small partition one file and spreads a large one over many tasks."""
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
+    if partition_by:
+        # Gives a small partition one file, and spreads a large one over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.partitionBy(*partition_by).mode("overwrite")
+    writer.option("partitionOverwriteMode", overwrite).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerlens.sources import files
-from buyerlens.sources.tables import read_partitioned, replace_table
+from buyerlens.sources.tables import distinct_values, read_partitioned, replace_table
 
 _PREFIX = "version="
 _MARKER = "_COMMITTED"
@@ -28,21 +28,21 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType | str, partition: str | None = None
     ) -> None:
-        self.spark, self.root = spark, root
+        self.spark, self.root, self.partition = spark, root, partition
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = [partition] if partition else []
         self._written_here: set[int] = set()
 
     def last_version(self) -> int | None:
-        return max(self._versions(), default=None)
+        return next(filter(self._is_committed, reversed(self._started())), None)
 
     def has(self, version: int) -> bool:
         """True once the table has reached ``version`` or a later one."""
-        return any(committed >= version for committed in self._versions())
+        last = self.last_version()
+        return last is not None and last >= version
 
     def read(self) -> DataFrame:
-        folders = [f"{self._folder(version)}/{name}" for name, version in self._current().items()]
-        return read_partitioned(self.spark, self.root, self.schema, self._partition_by, folders)
+        return self._read(self._current())
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as the whole table or, if it is partitioned, as their partitions."""
@@ -56,59 +56,69 @@ class VersionedTable:
 
     def merge(
         self, changes: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Commit ``combine(stored, changes)`` for the partitions that ``changes`` touch.
-
-        Returns those partitions as they are afterwards.
-        """
-        touched = F.lit(True)
-        for name in self._partition_by:
-            touched = F.col(name).isin([value for (value,) in changes.select(name).distinct().collect()])
-        self.replace(combine(self.read().where(touched), changes), version)
-        return self.read().where(touched)
+    ) -> None:
+        """Commit ``combine(stored, changes)`` for the partitions that ``changes`` touch."""
+        self.replace(combine(self._read_touched(changes), changes), version)
 
     def accumulate(self, changes: DataFrame, version: int, **aggregates: Column) -> DataFrame:
-        """Merge by aggregating the named columns of stored and changed rows over all the others."""
+        """Merge by aggregating the named columns of stored and changed rows over all the others.
+
+        Returns the partitions that this version wrote.
+        """
         keys = [name for name in self.schema.names if name not in aggregates]
         columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self.merge(
-            changes, version, lambda old, new: new.unionByName(old).groupBy(*keys).agg(*columns)
-        )
 
-    def upsert(self, changes: DataFrame, version: int, keys: Sequence[str]) -> None:
-        """Commit ``changes`` in place of the stored rows with the same non-null ``keys``.
+        def aggregated(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return changed.unionByName(stored).groupBy(*keys).agg(*columns)
 
-        ``changes`` are computed exactly once and in full, as a stateful stream needs.
-        """
+        self.merge(changes, version, aggregated)
+        return self._read(dict.fromkeys(self._partitions_of(version), version))
 
-        def overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return changed.unionByName(stored.join(changed, list(keys), "left_anti"))
+    def upsert(self, changes: DataFrame, version: int, keys: Sequence[str]) -> None:
+        """Commit ``changes`` in place of the stored rows with the same ``keys``."""
+        values = [name for name in self.schema.names if name not in keys]
+        newest = F.max_by(F.struct(*values), "is_change").alias("newest")
 
-        try:
-            if changes.persist().count():
-                self.merge(changes, version, overlay)
-        finally:
-            changes.unpersist()
+        def overlaid(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            both = changed.withColumn("is_change", F.lit(True)).unionByName(
+                stored.withColumn("is_change", F.lit(False))
+            )
+            return both.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version}"
+        self.merge(changes, version, overlaid)
+
+    def _read(self, versions: dict[str, int]) -> DataFrame:
+        folders = [f"{self._folder(version)}/{name}" for name, version in versions.items()]
+        return read_partitioned(self.spark, self.root, self.schema, self._partition_by, folders)
 
-    def _versions(self) -> list[int]:
-        return sorted(
-            int(name.removeprefix(_PREFIX))
-            for name in files.list_names(self.spark, self.root, _PREFIX)
-            if files.exists(self.spark, f"{self.root}/{name}/{_MARKER}")
-        )
+    def _read_touched(self, changes: DataFrame) -> DataFrame:
+        current = self._current()
+        if self.partition and current:
+            values = distinct_values(changes, self.partition)
+            touched = [files.partition_folder(self.partition, value) for value in values]
+            current = {name: current[name] for name in touched if name in current}
+        return self._read(current)
 
     def _current(self) -> dict[str, int]:
-        """For each partition folder, or ``""`` without partitions, the version that holds it."""
-        if not self._partition_by:
-            return {"": version for version in self._versions()}
-        return {
-            name: version
-            for version in self._versions()
-            for name in files.list_names(self.spark, self._folder(version), self._partition_by[0])
-        }
+        """For each partition folder, the newest committed version that holds it."""
+        committed = filter(self._is_committed, self._started())
+        return {name: version for version in committed for name in self._partitions_of(version)}
+
+    def _partitions_of(self, version: int) -> list[str]:
+        """A version's partition folders; without partitions, ``""`` stands for the whole table."""
+        if not self.partition:
+            return [""]
+        return files.list_names(self.spark, self._folder(version), f"{self.partition}=*")
+
+    def _started(self) -> list[int]:
+        names = files.list_names(self.spark, self.root, f"{_PREFIX}*")
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+
+    def _is_committed(self, version: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(version)}/{_MARKER}")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/{_PREFIX}{version}"
 
     def _drop_own_versions(self, keep: set[int]) -> None:
         """Remove superseded versions that this object wrote; running readers keep the previous."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from buyerlens.operators.examples import fill_profiles
 from buyerlens.settings import TEXT_FEATURES
-from buyerlens.sources.tables import read_table
+from buyerlens.sources.snapshots import read_snapshots
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
 from buyerlens.streaming.landing import Feed, replay, start_batches
@@ -21,7 +21,7 @@ _RECENCY = ["grass_date", "loaded_at"]
 
 def stream_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the snapshots through the profile job, and return its table."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
+    snapshots = read_snapshots(spark, data_dir)
     output = new_workspace(spark, "profiles")
     replay(lambda stream: start_latest_profiles(stream, output), Feed(snapshots, "loaded_at"))
     return profile_table(snapshots, output).read()
@@ -48,7 +48,8 @@ def start_latest_profiles(
 
     def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         profile = F.max(F.struct(*_RECENCY, *features)).alias("profile")
-        return stored.unionByName(arrived).groupBy(*_USER).agg(profile).select(*_USER, "profile.*")
+        per_user = stored.unionByName(arrived).groupBy("user_id", "grass_region")
+        return per_user.agg(profile).select(*_USER, "profile.*")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id, newest)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from buyerlens.functions.labels import is_usable
 from buyerlens.operators.examples import feature_names, labeled_examples, long_labels
 from buyerlens.settings import CATEGORIES, TEXT_FEATURES
-from buyerlens.sources.snapshots import PARTITION_COLUMNS
-from buyerlens.sources.tables import read_partitioned, read_table
+from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
+from buyerlens.sources.tables import read_partitioned
 from buyerlens.sources.workspace import new_workspace
 from buyerlens.streaming.landing import Feed, replay
 
@@ -19,7 +19,7 @@ STORE_PARTITIONS = ("category", "grass_date")
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the snapshots through the ingest job, and return the training store."""
-    snapshots = read_table(spark, data_dir, "profile_snapshots")
+    snapshots = read_snapshots(spark, data_dir)
     output = new_workspace(spark, "ingest")
     replay(lambda stream: start_ingest(stream, output), Feed(snapshots, "loaded_at"))
     schema = labeled_examples(snapshots, CATEGORIES, TEXT_FEATURES, PARTITION_COLUMNS).schema

@@ -67,8 +67,7 @@ def replay(
         try:
             for wave in half:
                 for folder in folders:
-                    if files.exists(spark, f"{folder}/waiting/wave={wave}"):
-                        files.move(spark, f"{folder}/waiting/wave={wave}", f"{folder}/landing/{wave}")
+                    _land(spark, folder, wave)
                 for query in queries:
                     query.processAllAvailable()
         finally:
@@ -76,6 +75,12 @@ def replay(
                 query.stop()
 
 
+def _land(spark: SparkSession, folder: str, wave: int) -> None:
+    waiting = f"{folder}/waiting/wave={wave}"
+    if files.exists(spark, waiting):
+        files.move(spark, waiting, f"{folder}/landing/{wave}")
+
+
 def _write_waves(feed: Feed, waves: int) -> str:
     """Cut the table between days of arrival into waves of about equal size, without a shuffle."""
     spark, day = feed.table.sparkSession, F.col(feed.arrived_at).cast("date")

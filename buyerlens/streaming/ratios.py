@@ -11,8 +11,7 @@ from buyerlens.functions.ratios import pn_ratio, sampling_fraction
 from buyerlens.functions.values import tagged_structs
 from buyerlens.operators import windows
 from buyerlens.settings import CATEGORIES, DAYS_OPEN, TEXT_FEATURES, TrainingRun
-from buyerlens.sources.snapshots import PARTITION_COLUMNS
-from buyerlens.sources.tables import read_table
+from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
 from buyerlens.streaming.landing import Feed, replay, start_batches
@@ -21,7 +20,7 @@ from buyerlens.streaming.landing import Feed, replay, start_batches
 def stream_daily_class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the snapshots through the daily ratio job, and return its table."""
     output = new_workspace(spark, "daily-ratios")
-    feed = Feed(read_table(spark, data_dir, "profile_snapshots"), "loaded_at")
+    feed = Feed(read_snapshots(spark, data_dir), "loaded_at")
     replay(lambda stream: start_daily_ratios(stream, output), feed)
     return daily_ratio_table(spark, output).read()
 
@@ -63,7 +62,11 @@ def start_daily_ratios(
     table = daily_ratio_table(snapshots.sparkSession, output)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, batch_id, keys=[*PARTITION_COLUMNS, "category"])
+        if table.has(batch_id):
+            # A batch that comes again is published already, but its state must still be saved.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id, keys=[*PARTITION_COLUMNS, "category"])
 
     return start_batches(ratios, publish, output, mode="update")
 
@@ -71,7 +74,7 @@ def start_daily_ratios(
 def stream_rolling_window_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the snapshots through the sliding window job, and return its table."""
     output = new_workspace(spark, "window-ratios")
-    feed = Feed(read_table(spark, data_dir, "profile_snapshots"), "loaded_at")
+    feed = Feed(read_snapshots(spark, data_dir), "loaded_at")
     replay(lambda stream: start_window_ratios(stream, output), feed)
     return window_ratio_table(spark, output).read()
 

@@ -12,7 +12,6 @@ The job keeps these under its output folder:
     Each arriving profile's probability under the model that served when it arrived.
 """
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from buyerlens.functions.labels import has_both_classes, is_usable
 from buyerlens.operators.boosting import NothingToTrain, fit_model, score
-from buyerlens.operators.deliveries import newest_deliveries
+from buyerlens.operators.deliveries import as_originals, newest_deliveries
 from buyerlens.operators.examples import category_rows
 from buyerlens.operators.metrics import exact_areas
 from buyerlens.operators.splitting import as_sets
@@ -34,6 +33,7 @@ from buyerlens.plans.training_sets.prepare import assign_splits
 from buyerlens.settings import DAYS_OPEN, LIGHT_BOOSTING, TRAIN_ONLY, TrainingRun
 from buyerlens.sources import files
 from buyerlens.sources.models import load_model, model_folder, save_model
+from buyerlens.sources.snapshots import read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_partitions, small_table
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace, stage
@@ -52,8 +52,7 @@ def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``rows_scored`` counts the profiles that each challenger went on to score.
     """
-    originals = read_table(spark, data_dir, "profile_snapshots")
-    originals = originals.withColumn("delivery_no", F.lit(None).cast("int"))
+    originals = as_originals(read_snapshots(spark, data_dir))
     snapshots = union_sources([originals, read_table(spark, data_dir, "late_snapshots")])
     output = new_workspace(spark, "retraining")
     replay(lambda stream: start_retraining(stream, output), Feed(snapshots, "loaded_at"))
@@ -121,14 +120,14 @@ class _Retraining:
 
     def _newest_closed_day(self, batch: DataFrame) -> date | None:
         today = batch.agg(F.max("loaded_at").cast("date")).collect()[0][0] or date.min
-        folders = files.list_names(self.spark, f"{self.output}/snapshots", "grass_date=")
+        folders = files.list_names(self.spark, f"{self.output}/snapshots", "grass_date=*")
         days = [date.fromisoformat(name.split("=")[1]) for name in folders]
         return max((day for day in days if (today - day).days > self.days_open), default=None)
 
     def _hold_contests(
         self, stored: DataFrame, day: date, serving: dict[str, date], batch_id: int
     ) -> DataFrame:
-        run = replace(self.run, lookback=replace(self.run.lookback, starting_day=day - timedelta(1)))
+        run = self.run.starting_on(day - timedelta(1))
         is_judged = F.col("grass_date") == day
         recent = newest_deliveries(stored.where(within(run.lookback) | is_judged))
         assigned = assign_splits(recent.where(~is_judged), run)
@@ -136,8 +135,10 @@ class _Retraining:
 
         def contest(category: str) -> tuple[float, float | None, bool]:
             own = train.where(F.col("category") == category)
-            models = {"challenger": fit_model(own, run.features, run.boosting)}
-            save_model(self.spark, models["challenger"], self._folder(category, run.day), run.boosting)
+            challenger = fit_model(own, run.features, run.boosting)
+            folder = model_folder(self.output, category, run.day)
+            save_model(self.spark, challenger, folder, run.boosting)
+            models = {"challenger": challenger}
             if category in serving:
                 models["serving"] = self._model(category, serving[category])
             examples = category_rows(recent.where(is_judged), category, run.features)
@@ -146,7 +147,7 @@ class _Retraining:
                 raise NothingToTrain(f"{day} lacks a class, so no model can be judged on it")
             promoted = "serving" not in areas or areas["challenger"] > areas["serving"]
             if promoted:
-                self._loaded[category] = run.day, models["challenger"]
+                self._loaded[category] = run.day, challenger
             return areas["challenger"], areas.get("serving"), promoted
 
         def decide(category: str) -> tuple:
@@ -160,15 +161,14 @@ class _Retraining:
     def _model(self, category: str, model_day: date) -> PipelineModel:
         loaded_day, model = self._loaded.get(category, (None, None))
         if loaded_day != model_day:
-            model = load_model(self.spark, self._folder(category, model_day))
+            model = load_model(self.spark, model_folder(self.output, category, model_day))
             self._loaded[category] = model_day, model
         return model
 
-    def _folder(self, category: str, model_day: date) -> str:
-        return model_folder(f"{self.output}/models", category, model_day)
-
 
 def _roc_areas(models: dict[str, PipelineModel], examples: DataFrame) -> dict[str, float]:
-    scored = [score(model, examples).withColumn("role", F.lit(role)) for role, model in models.items()]
+    scored = [
+        score(model, examples).withColumn("role", F.lit(role)) for role, model in models.items()
+    ]
     areas = exact_areas(union_sources(scored), ["role"]).where(has_both_classes())
     return dict(areas.select("role", "roc_auc").collect())

@@ -14,7 +14,7 @@ from buyerlens.operators.examples import labeled_examples
 from buyerlens.operators.layout import spread
 from buyerlens.operators.metrics import confusion_counts
 from buyerlens.settings import CATEGORIES, REGION
-from buyerlens.sources.snapshots import PARTITION_COLUMNS
+from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_partitions
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
@@ -66,7 +66,7 @@ def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         lambda scores, snapshots: start_outcomes(scores, snapshots, output),
         Feed(read_table(spark, data_dir, "served_scores"), "scored_at"),
-        Feed(read_table(spark, data_dir, "profile_snapshots"), "loaded_at"),
+        Feed(read_snapshots(spark, data_dir), "loaded_at"),
     )
     return confusion_table(spark, output).read()
 

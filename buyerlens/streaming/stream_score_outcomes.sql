@@ -2,7 +2,7 @@
 WITH picks AS (
     SELECT category, score_day, user_id, bool_or(probability > 0.5) AS picked
     FROM served_scores
-    WHERE probability BETWEEN 0 AND 1
+    WHERE probability BETWEEN 0 AND 1 AND NOT isnan(probability)
     GROUP BY ALL
 ),
 purchases AS (

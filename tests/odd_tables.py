@@ -160,7 +160,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             value=[None, NAN, 150.0, 150.5, *[3.0] * 5],
         ),
         "customer": [
-            dict(c_custkey=user, c_nationkey=[None, 0, 1, 2][user % 4], c_mktsegment=rng.choice(AGES))
+            dict(c_custkey=user, c_nationkey=[None, 0, 1, 2][user % 4])
+            | dict(c_mktsegment=rng.choice(AGES))
             for user in range(30)
         ],
         "nation": [dict(n_nationkey=0, n_regionkey=0), dict(n_nationkey=1, n_regionkey=9)],
@@ -177,7 +178,8 @@ def odd_trees(rng: random.Random, model_id: int) -> list[dict]:
                 continue
             feature = rng.choice([None, *FEATURE_VALUES, *FEATURE_VALUES])
             left_no, right_no = (
-                2 * node_no + side if rng.random() < 0.8 else rng.randrange(-1, 15) for side in (1, 2)
+                2 * node_no + side if rng.random() < 0.8 else rng.randrange(-1, 15)
+                for side in (1, 2)
             )
             nodes.append(
                 dict(model_id=model_id, tree_no=tree_no, node_no=node_no, feature=feature)

@@ -99,7 +99,8 @@ def margin_of(trees: dict, row: dict) -> float:
 
 def files_under(folder) -> dict[str, int]:
     """Every file with its time of change, to tell whether anything was written again."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    paths = filter(Path.is_file, Path(folder).rglob("*"))
+    return {str(path): path.stat().st_mtime_ns for path in paths}
 
 
 def plan_of(frame) -> str:
@@ -116,7 +117,8 @@ def _goes_left(node: dict, row: dict) -> bool:
 
 
 def _loosely(value, tolerance: float):
-    if isinstance(value, float) or (isinstance(value, list) and value and isinstance(value[0], float)):
+    first = value[0] if isinstance(value, list) and value else value
+    if isinstance(first, float):
         return pytest.approx(value, rel=tolerance, abs=tolerance, nan_ok=True)
     return value
 
