@@ -64,5 +64,11 @@ def class_counts(name: str = "label") -> tuple[Column, Column]:
     return F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")
 
 
+def class_totals(weight: str) -> tuple[Column, Column]:
+    """Like ``class_counts``, for rows with label 0 or 1 that each stand for ``weight`` rows."""
+    label, rows = F.col("label"), F.col(weight)
+    return F.sum(label * rows).alias("positives"), F.sum((1 - label) * rows).alias("negatives")
+
+
 def has_both_classes() -> Column:
     return (F.col("positives") > 0) & (F.col("negatives") > 0)

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import label_name, labels_of, unknown_categories
+from buyerlens.functions.labels import class_totals, label_name, labels_of, unknown_categories
 from buyerlens.functions.ratios import pn_ratio
 from buyerlens.functions.values import tagged_structs
 from buyerlens.operators.examples import feature_names, fill_profiles, per_class
+from buyerlens.operators.windows import count_days
 from buyerlens.settings import Lookback
 from buyerlens.sources.tables import small_table
 
@@ -94,37 +95,37 @@ def audit_days(
 
 
 def counts_by_deduplication(
-    window: DataFrame, categories: Sequence[str], features: Sequence[str]
+    window: DataFrame, lookback: Lookback, categories: Sequence[str], features: Sequence[str]
 ) -> DataFrame:
-    """Class counts per category for ``dedup`` ``none``, ``per_day`` and ``window``, in one scan."""
-    profile = ["user_id", *feature_names(features)]
-    rows_per_class = per_class(window, categories, "n_rows", F.count_if)
-    examples = (
+    """Class counts per category for ``dedup`` ``none``, ``per_day`` and ``window``.
+
+    All three come from one shuffle, in which a profile carries its number of rows and of days.
+    """
+
+    def occurrences(hit: Column) -> Column:
+        return F.struct(F.count_if(hit).alias("none"), count_days(hit, lookback).alias("per_day"))
+
+    levels = ["none", "per_day", "window"]
+    weights = (
         fill_profiles(window, features)
-        .groupBy("grass_date", *profile)
-        .agg(rows_per_class.alias("classes"))
-        .select(*profile, F.inline("classes"))
-        .where(F.col("n_rows") > 0)
-        .groupBy("category", "label", *profile)
-        .agg(F.sum("n_rows").alias("none"), F.count("*").alias("per_day"))
-        .withColumn("window", F.lit(1).cast("long"))
+        .groupBy("user_id", *feature_names(features))
+        .agg(per_class(window, categories, "seen", occurrences).alias("classes"))
+        .select(F.inline("classes"))
+        .groupBy("category", "label")
+        .agg(
+            F.sum("seen.none").alias("none"),
+            F.sum("seen.per_day").alias("per_day"),
+            F.count_if(F.col("seen.none") > 0).alias("window"),
+        )
+        .unpivot(["category", "label"], levels, "dedup", "weight")
     )
-    levels = ["none", "per_day", "window"]
-    weights = examples.unpivot(["category", "label"], levels, "dedup", "weight")
     always_reported = small_table(
         window.sparkSession,
         [(category, 0, level, 0) for category in categories for level in levels],
         "category string, label int, dedup string, weight long",
     )
-    label, weight = F.col("label"), F.col("weight")
-    return (
-        weights.unionByName(always_reported)
-        .groupBy("category", "dedup")
-        .agg(
-            F.sum(label * weight).alias("positives"),
-            F.sum((1 - label) * weight).alias("negatives"),
-        )
-    )
+    both = weights.unionByName(always_reported)
+    return both.groupBy("category", "dedup").agg(*class_totals("weight"))
 
 
 def segment_rates(examples: DataFrame, segments: Sequence[str]) -> DataFrame:

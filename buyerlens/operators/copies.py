@@ -1,5 +1,6 @@
 """Telling identical rows apart, even where one row makes up a large part of the table."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,28 +10,33 @@ from buyerlens.operators.layout import task_slots
 COPIES_PER_CHUNK = 1 << 16
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
+def tell_copies_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, made unique by a ``copy_no`` that is the same in every run and task attempt.
+
+    Rows that come straight from Parquet files get a hash of their place there, which needs no
+    shuffle. All others are numbered.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+        return rows.withColumn("copy_no", F.xxhash64(place["file_name"], place["row_index"]))
+    except AnalysisException:
+        return number_copies(rows)
 
 
-def expand_copies(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row ``copies`` times, with ``copy_no`` counting from 1.
+def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """The same rows, with ``copy_no`` counting each one's copies from 1.
 
-    A row with very many copies is dealt out to all cores in chunks before it is repeated.
+    Copies are counted before the shuffle and repeated after it. A row with very many copies is
+    first dealt out to all cores in chunks.
     """
-    copies, first = F.col("copies"), F.col("_first")
-    ordinary = counted.where(copies.between(1, chunk)).withColumn("_first", F.lit(1).cast("long"))
+    counted = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    copies, first = F.col("_copies"), F.col("_first")
+    ordinary = counted.where(copies <= chunk).withColumn("_first", F.lit(1).cast("long"))
     hot = (
         counted.where(copies > chunk)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
-        .repartition(task_slots(counted.sparkSession))
+        .repartition(task_slots(rows.sparkSession))
     )
     copy_nos = F.sequence(first, F.least(first + (chunk - 1), copies))
     chunks = ordinary.unionByName(hot)
-    return chunks.withColumn("copy_no", F.explode(copy_nos)).drop("copies", "_first")
-
-
-def number_copies(rows: DataFrame) -> DataFrame:
-    """The same rows, made unique by a ``copy_no`` that depends on neither order nor layout."""
-    return expand_copies(count_copies(rows))
+    return chunks.withColumn("copy_no", F.explode(copy_nos)).drop("_copies", "_first")

@@ -1,8 +1,8 @@
-"""The population stability index: how far a feature's distribution has moved from training."""
+"""The population stability index: how far a distribution has moved from an earlier one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.operators.features import value_counts
@@ -16,16 +16,20 @@ MIN_SHARE = 0.0001
 
 _FEATURE = ["grass_region", "feature"]
 _PERIOD = [*_FEATURE, "grass_date"]
-_BIN = ["text", "bin"]
 
 
-def stability_term(share: Column, base_share: Column) -> Column:
-    """One bin's part of the index. Rare and absent bins count as ``MIN_SHARE``."""
-    seen, usual = F.greatest(share, F.lit(MIN_SHARE)), F.greatest(base_share, F.lit(MIN_SHARE))
-    return (seen - usual) * F.log(seen / usual)
+def stability_index(shares: Column | str, base_shares: Column | str) -> Column:
+    """The index of two maps from bin to share. Rare and absent bins count as ``MIN_SHARE``."""
 
+    def term(_bin: Column, share: Column, base_share: Column) -> Column:
+        seen, usual = F.greatest(share, F.lit(MIN_SHARE)), F.greatest(base_share, F.lit(MIN_SHARE))
+        return (seen - usual) * F.log(seen / usual)
 
-def stability_indexes(snapshots: DataFrame, base: Lookback, features: Sequence[str]) -> DataFrame:
+    terms = F.map_values(F.map_zip_with(shares, base_shares, term))
+    return F.aggregate(F.sort_array(terms), F.lit(0.0), lambda total, one: total + one)
+
+
+def feature_stability(snapshots: DataFrame, base: Lookback, features: Sequence[str]) -> DataFrame:
     """``psi`` per region, feature and day after the consecutive days of ``base``.
 
     Text is binned by exact value. Numbers are binned by the base's exact deciles, with one more bin
@@ -38,39 +42,34 @@ def stability_indexes(snapshots: DataFrame, base: Lookback, features: Sequence[s
     )
     is_base = day == base.starting_day
     counts = checkpoint(value_counts(periods, features, by=["grass_region", "grass_date"]))
+    edges = exact_quantiles(counts.where(is_base & F.isnotnull("value")), _FEATURE, NUMERIC_BINS)
+
+    base_shares = F.first(F.when(is_base, F.col("shares")), ignorenulls=True)
+    psi = stability_index("shares", "base_shares")
+    return (
+        _histograms(counts, edges)
+        .withColumn("base_shares", base_shares.over(Window.partitionBy(*_FEATURE)))
+        .where(~is_base & F.isnotnull("base_shares"))
+        .select("grass_region", "grass_date", "feature", "n_rows", psi.alias("psi"))
+    )
+
 
-    base_numbers = counts.where(is_base & F.col("value").isNotNull())
-    edges = exact_quantiles(base_numbers, _FEATURE, NUMERIC_BINS)
+def _histograms(counts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per period: ``n_rows``, and the map ``shares`` of its bins above ``MIN_SHARE``.
+
+    A rarer bin weighs the same as an absent one, so a map has fewer than 10,000 entries.
+    """
     totals = counts.groupBy(*_PERIOD).agg(F.sum("n_rows").alias("total"))
-    per_period = as_lookup(totals.join(edges, _FEATURE, "left"))
     edges_below = sum(
         F.when(F.get("edges", index) < F.col("value"), 1).otherwise(0)
         for index in range(NUMERIC_BINS - 1)
     )
-    shares = (
-        counts.join(per_period, _PERIOD)
-        .withColumn("bin", F.when(F.col("value").isNotNull(), edges_below))
-        .groupBy(*_PERIOD, *_BIN)
-        .agg((F.sum("n_rows") / F.max("total")).alias("share"))
-        # A rarer bin weighs the same as an absent one, so at most 10,000 per period are left.
-        .where(F.col("share") > MIN_SHARE)
-    )
-
-    with_base = per_period.where(is_base).select(*_FEATURE)
-    later_days = per_period.where(~is_base).join(with_base, _FEATURE).select(*_PERIOD, "total")
-    expected = shares.where(is_base).select(*_FEATURE, *_BIN, F.col("share").alias("base_share"))
-    indexes = (
-        shares.where(~is_base)
-        .unionByName(expected.join(later_days, _FEATURE), allowMissingColumns=True)
-        .groupBy(*_PERIOD, *_BIN)
-        .agg(stability_term(F.max("share"), F.max("base_share")).alias("term"))
-        .groupBy(*_PERIOD)
-        .agg(F.sum("term").alias("psi"))
-    )
-    return later_days.join(indexes, _PERIOD, "left").select(
-        "grass_region",
-        "grass_date",
-        "feature",
-        F.col("total").alias("n_rows"),
-        F.zeroifnull("psi").alias("psi"),
+    numeric_bin = F.when(F.isnull("value"), "missing").otherwise(edges_below.cast("string"))
+    entry = F.when(F.col("share") > MIN_SHARE, F.struct("bin", "share"))
+    return (
+        counts.join(as_lookup(totals.join(edges, _FEATURE, "left")), _PERIOD)
+        .groupBy(*_PERIOD, "total", F.coalesce("text", numeric_bin).alias("bin"))
+        .agg((F.sum("n_rows") / F.col("total")).alias("share"))
+        .groupBy(*_PERIOD, F.col("total").alias("n_rows"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
     )

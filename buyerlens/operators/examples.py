@@ -127,14 +127,19 @@ def latest_examples(
     Ties go to the later load, then to the greater label and features, so order never matters.
     """
     names = feature_names(features)
-    known = snapshots.where(F.col("user_id").isNotNull())
+    per_category = {}
+    for category, label in labels_of(snapshots, categories).items():
+        example = F.struct("grass_date", "loaded_at", label.alias("label"), *names)
+        per_category[category] = {
+            "newest": F.max(F.when(label.isin(0, 1), example)),
+            "had_both_labels": F.bool_or(label == 0) & F.bool_or(label == 1),
+        }
     return (
-        labeled_examples(known, categories, names, keep=["grass_date", "loaded_at"])
-        .groupBy("user_id", "category")
-        .agg(
-            F.max(F.struct("grass_date", "loaded_at", "label", *names)).alias("newest"),
-            (F.min("label") < F.max("label")).alias("had_both_labels"),
-        )
+        fill_profiles(snapshots.where(F.col("user_id").isNotNull()), names)
+        .groupBy("user_id")
+        .agg(tagged_structs("category", per_category).alias("categories"))
+        .select("user_id", F.inline("categories"))
+        .where(F.col("newest").isNotNull())
         .select("category", "user_id", "newest.*", "had_both_labels")
         .drop("loaded_at")
     )

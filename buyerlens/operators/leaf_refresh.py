@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.logistic import signed_label
 from buyerlens.operators.ensembles import Ensembles
+from buyerlens.operators.tree_masks import NO_NODE
 from buyerlens.sources.tables import small_table
 from buyerlens.sources.workspace import stage
 
@@ -63,10 +64,10 @@ def _refit_model(routes: DataFrame, nodes: DataFrame) -> Iterator[tuple[int, int
             target = sign if tree_no == tree_nos[0] else 4 * sign / (1 + F.exp(2 * sign * margin))
             mean_target = F.sum(target * F.col("n_rows")) / F.sum("n_rows")
             leaves = rows.groupBy(stop_of[tree_no]).agg(F.sum("n_rows"), mean_target)
-            gains = {}
+            gains = {NO_NODE: 0.0}
             for node_no, n_rows, prediction in leaves.collect():
-                gains[node_no] = weight.get((tree_no, node_no), 0.0) * prediction
-                if (tree_no, node_no) in weight:
+                if node_no != NO_NODE:
+                    gains[node_no] = weight[tree_no, node_no] * prediction
                     yield tree_no, node_no, n_rows, prediction
             margin += _looked_up(gains, stop_of[tree_no])
         rows = rows.withColumn("margin", margin).drop(*[stop_of[tree_no] for tree_no in trees])

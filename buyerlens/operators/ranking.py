@@ -10,34 +10,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerlens.operators.layout import as_lookup
 from buyerlens.sources.workspace import checkpoint
 
-_SLICE = ["_group", "_slice"]
-
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<amount>`` (up to and including the row) and ``total_<amount>`` per group.
 
-    ``order`` must tell a group's rows apart, so aggregate ties first.
+    ``order`` must tell a group's rows apart, so aggregate ties first. Each slice of a group opens
+    with an extra row that carries over the earlier slices' amounts, like a page of an account book.
     """
-    sliced = checkpoint(_slices(rows, keys, order)).withColumn("_group", _group(keys))
-    in_slice = Window.partitionBy(*_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = _slice_offsets(
-        sliced.groupBy(*_SLICE).agg(*[F.sum(name).alias(name) for name in amounts]), amounts
+    sliced = checkpoint(_slices(rows, keys, order).sortWithinPartitions(*order))
+    sums = [F.sum(name).alias(name) for name in amounts]
+    carried_over = _carried_over(sliced.groupBy("_slice", *keys).agg(*sums), keys, amounts)
+
+    so_far = (
+        Window.partitionBy("_slice", *keys)
+        .orderBy(F.desc("_opens"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    running = [F.sum(name).over(so_far).alias(f"running_{name}") for name in amounts]
+    totals = [F.first(f"_total_{name}").over(so_far).alias(f"total_{name}") for name in amounts]
     return (
-        sliced.withColumns({f"_within_{name}": F.sum(name).over(in_slice) for name in amounts})
-        .join(offsets, _SLICE)
-        .select(
-            *rows.columns,
-            *[
-                (F.col(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"running_{name}")
-                for name in amounts
-            ],
-            *[f"total_{name}" for name in amounts],
-        )
+        sliced.unionByName(carried_over.withColumn("_opens", F.lit(True)), allowMissingColumns=True)
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        .repartitionById(max(1, sliced.rdd.getNumPartitions()), F.col("_slice"))
+        .select(*rows.columns, *running, *totals, "_opens")
+        .where(F.isnull("_opens"))
+        .drop("_opens")
     )
 
 
@@ -45,12 +47,19 @@ def ranks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -
     """Add ``rank``, from 1 without gaps or repeats, and the group's size as ``total_rows``."""
     in_order = _slices(rows, keys, order).sortWithinPartitions(*keys, *order)
     sliced = checkpoint(in_order.withColumn("_place", F.monotonically_increasing_id()))
-    sliced = sliced.withColumn("_group", _group(keys))
-    sizes = sliced.groupBy(*_SLICE).agg(F.count("*").alias("rows"), F.min("_place").alias("_start"))
-    rank = F.col("_before_rows") + F.col("_place") - F.col("_start") + 1
-    return sliced.join(_slice_offsets(sizes, ["rows"]), _SLICE).select(
-        *rows.columns, rank.alias("rank"), "total_rows"
+    sizes = sliced.groupBy("_slice", *keys).agg(
+        F.count("*").alias("rows"), F.min("_place").alias("_start")
+    )
+    # As one struct, the keys also match where some of them are null.
+    part = F.struct("_slice", *keys).alias("_part")
+    offsets = _carried_over(sizes, keys, ["rows"]).select(
+        part,
+        (F.col("rows") - F.col("_start") + 1).alias("_shift"),
+        F.col("_total_rows").alias("total_rows"),
     )
+    shifted = sliced.select("*", part).join(as_lookup(offsets), "_part")
+    rank = F.col("_place") + F.col("_shift")
+    return shifted.select(*rows.columns, rank.alias("rank"), "total_rows")
 
 
 def exact_quantiles(value_counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
@@ -71,15 +80,13 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
 
 
-def _group(keys: Sequence[str]) -> Column:
-    """The keys as one value, which also matches in a join where some of them are null."""
-    return F.struct(*keys) if keys else F.lit(0)
-
-
-def _slice_offsets(slice_totals: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy("_group").orderBy("_slice")
+def _carried_over(slice_sums: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Replace each amount by its sum over the earlier slices, and add its group's ``_total_``."""
+    group = Window.partitionBy(*keys).orderBy("_slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {f"_before_{name}": F.zeroifnull(F.sum(name).over(earlier)) for name in amounts}
-    totals = {f"total_{name}": F.sum(name).over(whole) for name in amounts}
-    return slice_totals.withColumns(before | totals).drop(*amounts)
+    return slice_sums.select(
+        *slice_sums.drop(*amounts).columns,
+        *[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts],
+        *[F.sum(name).over(whole).alias(f"_total_{name}") for name in amounts],
+    )

@@ -16,7 +16,7 @@ from buyerlens.functions.labels import class_counts, is_usable
 from buyerlens.functions.ratios import pn_ratio, sampling_fraction
 from buyerlens.functions.values import quoted
 from buyerlens.operators.balance import positive_shares
-from buyerlens.operators.copies import number_copies
+from buyerlens.operators.copies import tell_copies_apart
 from buyerlens.operators.examples import distinct_examples, labeled_examples
 from buyerlens.settings import SPLITS, Lookback, Sampling
 
@@ -83,8 +83,9 @@ def split_each_day(
     fraction = sampling_fraction(F.col("positive_share"), sampling.np_ratio).alias("fraction")
     # One row per requested category.
     fractions = F.broadcast(positive_shares(newest, categories).select("category", fraction))
-    examples = labeled_examples(window, categories, features, keep=["grass_date"])
-    return split_examples(number_copies(examples), fractions, sampling).drop("copy_no")
+    kept = ["grass_date", "copy_no"]
+    examples = labeled_examples(tell_copies_apart(window), categories, features, kept)
+    return split_examples(examples, fractions, sampling).drop("copy_no")
 
 
 def split_with_ratio(
@@ -96,10 +97,10 @@ def split_with_ratio(
     """
     if math.isnan(pn_ratio_given) or pn_ratio_given < 0:
         raise ValueError(f"the class ratio must be a number from 0 up, not {pn_ratio_given}")
-    numbered = number_copies(examples)
+    unique = tell_copies_apart(examples)
     fraction = sampling_fraction(F.lit(float(pn_ratio_given)), sampling.np_ratio)
-    split = F.when(is_usable(), draw_split(numbered.columns, fraction, sampling))
-    return numbered.withColumn("split", split.otherwise("rejected")).drop("copy_no")
+    split = F.when(is_usable(), draw_split(unique.columns, fraction, sampling))
+    return unique.withColumn("split", split.otherwise("rejected")).drop("copy_no")
 
 
 def split_by_user(

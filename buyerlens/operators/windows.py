@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.labels import class_totals
 from buyerlens.functions.values import day_number
 from buyerlens.operators.examples import feature_names, fill_profiles, per_class
 from buyerlens.settings import Lookback
@@ -43,6 +44,17 @@ def window_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
+def count_days(hit: Column, lookback: Lookback) -> Column:
+    """Aggregate: on how many of the window's days a row meets ``hit``, with one bit per day."""
+    age = F.datediff(F.lit(lookback.starting_day), "grass_date")
+    span, counts = (lookback.starting_day - lookback.first_day).days + 1, []
+    for start in range(0, span, WINDOWS_PER_BLOCK):
+        in_block = age.between(start, start + WINDOWS_PER_BLOCK - 1)
+        day_bit = F.when(hit & in_block, window_bit(age - start)).otherwise(0)
+        counts.append(F.bit_count(F.bit_or(day_bit)))
+    return sum(counts)
+
+
 def with_sliding_windows(snapshots: DataFrame, length: int) -> DataFrame:
     """Add ``block`` and ``windows`` for all windows of ``length`` days that hold the row.
 
@@ -87,15 +99,11 @@ def count_per_window(coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct ``positives`` and ``negatives`` per category and ``window_no`` with an example."""
     positions = F.explode(F.sequence(F.lit(0), F.lit(WINDOWS_PER_BLOCK - 1)))
     window_no = F.col("block") * WINDOWS_PER_BLOCK + F.col("position")
-    label, examples = F.col("label"), F.col("count")
     return (
         coverage.groupBy(*by, "category", "label", "block", "windows")
         .count()
         .withColumn("position", positions)
         .where(F.getbit("windows", "position") == 1)
         .groupBy(*by, "category", window_no.alias("window_no"))
-        .agg(
-            F.sum(label * examples).alias("positives"),
-            F.sum((1 - label) * examples).alias("negatives"),
-        )
+        .agg(*class_totals("count"))
     )

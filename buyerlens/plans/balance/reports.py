@@ -89,7 +89,7 @@ def window_class_ratio(
     rises sharply and the fraction can reach its cap.
     """
     window = read_window(spark, data_dir, lookback, region)
-    return balance.counts_by_deduplication(window, categories, TEXT_FEATURES).withColumns(
+    return balance.counts_by_deduplication(window, lookback, categories, TEXT_FEATURES).withColumns(
         {
             "pn_ratio": pn_ratio(),
             "fraction": sampling_fraction(pn_ratio(), np_ratio),

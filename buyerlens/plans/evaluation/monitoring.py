@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators.audiences import SCORING, in_audience, latest_scores, valid_scores
 from buyerlens.operators.calibration import PROBABILITY_BINS, probability_bin
-from buyerlens.operators.drift import stability_term
+from buyerlens.operators.drift import stability_index
 from buyerlens.operators.examples import long_labels
 from buyerlens.settings import REGION, SERVED_CATEGORIES
 from buyerlens.sources.snapshots import read_days
@@ -20,20 +20,21 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``psi`` compares the users' shares in each tenth of the probability scale. A jump points to a
     new model or a broken feature, and changes the audience's size without anyone asking for it.
     """
-    shares = [F.count_if(probability_bin() == no) / F.count("*") for no in range(PROBABILITY_BINS)]
+    bins = list(range(PROBABILITY_BINS))
+    shares = F.array(*[F.count_if(F.col("bin") == number) / F.count("*") for number in bins])
     history = Window.partitionBy("category").orderBy("score_day")
-    terms = F.zip_with("shares", F.lag("shares").over(history), stability_term)
     return (
         latest_scores(read_table(spark, data_dir, "served_scores"))
+        .withColumn("bin", probability_bin())
         .groupBy(*SCORING)
         .agg(
             F.count("*").alias("n_users"),
             F.avg("probability").alias("mean_probability"),
             (F.count_if(in_audience()) / F.count("*")).alias("audience_share"),
-            F.array(*shares).alias("shares"),
+            F.map_from_arrays(F.lit(bins), shares).alias("shares"),
         )
         .withColumn("previous_day", F.lag("score_day").over(history))
-        .withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        .withColumn("psi", stability_index("shares", F.lag("shares").over(history)))
         .drop("shares")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.values import filled_number, tagged_structs
-from buyerlens.operators.drift import stability_indexes
+from buyerlens.operators.drift import feature_stability
 from buyerlens.operators.examples import distinct_examples, text_and_numeric
 from buyerlens.operators.features import VectorEncoding, sketched_bin_edges
 from buyerlens.operators.metrics import CLASSES, exact_areas, if_both_classes
@@ -46,7 +46,7 @@ def feature_drift(
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """How far each feature has moved from the training window, per region and later day."""
-    return stability_indexes(read_snapshots(spark, data_dir), lookback, features)
+    return feature_stability(read_snapshots(spark, data_dir), lookback, features)
 
 
 def single_feature_auc(

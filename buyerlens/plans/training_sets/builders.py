@@ -22,7 +22,7 @@ from buyerlens.settings import (
 )
 from buyerlens.sources.files import partition_folder
 from buyerlens.sources.snapshots import read_window
-from buyerlens.sources.tables import read_partitioned, read_table, replace_table
+from buyerlens.sources.tables import read_partitioned, read_table
 from buyerlens.sources.workspace import new_workspace
 
 
@@ -85,7 +85,7 @@ def downsample_split_given_ratio(
     """Rebalance and split a prepared table by the caller's ratio, into folders ``sets/split=``."""
     assigned = split_with_ratio(read_table(spark, data_dir, table), pn_ratio, sampling)
     output = output or new_workspace(spark, "given-ratio")
-    replace_table(assigned, f"{output}/sets", ["split"])
+    assigned.write.mode("overwrite").partitionBy("split").parquet(f"{output}/sets")
     return read_partitioned(spark, f"{output}/sets", assigned.schema, ["split"])
 
 

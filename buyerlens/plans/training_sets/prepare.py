@@ -13,7 +13,7 @@ from buyerlens.functions.ratios import pn_ratio
 from buyerlens.operators.balance import audit_days
 from buyerlens.operators.splitting import split_by_user, split_each_day, split_window
 from buyerlens.settings import SPLITS, Method, TrainingRun
-from buyerlens.sources.snapshots import read_day_folders
+from buyerlens.sources.snapshots import read_day_folders, read_days
 from buyerlens.sources.tables import replace_partitions
 from buyerlens.sources.workspace import checkpoint, stage
 
@@ -34,7 +34,10 @@ class PreparedSets:
 def read_run_days(
     spark: SparkSession, data_dir: str, run: TrainingRun, days: Sequence[date]
 ) -> DataFrame:
-    """The snapshot folders of ``days`` in the run's region, with the columns that it uses."""
+    """The snapshots of ``days`` in the run's region, with at least the columns that it uses."""
+    if run.method is Method.EVERY_ROW:
+        # Copies are drawn by their place in the source files, so those must be read directly.
+        return read_days(spark, data_dir, days, run.region)
     columns = ["user_id", *run.features, *map(label_name, run.categories)]
     return read_day_folders(spark, data_dir, days, run.region, columns)
 
@@ -65,10 +68,21 @@ def prepare_sets(window: DataFrame, run: TrainingRun, output: str) -> PreparedSe
     replace_partitions(report, f"{output}/window_reports", ["starting_day", "category"])
     reports = {row.category: row for row in report.collect()}
     for row in reports.values():
-        logger.log(logging.INFO if row.status == "ok" else logging.WARNING, "%s", row.asDict())
+        is_whole = row.status == "ok" and not row.missing_days
+        logger.log(logging.INFO if is_whole else logging.WARNING, _described(row))
     return PreparedSets(rows, reports)
 
 
+def _described(report: Row) -> str:
+    missing = ", ".join(map(str, report.missing_days)) or "none"
+    return (
+        f"Window of {report.category} ending {report.starting_day} is {report.status}: "
+        f"{report.rows_read} rows, {report.unusable_labels} unusable labels, "
+        f"{report.positives} positive and {report.negatives} negative examples, "
+        f"fraction {report.fraction:.4f}, missing days: {missing}"
+    )
+
+
 def _report(window: DataFrame, rows: DataFrame, run: TrainingRun) -> DataFrame:
     missing_day = F.when(F.col("status") == "missing", F.col("grass_date"))
     loaded = (

@@ -7,32 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buyerlens.operators.examples import fill_profiles
+from buyerlens.operators.unions import union_sources
 from buyerlens.settings import TEXT_FEATURES
 from buyerlens.sources.snapshots import read_snapshots
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
-from buyerlens.streaming.landing import Feed, replay, start_batches
+from buyerlens.streaming.landing import replay, snapshot_feed, start_batches
 
 PROFILE_FEATURES = (*TEXT_FEATURES, "tenure_months", "visits_30d")
 
+# The large part of the table is rewritten once the recent changes reach this share of its rows.
+RECENT_SHARE = 0.1
+
 _USER = ["grass_region", "user_id"]
 _RECENCY = ["grass_date", "loaded_at"]
 
 
 def stream_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the snapshots through the profile job, and return its table."""
-    snapshots = read_snapshots(spark, data_dir)
+    """Keep each user's newest profile while the snapshots are replayed, and return the table."""
+    feed = snapshot_feed(read_snapshots(spark, data_dir), [], ["user_id", *PROFILE_FEATURES])
     output = new_workspace(spark, "profiles")
-    replay(lambda stream: start_latest_profiles(stream, output), Feed(snapshots, "loaded_at"))
-    return profile_table(snapshots, output).read()
-
-
-def profile_table(
-    snapshots: DataFrame, output: str, features: Sequence[str] = PROFILE_FEATURES
-) -> VersionedTable:
-    """The job's table, whose column types are those of ``snapshots``."""
-    schema = snapshots.select(*_USER, *_RECENCY, *features).schema
-    return VersionedTable(snapshots.sparkSession, f"{output}/profiles", schema, "grass_region")
+    replay(lambda stream: start_latest_profiles(stream, output), feed)
+    return ProfileTable(feed.table, output).read()
 
 
 def start_latest_profiles(
@@ -43,15 +39,42 @@ def start_latest_profiles(
     Remaining ties go to the greater features. Keeping a maximum makes order and repeats irrelevant,
     and lets Spark reduce the guest account's rows before they are shuffled.
     """
-    table = profile_table(snapshots, output, features)
+    table = ProfileTable(snapshots, output, features)
     known = fill_profiles(snapshots.where(F.isnotnull("user_id")), features)
+    return start_batches(known.select(*_USER, *_RECENCY, *features), table.upsert, output)
 
-    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        profile = F.max(F.struct(*_RECENCY, *features)).alias("profile")
-        per_user = stored.unionByName(arrived).groupBy("user_id", "grass_region")
-        return per_user.agg(profile).select(*_USER, "profile.*")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, newest)
+class ProfileTable:
+    """The stored profiles, with the column types of ``snapshots``.
+
+    A day's delivery changes most profiles and is merged into the ``settled`` part. A trickle of
+    late rows only updates the small ``recent`` part, so its cost does not grow with the table.
+    """
+
+    def __init__(
+        self, snapshots: DataFrame, output: str, features: Sequence[str] = PROFILE_FEATURES
+    ) -> None:
+        self._values = [*_RECENCY, *features]
+        spark, schema = snapshots.sparkSession, snapshots.select(*_USER, *self._values).schema
+        self._settled = VersionedTable(spark, f"{output}/profiles/settled", schema)
+        self._recent = VersionedTable(spark, f"{output}/profiles/recent", schema)
+
+    def read(self) -> DataFrame:
+        settled = self._settled.read()
+        return self._newest(settled, self._recent.read()) if self._has_recent() else settled
 
-    return start_batches(known.select(table.schema.names), upsert, output)
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        changes = batch.unionByName(self._recent.read()) if self._has_recent() else batch
+        if changes.count() >= RECENT_SHARE * self._settled.read().count():
+            self._settled.merge(changes, batch_id, self._newest)
+        else:
+            self._recent.replace(self._newest(changes), batch_id)
+
+    def _has_recent(self) -> bool:
+        version = self._recent.last_version()
+        return version is not None and not self._settled.has(version)
+
+    def _newest(self, *sources: DataFrame) -> DataFrame:
+        profile = F.max(F.struct(*self._values)).alias("profile")
+        per_user = union_sources(sources).groupBy("user_id", "grass_region")
+        return per_user.agg(profile).select(*_USER, "profile.*")

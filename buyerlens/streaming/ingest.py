@@ -12,17 +12,17 @@ from buyerlens.settings import CATEGORIES, TEXT_FEATURES
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import read_partitioned
 from buyerlens.sources.workspace import new_workspace
-from buyerlens.streaming.landing import Feed, replay
+from buyerlens.streaming.landing import replay, snapshot_feed
 
 STORE_PARTITIONS = ("category", "grass_date")
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the snapshots through the ingest job, and return the training store."""
-    snapshots = read_snapshots(spark, data_dir)
+    """Append replayed snapshots to the training store exactly once, and return the store."""
+    feed = snapshot_feed(read_snapshots(spark, data_dir), CATEGORIES, ["user_id", *TEXT_FEATURES])
     output = new_workspace(spark, "ingest")
-    replay(lambda stream: start_ingest(stream, output), Feed(snapshots, "loaded_at"))
-    schema = labeled_examples(snapshots, CATEGORIES, TEXT_FEATURES, PARTITION_COLUMNS).schema
+    replay(lambda stream: start_ingest(stream, output), feed)
+    schema = labeled_examples(feed.table, CATEGORIES, TEXT_FEATURES, PARTITION_COLUMNS).schema
     return read_partitioned(spark, f"{output}/examples", schema, STORE_PARTITIONS)
 
 

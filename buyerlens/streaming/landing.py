@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from buyerlens.functions.labels import label_name
 from buyerlens.sources import files
+from buyerlens.sources.snapshots import PARTITION_COLUMNS
 from buyerlens.sources.workspace import new_workspace
 
 # Bounds a batch after an outage, so that its retry costs a bounded amount of work.
@@ -25,6 +27,12 @@ class Feed(NamedTuple):
     arrived_at: str
 
 
+def snapshot_feed(snapshots: DataFrame, categories: Sequence[str], columns: Sequence[str]) -> Feed:
+    """The snapshots with only the labels and further ``columns`` that a job reads."""
+    needed = [*PARTITION_COLUMNS, "loaded_at", *columns, *map(label_name, categories)]
+    return Feed(snapshots.select(*dict.fromkeys(needed)), "loaded_at")
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:

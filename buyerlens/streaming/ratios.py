@@ -14,13 +14,13 @@ from buyerlens.settings import CATEGORIES, DAYS_OPEN, TEXT_FEATURES, TrainingRun
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
-from buyerlens.streaming.landing import Feed, replay, start_batches
+from buyerlens.streaming.landing import replay, snapshot_feed, start_batches
 
 
 def stream_daily_class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the snapshots through the daily ratio job, and return its table."""
+    """Keep each day's class ratio while the snapshots are replayed, and return the table."""
     output = new_workspace(spark, "daily-ratios")
-    feed = Feed(read_snapshots(spark, data_dir), "loaded_at")
+    feed = snapshot_feed(read_snapshots(spark, data_dir), CATEGORIES, [])
     replay(lambda stream: start_daily_ratios(stream, output), feed)
     return daily_ratio_table(spark, output).read()
 
@@ -72,9 +72,9 @@ def start_daily_ratios(
 
 
 def stream_rolling_window_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the snapshots through the sliding window job, and return its table."""
+    """Keep every sliding window's class counts while the snapshots are replayed; return them."""
     output = new_workspace(spark, "window-ratios")
-    feed = Feed(read_snapshots(spark, data_dir), "loaded_at")
+    feed = snapshot_feed(read_snapshots(spark, data_dir), CATEGORIES, ["user_id", *TEXT_FEATURES])
     replay(lambda stream: start_window_ratios(stream, output), feed)
     return window_ratio_table(spark, output).read()
 

@@ -37,7 +37,7 @@ from buyerlens.sources.snapshots import read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_partitions, small_table
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace, stage
-from buyerlens.streaming.landing import Feed, replay, start_batches
+from buyerlens.streaming.landing import replay, snapshot_feed, start_batches
 
 RETRAINING_RUN = TrainingRun(sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING)
 
@@ -47,15 +47,18 @@ _DECISIONS = (
 )
 
 
-def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all snapshots and late deliveries through the job, and return its decisions.
+def stream_retrain_and_promote(
+    spark: SparkSession, data_dir: str, run: TrainingRun = RETRAINING_RUN
+) -> DataFrame:
+    """Retrain as replayed days close, let only better models take over, and list the decisions.
 
     ``rows_scored`` counts the profiles that each challenger went on to score.
     """
     originals = as_originals(read_snapshots(spark, data_dir))
     snapshots = union_sources([originals, read_table(spark, data_dir, "late_snapshots")])
     output = new_workspace(spark, "retraining")
-    replay(lambda stream: start_retraining(stream, output), Feed(snapshots, "loaded_at"))
+    feed = snapshot_feed(snapshots, run.categories, ["user_id", "delivery_no", *run.features])
+    replay(lambda stream: start_retraining(stream, output, run), feed)
 
     served_by = StructType.fromDDL("category string, model_day date")
     scores = read_partitioned(spark, f"{output}/scores", served_by, ["category"])

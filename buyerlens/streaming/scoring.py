@@ -18,7 +18,7 @@ from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_partitions
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
-from buyerlens.streaming.landing import Feed, replay, start_batches
+from buyerlens.streaming.landing import Feed, replay, snapshot_feed, start_batches
 
 DELIVERY_COLUMNS = ("user_id", *PARTITION_COLUMNS, "delivery_no")
 
@@ -31,7 +31,8 @@ def stream_score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = newest_saves(read_table(spark, data_dir, "saved_models"), ["category"])
     ensembles = Ensembles(newest, read_table(spark, data_dir, "model_nodes"))
     output = new_workspace(spark, "delivery-scores")
-    replay(lambda stream: start_scoring(stream, ensembles, output), Feed(deliveries, "loaded_at"))
+    feed = snapshot_feed(deliveries, [], [*DELIVERY_COLUMNS, *ensembles.features])
+    replay(lambda stream: start_scoring(stream, ensembles, output), feed)
     fields = [*deliveries.select(*DELIVERY_COLUMNS).schema, *StructType.fromDDL(_SCORE_COLUMNS)]
     return read_partitioned(spark, f"{output}/scores", StructType(fields), ["category"])
 
@@ -61,12 +62,12 @@ def start_scoring(
 
 
 def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the served scores and the snapshots through the outcome job, and return its table."""
+    """Match replayed scores with replayed labels, and return the confusion counts per day."""
     output = new_workspace(spark, "outcomes")
     replay(
         lambda scores, snapshots: start_outcomes(scores, snapshots, output),
         Feed(read_table(spark, data_dir, "served_scores"), "scored_at"),
-        Feed(read_snapshots(spark, data_dir), "loaded_at"),
+        snapshot_feed(read_snapshots(spark, data_dir), CATEGORIES, ["user_id"]),
     )
     return confusion_table(spark, output).read()
 
@@ -89,7 +90,7 @@ def start_outcomes(
     united and reduced to these two flags, not joined: a join would pair each of the guest account's
     scores with each of its labels. The days that a batch touches are counted again.
     """
-    spark, case = snapshots.sparkSession, [*SCORING, "user_id"]
+    spark, case = snapshots.sparkSession, ["user_id", *SCORING]
     scored = valid_scores(served_scores).where(F.col("category").isin(*categories))
     picks = scored.select(*case, in_audience().alias("picked"))
     known = snapshots.where((F.col("grass_region") == region) & F.isnotnull("user_id"))

@@ -1,7 +1,9 @@
 """Small tables that hold every kind of dirt the jobs must survive. All of it is made up."""
 
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -85,6 +87,25 @@ def snapshot(day: int, **values) -> dict:
     return dict(grass_region="TW", grass_date=october(day), loaded_at=loaded_at) | values
 
 
+def shoppers(days: Iterable[int], users: int = 150, seed: int = 11, **fixed) -> list[dict]:
+    """Snapshots that a model can learn from, and that no single feature explains as well.
+
+    Category 1 is bought by those who visit often and spend little, category 2 by those who spend
+    much or are female.
+    """
+    rng, rows = random.Random(seed), []
+    for day, user_id in product(days, range(users)):
+        visits, spend = rng.randrange(20), rng.randrange(100)
+        gender = rng.choice(["female", "male", "male", None])
+        chances = [0.8 * (visits > 11 and spend < 50), 0.5 * (spend > 70 or gender == "female")]
+        first, second = (int(rng.random() < chance + 0.02) for chance in chances)
+        profile = dict(gender=gender, age_range=rng.choice(AGES), tenure_months=rng.choice(COUNTS))
+        activity = dict(visits_30d=visits, spend_30d=float(spend))
+        labels = dict(label_category1=first, label_category2=second)
+        rows.append(snapshot(day, user_id=user_id, **profile, **activity, **labels) | fixed)
+    return rows
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
 

@@ -24,6 +24,16 @@ def records(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def stored(folder) -> list[dict]:
+    """The rows of a written table, with its partition values, as another engine reads them."""
+    table = duckdb.sql(f"FROM read_parquet('{folder}/**/*.parquet', hive_partitioning = true)")
+    return table.to_arrow_table().to_pylist()
+
+
+def only(rows: list[dict], *names: str) -> list[dict]:
+    return [{name: row[name] for name in names} for row in rows]
+
+
 def grouped(rows, *keys) -> dict:
     groups = defaultdict(list)
     for row in rows:
