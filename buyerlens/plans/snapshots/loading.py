@@ -98,7 +98,8 @@ def union_snapshot_sources(
     The partitions are folders ``united/user_bucket=<n>``. Many tasks can write one folder, so the
     shared guest account does not end up in a single task.
     """
-    united = union_sources([read_table(spark, data_dir, name).select(*columns) for name in tables])
+    sources = [read_table(spark, data_dir, name) for name in tables]
+    united = union_sources([first.select(*columns) for first in sources[:1]] + sources[1:])
     bucketed = united.withColumn("user_bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
     output = output or new_workspace(spark, "sources")
     replace_table(bucketed, f"{output}/united", ["user_bucket"])

@@ -1,10 +1,11 @@
 """One current profile per region and user, from snapshots that arrive in any order."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from buyerlens.operators.examples import fill_profiles
 from buyerlens.operators.unions import union_sources
@@ -12,7 +13,8 @@ from buyerlens.settings import TEXT_FEATURES
 from buyerlens.sources.snapshots import read_snapshots
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
-from buyerlens.streaming.landing import replay, snapshot_feed, start_batches
+from buyerlens.streaming.landing import batch_writer
+from buyerlens.streaming.replay import replay, snapshot_feed
 
 PROFILE_FEATURES = (*TEXT_FEATURES, "tenure_months", "visits_30d")
 
@@ -23,17 +25,22 @@ _USER = ["grass_region", "user_id"]
 _RECENCY = ["grass_date", "loaded_at"]
 
 
-def stream_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = PROFILE_FEATURES,
+    output: str | None = None,
+) -> DataFrame:
     """Keep each user's newest profile while the snapshots are replayed, and return the table."""
-    feed = snapshot_feed(read_snapshots(spark, data_dir), [], ["user_id", *PROFILE_FEATURES])
-    output = new_workspace(spark, "profiles")
-    replay(lambda stream: start_latest_profiles(stream, output), feed)
-    return ProfileTable(feed.table, output).read()
+    feed = snapshot_feed(read_snapshots(spark, data_dir), [], ["user_id", *features])
+    output = output or new_workspace(spark, "profiles")
+    replay(partial(profile_writer, features=features), output, feed)
+    return ProfileTable(feed.table, output, features).read()
 
 
-def start_latest_profiles(
+def profile_writer(
     snapshots: DataFrame, output: str, features: Sequence[str] = PROFILE_FEATURES
-) -> StreamingQuery:
+) -> DataStreamWriter:
     """Upsert each known user's row of the newest day, then of the latest load.
 
     Remaining ties go to the greater features. Keeping a maximum makes order and repeats irrelevant,
@@ -41,7 +48,7 @@ def start_latest_profiles(
     """
     table = ProfileTable(snapshots, output, features)
     known = fill_profiles(snapshots.where(F.isnotnull("user_id")), features)
-    return start_batches(known.select(*_USER, *_RECENCY, *features), table.upsert, output)
+    return batch_writer(known.select(*_USER, *_RECENCY, *features), table.upsert, output)
 
 
 class ProfileTable:

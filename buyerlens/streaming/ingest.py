@@ -1,10 +1,11 @@
 """Appending arriving snapshots to the training store, exactly once."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from buyerlens.functions.labels import is_usable
 from buyerlens.operators.examples import feature_names, labeled_examples, long_labels
@@ -12,26 +13,32 @@ from buyerlens.settings import CATEGORIES, TEXT_FEATURES
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import read_partitioned
 from buyerlens.sources.workspace import new_workspace
-from buyerlens.streaming.landing import replay, snapshot_feed
+from buyerlens.streaming.replay import replay, snapshot_feed
 
 STORE_PARTITIONS = ("category", "grass_date")
 
 
-def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = CATEGORIES,
+    features: Sequence[str] = TEXT_FEATURES,
+    output: str | None = None,
+) -> DataFrame:
     """Append replayed snapshots to the training store exactly once, and return the store."""
-    feed = snapshot_feed(read_snapshots(spark, data_dir), CATEGORIES, ["user_id", *TEXT_FEATURES])
-    output = new_workspace(spark, "ingest")
-    replay(lambda stream: start_ingest(stream, output), feed)
-    schema = labeled_examples(feed.table, CATEGORIES, TEXT_FEATURES, PARTITION_COLUMNS).schema
+    feed = snapshot_feed(read_snapshots(spark, data_dir), categories, ["user_id", *features])
+    output = output or new_workspace(spark, "ingest")
+    replay(partial(ingest_writers, categories=categories, features=features), output, feed)
+    schema = labeled_examples(feed.table, categories, features, PARTITION_COLUMNS).schema
     return read_partitioned(spark, f"{output}/examples", schema, STORE_PARTITIONS)
 
 
-def start_ingest(
+def ingest_writers(
     snapshots: DataFrame,
     output: str,
     categories: Sequence[str] = CATEGORIES,
     features: Sequence[str] = TEXT_FEATURES,
-) -> list[StreamingQuery]:
+) -> list[DataStreamWriter]:
     """Append each row and category to ``examples`` or, with an unusable label, to ``quarantine``.
 
     Both are file sinks, whose commit log hides the files of a batch that did not finish.
@@ -43,7 +50,6 @@ def start_ingest(
     return [
         rows.writeStream.format("parquet")
         .partitionBy(*partition_by)
-        .option("checkpointLocation", f"{output}/progress/{name}")
-        .start(f"{output}/{name}")
+        .options(path=f"{output}/{name}", checkpointLocation=f"{output}/progress/{name}")
         for name, (rows, partition_by) in sinks.items()
     ]

@@ -1,36 +1,16 @@
-"""Reading files as they land, and replaying a stored table as such arrivals."""
+"""Reading files as they land, and handing each batch to a job."""
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
-from typing import NamedTuple
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from buyerlens.functions.labels import label_name
-from buyerlens.sources import files
-from buyerlens.sources.snapshots import PARTITION_COLUMNS
-from buyerlens.sources.workspace import new_workspace
-
 # Bounds a batch after an outage, so that its retry costs a bounded amount of work.
 MAX_BATCH_BYTES = 256 << 30
 
-REPLAY_WAVES = 4
-
-
-class Feed(NamedTuple):
-    """A stored table and its column that says when each row arrived."""
-
-    table: DataFrame
-    arrived_at: str
-
-
-def snapshot_feed(snapshots: DataFrame, categories: Sequence[str], columns: Sequence[str]) -> Feed:
-    """The snapshots with only the labels and further ``columns`` that a job reads."""
-    needed = [*PARTITION_COLUMNS, "loaded_at", *columns, *map(label_name, categories)]
-    return Feed(snapshots.select(*dict.fromkeys(needed)), "loaded_at")
+type Writers = DataStreamWriter | Sequence[DataStreamWriter]
 
 
 def read_arrivals(
@@ -41,65 +21,23 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def start_batches(
+def batch_writer(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, mode: str = "append"
-) -> StreamingQuery:
+) -> DataStreamWriter:
     """Call ``handle`` with each batch and its id, saving progress in ``<output>/progress``.
 
     After a stop the last batch may come again with the same id, so ``handle`` must be idempotent.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress")
-    return writer.foreachBatch(handle).start()
-
-
-def replay(
-    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
-    *feeds: Feed,
-    waves: int = REPLAY_WAVES,
-) -> None:
-    """Land all rows of the ``feeds`` in waves, oldest first, for the job that ``start`` starts.
-
-    ``start`` takes one stream per feed. The job is stopped halfway and started again, so the second
-    half runs on nothing but its saved progress.
-    """
-    spark = feeds[0].table.sparkSession
-    folders = [_write_waves(feed, waves) for feed in feeds]
-    for half in (range(waves // 2), range(waves // 2, waves)):
-        started = start(
-            *[
-                read_arrivals(spark, f"{folder}/landing", feed.table.schema)
-                for feed, folder in zip(feeds, folders)
-            ]
-        )
-        queries = started if isinstance(started, Sequence) else [started]
-        try:
-            for wave in half:
-                for folder in folders:
-                    _land(spark, folder, wave)
-                for query in queries:
-                    query.processAllAvailable()
-        finally:
-            for query in queries:
-                query.stop()
-
-
-def _land(spark: SparkSession, folder: str, wave: int) -> None:
-    waiting = f"{folder}/waiting/wave={wave}"
-    if files.exists(spark, waiting):
-        files.move(spark, waiting, f"{folder}/landing/{wave}")
-
-
-def _write_waves(feed: Feed, waves: int) -> str:
-    """Cut the table between days of arrival into waves of about equal size, without a shuffle."""
-    spark, day = feed.table.sparkSession, F.col(feed.arrived_at).cast("date")
-    sizes = dict(sorted(feed.table.groupBy(day).count().dropna().collect()))
-    total, last_days = sum(sizes.values()), {}
-    for arrival_day, rows_before in zip(sizes, accumulate(sizes.values(), initial=0)):
-        last_days[rows_before * waves // total] = arrival_day
-    wave = F.coalesce(
-        *[F.when(day <= last_day, number) for number, last_day in last_days.items()], F.lit(0)
-    )
-    folder = new_workspace(spark, "replay")
-    feed.table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
-    files.make_folder(spark, f"{folder}/landing")
-    return folder
+    return writer.foreachBatch(handle)
+
+
+def catch_up(writers: Writers) -> None:
+    """Start a job from its saved progress, process every file that has landed, and stop."""
+    with ExitStack() as stops:
+        queries = []
+        for writer in writers if isinstance(writers, Sequence) else [writers]:
+            queries.append(writer.trigger(availableNow=True).start())
+            stops.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()

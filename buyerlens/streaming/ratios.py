@@ -1,27 +1,52 @@
 """Class ratios per day and per sliding window, kept current while snapshots arrive."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from buyerlens.functions.labels import labels_of
 from buyerlens.functions.ratios import pn_ratio, sampling_fraction
 from buyerlens.functions.values import tagged_structs
-from buyerlens.operators import windows
-from buyerlens.settings import CATEGORIES, DAYS_OPEN, TEXT_FEATURES, TrainingRun
+from buyerlens.operators.windows import (
+    count_per_window,
+    example_coverage,
+    last_day_of_window,
+    with_sliding_windows,
+)
+from buyerlens.settings import CATEGORIES, DAYS_OPEN, REGION, TEXT_FEATURES, Lookback, Sampling
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
-from buyerlens.streaming.landing import replay, snapshot_feed, start_batches
+from buyerlens.streaming.landing import batch_writer
+from buyerlens.streaming.replay import replay, snapshot_feed
 
 
-def stream_daily_class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class SlidingWindows:
+    """Which examples are counted, in windows of how many days, and toward which ``np_ratio``."""
+
+    categories: Sequence[str] = CATEGORIES
+    features: Sequence[str] = TEXT_FEATURES
+    region: str = REGION
+    length: int = Lookback.length
+    np_ratio: float = Sampling.np_ratio
+
+
+def stream_daily_class_ratio(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = CATEGORIES,
+    days_open: int = DAYS_OPEN,
+    output: str | None = None,
+) -> DataFrame:
     """Keep each day's class ratio while the snapshots are replayed, and return the table."""
-    output = new_workspace(spark, "daily-ratios")
-    feed = snapshot_feed(read_snapshots(spark, data_dir), CATEGORIES, [])
-    replay(lambda stream: start_daily_ratios(stream, output), feed)
+    output = output or new_workspace(spark, "daily-ratios")
+    feed = snapshot_feed(read_snapshots(spark, data_dir), categories, [])
+    replay(partial(daily_ratio_writer, categories=categories, days_open=days_open), output, feed)
     return daily_ratio_table(spark, output).read()
 
 
@@ -33,12 +58,12 @@ def daily_ratio_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/daily_ratios", columns)
 
 
-def start_daily_ratios(
+def daily_ratio_writer(
     snapshots: DataFrame,
     output: str,
     categories: Sequence[str] = CATEGORIES,
     days_open: int = DAYS_OPEN,
-) -> StreamingQuery:
+) -> DataStreamWriter:
     """Upsert each region's and day's class ratio; rows loaded after it closed are only counted.
 
     Lateness is read from the row, not from a watermark, so the cut into batches cannot change the
@@ -68,14 +93,20 @@ def start_daily_ratios(
         else:
             table.upsert(changed, batch_id, keys=[*PARTITION_COLUMNS, "category"])
 
-    return start_batches(ratios, publish, output, mode="update")
+    return batch_writer(ratios, publish, output, mode="update")
 
 
-def stream_rolling_window_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_window_ratio(
+    spark: SparkSession,
+    data_dir: str,
+    windows: SlidingWindows = SlidingWindows(),
+    output: str | None = None,
+) -> DataFrame:
     """Keep every sliding window's class counts while the snapshots are replayed; return them."""
-    output = new_workspace(spark, "window-ratios")
-    feed = snapshot_feed(read_snapshots(spark, data_dir), CATEGORIES, ["user_id", *TEXT_FEATURES])
-    replay(lambda stream: start_window_ratios(stream, output), feed)
+    output = output or new_workspace(spark, "window-ratios")
+    columns = ["user_id", *windows.features]
+    feed = snapshot_feed(read_snapshots(spark, data_dir), windows.categories, columns)
+    replay(partial(window_ratio_writer, windows=windows), output, feed)
     return window_ratio_table(spark, output).read()
 
 
@@ -84,31 +115,31 @@ def window_ratio_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/window_ratios", columns)
 
 
-def start_window_ratios(
-    snapshots: DataFrame, output: str, run: TrainingRun = TrainingRun(features=TEXT_FEATURES)
-) -> StreamingQuery:
+def window_ratio_writer(
+    snapshots: DataFrame, output: str, windows: SlidingWindows = SlidingWindows()
+) -> DataStreamWriter:
     """Publish the deduplicated class counts and sampling fraction of each window a batch changes.
 
     The state is one bit set per example and block of 62 windows, so a repeat sets no new bit in
     whichever batch it comes. Blocks that get no more rows are never read again.
     """
     spark = snapshots.sparkSession
-    in_region = snapshots.where(F.col("grass_region") == run.region)
-    in_windows = windows.with_sliding_windows(in_region, run.lookback.length)
-    schema = windows.example_coverage(in_windows, run.categories, run.features).schema
+    in_region = snapshots.where(F.col("grass_region") == windows.region)
+    in_windows = with_sliding_windows(in_region, windows.length)
+    schema = example_coverage(in_windows, windows.categories, windows.features).schema
     seen = VersionedTable(spark, f"{output}/seen_examples", schema, partition="block")
     ratios = window_ratio_table(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        coverage = windows.example_coverage(batch, run.categories, run.features)
+        coverage = example_coverage(batch, windows.categories, windows.features)
         touched = seen.accumulate(coverage, batch_id, windows=F.bit_or("windows"))
-        counts = windows.count_per_window(touched).select(
+        counts = count_per_window(touched).select(
             "category",
-            windows.last_day_of_window().alias("window_end"),
+            last_day_of_window().alias("window_end"),
             "positives",
             "negatives",
-            sampling_fraction(pn_ratio(), run.sampling.np_ratio).alias("fraction"),
+            sampling_fraction(pn_ratio(), windows.np_ratio).alias("fraction"),
         )
         ratios.upsert(counts, batch_id, keys=["category", "window_end"])
 
-    return start_batches(in_windows, publish, output)
+    return batch_writer(in_windows, publish, output)

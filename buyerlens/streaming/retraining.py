@@ -13,11 +13,12 @@ The job keeps these under its output folder:
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from buyerlens.functions.labels import has_both_classes, is_usable
@@ -37,7 +38,8 @@ from buyerlens.sources.snapshots import read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_partitions, small_table
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace, stage
-from buyerlens.streaming.landing import replay, snapshot_feed, start_batches
+from buyerlens.streaming.landing import batch_writer
+from buyerlens.streaming.replay import replay, snapshot_feed
 
 RETRAINING_RUN = TrainingRun(sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING)
 
@@ -48,7 +50,7 @@ _DECISIONS = (
 
 
 def stream_retrain_and_promote(
-    spark: SparkSession, data_dir: str, run: TrainingRun = RETRAINING_RUN
+    spark: SparkSession, data_dir: str, run: TrainingRun = RETRAINING_RUN, output: str | None = None
 ) -> DataFrame:
     """Retrain as replayed days close, let only better models take over, and list the decisions.
 
@@ -56,9 +58,9 @@ def stream_retrain_and_promote(
     """
     originals = as_originals(read_snapshots(spark, data_dir))
     snapshots = union_sources([originals, read_table(spark, data_dir, "late_snapshots")])
-    output = new_workspace(spark, "retraining")
+    output = output or new_workspace(spark, "retraining")
     feed = snapshot_feed(snapshots, run.categories, ["user_id", "delivery_no", *run.features])
-    replay(lambda stream: start_retraining(stream, output, run), feed)
+    replay(partial(retraining_writer, run=run), output, feed)
 
     served_by = StructType.fromDDL("category string, model_day date")
     scores = read_partitioned(spark, f"{output}/scores", served_by, ["category"])
@@ -71,9 +73,9 @@ def decision_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/decisions", _DECISIONS)
 
 
-def start_retraining(
+def retraining_writer(
     snapshots: DataFrame, output: str, run: TrainingRun = RETRAINING_RUN, days_open: int = DAYS_OPEN
-) -> StreamingQuery:
+) -> DataStreamWriter:
     """Score arriving ``snapshots``, and hold a contest per category whenever a day has closed.
 
     A day closes once a row is loaded more than ``days_open`` days after it; if one batch closes
@@ -81,7 +83,7 @@ def start_retraining(
     neither it nor the serving model has seen the day on which they are compared.
     """
     job = _Retraining(snapshots.sparkSession, output, run, days_open)
-    return start_batches(snapshots.where(F.col("grass_region") == run.region), job.handle, output)
+    return batch_writer(snapshots.where(F.col("grass_region") == run.region), job.handle, output)
 
 
 class _Retraining:

@@ -1,10 +1,11 @@
 """Scoring profiles as they land, and matching served scores with the labels that follow."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from buyerlens.functions.logistic import margin_probability
@@ -18,28 +19,31 @@ from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_partitions
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
-from buyerlens.streaming.landing import Feed, replay, snapshot_feed, start_batches
+from buyerlens.streaming.landing import batch_writer
+from buyerlens.streaming.replay import Feed, replay, snapshot_feed
 
 DELIVERY_COLUMNS = ("user_id", *PARTITION_COLUMNS, "delivery_no")
 
 _SCORE_COLUMNS = "category string, model_id long, probability double"
 
 
-def stream_score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay the late deliveries through each category's newest model, and return all scores."""
     deliveries = read_table(spark, data_dir, "late_snapshots")
     newest = newest_saves(read_table(spark, data_dir, "saved_models"), ["category"])
     ensembles = Ensembles(newest, read_table(spark, data_dir, "model_nodes"))
-    output = new_workspace(spark, "delivery-scores")
+    output = output or new_workspace(spark, "delivery-scores")
     feed = snapshot_feed(deliveries, [], [*DELIVERY_COLUMNS, *ensembles.features])
-    replay(lambda stream: start_scoring(stream, ensembles, output), feed)
+    replay(partial(score_writer, ensembles=ensembles), output, feed)
     fields = [*deliveries.select(*DELIVERY_COLUMNS).schema, *StructType.fromDDL(_SCORE_COLUMNS)]
     return read_partitioned(spark, f"{output}/scores", StructType(fields), ["category"])
 
 
-def start_scoring(
-    profiles: DataFrame, ensembles: Ensembles, output: str, keep: Sequence[str] = DELIVERY_COLUMNS
-) -> StreamingQuery:
+def score_writer(
+    profiles: DataFrame, output: str, ensembles: Ensembles, keep: Sequence[str] = DELIVERY_COLUMNS
+) -> DataStreamWriter:
     """Append each profile's probability under each model to ``scores/category=/batch_id=``.
 
     A batch that is run again replaces its own folders, so no score is written twice.
@@ -58,16 +62,23 @@ def start_scoring(
         )
         replace_partitions(scores, f"{output}/scores", ["category", "batch_id"])
 
-    return start_batches(profiles.select(*keep, *ensembles.features), append, output)
+    return batch_writer(profiles.select(*keep, *ensembles.features), append, output)
 
 
-def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = CATEGORIES,
+    region: str = REGION,
+    output: str | None = None,
+) -> DataFrame:
     """Match replayed scores with replayed labels, and return the confusion counts per day."""
-    output = new_workspace(spark, "outcomes")
+    output = output or new_workspace(spark, "outcomes")
     replay(
-        lambda scores, snapshots: start_outcomes(scores, snapshots, output),
+        partial(outcome_writer, categories=categories, region=region),
+        output,
         Feed(read_table(spark, data_dir, "served_scores"), "scored_at"),
-        snapshot_feed(read_snapshots(spark, data_dir), CATEGORIES, ["user_id"]),
+        snapshot_feed(read_snapshots(spark, data_dir), categories, ["user_id"]),
     )
     return confusion_table(spark, output).read()
 
@@ -77,13 +88,13 @@ def confusion_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/confusion", columns)
 
 
-def start_outcomes(
+def outcome_writer(
     served_scores: DataFrame,
     snapshots: DataFrame,
     output: str,
     categories: Sequence[str] = CATEGORIES,
     region: str = REGION,
-) -> StreamingQuery:
+) -> DataStreamWriter:
     """Keep confusion counts per category and day over users who have both a score and a label.
 
     A user was *picked* if any score is above 0.5 and *bought* if any label is 1. The streams are
@@ -107,4 +118,4 @@ def start_outcomes(
         counts = complete.groupBy(*SCORING).agg(*confusion_counts(F.col("picked"), F.col("bought")))
         confusion.upsert(counts, batch_id, keys=SCORING)
 
-    return start_batches(evidence, publish, output)
+    return batch_writer(evidence, publish, output)

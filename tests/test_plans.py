@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens import Lookback
 from buyerlens.jobs import JOBS
+from buyerlens.operators.audiences import with_standing
 from buyerlens.operators.layout import as_lookup
 from buyerlens.operators.splitting import split_each_day
 from buyerlens.settings import CATEGORIES, FEATURES
@@ -54,6 +55,22 @@ def test_splitting_every_row_of_snapshot_folders_shuffles_no_row(spark, odd_dir,
     assert "hashpartitioning" not in plan_of(examples)
 
 
+def test_a_heavy_tie_is_split_in_the_join_with_its_standing(spark, settings, many_partitions):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    scores = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "'a' AS category",
+        "date '2020-11-01' AS score_day",
+        "id AS user_id",
+        "if(id % 10 = 0, id / 1e6, 0.5D) AS probability",
+    )
+    assert "skew=true" in final_plan(with_standing(scores).agg(F.max("user_id"), F.max("standing")))
+
+
 @pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_measured_bound(spark, width, join):
     lookup = spark.range(10).withColumn("text", F.repeat(F.lit("x"), width))

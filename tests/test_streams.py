@@ -1,6 +1,5 @@
 """Streams under crashes, reversed arrival and trickles of late rows."""
 
-import sys
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -14,11 +13,12 @@ from buyerlens import Boosting, Lookback, TrainingRun
 from buyerlens.jobs import JOBS
 from buyerlens.settings import TRAIN_ONLY
 from buyerlens.statements import sql_statements
-from buyerlens.streaming.current_profiles import ProfileTable, start_latest_profiles
-from buyerlens.streaming.ingest import start_ingest
-from buyerlens.streaming.landing import read_arrivals
-from buyerlens.streaming.retraining import decision_table, start_retraining
-from buyerlens.streaming.scoring import confusion_table, start_outcomes
+from buyerlens.streaming.current_profiles import ProfileTable, profile_writer
+from buyerlens.streaming.ingest import ingest_writers, stream_snapshot_ingest
+from buyerlens.streaming.landing import catch_up, read_arrivals
+from buyerlens.streaming.replay import WAVES
+from buyerlens.streaming.retraining import decision_table, retraining_writer
+from buyerlens.streaming.scoring import confusion_table, outcome_writer
 from tests.odd_tables import SCHEMAS, october, shoppers, snapshot
 from tests.support import assert_same_rows, column, files_under, grouped, query, records, stored
 
@@ -38,22 +38,8 @@ class Landing:
         hidden.rename(self.folder / f"{uuid.uuid4().hex}.parquet")
 
 
-@pytest.fixture(autouse=True)
-def stop_streams(spark):
-    yield
-    for running in spark.streams.active:
-        running.stop()
-
-
-def catch_up(spark) -> None:
-    for running in spark.streams.active:
-        running.processAllAvailable()
-
-
-def crash(spark, output: Path) -> None:
-    """Stop as if the process had died after the last batch's writes but before its commit."""
-    for running in spark.streams.active:
-        running.stop()
+def lose_last_commit(output: Path) -> None:
+    """Leave things as if the process had died after the last batch's writes."""
     for commits in output.glob("progress/**/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for path in [*commits.glob(f"{last}*"), *commits.glob(f".{last}.*")]:
@@ -64,30 +50,34 @@ def crash(spark, output: Path) -> None:
 def test_reversed_arrival_and_a_repeated_batch_change_nothing(
     spark, odd_dir, tmp_path, monkeypatch, name
 ):
-    def harsh_replay(start, *feeds):
+    def harsh_replay(job, output, *feeds):
         tables = [feed.table.sort(feed.arrived_at, ascending=False).toArrow() for feed in feeds]
         landings = [Landing(spark, tmp_path / str(n), one.schema) for n, one in enumerate(tables)]
         for third in range(3):
-            if not spark.streams.active:
-                start(*[landing.stream for landing in landings])
             for landing, table in zip(landings, tables):
                 size = table.num_rows // 3 + 1
                 landing.land(table.slice(third * size, size).to_pylist())
-            catch_up(spark)
+            catch_up(job(*[landing.stream for landing in landings], output))
             if third == 1:
-                crash(spark, tmp_path / "output")
+                lose_last_commit(Path(output))
 
-    module = sys.modules[JOBS[name].__module__]
-    monkeypatch.setattr(module, "replay", harsh_replay)
-    monkeypatch.setattr(module, "new_workspace", lambda *_: f"{tmp_path}/output")
-    assert_same_rows(records(JOBS[name](spark, odd_dir)), query(odd_dir, sql_statements()[name]))
+    monkeypatch.setattr(f"{JOBS[name].__module__}.replay", harsh_replay)
+    result = JOBS[name](spark, odd_dir, output=f"{tmp_path}/output")
+    assert_same_rows(records(result), query(odd_dir, sql_statements()[name]))
+
+
+def test_a_replay_takes_several_batches_and_can_be_repeated(spark, odd_dir, tmp_path):
+    first, second = (
+        stream_snapshot_ingest(spark, odd_dir, output=str(tmp_path)).count() for _ in range(2)
+    )
+    assert first == second > 0
+    assert len(list(tmp_path.glob("progress/examples/commits/[0-9]"))) == WAVES
 
 
 def test_ingest_quarantines_each_unusable_label(spark, tmp_path):
     landing = Landing(spark, tmp_path / "landing", SCHEMAS["profile_snapshots"])
     landing.land([snapshot(1, user_id=7, label_category1=1, label_category2=2), snapshot(2)])
-    start_ingest(landing.stream, str(tmp_path))
-    catch_up(spark)
+    catch_up(ingest_writers(landing.stream, str(tmp_path)))
     examples, quarantined = (
         spark.read.parquet(f"{tmp_path}/{name}").select("category", "label").collect()
         for name in ("examples", "quarantine")
@@ -98,11 +88,11 @@ def test_ingest_quarantines_each_unusable_label(spark, tmp_path):
 
 def test_a_trickle_of_profiles_does_not_rewrite_the_table(spark, tmp_path):
     landing = Landing(spark, tmp_path / "landing", SCHEMAS["profile_snapshots"])
-    start_latest_profiles(landing.stream, str(tmp_path))
+    writer = profile_writer(landing.stream, str(tmp_path))
 
     def days_after(rows):
         landing.land(rows)
-        catch_up(spark)
+        catch_up(writer)
         profiles = ProfileTable(landing.stream, str(tmp_path)).read().sort("user_id").collect()
         return [profile.grass_date.day for profile in profiles]
 
@@ -118,11 +108,11 @@ def test_a_trickle_of_profiles_does_not_rewrite_the_table(spark, tmp_path):
 def test_a_later_row_moves_a_case_between_the_published_counts(spark, tmp_path):
     scores = Landing(spark, tmp_path / "scores", SCHEMAS["served_scores"])
     labels = Landing(spark, tmp_path / "labels", SCHEMAS["profile_snapshots"])
-    start_outcomes(scores.stream, labels.stream, str(tmp_path))
+    writer = outcome_writer(scores.stream, labels.stream, str(tmp_path))
 
     def counts_after(landing, row):
         landing.land([row])
-        catch_up(spark)
+        catch_up(writer)
         return [day[2:] for day in confusion_table(spark, str(tmp_path)).read().collect()]
 
     served = dict(user_id=1, category="category1", score_day=october(1))
@@ -136,24 +126,19 @@ def test_only_a_better_model_takes_over_and_a_crash_changes_nothing(spark, tmp_p
     boosting = Boosting(max_iter=2, max_depth=2, min_instances=5)
     run = TrainingRun(Lookback(length=1), ["category1"], sampling=TRAIN_ONLY, boosting=boosting)
 
-    def start():
-        start_retraining(landing.stream, str(tmp_path), run, days_open=0)
-
     def deliver(*days):
         landing.land([row for rows in days for row in rows])
-        catch_up(spark)
+        catch_up(retraining_writer(landing.stream, str(tmp_path), run, days_open=0))
 
     def contrary(day, **fixed):
         rows = shoppers([day], **fixed)
         return [row | {"label_category1": 1 - row["label_category1"]} for row in rows]
 
-    start()
     deliver(shoppers([1, 2]))
     deliver(contrary(3), shoppers([4]))
     # From here on the shoppers really have changed; day 5 is corrected by a second delivery.
     deliver(shoppers([5], users=900), contrary(5, delivery_no=1), contrary(6))
-    crash(spark, tmp_path)
-    start()
+    lose_last_commit(tmp_path)
     late = dict(users=10, loaded_at=datetime(2020, 10, 7, 9))
     deliver(shoppers([1], **late))
 
