@@ -16,10 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.labels import class_counts
 from buyerlens.functions.logistic import margin_probability
 from buyerlens.functions.values import quoted
 from buyerlens.operators.binning import FeatureBins
 from buyerlens.operators.layout import task_slots
+from buyerlens.operators.metrics import CLASSES, curve_areas, curve_of_steps, if_both_classes
 from buyerlens.settings import DECISION_THRESHOLD, Boosting
 from buyerlens.sources.workspace import checkpoint
 
@@ -128,6 +130,29 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
+def model_curve(model: PipelineModel, examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The model's exact curve on each group of examples, for which each cell is scored once."""
+    *binners, assembler, trees = model.stages
+    cells = (
+        PipelineModel(binners)
+        .transform(examples)
+        .groupBy(*keys, *assembler.getInputCols())
+        .agg(F.count("*").alias("n_rows"), *class_counts())
+    )
+    steps = (
+        score(PipelineModel([assembler, trees]), cells)
+        .groupBy(*keys, F.col("probability").alias("score"))
+        .agg(*[F.sum(name).alias(name) for name in ("n_rows", *CLASSES)])
+    )
+    return curve_of_steps(steps, keys)
+
+
+def roc_area(model: PipelineModel, examples: DataFrame) -> float | None:
+    """The model's exact area under the ROC curve, or None if the examples lack a class."""
+    areas = curve_areas(model_curve(model, examples), keys=[])
+    return areas.select(if_both_classes("roc_auc")).first().roc_auc
+
+
 def log_losses(model: PipelineModel, binned: BinnedExamples, held_out: bool) -> list[float]:
     """The mean log loss of the training or the validation rows after each of the model's trees."""
     cells = binned.cells.where(F.col("held_out") == held_out)

@@ -11,16 +11,22 @@ COPIES_PER_CHUNK = 1 << 16
 
 
 def tell_copies_apart(rows: DataFrame) -> DataFrame:
-    """The same rows, made unique by a ``copy_no`` that is the same in every run and task attempt.
+    """The same rows, made unique by a ``copy_no`` unless they already have one."""
+    return rows if "copy_no" in rows.columns else number_copies(rows)
 
-    Rows that come straight from Parquet files get a hash of their place there, which needs no
-    shuffle. All others are numbered.
+
+def locate_copies(scan: DataFrame) -> DataFrame:
+    """Give the rows of a Parquet scan a ``copy_no`` without a shuffle: a hash of their place.
+
+    It is the same in every run and task attempt. The scan may be filtered, but not joined or
+    united, which could repeat a place.
     """
     try:
-        place = rows.metadataColumn("_metadata")
-        return rows.withColumn("copy_no", F.xxhash64(place["file_name"], place["row_index"]))
+        place = scan.metadataColumn("_metadata")
+        return scan.withColumn("copy_no", F.xxhash64(place["file_name"], place["row_index"]))
     except AnalysisException:
-        return number_copies(rows)
+        # Other sources don't know where their rows lie.
+        return number_copies(scan)
 
 
 def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

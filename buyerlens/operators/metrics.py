@@ -28,8 +28,12 @@ def score_steps(rows: DataFrame, keys: Sequence[str], score: str = "probability"
     return steps.agg(F.count("*").alias("n_rows"), *class_counts())
 
 
+def curve_of_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return running_totals(steps, keys, [F.desc("score")], CLASSES)
+
+
 def exact_curve(rows: DataFrame, keys: Sequence[str], score: str = "probability") -> DataFrame:
-    return running_totals(score_steps(rows, keys, score), keys, [F.desc("score")], CLASSES)
+    return curve_of_steps(score_steps(rows, keys, score), keys)
 
 
 def precision() -> Column:

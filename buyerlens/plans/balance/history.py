@@ -1,6 +1,7 @@
 """The size of every past training window, exactly and from stored sketches."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from buyerlens.functions.labels import labels_of
 from buyerlens.functions.ratios import pn_ratio
 from buyerlens.functions.values import quoted, tagged_structs
 from buyerlens.operators import windows
-from buyerlens.settings import CATEGORIES, TEXT_FEATURES, Lookback
+from buyerlens.settings import CATEGORIES, TEXT_FEATURES, Lookback, as_day
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import publish
 from buyerlens.sources.workspace import new_workspace
@@ -24,7 +25,7 @@ def window_ratio_backfill(
     categories: Sequence[str] = CATEGORIES,
     length: int = Lookback.length,
 ) -> DataFrame:
-    """The deduplicated class counts of the window that ends on each region's each day.
+    """The deduplicated class counts of every past window, per region and starting day.
 
     All windows are counted from one shuffle of the distinct profiles, whatever their length.
     """
@@ -50,16 +51,21 @@ def approx_window_reach(
     data_dir: str,
     categories: Sequence[str] = CATEGORIES,
     length: int = Lookback.length,
+    since: date | str = date.min,
     output: str | None = None,
 ) -> DataFrame:
-    """Store a small summary of each day, and estimate every window's users and buyers from them."""
-    summaries = summarize_days(read_snapshots(spark, data_dir), categories)
+    """Store a small summary of each day, and estimate every window's users and buyers from them.
+
+    Days before ``since`` are not read again; ``output`` keeps their summaries from earlier runs.
+    """
+    snapshots = read_snapshots(spark, data_dir).where(F.col("grass_date") >= str(as_day(since)))
+    summaries = summarize_days(snapshots, categories)
     stored = publish(summaries, output or new_workspace(spark, "day-summaries"), ["grass_date"])
     return reach_from_summaries(stored, categories, length)
 
 
 def summarize_days(snapshots: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Per region and day: the row count, and theta sketches of the users and of each one's buyers.
+    """Per region and day: the row count, and theta sketches of users and each category's buyers.
 
     A theta sketch depends only on the set of users, so order and repeats change no estimate.
     """

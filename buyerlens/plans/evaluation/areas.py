@@ -19,22 +19,22 @@ def write_model_summaries(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the exact areas of every run and split; a run written again replaces only itself."""
-    summaries = summarize_runs(read_table(spark, data_dir, "past_predictions"))
+    usable = metrics.is_judgeable()
+    blanked = {name: F.when(usable, F.col(name)) for name in ("label", "probability")}
+    predictions = read_table(spark, data_dir, "past_predictions").withColumns(blanked)
+    summaries = summarize_runs(metrics.exact_curve(predictions, RUN_SPLIT))
     return publish(summaries, output or new_workspace(spark, "summaries"), RUN)
 
 
-def summarize_runs(predictions: DataFrame) -> DataFrame:
+def summarize_runs(curves: DataFrame) -> DataFrame:
     """Per run and split: class counts, both areas, and how many unusable rows were ``skipped``."""
-    usable = metrics.is_judgeable()
-    blanked = {name: F.when(usable, F.col(name)) for name in ("label", "probability")}
-    curve = metrics.exact_curve(predictions.withColumns(blanked), RUN_SPLIT)
     skipped = F.sum(F.col("n_rows") - F.col("positives") - F.col("negatives")).alias("skipped")
-    areas = metrics.curve_areas(curve, RUN_SPLIT, skipped)
+    areas = metrics.curve_areas(curves, RUN_SPLIT, skipped)
     return areas.select(*RUN_SPLIT, *metrics.CLASSES, "skipped", "roc_auc", "pr_auc")
 
 
 def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both areas of every run and split from about a thousand score ranges, without a sort."""
+    """Every run's and split's ROC and precision-recall areas from about 1,000 score ranges."""
     return binned_areas(read_judgeable(spark, data_dir), RUN_SPLIT)
 
 

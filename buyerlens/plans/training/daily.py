@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.labels import label_name
 from buyerlens.operators.balance import daily_class_ratios
-from buyerlens.operators.boosting import NothingToTrain, fit_model, score
+from buyerlens.operators.boosting import NothingToTrain, fit_model, model_curve
 from buyerlens.operators.splitting import as_sets
 from buyerlens.plans.evaluation.areas import summarize_runs
-from buyerlens.plans.evaluation.predictions import RUN
+from buyerlens.plans.evaluation.predictions import RUN, RUN_SPLIT
 from buyerlens.plans.tasks import attempt_training, side_by_side
 from buyerlens.plans.training_sets.prepare import PreparedSets, prepare_sets, read_run_days
 from buyerlens.settings import (
@@ -126,9 +126,9 @@ def save_with_summary(
     """Save a model and the summary of its areas on the examples' splits, scored in one pass."""
     folder = model_folder(output, category, run.day)
     save_model(examples.sparkSession, model, folder, run.boosting)
-    predictions = score(model, examples.where(F.col("split").isin(*SPLITS)))
     names = {"category": F.lit(category), "run_day": F.lit(run.day)}
-    summary = checkpoint(summarize_runs(predictions.withColumns(names)))
+    judged = examples.where(F.col("split").isin(*SPLITS)).withColumns(names)
+    summary = checkpoint(summarize_runs(model_curve(model, judged, RUN_SPLIT)))
     replace_partitions(summary, f"{output}/summaries", RUN)
     return summary.collect()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.labels import class_counts, has_both_classes
 from buyerlens.operators import metrics
-from buyerlens.operators.boosting import score
+from buyerlens.operators.boosting import model_curve, score
 from buyerlens.operators.examples import distinct_examples, labeled_examples
 from buyerlens.operators.splitting import as_sets, draw_split
 from buyerlens.operators.unions import union_sources
@@ -87,7 +87,7 @@ def _quality(model: PipelineModel | None, test: DataFrame) -> tuple:
     names = "roc_auc", "pr_auc", "mean_probability"
     if model is None:
         return (None,) * len(names)
-    curve = metrics.exact_curve(score(model, test), keys=[])
+    curve = model_curve(model, test)
     areas = metrics.curve_areas(curve, [], metrics.mean_score().alias("mean_probability"))
     return tuple(areas.select(*map(metrics.if_both_classes, names)).first())
 

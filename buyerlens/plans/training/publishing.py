@@ -8,6 +8,7 @@ from buyerlens.functions.logistic import MARGIN_DECIMALS
 from buyerlens.operators.binning import FeatureBins
 from buyerlens.operators.boosting import score
 from buyerlens.operators.ensembles import Ensembles
+from buyerlens.operators.examples import feature_names
 from buyerlens.operators.model_export import gain_shares, node_rows
 from buyerlens.plans.tasks import side_by_side
 from buyerlens.plans.training.backfill import backfill_models
@@ -35,23 +36,24 @@ def publish_model_tables(
     output = output or new_workspace(spark, "training")
     backfill_models(spark, data_dir, [run.day], run, output)
     profiles = read_days(spark, data_dir, [run.day], run.region)
+    folders = {name: models.model_folder(output, name, run.day) for name in run.categories}
 
-    def publish(category: str) -> list[tuple]:
-        folder, model_id = models.model_folder(output, category, run.day), models.new_model_id()
-        if not models.is_saved(spark, folder):
-            return []
-        model = models.load_model(spark, folder)
+    def convert(category: str) -> models.TableModel:
+        folder, model_id = folders[category], models.new_model_id()
+        model, settings = models.load_model(spark, folder), models.load_settings(spark, folder)
         bins = FeatureBins.of_model(model)
         nodes = node_rows(models.read_trees(spark, folder), model.stages[-1].treeWeights, bins)
         nodes = checkpoint(nodes.select(F.lit(model_id).cast("long").alias("model_id"), "*"))
         _require_equal_scores(model, bins, nodes, profiles)
-        settings = models.load_settings(spark, folder)
-        models.append_to_model_tables(output, model_id, category, run.day, settings, nodes)
-        importances = gain_shares(nodes, bins.features).drop("model_id")
-        return [(category, run.day, *row) for row in importances.collect()]
+        return models.TableModel(model_id, category, run.day, settings, nodes)
 
-    published = side_by_side(spark, publish, run.categories)
-    return small_table(spark, [row for rows in published.values() for row in rows], _IMPORTANCES)
+    trained = [category for category, folder in folders.items() if models.is_saved(spark, folder)]
+    importances = []
+    for save in side_by_side(spark, convert, trained).values():
+        models.append_to_model_tables(output, save)
+        shares = gain_shares(save.nodes, feature_names(run.features)).drop("model_id")
+        importances += [(save.category, save.model_day, *row) for row in shares.collect()]
+    return small_table(spark, importances, _IMPORTANCES)
 
 
 def _require_equal_scores(

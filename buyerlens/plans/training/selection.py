@@ -8,8 +8,13 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.operators.boosting import NothingToTrain, bin_examples, fit_trees, log_losses, score
-from buyerlens.operators.metrics import exact_areas, if_both_classes
+from buyerlens.operators.boosting import (
+    NothingToTrain,
+    bin_examples,
+    fit_trees,
+    log_losses,
+    roc_area,
+)
 from buyerlens.operators.splitting import TrainingSets, as_sets
 from buyerlens.plans.tasks import side_by_side
 from buyerlens.plans.training.daily import save_with_summary
@@ -86,7 +91,7 @@ def tune_tree_settings(
     test_roc_auc = None
     if best.model is not None:
         save_model(spark, best.model, folder, best.boosting)
-        test_roc_auc = _roc_auc(best.model, as_sets(examples).test)
+        test_roc_auc = roc_area(best.model, as_sets(examples).test)
 
     n_examples, rows = examples.count(), []
     for candidate in candidates:
@@ -106,11 +111,6 @@ def _fit_candidates(
 
     def fit(boosting: Boosting) -> _Candidate:
         model = fit_trees(binned, boosting)
-        return _Candidate(boosting, model, _roc_auc(model, sets.validation))
+        return _Candidate(boosting, model, roc_area(model, sets.validation))
 
     return list(side_by_side(sets.train.sparkSession, fit, grid).values())
-
-
-def _roc_auc(model: PipelineModel, examples: DataFrame) -> float | None:
-    areas = exact_areas(score(model, examples), keys=[])
-    return areas.select(if_both_classes("roc_auc")).first().roc_auc

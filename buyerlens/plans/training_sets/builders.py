@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.operators.copies import locate_copies
 from buyerlens.operators.examples import latest_examples
 from buyerlens.operators.splitting import split_by_user, split_with_ratio
 from buyerlens.plans.tasks import side_by_side
@@ -83,7 +84,8 @@ def downsample_split_given_ratio(
     output: str | None = None,
 ) -> DataFrame:
     """Rebalance and split a prepared table by the caller's ratio, into folders ``sets/split=``."""
-    assigned = split_with_ratio(read_table(spark, data_dir, table), pn_ratio, sampling)
+    examples = locate_copies(read_table(spark, data_dir, table))
+    assigned = split_with_ratio(examples, pn_ratio, sampling)
     output = output or new_workspace(spark, "given-ratio")
     assigned.write.mode("overwrite").partitionBy("split").parquet(f"{output}/sets")
     return read_partitioned(spark, f"{output}/sets", assigned.schema, ["split"])

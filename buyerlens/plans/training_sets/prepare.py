@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from buyerlens.functions.labels import class_counts, label_name, unknown_categories
 from buyerlens.functions.ratios import pn_ratio
 from buyerlens.operators.balance import audit_days
+from buyerlens.operators.copies import locate_copies
 from buyerlens.operators.splitting import split_by_user, split_each_day, split_window
 from buyerlens.settings import SPLITS, Method, TrainingRun
 from buyerlens.sources.snapshots import read_day_folders, read_days
@@ -37,7 +38,7 @@ def read_run_days(
     """The snapshots of ``days`` in the run's region, with at least the columns that it uses."""
     if run.method is Method.EVERY_ROW:
         # Copies are drawn by their place in the source files, so those must be read directly.
-        return read_days(spark, data_dir, days, run.region)
+        return locate_copies(read_days(spark, data_dir, days, run.region))
     columns = ["user_id", *run.features, *map(label_name, run.categories)]
     return read_day_folders(spark, data_dir, days, run.region, columns)
 

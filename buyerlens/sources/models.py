@@ -4,6 +4,7 @@ import json
 import secrets
 from dataclasses import asdict
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,16 @@ _MARKER = "_COMPLETE"
 _SETTINGS = "settings.json"
 
 
+class TableModel(NamedTuple):
+    """One save in the form of the model tables."""
+
+    model_id: int
+    category: str
+    model_day: date
+    settings: Boosting
+    nodes: DataFrame
+
+
 def model_folder(output: str, *names: object) -> str:
     """``<output>/models/<names...>/model``; names that come from data cannot lead elsewhere."""
     return "/".join([output, "models", *map(files.plain_folder, names), "model"])
@@ -52,29 +63,25 @@ def read_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_model_id() -> int:
-    """An id that needs no coordination between jobs that publish at the same time."""
+    """An id that is unique without a look at the earlier saves."""
     return secrets.randbits(63)
 
 
-def append_to_model_tables(
-    data_dir: str, model_id: int, category: str, day: date, settings: Boosting, nodes: DataFrame
-) -> None:
-    """Add one save to ``model_nodes`` and ``saved_models``.
+def append_to_model_tables(data_dir: str, save: TableModel) -> None:
+    """Add one save to ``model_nodes`` and ``saved_models``, which take one writer at a time.
 
     The nodes come first, so a job that stops in between leaves no save with missing trees.
     """
-    params = {
-        "max_depth": settings.max_depth,
-        "max_iter": settings.max_iter,
-        "max_bins": settings.max_bins,
-        "min_instances_per_node": settings.min_instances,
-    }
-    columns = "model_id long, category string, model_day date"
-    save = small_table(nodes.sparkSession, [(model_id, category, day)], columns).withColumns(
-        {
-            "saved_at": F.localtimestamp(),
-            "model_params": F.struct(*[F.lit(value).alias(name) for name, value in params.items()]),
-        }
+    params = F.struct(
+        F.lit(save.settings.max_depth).alias("max_depth"),
+        F.lit(save.settings.max_iter).alias("max_iter"),
+        F.lit(save.settings.max_bins).alias("max_bins"),
+        F.lit(save.settings.min_instances).alias("min_instances_per_node"),
     )
-    nodes.write.mode("append").parquet(table_path(data_dir, "model_nodes"))
-    save.write.mode("append").parquet(table_path(data_dir, "saved_models"))
+    row = small_table(
+        save.nodes.sparkSession,
+        [(save.model_id, save.category, save.model_day)],
+        "model_id long, category string, model_day date",
+    ).withColumns({"saved_at": F.localtimestamp(), "model_params": params})
+    save.nodes.write.mode("append").parquet(table_path(data_dir, "model_nodes"))
+    row.write.mode("append").parquet(table_path(data_dir, "saved_models"))

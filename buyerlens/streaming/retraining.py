@@ -14,6 +14,7 @@ The job keeps these under its output folder:
 
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from buyerlens.functions.labels import has_both_classes, is_usable
-from buyerlens.operators.boosting import NothingToTrain, fit_model, score
+from buyerlens.functions.labels import is_usable
+from buyerlens.operators.boosting import NothingToTrain, fit_model, roc_area, score
 from buyerlens.operators.deliveries import as_originals, newest_deliveries
 from buyerlens.operators.examples import category_rows
-from buyerlens.operators.metrics import exact_areas
 from buyerlens.operators.splitting import as_sets
 from buyerlens.operators.unions import union_sources
-from buyerlens.operators.windows import within
 from buyerlens.plans.tasks import attempt_training, side_by_side
 from buyerlens.plans.training_sets.prepare import assign_splits
 from buyerlens.settings import DAYS_OPEN, LIGHT_BOOSTING, TRAIN_ONLY, TrainingRun
@@ -49,6 +48,12 @@ _DECISIONS = (
 )
 
 
+class _Verdict(NamedTuple):
+    challenger_roc_auc: float | None = None
+    serving_roc_auc: float | None = None
+    promoted: bool = False
+
+
 def stream_retrain_and_promote(
     spark: SparkSession, data_dir: str, run: TrainingRun = RETRAINING_RUN, output: str | None = None
 ) -> DataFrame:
@@ -80,40 +85,51 @@ def retraining_writer(
 
     A day closes once a row is loaded more than ``days_open`` days after it; if one batch closes
     several, only the newest counts. The challenger is trained on the window before that day, so
-    neither it nor the serving model has seen the day on which they are compared.
+    neither it nor the serving model has seen the day on which they are compared. Of each day only
+    the rows with the highest ``delivery_no`` are used.
     """
-    job = _Retraining(snapshots.sparkSession, output, run, days_open)
+    job = _Retraining(snapshots.sparkSession, snapshots.schema, output, run, days_open)
     return batch_writer(snapshots.where(F.col("grass_region") == run.region), job.handle, output)
 
 
 class _Retraining:
-    def __init__(self, spark: SparkSession, output: str, run: TrainingRun, days_open: int) -> None:
-        self.spark, self.output, self.run, self.days_open = spark, output, run, days_open
+    def __init__(
+        self, spark: SparkSession, schema: StructType, output: str, run: TrainingRun, days_open: int
+    ) -> None:
+        self.spark, self.schema, self.output = spark, schema, output
+        self.run, self.days_open = run, days_open
+        self.store = f"{output}/snapshots"
         self.decisions = decision_table(spark, output)
         self._loaded: dict[str, tuple[date, PipelineModel]] = {}
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Only earlier batches' decisions count, so a batch that is run again does the same."""
         batch = batch.withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(batch, f"{self.output}/snapshots", ["grass_date", "batch_id"])
-        standing = (
-            self.decisions.read()
-            .where(F.col("batch_id") < batch_id)
-            .groupBy("category")
-            .agg(F.max("judged_day"), F.max(F.when(F.col("promoted"), F.col("model_day"))))
-            .collect()
-        )
-        serving = {category: model_day for category, _, model_day in standing if model_day}
+        replace_partitions(batch, self.store, ["grass_date", "batch_id"])
+        last_judged, serving = self._standing_before(batch_id)
         if serving:
             self._write_scores(batch, serving)
 
         closed = self._newest_closed_day(batch)
-        is_new = closed and all(closed > judged_day for _, judged_day, _ in standing)
-        if is_new and not self.decisions.has(batch_id):
-            stored = read_partitioned(self.spark, f"{self.output}/snapshots", batch.schema, [])
-            decided = self._hold_contests(stored, closed, serving, batch_id)
+        if closed > last_judged and not self.decisions.has(batch_id):
+            decided = self._hold_contests(closed, serving, batch_id)
             self.decisions.upsert(decided, batch_id, keys=["category", "batch_id"])
 
+    def _standing_before(self, batch_id: int) -> tuple[date, dict[str, date]]:
+        """The last day that was judged, and the day of each category's serving model."""
+        categories = (
+            self.decisions.read()
+            .where(F.col("batch_id") < batch_id)
+            .groupBy("category")
+            .agg(
+                F.max("judged_day").alias("judged_day"),
+                F.max(F.when(F.col("promoted"), F.col("model_day"))).alias("model_day"),
+            )
+            .collect()
+        )
+        last_judged = max((row.judged_day for row in categories), default=date.min)
+        return last_judged, {row.category: row.model_day for row in categories if row.model_day}
+
     def _write_scores(self, batch: DataFrame, serving: dict[str, date]) -> None:
         scores = [
             score(self._model(category, model_day), batch)
@@ -123,41 +139,38 @@ class _Retraining:
         ]
         replace_partitions(union_sources(scores), f"{self.output}/scores", ["category", "batch_id"])
 
-    def _newest_closed_day(self, batch: DataFrame) -> date | None:
-        today = batch.agg(F.max("loaded_at").cast("date")).collect()[0][0] or date.min
-        folders = files.list_names(self.spark, f"{self.output}/snapshots", "grass_date=*")
-        days = [date.fromisoformat(name.split("=")[1]) for name in folders]
-        return max((day for day in days if (today - day).days > self.days_open), default=None)
+    def _day_folders(self) -> dict[date, str]:
+        names = files.list_names(self.spark, self.store, "grass_date=*")
+        return {date.fromisoformat(name.split("=")[1]): f"{self.store}/{name}" for name in names}
+
+    def _newest_closed_day(self, batch: DataFrame) -> date:
+        today = batch.agg(F.max("loaded_at").cast("date")).first()[0] or date.min
+        closed = (day for day in self._day_folders() if (today - day).days > self.days_open)
+        return max(closed, default=date.min)
 
-    def _hold_contests(
-        self, stored: DataFrame, day: date, serving: dict[str, date], batch_id: int
-    ) -> DataFrame:
-        run = self.run.starting_on(day - timedelta(1))
+    def _hold_contests(self, day: date, serving: dict[str, date], batch_id: int) -> DataFrame:
+        run, stored = self.run.starting_on(day - timedelta(1)), self._day_folders()
+        folders = [stored[one] for one in (day, *run.lookback.days) if one in stored]
+        rows = newest_deliveries(read_partitioned(self.spark, self.store, self.schema, [], folders))
         is_judged = F.col("grass_date") == day
-        recent = newest_deliveries(stored.where(within(run.lookback) | is_judged))
-        assigned = assign_splits(recent.where(~is_judged), run)
-        train = stage(as_sets(assigned).train, "category")
+        judged, window = rows.where(is_judged), rows.where(~is_judged)
+        train = stage(as_sets(assign_splits(window, run)).train, "category")
 
-        def contest(category: str) -> tuple[float, float | None, bool]:
+        def contest(category: str) -> _Verdict:
             own = train.where(F.col("category") == category)
             challenger = fit_model(own, run.features, run.boosting)
             folder = model_folder(self.output, category, run.day)
             save_model(self.spark, challenger, folder, run.boosting)
-            models = {"challenger": challenger}
-            if category in serving:
-                models["serving"] = self._model(category, serving[category])
-            examples = category_rows(recent.where(is_judged), category, run.features)
-            areas = _roc_areas(models, examples.where(is_usable()))
-            if not areas:
-                raise NothingToTrain(f"{day} lacks a class, so no model can be judged on it")
-            promoted = "serving" not in areas or areas["challenger"] > areas["serving"]
-            if promoted:
+            rival = self._model(category, serving[category]) if category in serving else None
+            examples = category_rows(judged, category, run.features).where(is_usable())
+            verdict = _compare(challenger, rival, examples)
+            if verdict.promoted:
                 self._loaded[category] = run.day, challenger
-            return areas["challenger"], areas.get("serving"), promoted
+            return verdict
 
         def decide(category: str) -> tuple:
             outcome = attempt_training(category, contest)
-            verdict = outcome.result or (None, None, False)
+            verdict = outcome.result or _Verdict()
             return category, batch_id, run.day, day, outcome.status, outcome.error, *verdict
 
         decisions = side_by_side(self.spark, decide, run.categories)
@@ -171,9 +184,14 @@ class _Retraining:
         return model
 
 
-def _roc_areas(models: dict[str, PipelineModel], examples: DataFrame) -> dict[str, float]:
-    scored = [
-        score(model, examples).withColumn("role", F.lit(role)) for role, model in models.items()
-    ]
-    areas = exact_areas(union_sources(scored), ["role"]).where(has_both_classes())
-    return dict(areas.select("role", "roc_auc").collect())
+def _compare(
+    challenger: PipelineModel, rival: PipelineModel | None, examples: DataFrame
+) -> _Verdict:
+    """A first model needs only to beat chance; a later one must beat the ``rival`` that serves."""
+    area = roc_area(challenger, examples)
+    if area is None:
+        raise NothingToTrain("the judged day lacks a class")
+    if rival is None:
+        return _Verdict(area, promoted=area > 0.5)
+    rival_area = roc_area(rival, examples)
+    return _Verdict(area, rival_area, promoted=area > rival_area)

@@ -13,7 +13,7 @@ from buyerlens.plans.balance.history import (
 from buyerlens.plans.features.profiles import feature_bin_edges
 from buyerlens.settings import NUMERIC_FEATURES
 from tests.odd_tables import october
-from tests.support import column, grouped, query, records
+from tests.support import column, files_under, grouped, query, records
 
 KEPT_SCORES = """
     FROM served_scores
@@ -83,6 +83,14 @@ def test_reach_is_close_to_the_exact_counts(spark, any_dir):
             assert row["n_buyers"] == pytest.approx(truth[row["category"]], rel=0.05)
 
 
+def test_reach_of_earlier_days_comes_from_their_stored_summaries(spark, odd_dir, tmp_path):
+    first = approx_window_reach(spark, odd_dir, output=str(tmp_path)).collect()
+    before = files_under(tmp_path / "grass_date=2020-10-29")
+    again = approx_window_reach(spark, odd_dir, since=october(31), output=str(tmp_path))
+    assert sorted(again.collect()) == sorted(first)
+    assert before and files_under(tmp_path / "grass_date=2020-10-29") == before
+
+
 def test_full_sketches_stay_small_and_ignore_repeats(spark):
     snapshots = spark.range(300_000).select(
         F.lit("TW").alias("grass_region"),

@@ -5,13 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from buyerlens import Lookback
+from buyerlens import Method, TrainingRun
 from buyerlens.jobs import JOBS
 from buyerlens.operators.audiences import with_standing
 from buyerlens.operators.layout import as_lookup
-from buyerlens.operators.splitting import split_each_day
-from buyerlens.settings import CATEGORIES, FEATURES
-from buyerlens.sources.snapshots import SnapshotStore, read_snapshots, read_window
+from buyerlens.plans.training_sets.prepare import assign_splits, read_run_days
+from buyerlens.sources.snapshots import SnapshotStore, read_snapshots
 from tests.support import plan_of
 
 
@@ -50,8 +49,8 @@ def test_reshaping_labels_needs_no_shuffle(spark, small_dir):
 
 def test_splitting_every_row_of_snapshot_folders_shuffles_no_row(spark, odd_dir, tmp_path):
     store = SnapshotStore.create(read_snapshots(spark, odd_dir), str(tmp_path))
-    window = read_window(spark, store.root, Lookback(), "TW")
-    examples = split_each_day(window, Lookback(), CATEGORIES, FEATURES)
+    run = TrainingRun(method=Method.EVERY_ROW)
+    examples = assign_splits(read_run_days(spark, store.root, run, run.lookback.days), run)
     assert "hashpartitioning" not in plan_of(examples)
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from buyerlens.operators.copies import number_copies, tell_copies_apart
+from buyerlens.operators.copies import locate_copies, number_copies
 from buyerlens.operators.ranking import exact_quantiles, ranks, running_totals
 from buyerlens.sources.tables import small_table
 from tests.odd_tables import NAN
@@ -74,7 +74,7 @@ def test_copies_from_any_source_are_told_apart(spark, tmp_path, file_format):
     if file_format:
         rows.write.save(f"{tmp_path}/rows", file_format)
         rows = spark.read.load(f"{tmp_path}/rows", file_format).where("label >= 0")
-    unique = tell_copies_apart(rows)
+    unique = locate_copies(rows)
     assert unique.columns == ["label", "copy_no"]
     assert unique.distinct().count() == 300
     assert ("Exchange" in plan_of(unique)) == (file_format != "parquet")

@@ -200,18 +200,19 @@ def test_the_backtest_learns_nothing_from_the_days_it_judges(spark, tmp_path):
 
 
 def test_published_models_feed_the_daily_scoring(spark, shop_dir, tmp_path, output):
-    run = TrainingRun(categories=["category1", "toys"], boosting=TINY)
-    importances = records(publish_model_tables(spark, shop_dir, run, output))
-    shares = {row["feature"]: row["gain_share"] for row in importances}
-    assert len(importances) == len(FEATURES) and sum(shares.values()) == pytest.approx(1)
+    run = TrainingRun(categories=["category1", "toys", "category2"], boosting=TINY)
+    importances = grouped(records(publish_model_tables(spark, shop_dir, run, output)), "category")
+    shares = {row["feature"]: row["gain_share"] for row in importances["category1"]}
+    assert tuple(shares) == FEATURES and sum(shares.values()) == pytest.approx(1)
     assert shares["visits_30d"] + shares["spend_30d"] > 0.8
 
     (tmp_path / "profile_snapshots.parquet").symlink_to(f"{shop_dir}/profile_snapshots.parquet")
-    served = score_daily_snapshots(spark, output)
+    served = grouped(records(score_daily_snapshots(spark, output)), "category")
+    assert set(served) == set(importances) == {"category1", "category2"}
     model = load_model(spark, model_folder(output, "category1", october(31)))
     expected = score(model, read_days(spark, shop_dir, list(map(october, (32, 33, 34))), "TW"))
-    compared = "user_id", "grass_date", "probability"
-    assert_same_rows(records(served.select(*compared)), records(expected.select(*compared)), 1e-7)
+    expected = expected.select("user_id", "grass_date", "probability")
+    assert_same_rows(only(served["category1"], *expected.columns), records(expected), 1e-7)
 
 
 @pytest.mark.parametrize(
