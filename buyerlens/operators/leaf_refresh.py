@@ -1,20 +1,28 @@
 """Boosting a stored model's leaf values again on new examples, while its splits stay."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.logistic import signed_label
 from buyerlens.operators.ensembles import Ensembles
 from buyerlens.operators.tree_masks import NO_NODE
-from buyerlens.sources.tables import small_table
-from buyerlens.sources.workspace import stage
+from buyerlens.sources.tables import distinct_values, small_table
+from buyerlens.sources.workspace import cached, stage
 
 TREES_PER_STAGE = 10
 
 _NODE_KEY = ["model_id", "tree_no", "node_no"]
+_MIN_ARRAY_SIZE = 255
+
+
+class _Leaf(NamedTuple):
+    tree_no: int
+    node_no: int
+    n_rows: int
+    new_prediction: float
 
 
 def refit_leaves(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
@@ -28,7 +36,7 @@ def refit_leaves(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
     routes = stage(merged, "model_id")
     leaves = [
         (model_id, *leaf)
-        for (model_id,) in routes.select("model_id").distinct().collect()
+        for model_id in distinct_values(routes, "model_id")
         for leaf in _refit_model(
             routes.where(F.col("model_id") == model_id),
             ensembles.nodes.where(F.col("model_id") == model_id),
@@ -45,39 +53,53 @@ def with_new_leaves(nodes: DataFrame, leaves: DataFrame) -> DataFrame:
     return refreshed.select(*nodes.columns)
 
 
-def _refit_model(routes: DataFrame, nodes: DataFrame) -> Iterator[tuple[int, int, int, float]]:
-    """Yield (tree_no, node_no, n_rows, new_prediction) by rising tree number.
+def _refit_model(routes: DataFrame, nodes: DataFrame) -> list[_Leaf]:
+    """One model's refitted leaves, by rising tree number.
 
     Margins are written out every few trees, with one column per tree still to come. A pass thus
-    reads only a few narrow columns, and a lost executor repeats only the pass it was in.
+    reads only a few narrow, cached columns, and a lost executor repeats only the pass it was in.
     """
-    tree_nos = sorted(tree_no for (tree_no,) in nodes.select("tree_no").distinct().collect())
+    tree_nos = distinct_values(nodes, "tree_no")
     stop_of = {tree_no: f"stop_{position}" for position, tree_no in enumerate(tree_nos)}
     stops = [f"stops[{position}] AS {name}" for position, name in enumerate(stop_of.values())]
-    rows = routes.selectExpr("label", "n_rows", "0D AS margin", *stops)
-    sign = signed_label()
+    rows = routes.selectExpr("2 * label - 1 AS sign", "n_rows", "0D AS margin", *stops)
+    leaves, sign = [], F.col("sign")
     for trees in batched(tree_nos, TREES_PER_STAGE):
-        rows, margin = stage(rows), F.col("margin")
         own = nodes.where(F.col("tree_no").isin(*trees)).select("tree_no", "node_no", "tree_weight")
         weight = {(tree_no, node_no): value for tree_no, node_no, value in own.collect()}
-        for tree_no in trees:
-            target = sign if tree_no == tree_nos[0] else 4 * sign / (1 + F.exp(2 * sign * margin))
-            mean_target = F.sum(target * F.col("n_rows")) / F.sum("n_rows")
-            leaves = rows.groupBy(stop_of[tree_no]).agg(F.sum("n_rows"), mean_target)
-            gains = {NO_NODE: 0.0}
-            for node_no, n_rows, prediction in leaves.collect():
-                if node_no != NO_NODE:
-                    gains[node_no] = weight[tree_no, node_no] * prediction
-                    yield tree_no, node_no, n_rows, prediction
-            margin += _looked_up(gains, stop_of[tree_no])
-        rows = rows.withColumn("margin", margin).drop(*[stop_of[tree_no] for tree_no in trees])
+        rows, margin, walked = stage(rows), F.col("margin"), [stop_of[one] for one in trees]
+        with cached(rows.select("sign", "n_rows", "margin", *walked)) as narrow:
+            for tree_no in trees:
+                is_first = tree_no == tree_nos[0]
+                target = sign if is_first else 4 * sign / (1 + F.exp(2 * sign * margin))
+                refitted = _mean_targets(narrow, tree_no, stop_of[tree_no], target)
+                gains = {
+                    leaf.node_no: weight[tree_no, leaf.node_no] * leaf.new_prediction
+                    for leaf in refitted
+                }
+                margin += _looked_up(gains | {NO_NODE: 0.0}, stop_of[tree_no])
+                leaves += refitted
+        rows = rows.withColumn("margin", margin).drop(*walked)
+    return leaves
+
+
+def _mean_targets(rows: DataFrame, tree_no: int, stop: str, target: Column) -> list[_Leaf]:
+    sums = rows.select(stop, "n_rows", (target * F.col("n_rows")).alias("targets")).groupBy(stop)
+    return [
+        _Leaf(tree_no, node_no, n_rows, targets / n_rows)
+        for node_no, n_rows, targets in sums.sum("n_rows", "targets").collect()
+        if node_no != NO_NODE
+    ]
 
 
 def _looked_up(values: Mapping[int, float], key: str) -> Column:
-    """``values[key]`` as an array access; a map literal would be searched entry by entry."""
-    size = len(values)
+    """``values[key]`` as an array access; a map literal would be searched entry by entry.
+
+    Most trees get an array of the same size, so that Spark can reuse the code it generated.
+    """
+    size = _MIN_ARRAY_SIZE
     while len({number % size for number in values}) < len(values):
         size = 2 * size + 1
     slots = {number % size: value for number, value in values.items()}
-    entries = ", ".join(f"{slots.get(slot, 0.0)!r}D" for slot in range(size))
-    return F.expr(f"array({entries})[pmod({key}, {size})]")
+    entries = ",".join(repr(slots.get(slot, 0.0)) for slot in range(size))
+    return F.expr(f"CAST(split('{entries}', ',') AS ARRAY<DOUBLE>)[pmod({key}, {size})]")

@@ -29,7 +29,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 
 def distinct_values(rows: DataFrame, name: str) -> list:
-    """The sorted values of a column that tables are partitioned by, such as a day or a region."""
+    """The sorted values of a column that has few however many rows there are, such as a day."""
     return sorted(value for (value,) in rows.select(name).distinct().collect())
 
 

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,12 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = new_workspace(rows.sparkSession, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
     return read_partitioned(rows.sparkSession, path, rows.schema, partition_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a few passes. Their lineage stays, to restore them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,4 +1,4 @@
-"""The properties of the physical plans on which the jobs' cost at scale depends."""
+"""The properties of the physical plans on which the jobs depend on a large cluster."""
 
 import re
 
@@ -11,7 +11,7 @@ from buyerlens.operators.audiences import with_standing
 from buyerlens.operators.layout import as_lookup
 from buyerlens.plans.training_sets.prepare import assign_splits, read_run_days
 from buyerlens.sources.snapshots import SnapshotStore, read_snapshots
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of, records
 
 
 def final_plan(frame) -> str:
@@ -76,3 +76,14 @@ def test_a_lookup_is_broadcast_only_within_its_measured_bound(spark, width, join
     joined = spark.range(1000).join(as_lookup(lookup, max_bytes=10_000), "id")
     assert join in final_plan(joined)
     assert joined.count() == 10
+
+
+@pytest.mark.parametrize("name", ["roc_pr_curves", "best_category_per_user", "explain_scores"])
+def test_results_survive_losing_all_that_executors_hold(spark, odd_dir, many_partitions, name):
+    result = JOBS[name](spark, odd_dir)
+    before = records(result)
+    local_executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    local_executor.mapOutputTracker().removeOutputsOnExecutor(local_executor.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        local_executor.blockManager().removeRdd(rdd_id)
+    assert_same_rows(records(result), before)
