@@ -59,7 +59,7 @@ def merge_current_scores(
         served = served.where(F.col("score_day") > date.fromordinal(table.last_version()))
     for day in distinct_values(served, "score_day"):
         day_scores = audiences.latest_scores(served.where(F.col("score_day") == day))
-        table.merge(day_scores, day.toordinal(), audiences.merge_day_of_scores)
+        table.replace(audiences.merge_day_of_scores(table.read(), day_scores), day.toordinal())
     return table.read()
 
 

@@ -4,14 +4,15 @@ Overwriting a table while reading it loses rows if the job dies in between. Here
 a new folder ``version=<n>`` and counts only once its marker file exists.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerlens.sources import files
-from buyerlens.sources.tables import distinct_values, read_partitioned, replace_table
+from buyerlens.sources.tables import read_partitioned, replace_table
 
 _PREFIX = "version="
 _MARKER = "_COMMITTED"
@@ -33,89 +34,56 @@ class VersionedTable:
         self._partition_by = [partition] if partition else []
         self._written_here: set[int] = set()
 
-    def last_version(self) -> int | None:
-        return next(filter(self._is_committed, reversed(self._started())), None)
+    def last_version(self, before: float = math.inf) -> int | None:
+        return next(self._newest_first(before), None)
 
     def has(self, version: int) -> bool:
         """True once the table has reached ``version`` or a later one."""
         last = self.last_version()
         return last is not None and last >= version
 
-    def read(self) -> DataFrame:
-        return self._read(self._current())
+    def partitions_of(self, version: int) -> list[str]:
+        """A version's partition folders; without partitions, ``""`` stands for the whole table."""
+        if not self.partition:
+            return [""]
+        return files.list_names(self.spark, self._folder(version), f"{self.partition}=*")
+
+    def read(self, before: float = math.inf, only: Collection[str] | None = None) -> DataFrame:
+        """The table, or ``only`` some partition folders, now or ``before`` its last version."""
+        folders = [
+            f"{self._folder(version)}/{name}"
+            for name, version in self._holders(before).items()
+            if only is None or name in only
+        ]
+        return read_partitioned(self.spark, self.root, self.schema, self._partition_by, folders)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as the whole table or, if it is partitioned, as their partitions."""
         if self.has(version):
             return
-        in_use = set(self._current().values())
         replace_table(rows.to(self.schema.toNullable()), self._folder(version), self._partition_by)
         files.write_text(self.spark, f"{self._folder(version)}/{_MARKER}")
-        self._drop_own_versions(keep=in_use)
+        self._drop_own_versions(keep=set(self._holders(before=version).values()))
         self._written_here.add(version)
 
-    def merge(
-        self, changes: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Commit ``combine(stored, changes)`` for the partitions that ``changes`` touch."""
-        self.replace(combine(self._read_touched(changes), changes), version)
-
-    def accumulate(self, changes: DataFrame, version: int, **aggregates: Column) -> DataFrame:
-        """Merge by aggregating the named columns of stored and changed rows over all the others.
-
-        Returns the partitions that this version wrote.
-        """
-        keys = [name for name in self.schema.names if name not in aggregates]
-        columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-
-        def aggregated(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return changed.unionByName(stored).groupBy(*keys).agg(*columns)
-
-        self.merge(changes, version, aggregated)
-        return self._read(dict.fromkeys(self._partitions_of(version), version))
-
     def upsert(self, changes: DataFrame, version: int, keys: Sequence[str]) -> None:
         """Commit ``changes`` in place of the stored rows with the same ``keys``."""
         values = [name for name in self.schema.names if name not in keys]
         newest = F.max_by(F.struct(*values), "is_change").alias("newest")
+        stored = self.read().withColumn("is_change", F.lit(False))
+        both = changes.withColumn("is_change", F.lit(True)).unionByName(stored)
+        self.replace(both.groupBy(*keys).agg(newest).select(*keys, "newest.*"), version)
 
-        def overlaid(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            both = changed.withColumn("is_change", F.lit(True)).unionByName(
-                stored.withColumn("is_change", F.lit(False))
-            )
-            return both.groupBy(*keys).agg(newest).select(*keys, "newest.*")
-
-        self.merge(changes, version, overlaid)
-
-    def _read(self, versions: dict[str, int]) -> DataFrame:
-        folders = [f"{self._folder(version)}/{name}" for name, version in versions.items()]
-        return read_partitioned(self.spark, self.root, self.schema, self._partition_by, folders)
-
-    def _read_touched(self, changes: DataFrame) -> DataFrame:
-        current = self._current()
-        if self.partition and current:
-            values = distinct_values(changes, self.partition)
-            touched = [files.partition_folder(self.partition, value) for value in values]
-            current = {name: current[name] for name in touched if name in current}
-        return self._read(current)
-
-    def _current(self) -> dict[str, int]:
+    def _holders(self, before: float) -> dict[str, int]:
         """For each partition folder, the newest committed version that holds it."""
-        committed = filter(self._is_committed, self._started())
-        return {name: version for version in committed for name in self._partitions_of(version)}
+        oldest_first = sorted(self._newest_first(before))
+        return {name: version for version in oldest_first for name in self.partitions_of(version)}
 
-    def _partitions_of(self, version: int) -> list[str]:
-        """A version's partition folders; without partitions, ``""`` stands for the whole table."""
-        if not self.partition:
-            return [""]
-        return files.list_names(self.spark, self._folder(version), f"{self.partition}=*")
-
-    def _started(self) -> list[int]:
+    def _newest_first(self, before: float) -> Iterator[int]:
         names = files.list_names(self.spark, self.root, f"{_PREFIX}*")
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
-
-    def _is_committed(self, version: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(version)}/{_MARKER}")
+        for version in sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True):
+            if version < before and files.exists(self.spark, f"{self._folder(version)}/{_MARKER}"):
+                yield version
 
     def _folder(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version}"

@@ -3,7 +3,4 @@
 Each job has two entry points. Its ``_writer`` function takes a streaming DataFrame and returns a
 writer, which the caller starts with a trigger of their choice. Its ``stream_`` function replays a
 stored table through that writer and returns the final result.
-
-Rows may come however late, so no watermark could bound per-user state on the executors. That state
-lives in partitioned tables instead, of which a batch reads only the partitions it touches.
 """

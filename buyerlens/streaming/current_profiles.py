@@ -8,22 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from buyerlens.operators.examples import fill_profiles
-from buyerlens.operators.unions import union_sources
 from buyerlens.settings import TEXT_FEATURES
 from buyerlens.sources.snapshots import read_snapshots
-from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
 from buyerlens.streaming.landing import batch_writer
 from buyerlens.streaming.replay import replay, snapshot_feed
+from buyerlens.streaming.state import KeyedState
 
 PROFILE_FEATURES = (*TEXT_FEATURES, "tenure_months", "visits_30d")
 
-# The large part of the table is rewritten once the recent changes reach this share of its rows.
-RECENT_SHARE = 0.1
-
-_USER = ["grass_region", "user_id"]
-_RECENCY = ["grass_date", "loaded_at"]
-
 
 def stream_latest_profiles(
     spark: SparkSession,
@@ -35,7 +28,7 @@ def stream_latest_profiles(
     feed = snapshot_feed(read_snapshots(spark, data_dir), [], ["user_id", *features])
     output = output or new_workspace(spark, "profiles")
     replay(partial(profile_writer, features=features), output, feed)
-    return ProfileTable(feed.table, output, features).read()
+    return read_profiles(feed.table, output, features)
 
 
 def profile_writer(
@@ -46,42 +39,23 @@ def profile_writer(
     Remaining ties go to the greater features. Keeping a maximum makes order and repeats irrelevant,
     and lets Spark reduce the guest account's rows before they are shuffled.
     """
-    table = ProfileTable(snapshots, output, features)
-    known = fill_profiles(snapshots.where(F.isnotnull("user_id")), features)
-    return batch_writer(known.select(*_USER, *_RECENCY, *features), table.upsert, output)
+    candidates = _candidates(snapshots, features)
+    return batch_writer(candidates, _profile_table(candidates, output).add, output)
 
 
-class ProfileTable:
-    """The stored profiles, with the column types of ``snapshots``.
-
-    A day's delivery changes most profiles and is merged into the ``settled`` part. A trickle of
-    late rows only updates the small ``recent`` part, so its cost does not grow with the table.
-    """
-
-    def __init__(
-        self, snapshots: DataFrame, output: str, features: Sequence[str] = PROFILE_FEATURES
-    ) -> None:
-        self._values = [*_RECENCY, *features]
-        spark, schema = snapshots.sparkSession, snapshots.select(*_USER, *self._values).schema
-        self._settled = VersionedTable(spark, f"{output}/profiles/settled", schema)
-        self._recent = VersionedTable(spark, f"{output}/profiles/recent", schema)
+def read_profiles(
+    snapshots: DataFrame, output: str, features: Sequence[str] = PROFILE_FEATURES
+) -> DataFrame:
+    """The stored profiles; ``snapshots`` only lend their column types."""
+    table = _profile_table(_candidates(snapshots, features), output)
+    return table.read().select("grass_region", "user_id", "profile.*")
 
-    def read(self) -> DataFrame:
-        settled = self._settled.read()
-        return self._newest(settled, self._recent.read()) if self._has_recent() else settled
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.unionByName(self._recent.read()) if self._has_recent() else batch
-        if changes.count() >= RECENT_SHARE * self._settled.read().count():
-            self._settled.merge(changes, batch_id, self._newest)
-        else:
-            self._recent.replace(self._newest(changes), batch_id)
+def _candidates(snapshots: DataFrame, features: Sequence[str]) -> DataFrame:
+    known = fill_profiles(snapshots.where(F.isnotnull("user_id")), features)
+    profile = F.struct("grass_date", "loaded_at", *features)
+    return known.select("user_id", "grass_region", profile.alias("profile"))
 
-    def _has_recent(self) -> bool:
-        version = self._recent.last_version()
-        return version is not None and not self._settled.has(version)
 
-    def _newest(self, *sources: DataFrame) -> DataFrame:
-        profile = F.max(F.struct(*self._values)).alias("profile")
-        per_user = union_sources(sources).groupBy("user_id", "grass_region")
-        return per_user.agg(profile).select(*_USER, "profile.*")
+def _profile_table(candidates: DataFrame, output: str) -> KeyedState:
+    return KeyedState(candidates, f"{output}/profiles", "grass_region", profile=F.max("profile"))

@@ -11,18 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from buyerlens.functions.labels import labels_of
 from buyerlens.functions.ratios import pn_ratio, sampling_fraction
 from buyerlens.functions.values import tagged_structs
-from buyerlens.operators.windows import (
-    count_per_window,
-    example_coverage,
-    last_day_of_window,
-    with_sliding_windows,
-)
+from buyerlens.operators.examples import labeled_examples
+from buyerlens.operators.windows import count_per_window, last_day_of_window, with_sliding_windows
 from buyerlens.settings import CATEGORIES, DAYS_OPEN, REGION, TEXT_FEATURES, Lookback, Sampling
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
 from buyerlens.streaming.landing import batch_writer
 from buyerlens.streaming.replay import replay, snapshot_feed
+from buyerlens.streaming.state import KeyedState
 
 
 @dataclass(frozen=True)
@@ -123,23 +120,21 @@ def window_ratio_writer(
     The state is one bit set per example and block of 62 windows, so a repeat sets no new bit in
     whichever batch it comes. Blocks that get no more rows are never read again.
     """
-    spark = snapshots.sparkSession
     in_region = snapshots.where(F.col("grass_region") == windows.region)
     in_windows = with_sliding_windows(in_region, windows.length)
-    schema = example_coverage(in_windows, windows.categories, windows.features).schema
-    seen = VersionedTable(spark, f"{output}/seen_examples", schema, partition="block")
-    ratios = window_ratio_table(spark, output)
+    kept = ["block", "windows"]
+    examples = labeled_examples(in_windows, windows.categories, windows.features, kept)
+    seen = KeyedState(examples, f"{output}/seen_examples", "block", windows=F.bit_or("windows"))
+    ratios = window_ratio_table(snapshots.sparkSession, output)
+    fraction = sampling_fraction(pn_ratio(), windows.np_ratio)
+
+    def count(coverage: DataFrame) -> DataFrame:
+        return count_per_window(coverage).withColumn("window_end", last_day_of_window())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        coverage = example_coverage(batch, windows.categories, windows.features)
-        touched = seen.accumulate(coverage, batch_id, windows=F.bit_or("windows"))
-        counts = count_per_window(touched).select(
-            "category",
-            last_day_of_window().alias("window_end"),
-            "positives",
-            "negatives",
-            sampling_fraction(pn_ratio(), windows.np_ratio).alias("fraction"),
-        )
-        ratios.upsert(counts, batch_id, keys=["category", "window_end"])
-
-    return batch_writer(in_windows, publish, output)
+        seen.add(batch, batch_id)
+        change, published = seen.change_by(batch, batch_id), ratios.read().drop("fraction")
+        counts = change.applied_to(published, ["category", "window_end"], count)
+        ratios.replace(counts.withColumn("fraction", fraction), batch_id)
+
+    return batch_writer(examples, publish, output)

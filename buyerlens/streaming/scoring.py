@@ -21,6 +21,7 @@ from buyerlens.sources.versioned import VersionedTable
 from buyerlens.sources.workspace import new_workspace
 from buyerlens.streaming.landing import batch_writer
 from buyerlens.streaming.replay import Feed, replay, snapshot_feed
+from buyerlens.streaming.state import KeyedState
 
 DELIVERY_COLUMNS = ("user_id", *PARTITION_COLUMNS, "delivery_no")
 
@@ -99,7 +100,7 @@ def outcome_writer(
 
     A user was *picked* if any score is above 0.5 and *bought* if any label is 1. The streams are
     united and reduced to these two flags, not joined: a join would pair each of the guest account's
-    scores with each of its labels. The days that a batch touches are counted again.
+    scores with each of its labels. A later row moves its case from one count to another.
     """
     spark, case = snapshots.sparkSession, ["user_id", *SCORING]
     scored = valid_scores(served_scores).where(F.col("category").isin(*categories))
@@ -109,13 +110,17 @@ def outcome_writer(
         "category", "grass_date AS score_day", "user_id", "label = 1 AS bought"
     )
     evidence = picks.unionByName(purchases, allowMissingColumns=True)
-    cases = VersionedTable(spark, f"{output}/cases", evidence.schema, partition="score_day")
+    flags = {name: F.max(name) for name in ("picked", "bought")}
+    cases = KeyedState(evidence, f"{output}/cases", "score_day", **flags)
     confusion = confusion_table(spark, output)
 
+    def count(some_cases: DataFrame) -> DataFrame:
+        complete = some_cases.dropna(subset=list(flags))
+        return complete.groupBy(*SCORING).agg(*confusion_counts(F.col("picked"), F.col("bought")))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        touched = cases.accumulate(batch, batch_id, picked=F.max("picked"), bought=F.max("bought"))
-        complete = touched.dropna(subset=["picked", "bought"])
-        counts = complete.groupBy(*SCORING).agg(*confusion_counts(F.col("picked"), F.col("bought")))
-        confusion.upsert(counts, batch_id, keys=SCORING)
+        cases.add(batch, batch_id)
+        change = cases.change_by(batch, batch_id)
+        confusion.replace(change.applied_to(confusion.read(), SCORING, count), batch_id)
 
     return batch_writer(evidence, publish, output)

@@ -90,15 +90,16 @@ class TestVersionedTable:
         table.replace(self.rows(spark, ("a", 1, 1)), 1)
         self.rows(spark, ("half", 9, 9)).write.parquet(f"{tmp_path}/version=2")
         assert (table.last_version(), table.read().collect()) == (1, [("a", 1, 1)])
-        table.accumulate(self.rows(spark, ("a", 1, 5)), 2, n=F.sum("n"))
+        table.replace(table.read().withColumn("n", F.col("n") + 5), 2)
         assert table.read().collect() == [("a", 1, 6)]
 
     def test_an_update_touches_only_its_partitions_and_counts_once(self, spark, tmp_path):
         table = VersionedTable(spark, str(tmp_path), self.COLUMNS, partition="part")
         table.replace(self.rows(spark, ("", 1, 1), ("a/b", 1, 1)), 0)
         for version in (1, 1, 2, 3, 3):
-            touched = table.accumulate(self.rows(spark, ("", 1, 10)), version, n=F.sum("n"))
-        assert touched.collect() == [("", 1, 31)]
+            table.replace(table.read().where("part = ''").withColumn("n", F.col("n") + 10), version)
+        assert table.read(only=table.partitions_of(3)).collect() == [("", 1, 31)]
+        assert sorted(table.read(before=3).collect()) == [("", 1, 21), ("a/b", 1, 1)]
         assert sorted(table.read().collect()) == [("", 1, 31), ("a/b", 1, 1)]
         assert {path.name for path in tmp_path.iterdir()} == {f"version={n}" for n in (0, 2, 3)}
 

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from buyerlens import Boosting, Lookback, TrainingRun
 from buyerlens.jobs import JOBS
 from buyerlens.settings import TRAIN_ONLY
 from buyerlens.statements import sql_statements
-from buyerlens.streaming.current_profiles import ProfileTable, profile_writer
+from buyerlens.streaming.current_profiles import profile_writer, read_profiles
 from buyerlens.streaming.ingest import ingest_writers, stream_snapshot_ingest
 from buyerlens.streaming.landing import catch_up, read_arrivals
 from buyerlens.streaming.replay import WAVES
@@ -47,18 +48,18 @@ def lose_last_commit(output: Path) -> None:
 
 
 @pytest.mark.parametrize("name", [name for name in sql_statements() if name.startswith("stream")])
-def test_reversed_arrival_and_a_repeated_batch_change_nothing(
+def test_reversed_arrival_and_repeated_batches_change_nothing(
     spark, odd_dir, tmp_path, monkeypatch, name
 ):
     def harsh_replay(job, output, *feeds):
         tables = [feed.table.sort(feed.arrived_at, ascending=False).toArrow() for feed in feeds]
         landings = [Landing(spark, tmp_path / str(n), one.schema) for n, one in enumerate(tables)]
-        for third in range(3):
+        # Large batches alternate with trickles, and one of each kind is run twice.
+        for start, end in pairwise([0, 70, 72, 73, 99, 100]):
             for landing, table in zip(landings, tables):
-                size = table.num_rows // 3 + 1
-                landing.land(table.slice(third * size, size).to_pylist())
+                landing.land(table[len(table) * start // 100 : len(table) * end // 100].to_pylist())
             catch_up(job(*[landing.stream for landing in landings], output))
-            if third == 1:
+            if end in (73, 99):
                 lose_last_commit(Path(output))
 
     monkeypatch.setattr(f"{JOBS[name].__module__}.replay", harsh_replay)
@@ -93,7 +94,7 @@ def test_a_trickle_of_profiles_does_not_rewrite_the_table(spark, tmp_path):
     def days_after(rows):
         landing.land(rows)
         catch_up(writer)
-        profiles = ProfileTable(landing.stream, str(tmp_path)).read().sort("user_id").collect()
+        profiles = read_profiles(landing.stream, str(tmp_path)).sort("user_id").collect()
         return [profile.grass_date.day for profile in profiles]
 
     assert days_after([snapshot(5, user_id=user) for user in range(100)]) == [5] * 100
