@@ -16,9 +16,31 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from buyerlens.jobs import JOBS, JOBS_BY_TOPIC
+from buyerlens.settings import Method
 
 SHOWN_ROWS = 40
 
+# Help texts of the options that many jobs share.
+_MEANINGS = {
+    "output": "folder for what the job writes; without it a new one under spark.checkpoint.dir",
+    "region": "market whose snapshots are read",
+    "categories": "product categories, each with a column label_<category>",
+    "features": "profile columns to use",
+    "starting_day": "newest day of the window",
+    "length": "number of days in the window",
+    "stride": "days between two days of the window",
+    "method": "how the window becomes examples: " + ", ".join(Method),
+    "np_ratio": "wanted negatives per positive outside test",
+    "test_share": "share of the examples held out before thinning",
+    "validation_share": "share of the thinned examples set aside",
+    "max_iter": "number of trees",
+    "max_depth": "levels of a tree below its root",
+    "max_bins": "bins per feature",
+    "min_instances": "least number of rows per node",
+    "model_day": "newest day that the stored models were trained on",
+    "day": "day of the snapshot to read",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print the first rows of its result or save all of them."""
@@ -86,13 +108,13 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
     is_list = isinstance(default, tuple)
     values = default if is_list else (default,)
     readers = {date: date.fromisoformat, type(None): str}
-    shown = "a new folder under spark.checkpoint.dir" if name == "output" else None
+    shown = "" if default is None else f" (default: {' '.join(map(str, values))})"
     command.add_argument(
         "--" + name.replace("_", "-"),
         type=readers.get(type(values[0]), type(values[0])),
         nargs="+" if is_list else None,
         default=default,
-        help="default: " + (shown or " ".join(map(str, values))),
+        help=_MEANINGS.get(name, "") + shown,
     )
 
 

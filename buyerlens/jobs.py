@@ -54,6 +54,7 @@ JOBS_BY_TOPIC = {
         selection.train_with_early_stopping,
         selection.tune_tree_settings,
         experiments.np_ratio_sweep,
+        experiments.compare_example_methods,
         experiments.walk_forward_backtest,
         publishing.publish_model_tables,
     ),

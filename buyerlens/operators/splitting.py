@@ -58,6 +58,13 @@ def balancing_fractions(examples: DataFrame, by: Sequence[str], np_ratio: float)
     return counts.select(*by, sampling_fraction(pn_ratio(), np_ratio).alias("fraction"))
 
 
+def split_by_own_ratio(examples: DataFrame, sampling: Sampling = Sampling()) -> DataFrame:
+    """Split the distinct examples of the requested categories by each one's own class ratio."""
+    # One row per requested category.
+    fractions = F.broadcast(balancing_fractions(examples, ["category"], sampling.np_ratio))
+    return split_examples(examples, fractions, sampling)
+
+
 def split_window(
     window: DataFrame,
     categories: Sequence[str],
@@ -65,10 +72,7 @@ def split_window(
     sampling: Sampling = Sampling(),
 ) -> DataFrame:
     """Deduplicate a window of snapshots and split it by each category's own class ratio."""
-    examples = distinct_examples(window, categories, features)
-    # One row per requested category.
-    fractions = F.broadcast(balancing_fractions(examples, ["category"], sampling.np_ratio))
-    return split_examples(examples, fractions, sampling)
+    return split_by_own_ratio(distinct_examples(window, categories, features), sampling)
 
 
 def split_each_day(

@@ -9,7 +9,8 @@ WITH profiles AS (
 learned AS (
     SELECT coalesce(list_sort(list(DISTINCT age_range)), []) AS ages,
         coalesce(list_sort(list(DISTINCT gender)), []) AS genders,
-        avg(tenure_months) AS tenure, avg(visits_30d) AS visits, avg(spend_30d) AS spend
+        avg(tenure_months) AS tenure, avg(visits_30d) AS visits,
+        avg(spend_30d / 2 ** 64) * 2 ** 64 AS spend
     FROM profiles
     WHERE grass_date BETWEEN '2020-10-22' AND '2020-10-31'
 )

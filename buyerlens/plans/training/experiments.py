@@ -1,6 +1,7 @@
 """Experiments that fit several light models to answer one question about the training recipe."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.labels import class_counts, has_both_classes
 from buyerlens.operators import metrics
-from buyerlens.operators.boosting import model_curve, score
+from buyerlens.operators.boosting import model_curve, roc_area, score
 from buyerlens.operators.examples import distinct_examples, labeled_examples
 from buyerlens.operators.splitting import as_sets, draw_split
 from buyerlens.operators.unions import union_sources
 from buyerlens.plans.tasks import side_by_side
 from buyerlens.plans.training.single import fit_if_possible, read_splits
-from buyerlens.settings import LIGHT_BOOSTING, STARTING_DAY, TRAIN_ONLY, TrainingRun, as_day
+from buyerlens.settings import LIGHT_BOOSTING, STARTING_DAY, TRAIN_ONLY, Method, TrainingRun, as_day
 from buyerlens.sources.snapshots import read_days, read_window
 from buyerlens.sources.tables import small_table
 from buyerlens.sources.workspace import stage
@@ -27,6 +28,7 @@ _SWEEP = (
     "np_ratio int, fraction double, train_rows long, roc_auc double, pr_auc double, "
     "mean_probability double"
 )
+_METHODS = "method string, train_rows long, test_roc_auc double, next_day_roc_auc double"
 
 
 def np_ratio_sweep(
@@ -49,6 +51,29 @@ def np_ratio_sweep(
     return small_table(spark, side_by_side(spark, trial, np_ratios).values(), _SWEEP)
 
 
+def compare_example_methods(
+    spark: SparkSession,
+    data_dir: str,
+    run: TrainingRun = SWEEP_RUN,
+    methods: Sequence[Method] = tuple(Method),
+) -> DataFrame:
+    """Which way of turning a window into examples gives the best model on the next day.
+
+    Each method holds out different rows, so the areas on their own tests don't compare; those on
+    the next day do. The gap between the two shows how far a method's own test misleads.
+    """
+    next_day = read_days(spark, data_dir, [run.lookback.next_day], run.region)
+    judged = stage(labeled_examples(next_day, [run.category], run.features))
+
+    def trial(method: Method) -> tuple:
+        train, _, test = as_sets(read_splits(spark, data_dir, replace(run, method=method)))
+        model = fit_if_possible(train, run)
+        areas = [roc_area(model, examples) if model else None for examples in (test, judged)]
+        return str(method), train.count(), *areas
+
+    return small_table(spark, side_by_side(spark, trial, methods).values(), _METHODS)
+
+
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.labels import class_counts, label_name, unknown_categories
 from buyerlens.functions.ratios import pn_ratio
+from buyerlens.operators import splitting
 from buyerlens.operators.balance import audit_days
 from buyerlens.operators.copies import locate_copies
-from buyerlens.operators.splitting import split_by_user, split_each_day, split_window
+from buyerlens.operators.examples import distinct_examples, latest_examples
 from buyerlens.settings import SPLITS, Method, TrainingRun
 from buyerlens.sources.snapshots import read_day_folders, read_days
 from buyerlens.sources.tables import replace_partitions
@@ -39,16 +40,26 @@ def read_run_days(
     if run.method is Method.EVERY_ROW:
         # Copies are drawn by their place in the source files, so those must be read directly.
         return locate_copies(read_days(spark, data_dir, days, run.region))
-    columns = ["user_id", *run.features, *map(label_name, run.categories)]
+    columns = ["user_id", "loaded_at", *run.features, *map(label_name, run.categories)]
     return read_day_folders(spark, data_dir, days, run.region, columns)
 
 
 def assign_splits(window: DataFrame, run: TrainingRun) -> DataFrame:
     """The window's examples with ``fraction`` and ``split``, by the run's method."""
-    if run.method is Method.EVERY_ROW:
-        return split_each_day(window, run.lookback, run.categories, run.features, run.sampling)
-    splitter = split_by_user if run.method is Method.BY_USER else split_window
-    return splitter(window, run.categories, run.features, run.sampling)
+    categories, features, sampling = run.categories, run.features, run.sampling
+    match run.method:
+        case Method.DEDUPLICATED:
+            return splitting.split_window(window, categories, features, sampling)
+        case Method.PER_DAY:
+            daily = distinct_examples(window, categories, features, by=["grass_date"])
+            return splitting.split_by_own_ratio(daily, sampling)
+        case Method.LATEST_PER_USER:
+            newest = latest_examples(window, categories, features).drop("had_both_labels")
+            return splitting.split_by_own_ratio(newest, sampling)
+        case Method.BY_USER:
+            return splitting.split_by_user(window, categories, features, sampling)
+        case Method.EVERY_ROW:
+            return splitting.split_each_day(window, run.lookback, categories, features, sampling)
 
 
 def prepare_sets(window: DataFrame, run: TrainingRun, output: str) -> PreparedSets:

@@ -6,19 +6,25 @@ from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from enum import StrEnum
 
+# Where and when the daily run trains.
 DATABASE = "ecommerce"
 REGION = "TW"
 STARTING_DAY = date(2020, 10, 31)
+
+# The product categories that are trained daily, that are in service, and that may be requested.
 CATEGORIES = ("category1", "category2")
 SERVED_CATEGORIES = ("category1", "category2", "category3")
 CONFIGURED_CATEGORIES = ("category1", "category2", "category3", "category4")
 
+# The profile features, and the word that stands in for missing text.
 TEXT_FEATURES = ("age_range", "gender")
 NUMERIC_FEATURES = ("tenure_months", "visits_30d", "spend_30d")
 FEATURES = TEXT_FEATURES + NUMERIC_FEATURES
 UNKNOWN = "unknown"
 
 SPLITS = ("train", "validation", "test")
+
+# A model picks the users whose probability is above this.
 DECISION_THRESHOLD = 0.5
 
 # A snapshot day is complete this many days after it; rows loaded later than that are late.
@@ -106,13 +112,16 @@ class Method(StrEnum):
     """How a window of snapshots becomes train, validation and test sets.
 
     ``DEDUPLICATED`` draws each distinct example and thins by the window's own class ratio.
-    ``EVERY_ROW`` draws each row of each day and thins by the starting day's share of positives.
-    ``BY_USER`` is like the first but draws per user, so that no user crosses splits.
+    ``PER_DAY`` counts an example once for each day, and ``LATEST_PER_USER`` keeps only each user's
+    newest. ``BY_USER`` draws the distinct examples per user, so that no user crosses splits.
+    ``EVERY_ROW`` keeps repeats too, and thins by the starting day's share of positives.
     """
 
     DEDUPLICATED = "deduplicated"
-    EVERY_ROW = "every_row"
+    PER_DAY = "per_day"
+    LATEST_PER_USER = "latest_per_user"
     BY_USER = "by_user"
+    EVERY_ROW = "every_row"
 
 
 @dataclass(frozen=True)

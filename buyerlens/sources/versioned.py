@@ -6,6 +6,7 @@ a new folder ``version=<n>`` and counts only once its marker file exists.
 
 import math
 from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class VersionedTable:
         self.spark, self.root, self.partition = spark, root, partition
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = [partition] if partition else []
-        self._written_here: set[int] = set()
+        self._written_here: set[str] = set()
 
     def last_version(self, before: float = math.inf) -> int | None:
         return next(self._newest_first(before), None)
@@ -63,8 +64,10 @@ class VersionedTable:
             return
         replace_table(rows.to(self.schema.toNullable()), self._folder(version), self._partition_by)
         files.write_text(self.spark, f"{self._folder(version)}/{_MARKER}")
-        self._drop_own_versions(keep=set(self._holders(before=version).values()))
-        self._written_here.add(version)
+        self._written_here.add(self._folder(version))
+        for folder in self._written_here.intersection(self.superseded_folders()):
+            files.remove_folder(self.spark, folder)
+            self._written_here.remove(folder)
 
     def upsert(self, changes: DataFrame, version: int, keys: Sequence[str]) -> None:
         """Commit ``changes`` in place of the stored rows with the same ``keys``."""
@@ -74,22 +77,30 @@ class VersionedTable:
         both = changes.withColumn("is_change", F.lit(True)).unionByName(stored)
         self.replace(both.groupBy(*keys).agg(newest).select(*keys, "newest.*"), version)
 
+    def superseded_folders(self) -> list[str]:
+        """The versions that neither this state of the table nor the previous one needs.
+
+        An update removes those that the same object wrote. Any others are left to the owner.
+        """
+        last = self.last_version()
+        if last is None:
+            return []
+        needed = set(self._holders(before=last).values())
+        return [self._folder(one) for one in self._started() if one < last and one not in needed]
+
     def _holders(self, before: float) -> dict[str, int]:
         """For each partition folder, the newest committed version that holds it."""
-        oldest_first = sorted(self._newest_first(before))
+        oldest_first = sorted(islice(self._newest_first(before), None if self.partition else 1))
         return {name: version for version in oldest_first for name in self.partitions_of(version)}
 
     def _newest_first(self, before: float) -> Iterator[int]:
-        names = files.list_names(self.spark, self.root, f"{_PREFIX}*")
-        for version in sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True):
+        for version in reversed(self._started()):
             if version < before and files.exists(self.spark, f"{self._folder(version)}/{_MARKER}"):
                 yield version
 
+    def _started(self) -> list[int]:
+        names = files.list_names(self.spark, self.root, f"{_PREFIX}*")
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+
     def _folder(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version}"
-
-    def _drop_own_versions(self, keep: set[int]) -> None:
-        """Remove superseded versions that this object wrote; running readers keep the previous."""
-        for version in self._written_here - keep:
-            files.remove_folder(self.spark, self._folder(version))
-        self._written_here &= keep

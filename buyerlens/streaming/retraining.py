@@ -106,30 +106,17 @@ class _Retraining:
         """Only earlier batches' decisions count, so a batch that is run again does the same."""
         batch = batch.withColumn("batch_id", F.lit(batch_id))
         replace_partitions(batch, self.store, ["grass_date", "batch_id"])
-        last_judged, serving = self._standing_before(batch_id)
+        history = self.decisions.read(before=batch_id)
+        promotions = history.where("promoted").groupBy("category").agg(F.max("model_day"))
+        serving = dict(promotions.collect())
         if serving:
             self._write_scores(batch, serving)
 
         closed = self._newest_closed_day(batch)
-        if closed > last_judged and not self.decisions.has(batch_id):
+        if closed and _is_due(closed, history) and not self.decisions.has(batch_id):
             decided = self._hold_contests(closed, serving, batch_id)
             self.decisions.upsert(decided, batch_id, keys=["category", "batch_id"])
 
-    def _standing_before(self, batch_id: int) -> tuple[date, dict[str, date]]:
-        """The last day that was judged, and the day of each category's serving model."""
-        categories = (
-            self.decisions.read()
-            .where(F.col("batch_id") < batch_id)
-            .groupBy("category")
-            .agg(
-                F.max("judged_day").alias("judged_day"),
-                F.max(F.when(F.col("promoted"), F.col("model_day"))).alias("model_day"),
-            )
-            .collect()
-        )
-        last_judged = max((row.judged_day for row in categories), default=date.min)
-        return last_judged, {row.category: row.model_day for row in categories if row.model_day}
-
     def _write_scores(self, batch: DataFrame, serving: dict[str, date]) -> None:
         scores = [
             score(self._model(category, model_day), batch)
@@ -143,10 +130,10 @@ class _Retraining:
         names = files.list_names(self.spark, self.store, "grass_date=*")
         return {date.fromisoformat(name.split("=")[1]): f"{self.store}/{name}" for name in names}
 
-    def _newest_closed_day(self, batch: DataFrame) -> date:
+    def _newest_closed_day(self, batch: DataFrame) -> date | None:
         today = batch.agg(F.max("loaded_at").cast("date")).first()[0] or date.min
         closed = (day for day in self._day_folders() if (today - day).days > self.days_open)
-        return max(closed, default=date.min)
+        return max(closed, default=None)
 
     def _hold_contests(self, day: date, serving: dict[str, date], batch_id: int) -> DataFrame:
         run, stored = self.run.starting_on(day - timedelta(1)), self._day_folders()
@@ -184,6 +171,15 @@ class _Retraining:
         return model
 
 
+def _is_due(day: date, history: DataFrame) -> bool:
+    """Each day is tried once. A later day blocks it only if that one could be judged.
+
+    A stray row dated far ahead therefore cannot put an end to retraining.
+    """
+    judged_day, was_trained = F.col("judged_day"), F.col("status") == "trained"
+    return history.where((judged_day == day) | ((judged_day > day) & was_trained)).isEmpty()
+
+
 def _compare(
     challenger: PipelineModel, rival: PipelineModel | None, examples: DataFrame
 ) -> _Verdict:

@@ -114,6 +114,7 @@ class TestVersionedTable:
         restarted = VersionedTable(spark, str(tmp_path), self.COLUMNS)
         for version in (1, 2, 3):
             restarted.replace(self.rows(spark), version)
+        assert restarted.superseded_folders() == [f"{tmp_path}/version=0"]
         assert {path.name for path in tmp_path.iterdir()} == {f"version={n}" for n in (0, 2, 3)}
 
 

@@ -23,6 +23,13 @@ from buyerlens.streaming.scoring import confusion_table, outcome_writer
 from tests.odd_tables import SCHEMAS, october, shoppers, snapshot
 from tests.support import assert_same_rows, column, files_under, grouped, query, records, stored
 
+ONE_DAY_RUN = TrainingRun(
+    Lookback(length=1),
+    categories=["category1"],
+    sampling=TRAIN_ONLY,
+    boosting=Boosting(max_iter=2, max_depth=2, min_instances=5),
+)
+
 
 class Landing:
     """A folder in which the test lets Parquet files land."""
@@ -124,12 +131,10 @@ def test_a_later_row_moves_a_case_between_the_published_counts(spark, tmp_path):
 
 def test_only_a_better_model_takes_over_and_a_crash_changes_nothing(spark, tmp_path):
     landing = Landing(spark, tmp_path / "landing", SCHEMAS["late_snapshots"])
-    boosting = Boosting(max_iter=2, max_depth=2, min_instances=5)
-    run = TrainingRun(Lookback(length=1), ["category1"], sampling=TRAIN_ONLY, boosting=boosting)
 
     def deliver(*days):
         landing.land([row for rows in days for row in rows])
-        catch_up(retraining_writer(landing.stream, str(tmp_path), run, days_open=0))
+        catch_up(retraining_writer(landing.stream, str(tmp_path), ONE_DAY_RUN, days_open=0))
 
     def contrary(day, **fixed):
         rows = shoppers([day], **fixed)
@@ -148,3 +153,13 @@ def test_only_a_better_model_takes_over_and_a_crash_changes_nothing(spark, tmp_p
     scores = grouped(stored(tmp_path / "scores"), "batch_id")
     served_by = {batch: column(rows, "model_day") for batch, rows in scores.items()}
     assert served_by == {1: [october(1)] * 300, 2: [october(1)] * 1200, 3: [october(5)] * 10}
+
+
+def test_a_stray_row_dated_far_ahead_does_not_end_retraining(spark, tmp_path):
+    landing = Landing(spark, tmp_path / "landing", SCHEMAS["late_snapshots"])
+    writer = retraining_writer(landing.stream, str(tmp_path), ONE_DAY_RUN, days_open=0)
+    for rows in ([snapshot(9000)], shoppers([1, 2])):
+        landing.land(rows)
+        catch_up(writer)
+    decisions = decision_table(spark, str(tmp_path)).read().sort("batch_id").collect()
+    assert [(one.status, one.promoted) for one in decisions] == [("skipped", 0), ("trained", 1)]

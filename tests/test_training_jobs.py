@@ -5,14 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from buyerlens import Boosting, Lookback, Method, TrainingRun
+from buyerlens import Boosting, Lookback, Method, Sampling, TrainingRun
 from buyerlens.jobs import JOBS
 from buyerlens.operators.boosting import score
 from buyerlens.operators.splitting import split_window
 from buyerlens.plans.scoring.serving import score_daily_snapshots
 from buyerlens.plans.training import daily
 from buyerlens.plans.training.backfill import backfill_models, resume_category_training
-from buyerlens.plans.training.experiments import BACKTEST_RUN, walk_forward_backtest
+from buyerlens.plans.training.experiments import (
+    BACKTEST_RUN,
+    compare_example_methods,
+    walk_forward_backtest,
+)
 from buyerlens.plans.training.next_day import REGION_RUN, fit_save_reload_score, train_region_models
 from buyerlens.plans.training.publishing import publish_model_tables
 from buyerlens.plans.training.selection import train_with_early_stopping, tune_tree_settings
@@ -199,6 +203,24 @@ def test_the_backtest_learns_nothing_from_the_days_it_judges(spark, tmp_path):
     assert (judged[28, 1].positives + judged[28, 1].negatives, judged[28, 1].roc_auc) == (150, None)
 
 
+def test_every_method_builds_its_own_examples_and_is_judged_on_the_next_day(spark, shop_dir):
+    everything_trains = Sampling(np_ratio=1000, test_share=0, validation_share=0)
+    run = TrainingRun(categories=["category1"], sampling=everything_trains, boosting=TINY)
+    run = replace(run, features=["visits_30d"])
+    trials = compare_example_methods(spark, shop_dir, run).collect()
+    distinct = query(
+        shop_dir,
+        "SELECT DISTINCT user_id, label_category1, visits_30d FROM profile_snapshots "
+        "WHERE grass_date BETWEEN '2020-10-22' AND '2020-10-31'",
+    )
+    assert {trial.method: trial.train_rows for trial in trials} == {
+        **dict.fromkeys(["deduplicated", "by_user"], len(distinct)),
+        **dict.fromkeys(["per_day", "every_row"], 150 * 9),
+        "latest_per_user": 150,
+    }
+    assert all(trial.test_roc_auc is None and trial.next_day_roc_auc > 0.7 for trial in trials)
+
+
 def test_published_models_feed_the_daily_scoring(spark, shop_dir, tmp_path, output):
     run = TrainingRun(categories=["category1", "toys", "category2"], boosting=TINY)
     importances = grouped(records(publish_model_tables(spark, shop_dir, run, output)), "category")
@@ -226,6 +248,7 @@ def test_published_models_feed_the_daily_scoring(spark, shop_dir, tmp_path, outp
         ("train_with_early_stopping", 0),
         ("tune_tree_settings", 4),
         ("np_ratio_sweep", 3),
+        ("compare_example_methods", 5),
         ("walk_forward_backtest", 12),
         ("publish_model_tables", 0),
         ("stream_retrain_and_promote", 0),
