@@ -110,7 +110,12 @@ class Ensembles:
         n_nodes = F.count_if(F.zeroifnull("word_no") == 0)
         n_codes = F.count_distinct(F.struct("feature", "threshold", "word")) + len(self.features)
         size = n_nodes * (n_codes + _BYTES_PER_NODE) + F.zeroifnull(F.sum(F.octet_length("word")))
-        return dict(sorted(tests.groupBy("model_id").agg(size).collect()))
+        foreign_feature = F.max(F.when(~F.col("feature").isin(self.features), F.col("feature")))
+        models = sorted(tests.groupBy("model_id").agg(size, foreign_feature).collect())
+        for model_id, _, feature in models:
+            if feature is not None:
+                raise ValueError(f"model {model_id} tests {feature}, which is not a given feature")
+        return {model_id: n_bytes for model_id, n_bytes, _ in models}
 
     def _compile(self, model_ids: list[int]) -> None:
         nodes, compiled = self.nodes.where(F.col("model_id").isin(model_ids)).toArrow(), {}

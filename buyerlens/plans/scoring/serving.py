@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.logistic import margin_probability
 from buyerlens.operators.ensembles import Ensembles, serving_periods
+from buyerlens.operators.examples import text_and_numeric
 from buyerlens.operators.layout import spread
 from buyerlens.settings import CATEGORIES, FEATURES, REGION, STARTING_DAY, as_day
 from buyerlens.sources.snapshots import read_snapshots
@@ -21,6 +22,7 @@ def score_daily_snapshots(
     after: date | str = STARTING_DAY,
     until: date | str = date.max,
     categories: Sequence[str] = CATEGORIES,
+    features: Sequence[str] = FEATURES,
     region: str = REGION,
     output: str | None = None,
 ) -> DataFrame:
@@ -32,12 +34,12 @@ def score_daily_snapshots(
     saves = read_table(spark, data_dir, "saved_models").where(F.col("category").isin(*categories))
     last_day = F.coalesce("replaced_on", F.lit(date.max))
     periods = serving_periods(saves).where((last_day > after) & (F.col("model_day") < until))
-    ensembles = Ensembles(periods, read_table(spark, data_dir, "model_nodes"))
+    snapshots, nodes = read_snapshots(spark, data_dir), read_table(spark, data_dir, "model_nodes")
+    ensembles = Ensembles(periods, nodes, *text_and_numeric(snapshots, features))
 
     profiles = (
-        read_snapshots(spark, data_dir)
-        .where((F.col("grass_region") == region) & (day > after) & (day <= until))
-        .select("user_id", "grass_date", *FEATURES)
+        snapshots.where((F.col("grass_region") == region) & (day > after) & (day <= until))
+        .select("user_id", "grass_date", *ensembles.features)
         .transform(spread)
         .withColumn("category", F.explode(F.array_distinct(F.lit(list(categories)))))
     )

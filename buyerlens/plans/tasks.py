@@ -11,9 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from buyerlens.operators.boosting import NothingToTrain
+from buyerlens.operators.layout import task_slots
 
 # A fit is a long chain of short jobs that leaves most cores idle, so several fits share them.
-CONCURRENT_TASKS = 4
+MIN_THREADS, MAX_THREADS = 4, 16
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +37,8 @@ def side_by_side[Key: Hashable, Result](
     spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]
 ) -> dict[Key, Result]:
     """Call ``work`` for each key from a few threads that inherit the caller's job properties."""
-    with ThreadPoolExecutor(CONCURRENT_TASKS) as pool:
+    n_threads = min(max(task_slots(spark), MIN_THREADS), MAX_THREADS)
+    with ThreadPoolExecutor(n_threads) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
     return {key: task.result() for key, task in running.items()}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from buyerlens.functions.labels import is_usable
-from buyerlens.operators.examples import feature_names, labeled_examples, long_labels
+from buyerlens.operators.examples import labeled_examples, long_labels
 from buyerlens.settings import CATEGORIES, TEXT_FEATURES
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import read_partitioned
@@ -41,11 +41,12 @@ def ingest_writers(
 ) -> list[DataStreamWriter]:
     """Append each row and category to ``examples`` or, with an unusable label, to ``quarantine``.
 
-    Both are file sinks, whose commit log hides the files of a batch that did not finish.
+    Quarantined rows keep all their columns, so that they can be repaired. Both are file sinks,
+    whose commit log hides the files of a batch that did not finish.
     """
     examples = labeled_examples(snapshots, categories, features, keep=PARTITION_COLUMNS)
-    kept = [*PARTITION_COLUMNS, "user_id", *feature_names(features)]
-    unusable = long_labels(snapshots, categories, kept).where(F.isnull("label") | ~is_usable())
+    whole_rows = long_labels(snapshots, categories, keep=["*"])
+    unusable = whole_rows.where(F.isnull("label") | ~is_usable())
     sinks = {"examples": (examples, STORE_PARTITIONS), "quarantine": (unusable, ["category"])}
     return [
         rows.writeStream.format("parquet")

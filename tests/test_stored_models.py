@@ -144,6 +144,11 @@ def test_scoring_a_day_again_leaves_the_other_days_alone(spark, odd_dir, tmp_pat
     assert before and files_under(earlier_day) == before
 
 
+def test_a_model_that_tests_a_feature_left_out_is_refused(spark, odd_dir):
+    with pytest.raises(ValueError, match="tests spend_30d"):
+        score_daily_snapshots(spark, odd_dir, features=FEATURES[:-1])
+
+
 class TestLeafRefresh:
     def boosted_again(self, model_id: int, trees: dict, rows: list[dict]):
         signs, margins = 2 * np.array(column(rows, "label")) - 1, np.zeros(len(rows))

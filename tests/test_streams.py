@@ -92,6 +92,7 @@ def test_ingest_quarantines_each_unusable_label(spark, tmp_path):
     )
     assert examples == [("category1", 1)]
     assert set(quarantined) == {("category2", 2), ("category1", None), ("category2", None)}
+    assert set(stored(tmp_path / "quarantine")[0]) > set(landing.schema.names)
 
 
 def test_a_trickle_of_profiles_does_not_rewrite_the_table(spark, tmp_path):
