@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.operators.windows import within
-from buyerlens.plans.tasks import side_by_side
+from buyerlens.plans.tasks import attempt_training, side_by_side
 from buyerlens.plans.training.daily import train_categories
 from buyerlens.plans.training_sets.prepare import read_run_days
 from buyerlens.settings import LIGHT_BOOSTING, STARTING_DAY, TrainingRun, as_day
-from buyerlens.sources.ledger import Ledger
+from buyerlens.sources.ledger import Ledger, TaskRecord
 from buyerlens.sources.models import is_saved, model_folder
 from buyerlens.sources.workspace import new_workspace
 
@@ -71,8 +71,16 @@ def backfill_models(
     snapshots = read_run_days(spark, data_dir, run, needed)
 
     def train_day(day: date) -> None:
-        window = snapshots.where(within(pending[day].lookback))
-        train_categories(window, pending[day], output, ledger)
+        _train_window(snapshots.where(within(pending[day].lookback)), pending[day], output, ledger)
 
     side_by_side(spark, train_day, pending)
     return ledger.tasks().where(requested)
+
+
+def _train_window(window: DataFrame, run: TrainingRun, output: str, ledger: Ledger) -> None:
+    """A window that cannot be prepared, say for a broken file, fails only its own tasks."""
+    name = f"the window ending {run.day}"
+    outcome = attempt_training(name, lambda _: train_categories(window, run, output, ledger))
+    if outcome.status == "failed":
+        for category in run.categories:
+            ledger.record(TaskRecord(run.day, category, *outcome.ending))

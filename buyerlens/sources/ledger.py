@@ -23,8 +23,8 @@ class TaskRecord(NamedTuple):
     status: str
     error: str | None
     duration_s: float
-    n_examples: int
-    test_roc_auc: float | None
+    n_examples: int = 0
+    test_roc_auc: float | None = None
 
 
 class Ledger:

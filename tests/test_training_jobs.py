@@ -22,7 +22,7 @@ from buyerlens.plans.training.publishing import publish_model_tables
 from buyerlens.plans.training.selection import train_with_early_stopping, tune_tree_settings
 from buyerlens.settings import FEATURES, SPLITS
 from buyerlens.sources.models import load_model, load_settings, model_folder
-from buyerlens.sources.snapshots import read_days, read_window
+from buyerlens.sources.snapshots import SnapshotStore, read_days, read_window
 from tests.odd_tables import october, shoppers, write_tables
 from tests.support import (
     assert_same_rows,
@@ -136,6 +136,17 @@ def test_a_backfill_resumes_and_refits_only_half_written_models(spark, shop_dir,
     assert load_model(spark, broken)
 
 
+def test_a_broken_file_fails_only_the_windows_that_hold_it(spark, shop_dir, output):
+    days = [october(20), october(31)]
+    store = SnapshotStore.create(read_days(spark, shop_dir, days, "TW"), f"{output}/snapshots")
+    # Made up for the test: a file that is not Parquet.
+    Path(store.folder("TW", days[0]), "part-broken.parquet").write_text("not a table at all")
+    tasks = backfill_models(spark, store.root, days, ONE_CATEGORY, output)
+    broken, whole = tasks.sort("starting_day").collect()
+    assert (broken.status, whole.status) == ("failed", "trained")
+    assert "part-broken.parquet" in broken.error
+
+
 def test_the_reloaded_model_scores_every_odd_profile_by_its_features(spark, odd_dir, output):
     scores = records(fit_save_reload_score(spark, odd_dir, ONE_CATEGORY, output))
     model = load_model(spark, model_folder(output, "category2", october(31)))
