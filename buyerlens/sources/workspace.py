@@ -1,17 +1,49 @@
 """Intermediate results in the cluster's shared folder, where a lost executor cannot take them."""
 
+import logging
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerlens.sources import files
 from buyerlens.sources.tables import read_partitioned
 
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
+_innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
+logger = logging.getLogger(__name__)
+
+
+class Scratch:
+    """A ``with`` block whose staged tables and checkpoints are removed when it ends.
+
+    Only folders that ``stage`` and ``checkpoint`` made inside the block go. A result that is still
+    needed afterwards leaves the block through ``keep``. Blocks may be nested.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _innermost.get()
+        _innermost.set(self)
+        return self
+
+    def __exit__(self, *_error) -> None:
+        _innermost.set(self._outer)
+        while self._folders:
+            files.remove_folder(self._spark, self._folders.pop())
+
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Stage ``rows`` for the surrounding block, or for good if there is none."""
+        return _stage(self._outer, rows, partition_by)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,17 +68,26 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The folder that the caller chose for a job's output, or else a new one, which is logged."""
+    if not output:
+        output = new_workspace(spark, purpose)
+        logger.info("No output folder was given; writing to %s", output)
+    return output
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if scratch := _innermost.get():
+        scratch._folders.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, whose readers skip folders and columns."""
-    path = new_workspace(rows.sparkSession, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return read_partitioned(rows.sparkSession, path, rows.schema, partition_by)
+    return _stage(_innermost.get(), rows, partition_by)
 
 
 @contextmanager
@@ -56,3 +97,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _stage(owner: Scratch | None, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    path = new_workspace(rows.sparkSession, "stage")
+    if owner:
+        owner._folders.append(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return read_partitioned(rows.sparkSession, path, rows.schema, partition_by)
