@@ -65,12 +65,11 @@ class Suffixes:
     def _merge(self, order: np.ndarray, middles: np.ndarray, lengths: np.ndarray, width: int) -> None:
         right = places_in(middles, lengths)
         moving, low = order[right], np.repeat(middles - width, lengths)
-        step = width
-        while step:
-            step >>= 1
-            probe = max(step, 1)
-            low += probe * ~self.precede(moving, order[low + probe - 1])
-        targets = low + right - np.repeat(middles, lengths)
+        for halvings in range(1, width.bit_length() + 1):
+            step = max(width >> halvings, 1)
+            low += step * ~self.precede(moving, order[low + step - 1])
+        # After a collision the places may not ascend, but the order must stay a permutation.
+        targets = np.maximum.accumulate(low) + right - np.repeat(middles, lengths)
         taken = np.zeros(len(order), bool)
         taken[targets] = True
         both = places_in(middles - width, lengths + width)
