@@ -9,6 +9,7 @@ no markup gives away. Menus and adverts that change from page to page are left t
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +27,9 @@ _ADDRESS = r"(?i)^(?:[a-z][a-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]
 # Hosts and paths are ordered by this many characters, which keeps the range splitters small.
 _KEY_CHARS = 256
 
+# The share of a page's neighbours that must have a line for it to count as template.
+_MAJORITY = 0.75
+
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 _PAGES_PER_BATCH = 256
 
@@ -34,11 +38,12 @@ class _Visit(NamedTuple):
     page_id: int | None
     url: str | None
     host: str
+    path: str
     own: bool
     page: Page
 
 
-def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two and the article's ``text``.
 
     The text has one line per block, with single spaces and decoded character references. A page is
@@ -60,7 +65,7 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
         KeyRanges(splitter_sample(rows))
         .partition_with_overlap(rows, reach)
         .sortWithinPartitions("key", "html")
-        .select("page_id", "url", "key.host", "own", "html")
+        .select("page_id", "url", "key.host", "key.path", "own", "html")
         .mapInArrow(lambda batches: _extract(batches, reach), "page_id long, url string, text string")
     )
 
@@ -68,16 +73,17 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
 def template_lines(page: Page, neighbours: Iterable[Page]) -> set[int]:
     """The numbers of the page's lines that its neighbours show to be template.
 
-    Articles quote each other, so where several neighbours exist, two must share a line. Within a
-    declared article all must, and at least two. Other versions of the same page have no say.
+    Articles quote each other, so most neighbours must share a line, and within a declared article
+    at least two. Its plain paragraphs always stay. Other versions of the same page have no say.
     """
-    alignments = (_shared_lines(page, other) for other in neighbours if not _same_story(page, other))
-    votes, n_voters = Counter(), 0
-    for shared in alignments:
-        votes.update(shared)
-        n_voters += 1
-    needed = {False: min(n_voters, 2), True: max(n_voters, 2)}
-    return {number for number, count in votes.items() if count >= needed[page.in_article(number)]}
+    voters = [other for other in neighbours if not _same_story(page, other)]
+    votes = Counter(number for other in voters for number in _shared_lines(page, other))
+    return {
+        number
+        for number, count in votes.items()
+        if count >= _MAJORITY * len(voters)
+        and (not page.in_article(number) or (count > 1 and not page.is_plain_prose(number)))
+    }
 
 
 def _shared_lines(page: Page, other: Page) -> list[int]:
@@ -120,7 +126,14 @@ def _main_texts(visits: Iterable[_Visit], reach: int) -> Iterator[tuple]:
         window.append(arriving)
         visit = window[reach]
         if visit and visit.own:
-            others = (one for one in window if one and one is not visit)
-            neighbours = [one.page for one in others if one.host and one.host == visit.host]
-            deleted = template_lines(visit.page, neighbours)
+            others = [one for one in window if one and one is not visit]
+            deleted = template_lines(visit.page, _nearest(visit, others))
             yield visit.page_id, visit.url, visit.page.main_text(deleted)
+
+
+def _nearest(visit: _Visit, others: list[_Visit]) -> list[Page]:
+    """The pages of the same host in the deepest folder that holds two of them, or else all."""
+    same_host = [one for one in others if one.host and one.host == visit.host]
+    depths = [commonprefix([visit.path, one.path]).count("/") for one in same_host]
+    least = min(sorted(depths)[-2:], default=0)
+    return [one.page for one, depth in zip(same_host, depths) if depth >= least]

@@ -69,6 +69,11 @@ class Page:
         """Whether the markup declares this line to be part of an article."""
         return self._places[self._lines[number].block].article is not None
 
+    def is_plain_prose(self, number: int) -> bool:
+        """Whether this line is a paragraph or heading without any attribute."""
+        block = self._lines[number].block
+        return (block.tag == "p" or block.tag in HEADINGS) and not block.markup
+
     def headlines(self) -> list[str]:
         lines = zip(self._lines, self.texts)
         return [text for line, text in lines if text and line.block.tag == "h1"]
