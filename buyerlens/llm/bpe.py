@@ -1,12 +1,12 @@
 """Byte-pair encoding and decoding of whole documents.
 
 No token crosses white space, so a slice of documents is split there and reduced to its distinct
-chunks. Only the chunks that the task has not met go through the word trie (see ``bpe_trie``), and
+chunks, and those to their distinct words. Only these go through the trie (see ``bpe_trie``), and
 Arrow copies their tokens to wherever they occur. Nothing is shuffled.
 """
 
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from buyerlens.functions.values import quoted
-from buyerlens.llm.batches import bounded_slices, byte_view, list_array, offsets_of, text_or_empty
+from buyerlens.llm.batches import (
+    bounded_slices,
+    byte_view,
+    list_array,
+    offsets_of,
+    text_or_empty,
+    text_slices,
+)
 from buyerlens.llm.bpe_trie import MergeRules
-from buyerlens.llm.vocabulary import Vocabulary, WordSplitter
+from buyerlens.llm.vocabulary import SPECIAL_MARK, Vocabulary, WordSplitter
 
-_SLICE_BYTES = 2 << 20
+# The more text is encoded together, the more words it shares, and the more memory it takes.
+_SLICE_BYTES = 20 << 20
 _SLICE_TOKENS = 1 << 19
-_MAX_REMEMBERED_BYTES = 48 << 20
-
-# What Python needs for a dictionary entry and its two byte strings, besides their content.
-_ENTRY_BYTES = 128
+_TRIE_BYTES = 1 << 14
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -73,37 +78,34 @@ def decode(
 
 
 class TextEncoder:
-    """Encodes slices of texts, and remembers a bounded number of chunks from one to the next."""
+    """Encodes many texts at once, doing the work for each distinct chunk and word only once."""
 
     def __init__(self, merges: list, ids: list[int], special_ids: dict[str, int]) -> None:
-        self._rules, self._ids = MergeRules(merges), ids
-        self._splitter = WordSplitter(special_ids)
-        self._specials = {token: _packed([token]) for token in special_ids.values()}
-        self._forget()
+        self._rules, self._splitter = MergeRules(merges), WordSplitter(special_ids)
+        self._ids = np.array([*ids, *special_ids.values()], np.int32)
+        marked = [(SPECIAL_MARK + token).encode() for token in special_ids]
+        self._specials = {word: [number] for number, word in enumerate(marked, len(ids))}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        chunked = pc.ascii_split_whitespace(texts)
-        chunks = chunked.flatten().dictionary_encode()
-        packed = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = byte_view(pa.array(packed, pa.binary()))
-        tokens = list_array(data.view(np.int32), offsets // 4).take(chunks.indices)
-        return list_array(tokens.flatten(), _list_offsets(tokens)[_list_offsets(chunked)])
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        if self._remembered > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        new = {chunk: self._splitter.split(chunk) for chunk in chunks if chunk not in self._chunks}
-        new_words = {word for words in new.values() for word in words if word not in self._words}
-        for word, tokens in self._rules.encode_words(new_words):
-            self._words[word] = _packed([self._ids[token] for token in tokens])
-            self._remembered += _ENTRY_BYTES + len(word) + len(self._words[word])
-        for chunk, words in new.items():
-            self._chunks[chunk] = b"".join([self._words[word] for word in words])
-            self._remembered += _ENTRY_BYTES + len(chunk)
-        return [self._chunks[chunk] for chunk in chunks]
-
-    def _forget(self) -> None:
-        self._chunks, self._words, self._remembered = {}, dict(self._specials), 0
+        return _through_distinct(pc.ascii_split_whitespace(texts), self._encode_chunks)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        words = [
+            pa.array(map(self._splitter.split, part.to_pylist()), pa.list_(pa.binary()))
+            for part in text_slices(chunks, _TRIE_BYTES)
+        ]
+        return _through_distinct(pa.concat_arrays(words), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Sorting brings shared prefixes together, so the trie can be built one part at a time."""
+        order, tokens, lengths = pc.sort_indices(words).to_numpy(), array("i"), array("i")
+        for part in text_slices(words.take(order), _TRIE_BYTES):
+            own = part.to_pylist()
+            encoded = dict(self._rules.encode_words(own)) | self._specials
+            for word in own:
+                tokens.fromlist(encoded[word])
+                lengths.append(len(encoded[word]))
+        return list_array(self._ids[np.asarray(tokens)], offsets_of(lengths)).take(order.argsort())
 
 
 def spell_out(token_ids: pa.Array, spellings: pa.Array) -> pa.Array:
@@ -116,8 +118,11 @@ def spell_out(token_ids: pa.Array, spellings: pa.Array) -> pa.Array:
     return pc.binary_join(list_array(tokens.drop_null(), offsets), " ")
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+def _through_distinct(lists: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For each list, the tokens of its items in a row; ``encode`` sees every item only once."""
+    items = lists.flatten().dictionary_encode()
+    tokens = encode(items.dictionary).take(items.indices)
+    return list_array(tokens.values, tokens.offsets.to_numpy()[_list_offsets(lists)])
 
 
 def _list_offsets(lists: pa.Array) -> np.ndarray:

@@ -3,7 +3,9 @@
 import json
 import os
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import regex
@@ -22,8 +24,11 @@ _NORMALIZERS = [
 # The split pattern of such tokenizers: contractions, letters, single digits, and other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Up to here, the end of the Latin blocks, all versions of Unicode agree and nothing combines.
-_LAST_LATIN = chr(0x24F)
+# Within the Latin blocks, all versions of Unicode agree and nothing combines.
+_NOT_LATIN = f"[^\0-{chr(0x24F)}]"
+
+# No word holds a space, so one in front tells a special token from any word.
+SPECIAL_MARK = " "
 
 
 @dataclass(frozen=True)
@@ -60,31 +65,25 @@ class Vocabulary:
 
 
 class WordSplitter:
-    """Turns text into the ids of its special tokens and the UTF-8 bytes of its normalised words."""
+    """Turns text into its normalised words and its special tokens, which get ``SPECIAL_MARK``."""
 
-    def __init__(self, special_ids: dict[str, int]) -> None:
-        self._special_ids = special_ids
-        longest_first = sorted(special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    def __init__(self, special_tokens: Collection[str]) -> None:
+        longest_first = sorted(special_tokens, key=len, reverse=True)
+        special = "|".join(map(re.escape, longest_first)) or "(?!)"
+        self._special, self._unusual = re.compile(f"({special})"), re.compile(f"{_NOT_LATIN}|{special}")
         self._word = regex.compile(_WORD_PATTERN)
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self._splitter = pre_tokenizers.Split(Regex(_WORD_PATTERN), "removed", invert=True)
 
-    def split(self, text: str) -> list[bytes | int]:
-        found = []
-        for part in self._special.split(text):
-            if part in self._special_ids:
-                found.append(self._special_ids[part])
-            elif part:
-                found += map(str.encode, self._words(part))
-        return found
-
-    def _words(self, text: str) -> list[str]:
+    def split(self, text: str) -> list[str]:
         """Other scripts go by the Unicode tables of ``tokenizers``, which differ from Python's."""
-        if text.isascii() or max(text) <= _LAST_LATIN:
+        if not self._unusual.search(text):
             return self._word.findall(text.lower())
-        words = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))
-        return [word for word, _ in words]
+        found = []
+        for ordinary, *special in batched(self._special.split(text), 2):
+            words = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(ordinary))
+            found += [word for word, _ in words] + [SPECIAL_MARK + token for token in special]
+        return found
 
 
 def _is_supported(settings: dict) -> bool:
