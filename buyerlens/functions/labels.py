@@ -29,6 +29,12 @@ def unknown_categories(snapshots: DataFrame, categories: Iterable[str]) -> list[
     return [category for category in categories if label_name(category) not in snapshots.columns]
 
 
+def with_all_labels(snapshots: DataFrame, categories: Iterable[str]) -> DataFrame:
+    """Add a label column of nulls for each of the ``categories`` that has none."""
+    unknown = map(label_name, unknown_categories(snapshots, categories))
+    return snapshots.withColumns(dict.fromkeys(unknown, F.lit(None).cast("int")))
+
+
 def label_of(snapshots: DataFrame, category: str) -> Column:
     """A category's label as a 32-bit integer, or null where the value has no such reading.
 

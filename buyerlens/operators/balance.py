@@ -2,19 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import class_totals, label_name, labels_of, unknown_categories
+from buyerlens.functions.labels import class_totals, labels_of, unknown_categories, with_all_labels
 from buyerlens.functions.ratios import pn_ratio
 from buyerlens.functions.values import tagged_structs
 from buyerlens.operators.examples import feature_names, fill_profiles, per_class
 from buyerlens.operators.windows import count_days
 from buyerlens.settings import Lookback
+from buyerlens.sources.sound_days import Fault, SoundDays
 from buyerlens.sources.tables import small_table
 
 _COUNTS = ["n_rows", "positives", "negatives", "unusable"]
+_DAY_ACCOUNT = (
+    "grass_date date, category string, n_rows long, positives long, negatives long, unusable long, "
+    "status string, error string, has_label boolean"
+)
 
 
 def count_classes(
@@ -43,28 +49,40 @@ def positive_shares(
     return counts.select(*by, "category", "n_rows", "positives", share.alias("positive_share"))
 
 
-def daily_class_ratios(
-    snapshots: DataFrame, days: Sequence[date], categories: Sequence[str]
+def account_for_days(
+    window: SoundDays, days: Sequence[date], categories: Sequence[str]
 ) -> DataFrame:
-    """One class ratio per day and category, with a ``status`` in place of a failure.
+    """One row per day and category with its class counts, ``status`` and ``error``, computed now.
 
-    The status is ``error`` without a label column, ``no_data`` without rows, and else ``ok``.
+    The status is that of the day's fault, else ``empty`` without rows, else ``loaded``. A table has
+    no folders, so there a day without rows is ``missing``. ``has_label`` is false for a category
+    that no day has a label column for.
+    """
+    spark, categories = window.rows.sparkSession, list(dict.fromkeys(categories))
+    unknown = unknown_categories(window.rows, categories)
+    counted = count_classes(with_all_labels(window.rows, categories), categories, ["grass_date"])
+    counts = {(row.grass_date, row.category): row[2:] for row in counted.collect()}
+    rows = []
+    for key in product(dict.fromkeys(days), categories):
+        fault = window.faults.get(key)
+        if fault is None and key not in counts:
+            fault = Fault("empty" if window.from_folders else "missing", "the day has no rows")
+        figures = [0] * len(_COUNTS) if fault else counts[key]
+        rows.append((*key, *figures, *(fault or ("loaded", None)), key[1] not in unknown))
+    return small_table(spark, rows, _DAY_ACCOUNT)
+
+
+def class_ratios(account: DataFrame) -> DataFrame:
+    """Each accounted day's positives per negative, with a ``status`` in place of a failure.
+
+    That is ``error`` for an unreadable day or an absent label, else ``no_data`` or ``ok``.
     """
-    categories = list(dict.fromkeys(categories))
-    unknown = unknown_categories(snapshots, categories)
-    labeled = snapshots.withColumns({label_name(name): F.lit(None) for name in unknown})
-    counts = count_classes(labeled, categories, ["grass_date"])
-    requested = small_table(
-        snapshots.sparkSession,
-        [(day, category) for day in dict.fromkeys(days) for category in categories],
-        "grass_date date, category string",
-    )
     status = (
-        F.when(F.col("category").isin(unknown), "error")
+        F.when(~F.col("has_label") | F.col("status").isin("unreadable", "bad_columns"), "error")
         .when(F.col("n_rows") == 0, "no_data")
         .otherwise("ok")
     )
-    return _with_counts(requested, counts).select(
+    return account.select(
         F.col("grass_date").alias("starting_day"),
         "category",
         "positives",
@@ -90,7 +108,8 @@ def audit_days(
         "window_kind string, category string, step_no int, grass_date date",
     )
     status = F.when(F.col("n_rows") == 0, "missing").otherwise("loaded")
-    audit = _with_counts(calendar, count_classes(snapshots, categories, ["grass_date"]))
+    counts = count_classes(snapshots, categories, ["grass_date"])
+    audit = calendar.join(counts, ["grass_date", "category"], "left").fillna(0, _COUNTS)
     return audit.select(*calendar.columns, *_COUNTS, status.alias("status"))
 
 
@@ -147,7 +166,3 @@ def segment_rates(examples: DataFrame, segments: Sequence[str]) -> DataFrame:
     overall = cube.groupBy("category").agg(F.max_by("positive_rate", "n_examples").alias("overall"))
     with_overall = cube.join(F.broadcast(overall), "category")
     return with_overall.withColumn("lift", F.try_divide("positive_rate", "overall")).drop("overall")
-
-
-def _with_counts(calendar: DataFrame, counts: DataFrame) -> DataFrame:
-    return calendar.join(counts, ["grass_date", "category"], "left").fillna(0, _COUNTS)

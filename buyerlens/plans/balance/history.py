@@ -13,7 +13,7 @@ from buyerlens.operators import windows
 from buyerlens.settings import CATEGORIES, TEXT_FEATURES, Lookback, as_day
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import publish
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 
 # A sketch keeps the 2**14 smallest user hashes: 128 KiB, with a standard error of 0.8%.
 SKETCH_SIZE_LOG2 = 14
@@ -60,7 +60,7 @@ def approx_window_reach(
     """
     snapshots = read_snapshots(spark, data_dir).where(F.col("grass_date") >= str(as_day(since)))
     summaries = summarize_days(snapshots, categories)
-    stored = publish(summaries, output or new_workspace(spark, "day-summaries"), ["grass_date"])
+    stored = publish(summaries, output_folder(spark, output, "day-summaries"), ["grass_date"])
     return reach_from_summaries(stored, categories, length)
 
 

@@ -1,18 +1,18 @@
 """How many buyers there are, by day, by window and by segment."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.functions.labels import label_name, unknown_categories
 from buyerlens.functions.ratios import is_capped, pn_ratio, sampling_fraction
 from buyerlens.operators import balance
 from buyerlens.operators.examples import distinct_examples
 from buyerlens.settings import (
     CATEGORIES,
     CONFIGURED_CATEGORIES,
+    DATABASE,
     REGION,
     STARTING_DAY,
     STRIDED_LOOKBACK,
@@ -21,34 +21,32 @@ from buyerlens.settings import (
     Sampling,
     as_day,
 )
-from buyerlens.sources.snapshots import (
-    PARTITION_COLUMNS,
-    read_day_folders,
-    read_days,
-    read_snapshots,
-    read_window,
-)
-
-logger = logging.getLogger(__name__)
+from buyerlens.sources.catalog import snapshot_source
+from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_days, read_snapshots, read_window
+from buyerlens.sources.sound_days import Request, with_sound_days
+from buyerlens.sources.workspace import leaves_no_scratch
 
 
+@leaves_no_scratch
 def class_ratio_report(
     spark: SparkSession,
     data_dir: str,
     starting_days: Sequence[date | str] = (STARTING_DAY, date(2020, 10, 25)),
     categories: Sequence[str] = (*CONFIGURED_CATEGORIES, "category9"),
     region: str = REGION,
+    database: str = DATABASE,
+    table: str | None = None,
 ) -> DataFrame:
     """Each category's positives per negative on each starting day.
 
-    An absent day or a category without a label column gets a status instead of failing the report.
+    An absent or unreadable day, or a category without a label column, gets a status instead of
+    failing the report. With a ``table`` name the snapshots come from the catalog.
     """
     days = [as_day(day) for day in starting_days]
-    columns = ["user_id", *map(label_name, categories)]
-    snapshots = read_day_folders(spark, data_dir, days, region, columns)
-    for category in unknown_categories(snapshots, categories):
-        logger.warning("The snapshots have no label column for %s", category)
-    return balance.daily_class_ratios(snapshots, days, categories)
+    request = Request(region, days, categories, optional=["user_id"])
+    count = partial(balance.account_for_days, days=days, categories=categories)
+    source = snapshot_source(data_dir, database, table)
+    return balance.class_ratios(with_sound_days(spark, source, request, count))
 
 
 def positive_share_report(

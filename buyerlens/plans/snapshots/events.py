@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.settings import UNKNOWN
 from buyerlens.sources.tables import publish, read_table
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 
 HIGH_VALUE = 150
 
@@ -27,7 +27,7 @@ def snapshots_from_events(
     )
     snapshots = daily_activity(events).join(profiles, "user_id", "left")
     filled = snapshots.fillna(UNKNOWN, ["segment", "home_region"])
-    return publish(filled, output or new_workspace(spark, "event-snapshots"), ["ds"])
+    return publish(filled, output_folder(spark, output, "event-snapshots"), ["ds"])
 
 
 def daily_activity(events: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from buyerlens.functions.labels import categories_of, label_name
 from buyerlens.operators.examples import category_rows, long_labels
 from buyerlens.operators.unions import union_sources
-from buyerlens.settings import DATABASE, REGION, STARTING_DAY, TEXT_FEATURES, as_day
-from buyerlens.sources.catalog import read_catalog_table, save_catalog_table
+from buyerlens.settings import DATABASE, REGION, SNAPSHOT_TABLE, STARTING_DAY, TEXT_FEATURES, as_day
+from buyerlens.sources.catalog import CatalogTable
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, SnapshotStore, find_store, read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_table
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 
 UNITED_COLUMNS = (
     "user_id",
@@ -42,7 +42,7 @@ def load_daily_snapshot(
     """
     store = find_store(spark, data_dir)
     if store is None:
-        root = output or new_workspace(spark, "snapshots")
+        root = output_folder(spark, output, "snapshots")
         store = SnapshotStore.create(read_snapshots(spark, data_dir), root)
     return load_day(store, region, as_day(day), category, features)
 
@@ -65,15 +65,17 @@ def catalog_snapshot_table(
     spark: SparkSession,
     data_dir: str,
     database: str = DATABASE,
-    table: str = "daily_profiles",
+    table: str = SNAPSHOT_TABLE,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish the snapshots in the catalog, and size each day of the table as read by name."""
-    snapshots = read_snapshots(spark, data_dir)
-    folder = output or new_workspace(spark, "catalog")
-    save_catalog_table(snapshots, database, table, PARTITION_COLUMNS, folder)
+    """Publish the snapshots in the catalog, and size each day of the table as read by name.
+
+    Without ``output`` the files lie in the database's own location.
+    """
+    published = CatalogTable(database, table)
+    published.save(read_snapshots(spark, data_dir), PARTITION_COLUMNS, output)
     return (
-        read_catalog_table(spark, database, table)
+        published.read(spark)
         # A region that is empty text comes back from its folder as null.
         .fillna({"grass_region": ""})
         .groupBy(*PARTITION_COLUMNS)
@@ -101,6 +103,6 @@ def union_snapshot_sources(
     sources = [read_table(spark, data_dir, name) for name in tables]
     united = union_sources([first.select(*columns) for first in sources[:1]] + sources[1:])
     bucketed = united.withColumn("user_bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
-    output = output or new_workspace(spark, "sources")
+    output = output_folder(spark, output, "sources")
     replace_table(bucketed, f"{output}/united", ["user_bucket"])
     return read_partitioned(spark, f"{output}/united", united.schema, [])

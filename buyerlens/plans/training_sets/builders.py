@@ -1,19 +1,17 @@
 """Jobs that deliver examples, rebalanced and split, without fitting anything."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buyerlens.operators.copies import locate_copies
 from buyerlens.operators.examples import latest_examples
 from buyerlens.operators.splitting import split_by_user, split_with_ratio
-from buyerlens.plans.tasks import side_by_side
-from buyerlens.plans.training_sets.prepare import prepare_sets, read_run_days
+from buyerlens.plans.training_sets.prepare import prepare_sets
 from buyerlens.settings import (
     CATEGORIES,
     REGION,
-    SPLITS,
     STRIDED_LOOKBACK,
     TEXT_FEATURES,
     Lookback,
@@ -21,10 +19,10 @@ from buyerlens.settings import (
     Sampling,
     TrainingRun,
 )
-from buyerlens.sources.files import partition_folder
+from buyerlens.sources import files
 from buyerlens.sources.snapshots import read_window
-from buyerlens.sources.tables import read_partitioned, read_table
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.tables import read_partitioned, read_table, replace_table
+from buyerlens.sources.workspace import leaves_no_scratch, output_folder
 
 
 def build_training_sets(
@@ -55,24 +53,29 @@ def build_strided_training_sets(
     return write_sets(spark, data_dir, run, output)
 
 
+@leaves_no_scratch
 def write_sets(
     spark: SparkSession, data_dir: str, run: TrainingRun, output: str | None = None
 ) -> DataFrame:
-    """Write ``<output>/sets/starting_day=/category=/split=``, and return all examples' splits.
+    """Write ``<output>/sets/starting_day=/category=/split=``, and return the examples as written.
 
-    A category's earlier sets of the same day are replaced. One without examples is skipped.
+    Thinned-out negatives lie beside the three sets, as ``split=dropped``. A category's earlier sets
+    of the same day are replaced. One without examples is skipped.
     """
-    output = output or new_workspace(spark, "training-sets")
-    window = read_run_days(spark, data_dir, run, run.lookback.days)
-    sets = prepare_sets(window, run, output)
+    output = output_folder(spark, output, "training-sets")
+    root, layout = f"{output}/sets/starting_day={run.day}", ["category", "split"]
 
-    def write(category: str) -> None:
-        folder = f"{output}/sets/starting_day={run.day}/{partition_folder('category', category)}"
-        used = sets.of(category).where(F.col("split").isin(*SPLITS))
-        used.drop("fraction").write.mode("overwrite").partitionBy("split").parquet(folder)
+    def store(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+        folders = [f"{root}/{files.partition_folder('category', name)}" for name in categories]
+        for folder in filter(partial(files.exists, spark), folders):
+            # Replacing partitions alone would keep the old rows of a split that is now empty.
+            replace_table(rows.drop("category").limit(0), folder, ["split"])
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*layout).parquet(root)
+        written = list(filter(partial(files.exists, spark), folders))
+        return read_partitioned(spark, root, rows.schema, layout, written)
 
-    side_by_side(spark, write, [name for name, row in sets.reports.items() if row.status == "ok"])
-    return sets.rows
+    return prepare_sets(spark, data_dir, run, output, store).rows
 
 
 def downsample_split_given_ratio(
@@ -86,7 +89,7 @@ def downsample_split_given_ratio(
     """Rebalance and split a prepared table by the caller's ratio, into folders ``sets/split=``."""
     examples = locate_copies(read_table(spark, data_dir, table))
     assigned = split_with_ratio(examples, pn_ratio, sampling)
-    output = output or new_workspace(spark, "given-ratio")
+    output = output_folder(spark, output, "given-ratio")
     assigned.write.mode("overwrite").partitionBy("split").parquet(f"{output}/sets")
     return read_partitioned(spark, f"{output}/sets", assigned.schema, ["split"])
 

@@ -1,47 +1,48 @@
 """The preparation that set building and training share: split a window once, and account for it."""
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import class_counts, label_name, unknown_categories
+from buyerlens.functions.labels import class_counts, with_all_labels
 from buyerlens.functions.ratios import pn_ratio
 from buyerlens.operators import splitting
-from buyerlens.operators.balance import audit_days
+from buyerlens.operators.balance import account_for_days, class_ratios
 from buyerlens.operators.copies import locate_copies
-from buyerlens.operators.examples import distinct_examples, latest_examples
+from buyerlens.operators.examples import distinct_examples, feature_names, latest_examples
 from buyerlens.settings import SPLITS, Method, TrainingRun
-from buyerlens.sources.snapshots import read_day_folders, read_days
+from buyerlens.sources.snapshots import Source
+from buyerlens.sources.sound_days import Request, SoundDays, with_sound_days
 from buyerlens.sources.tables import replace_partitions
 from buyerlens.sources.workspace import checkpoint, stage
 
+# Stores examples by category and split, given the categories that have any, and reads them back.
+type Store = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class PreparedSets:
-    """All categories' examples with their ``split``, and a report row per requested category."""
+    """All examples with their ``split``, a report per category, and the starting day's ratios."""
 
     rows: DataFrame
     reports: dict[str, Row]
+    class_ratios: DataFrame
 
     def of(self, category: str) -> DataFrame:
         return self.rows.where(F.col("category") == category).drop("category")
 
 
-def read_run_days(
-    spark: SparkSession, data_dir: str, run: TrainingRun, days: Sequence[date]
-) -> DataFrame:
-    """The snapshots of ``days`` in the run's region, with at least the columns that it uses."""
-    if run.method is Method.EVERY_ROW:
-        # Copies are drawn by their place in the source files, so those must be read directly.
-        return locate_copies(read_days(spark, data_dir, days, run.region))
-    columns = ["user_id", "loaded_at", *run.features, *map(label_name, run.categories)]
-    return read_day_folders(spark, data_dir, days, run.region, columns)
+def window_request(run: TrainingRun) -> Request:
+    """The days and columns that a run reads. Copies are told apart by their place in the files."""
+    required = ["user_id", *feature_names(run.features)]
+    at_scan = locate_copies if run.method is Method.EVERY_ROW else None
+    return Request(run.region, run.lookback.days, run.categories, required, ["loaded_at"], at_scan)
 
 
 def assign_splits(window: DataFrame, run: TrainingRun) -> DataFrame:
@@ -62,56 +63,68 @@ def assign_splits(window: DataFrame, run: TrainingRun) -> DataFrame:
             return splitting.split_each_day(window, run.lookback, categories, features, sampling)
 
 
-def prepare_sets(window: DataFrame, run: TrainingRun, output: str) -> PreparedSets:
+def prepare_sets(
+    spark: SparkSession, source: Source, run: TrainingRun, output: str, store: Store | None = None
+) -> PreparedSets:
     """Split the window for all categories in one pass, and write ``<output>/window_reports``.
 
-    A category without a label column has no examples; its report says so.
+    Missing and damaged days are skipped, and a category without a label column has no examples; the
+    reports say so. The examples are staged unless another ``store`` is given.
     """
-    unknown = unknown_categories(window, run.categories)
-    window = window.withColumns({label_name(name): F.lit(None) for name in unknown})
-    rows = stage(assign_splits(window, run), "category", "split")
 
-    status = (
-        F.when(F.col("category").isin(unknown), "no_label_column")
-        .when(F.col("n_examples") == 0, "empty")
-        .otherwise("ok")
-    )
-    report = checkpoint(_report(window, rows, run).withColumn("status", status))
-    replace_partitions(report, f"{output}/window_reports", ["starting_day", "category"])
-    reports = {row.category: row for row in report.collect()}
-    for row in reports.values():
-        is_whole = row.status == "ok" and not row.missing_days
+    def prepare(window: SoundDays) -> PreparedSets:
+        started = time.perf_counter()
+        days = account_for_days(window, run.lookback.days, run.categories)
+        ratios = class_ratios(days.where(F.col("grass_date") == run.day))
+        ratios = ratios.withColumn("duration_s", F.lit(time.perf_counter() - started))
+
+        rows = assign_splits(with_all_labels(window.rows, run.categories), run)
+        labeled = sorted({day.category for day in days.collect() if day.n_rows > day.unusable})
+        rows = store(rows, labeled) if store else stage(rows, "category", "split")
+        report = checkpoint(_report(days, rows).withColumn("starting_day", F.lit(run.day)))
+        replace_partitions(report, f"{output}/window_reports", ["starting_day", "category"])
+        return PreparedSets(rows, {row.category: row for row in report.collect()}, ratios)
+
+    sets = with_sound_days(spark, source, window_request(run), prepare)
+    for row in sets.reports.values():
+        is_whole = row.status == "ok" and not row.missing_days and not row.skipped_days
         logger.log(logging.INFO if is_whole else logging.WARNING, _described(row))
-    return PreparedSets(rows, reports)
+    return sets
 
 
 def _described(report: Row) -> str:
     missing = ", ".join(map(str, report.missing_days)) or "none"
+    skipped = ", ".join(f"{day.grass_date} ({day.status})" for day in report.skipped_days) or "none"
     return (
         f"Window of {report.category} ending {report.starting_day} is {report.status}: "
         f"{report.rows_read} rows, {report.unusable_labels} unusable labels, "
         f"{report.positives} positive and {report.negatives} negative examples, "
-        f"fraction {report.fraction:.4f}, missing days: {missing}"
+        f"fraction {report.fraction:.4f}, missing days: {missing}, skipped days: {skipped}"
     )
 
 
-def _report(window: DataFrame, rows: DataFrame, run: TrainingRun) -> DataFrame:
-    missing_day = F.when(F.col("status") == "missing", F.col("grass_date"))
-    loaded = (
-        audit_days(window, {"training": run.lookback}, run.categories)
-        .groupBy("category")
-        .agg(
-            F.sort_array(F.collect_list(missing_day)).alias("missing_days"),
-            F.sum("n_rows").alias("rows_read"),
-            F.sum("unusable").alias("unusable_labels"),
-        )
+def _report(days: DataFrame, rows: DataFrame) -> DataFrame:
+    missing = F.when(F.col("status") == "missing", F.col("grass_date"))
+    is_skipped = ~F.col("status").isin("missing", "loaded")
+    skipped = F.when(is_skipped, F.struct("grass_date", "status", "error"))
+    loaded = days.groupBy("category").agg(
+        F.sort_array(F.collect_list(missing)).alias("missing_days"),
+        F.sort_array(F.collect_list(skipped)).alias("skipped_days"),
+        F.sum("n_rows").alias("rows_read"),
+        F.sum("unusable").alias("unusable_labels"),
+        F.bool_or("has_label").alias("has_label"),
     )
     kept = rows.groupBy("category").agg(
         F.count("*").alias("n_examples"),
         *class_counts(),
         F.max("fraction").alias("fraction"),
         *[F.count_if(F.col("split") == name).alias(name) for name in (*SPLITS, "dropped")],
+        F.count_if((F.col("split") == "train") & (F.col("label") == 1)).alias("train_positives"),
+    )
+    status = (
+        F.when(~F.col("has_label"), "no_label_column")
+        .when(F.col("n_examples") == 0, "empty")
+        .otherwise("ok")
     )
-    ratios = {"pn_ratio": pn_ratio(), "capped": F.col("fraction") >= 1}
-    report = loaded.join(kept, "category", "left").fillna(0).withColumns(ratios)
-    return report.withColumn("starting_day", F.lit(run.day))
+    added = {"pn_ratio": pn_ratio(), "capped": F.col("fraction") >= 1, "status": status}
+    return loaded.join(kept, "category", "left").fillna(0).withColumns(added).drop("has_label")

@@ -10,7 +10,7 @@ from buyerlens.operators.examples import example_sightings
 from buyerlens.settings import TEXT_FEATURES, TrainingRun
 from buyerlens.sources.snapshots import read_days
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 
 
 def advance_training_window(
@@ -36,7 +36,7 @@ def advance_training_window(
 
     first = run.starting_on(run.day - timedelta(steps))
     first_window = sightings(first.lookback.days)
-    output = output or new_workspace(spark, "training-window")
+    output = output_folder(spark, output, "training-window")
     table = VersionedTable(spark, output, first_window.schema)
     if table.last_version() is None:
         table.replace(first_window, first.day.toordinal())

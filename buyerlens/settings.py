@@ -8,6 +8,7 @@ from enum import StrEnum
 
 # Where and when the daily run trains.
 DATABASE = "ecommerce"
+SNAPSHOT_TABLE = "daily_profiles"
 REGION = "TW"
 STARTING_DAY = date(2020, 10, 31)
 

@@ -1,40 +1,70 @@
-"""Tables in the session's catalog, read by name instead of by path."""
+"""Tables in the session's catalog, read by name instead of by path.
+
+Their files lie in their database's location, by default in the warehouse. They are declared with
+that path, so a session whose catalog lives only in memory can write over an earlier session's.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.functions.values import quoted
+from buyerlens.sources import files
+from buyerlens.sources.tables import replace_partitions
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    database: str
+    table: str
+
+    @property
+    def name(self) -> str:
+        return f"{quoted(self.database)}.{quoted(self.table)}"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Select the database, resolve the table by its bare name, and switch back."""
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(quoted(self.database))
+        try:
+            return spark.table(quoted(self.table))
+        finally:
+            spark.catalog.setCurrentDatabase(previous)
+
+    def save(self, rows: DataFrame, partition_by: Sequence[str], folder: str | None = None) -> None:
+        """Replace the whole table. Its files go below ``folder``, or else into the database's."""
+        spark = rows.sparkSession
+        writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").format("parquet")
+        writer.option("path", self._path(spark, folder)).partitionBy(*partition_by)
+        writer.saveAsTable(self.name)
+        changed = set(rows.dtypes) ^ set(spark.table(self.name).dtypes)
+        if changed:
+            raise ValueError(f"the catalog changed columns of {self.name}: {sorted(changed)}")
+
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace only the partitions that ``rows`` fall into, and declare the table if needed."""
+        spark = rows.sparkSession
+        path, columns = self._path(spark), ", ".join(map(quoted, partition_by))
+        replace_partitions(rows, path, partition_by)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({rows.schema.toNullable().toDDL()}) "
+            f"USING parquet PARTITIONED BY ({columns}) LOCATION '{location}'"
+        )
+        spark.catalog.recoverPartitions(self.name)
+
+    def _path(self, spark: SparkSession, folder: str | None = None) -> str:
+        own_folder = database_folder(spark, self.database)
+        return f"{folder or own_folder}/{files.plain_folder(self.table)}"
+
+
+def database_folder(spark: SparkSession, database: str) -> str:
+    """The location of ``database``, which is created in the warehouse if it is absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    return spark.catalog.getDatabase(quoted(database)).locationUri
 
 
-def save_catalog_table(
-    rows: DataFrame, database: str, table: str, partition_by: Sequence[str], folder: str
-) -> None:
-    """Publish ``rows`` as ``database.table`` with its files under ``folder``.
-
-    The database is created if it is absent, and an earlier table of that name is replaced.
-    """
-    spark, name = rows.sparkSession, f"{quoted(database)}.{quoted(table)}"
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{location}'")
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .format("parquet")
-        .option("path", f"{folder}/{table}")
-        .partitionBy(*partition_by)
-        .saveAsTable(name)
-    )
-    changed = set(rows.dtypes) ^ set(spark.table(name).dtypes)
-    if changed:
-        raise ValueError(f"the catalog changed columns of {name}: {sorted(changed)}")
-
-
-def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Select ``database``, resolve ``table`` by its bare name, and restore the caller's choice."""
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(quoted(database))
-    try:
-        return spark.table(quoted(table))
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+def snapshot_source(data_dir: str, database: str, table: str | None) -> str | CatalogTable:
+    """Where a job reads its snapshots: the named table if there is one, else its data folder."""
+    return CatalogTable(database, table) if table else data_dir

@@ -2,16 +2,18 @@
 
 import re
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_folder(column: str, value: object) -> str:
     """The name Spark gives to the folder of one partition value."""
-    return f"{column}={_escaped(value) or '__HIVE_DEFAULT_PARTITION__'}"
+    return f"{column}={_escaped(value) or _EMPTY_PARTITION}"
 
 
 def plain_folder(value: object) -> str:
@@ -29,6 +31,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values, as text, for which ``folder`` has a partition folder."""
+    values = [name.split("=", 1)[1] for name in list_names(spark, folder, f"{column}=*")]
+    return ["" if value == _EMPTY_PARTITION else unquote(value) for value in values]
+
+
 def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     """True if a name in ``folder`` matches; cheap even where there are many thousands."""
     return len(_entries(spark, folder, pattern)) > 0
@@ -36,9 +44,13 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file, such as a marker."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

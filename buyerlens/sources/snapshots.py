@@ -1,47 +1,46 @@
 """The daily profile snapshots, as folders ``grass_region=<region>/grass_date=<day>`` or a table.
 
 A job's ``data_dir`` is either the root of such folders, or it holds ``profile_snapshots.parquet``,
-which in turn is such a root or a plain table.
+which in turn is such a root or a plain table. The readers also take a table of the catalog. They
+fail on a damaged day; jobs that must go on without it use ``sound_days``.
 """
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from buyerlens.settings import Lookback
-from buyerlens.sources import files
-from buyerlens.sources.tables import (
-    read_partitioned,
-    read_table,
-    replace_partitions,
-    require_columns,
-    table_path,
-)
-from buyerlens.sources.workspace import new_workspace
-
-PARTITION_COLUMNS = ("grass_region", "grass_date")
+from buyerlens.sources import day_folders, files
+from buyerlens.sources.catalog import CatalogTable
+from buyerlens.sources.day_folders import DayFolder, Layout
+from buyerlens.sources.tables import read_table, replace_partitions, require_columns, table_path
+
+PARTITION_COLUMNS = tuple(day_folders.PARTITION_TYPES)
 
 _TABLE = "profile_snapshots"
 _DATA_FILES = "[!_.]*"
 
+type Source = str | CatalogTable
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """Snapshot folders under ``root``, read with a declared ``schema``.
+    """Snapshot folders under ``root``, read with the declared ``schema`` or else each with its own.
 
-    Reads name their day folders, so their cost does not grow with the store's history.
+    Reads open only the folders they ask for, so neither their cost nor their outcome depends on the
+    rest of the store.
     """
 
     spark: SparkSession
     root: str
-    schema: StructType
+    schema: StructType | None = None
 
     @classmethod
     def create(cls, snapshots: DataFrame, root: str) -> "SnapshotStore":
@@ -50,97 +49,108 @@ class SnapshotStore:
         store.replace_days(snapshots)
         return store
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "SnapshotStore":
-        """Open existing folders. The schema unites the columns of each region's newest day."""
-        regions = files.list_names(spark, root, "grass_region=*")
-        newest = [day for region in regions if (day := _newest_day(spark, f"{root}/{region}"))]
-        if not newest:
-            raise FileNotFoundError(f"no snapshot folders under {root}")
-        stored = spark.read.option("mergeSchema", True).parquet(*newest).drop(*PARTITION_COLUMNS)
-        schema = StructType(list(stored.schema)).add("grass_region", StringType())
-        return cls(spark, root, schema.add("grass_date", DateType()))
-
     def folder(self, region: str, day: date) -> str:
         names = map(files.partition_folder, PARTITION_COLUMNS, (region, day))
         return "/".join([self.root, *names])
 
     def replace_days(self, snapshots: DataFrame) -> None:
         """Store the days that ``snapshots`` hold, matching columns by name."""
-        require_columns(snapshots.columns, self.schema.names, "the delivery")
-        replace_partitions(snapshots.to(self.schema.toNullable()), self.root, PARTITION_COLUMNS)
-
-    def read_all(self) -> DataFrame:
-        return read_partitioned(self.spark, self.root, self.schema, PARTITION_COLUMNS)
-
-    def read_days(self, region: str, days: Iterable[date]) -> DataFrame:
-        """One scan over a region's ``days``; absent ones are logged and skipped."""
+        schema = self.schema or snapshots.schema
+        require_columns(snapshots.columns, schema.names, "the delivery")
+        replace_partitions(snapshots.to(schema.toNullable()), self.root, PARTITION_COLUMNS)
+
+    def stored_days(self, region: str | None = None) -> list[tuple[str, date]]:
+        """The region and day of every folder, or of one region's, newest first."""
+        regions = files.partition_values(self.spark, self.root, "grass_region")
+        found = []
+        for name in regions if region is None else [region]:
+            folder = f"{self.root}/{files.partition_folder('grass_region', name)}"
+            days = files.partition_values(self.spark, folder, "grass_date")
+            found += [(name, date.fromisoformat(day)) for day in days]
+        return sorted(found, key=lambda place: place[1], reverse=True)
+
+    def open_folders(self, places: Iterable[tuple[str, date]]) -> list[DayFolder]:
+        """The folders of these regions and days with their layouts; absent ones are logged."""
         folders = []
-        for day in dict.fromkeys(days):
+        for region, day in dict.fromkeys(places):
             if files.holds(self.spark, self.folder(region, day), _DATA_FILES):
-                folders.append(self.folder(region, day))
+                folders.append(DayFolder(region, day, self.folder(region, day)))
             else:
                 logger.warning("No snapshot for %s on %s; skipping the day", region, day)
-        return read_partitioned(self.spark, self.root, self.schema, PARTITION_COLUMNS, folders)
+        if self.schema is None:
+            return day_folders.with_layouts(self.spark, folders)
+        return [replace(folder, layout=day_folders.layout_of(self.schema)) for folder in folders]
+
+    def read(self, folders: Sequence[DayFolder]) -> DataFrame:
+        """The rows of opened ``folders``; without any, no rows in the newest readable layout."""
+        for folder in folders:
+            if folder.error:
+                raise OSError(f"cannot read {folder.path}: {folder.error}")
+        if not folders:
+            return day_folders.scan_of(self.spark, self.root, self._newest_layout(), [])
+        return day_folders.read_folders(self.spark, self.root, folders)
+
+    def read_all(self) -> DataFrame:
+        if self.schema is None:
+            return self.read(self.open_folders(self.stored_days()))
+        return day_folders.scan_of(self.spark, self.root, self._newest_layout(), None)
 
     def read_day(self, region: str, day: date, required: Sequence[str] = ()) -> DataFrame:
         """One day that must exist and whose files must hold the ``required`` columns."""
-        folder = self.folder(region, day)
-        if not files.holds(self.spark, folder, _DATA_FILES):
-            raise FileNotFoundError(f"no snapshot in {folder}")
-        stored = [*self.spark.read.parquet(folder).columns, *PARTITION_COLUMNS]
-        require_columns(stored, required, folder)
-        return read_partitioned(self.spark, self.root, self.schema, PARTITION_COLUMNS, [folder])
-
-
-def find_store(spark: SparkSession, data_dir: str) -> SnapshotStore | None:
-    """The snapshot folders of ``data_dir``, or None if it keeps the snapshots as a plain table."""
-    for root in (data_dir, table_path(data_dir, _TABLE)):
-        if files.holds(spark, root, "grass_region=*"):
-            return SnapshotStore.open(spark, root)
-    return None
-
-
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+        folders = replace(self, schema=None).open_folders([(region, day)])
+        if not folders:
+            raise FileNotFoundError(f"no snapshot in {self.folder(region, day)}")
+        rows = self.read(folders)
+        require_columns(rows.columns, required, self.folder(region, day))
+        return rows
+
+    def _newest_layout(self) -> Layout:
+        if self.schema is not None:
+            return day_folders.layout_of(self.schema)
+        for place in self.stored_days():
+            for folder in self.open_folders([place]):
+                if not folder.error:
+                    return folder.layout
+        raise FileNotFoundError(f"no readable snapshot folder under {self.root}")
+
+
+def find_store(spark: SparkSession, source: Source) -> SnapshotStore | None:
+    """The snapshot folders of ``source``, or None if it keeps the snapshots as a table."""
+    roots = [] if isinstance(source, CatalogTable) else [source, table_path(source, _TABLE)]
+    found = (root for root in roots if files.holds(spark, root, "grass_region=*"))
+    return next((SnapshotStore(spark, root) for root in found), None)
+
+
+def read_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """All regions and days."""
-    store = find_store(spark, data_dir)
-    return store.read_all() if store else read_table(spark, data_dir, _TABLE)
-
-
-def read_window(spark: SparkSession, data_dir: str, lookback: Lookback, region: str) -> DataFrame:
-    return read_days(spark, data_dir, lookback.days, region)
-
+    store = find_store(spark, source)
+    return store.read_all() if store else _whole_table(spark, source)
 
-def read_days(spark: SparkSession, data_dir: str, days: Sequence[date], region: str) -> DataFrame:
-    """A region's ``days`` in one scan, without listing or reading the folders of any others."""
-    store = find_store(spark, data_dir)
-    return store.read_days(region, days) if store else _table_days(spark, data_dir, days, region)
 
+def read_window(spark: SparkSession, source: Source, lookback: Lookback, region: str) -> DataFrame:
+    return read_days(spark, source, lookback.days, region)
 
-def read_day_folders(
-    spark: SparkSession, data_dir: str, days: Sequence[date], region: str, columns: Collection[str]
-) -> DataFrame:
-    """Like ``read_days``, for jobs that come back to single days and need only some ``columns``.
-
-    From a plain table those days and columns are first written as folders, without a shuffle, so
-    that the table is scanned only once.
-    """
-    store = find_store(spark, data_dir)
-    if store is None:
-        rows = _table_days(spark, data_dir, days, region)
-        rows = rows.drop(*set(rows.columns).difference(columns, PARTITION_COLUMNS))
-        store = SnapshotStore(spark, new_workspace(spark, "snapshots"), rows.schema)
-        rows.write.partitionBy(*PARTITION_COLUMNS).parquet(store.root)
-    return store.read_days(region, days)
 
-
-def _table_days(spark: SparkSession, data_dir: str, days: Sequence[date], region: str) -> DataFrame:
+def read_days(spark: SparkSession, source: Source, days: Sequence[date], region: str) -> DataFrame:
+    """A region's ``days``, without listing or reading the folders of any others."""
+    if store := find_store(spark, source):
+        return store.read(store.open_folders((region, day) for day in days))
     wanted = (F.col("grass_region") == region) & F.col("grass_date").isin(list(days))
-    return read_table(spark, data_dir, _TABLE).where(wanted)
+    return _whole_table(spark, source).where(wanted)
 
 
-def _newest_day(spark: SparkSession, region_folder: str) -> str | None:
-    for name in reversed(files.list_names(spark, region_folder, "grass_date=*")):
-        if files.holds(spark, f"{region_folder}/{name}", _DATA_FILES):
-            return f"{region_folder}/{name}"
-    return None
+def read_period(
+    spark: SparkSession, source: Source, first: date, last: date, region: str | None = None
+) -> DataFrame:
+    """All days from ``first`` to ``last`` that exist, in one region or in all."""
+    if store := find_store(spark, source):
+        places = [place for place in store.stored_days(region) if first <= place[1] <= last]
+        return store.read(store.open_folders(places))
+    rows = _whole_table(spark, source).where(F.col("grass_date").between(str(first), str(last)))
+    return rows if region is None else rows.where(F.col("grass_region") == region)
+
+
+def _whole_table(spark: SparkSession, source: Source) -> DataFrame:
+    if isinstance(source, CatalogTable):
+        return source.read(spark)
+    return read_table(spark, source, _TABLE)

@@ -28,6 +28,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def detached(rows: DataFrame) -> DataFrame:
+    """A result of a few rows, computed now so that it no longer depends on what it was made of."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def distinct_values(rows: DataFrame, name: str) -> list:
     """The sorted values of a column that has few however many rows there are, such as a day."""
     return sorted(value for (value,) in rows.select(name).distinct().collect())

@@ -4,9 +4,10 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,17 @@ class Scratch:
         return _stage(self._outer, rows, partition_by)
 
 
+def leaves_no_scratch[Job: Callable](job: Job) -> Job:
+    """Run a job of ``(spark, ...)`` in a ``Scratch`` block. Its result must not depend on that."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options):
+        with Scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 

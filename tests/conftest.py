@@ -1,8 +1,10 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from buyerlens.sources import workspace
 from tests.odd_tables import odd_tables, write_tables
 
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -20,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -31,19 +34,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -76,6 +85,31 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """Lists the staged tables and checkpoints that the test has left so far."""
+    root = Path(workspace.shared_folder(spark).removeprefix("file:"))
+
+    def present() -> set[Path]:
+        return {*root.glob("stage-*"), *root.glob("rdd-*/part-*"), *root.glob("*/rdd-*/part-*")}
+
+    before = present()
+    return lambda: present() - before
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """Every DataFrame that is staged during the test."""
+    frames, write = [], workspace._stage
+
+    def recording(owner, rows, partition_by):
+        frames.append(rows)
+        return write(owner, rows, partition_by)
+
+    monkeypatch.setattr(workspace, "_stage", recording)
+    return frames
+
+
 @pytest.fixture
 def many_partitions(settings):
     """Make small inputs behave like large ones: no merging of partitions, no free broadcasts."""

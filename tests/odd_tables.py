@@ -39,7 +39,8 @@ SCHEMAS = {
     | dict(probability=DOUBLE, scored_at=MOMENT),
     "run_requests": dict(request_id=LONG, starting_day=TEXT, production_list=pa.list_(TEXT))
     | dict(rolling_days=INT, np_ratio=DOUBLE),
-    "saved_models": dict(model_id=LONG, category=TEXT, model_day=DAY, saved_at=MOMENT),
+    "saved_models": dict(model_id=LONG, category=TEXT, model_day=DAY, saved_at=MOMENT)
+    | dict(model_params=pa.struct(dict(max_depth=INT, max_iter=INT))),
     "model_nodes": dict(model_id=LONG, tree_no=INT, node_no=INT, tree_weight=DOUBLE, feature=TEXT)
     | dict(threshold=DOUBLE, left_values=pa.list_(TEXT), left_no=INT, right_no=INT)
     | dict(prediction=DOUBLE, gain=DOUBLE, n_rows=LONG),

@@ -13,8 +13,9 @@ from buyerlens.sources.models import model_folder
 from buyerlens.sources.snapshots import SnapshotStore, read_days, read_snapshots
 from buyerlens.sources.tables import small_table
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.sources.workspace import new_workspace, shared_folder
+from buyerlens.sources.workspace import Scratch, checkpoint, new_workspace, shared_folder, stage
 from buyerlens.statements import sql_statements
+from buyerlens.threads import side_by_side
 from tests.odd_tables import october
 from tests.support import assert_same_rows, files_under, query, records
 
@@ -133,6 +134,24 @@ def test_names_from_data_get_distinct_model_folders_inside_the_output():
     assert {folder.parent.parent for folder in folders} == {Path("/out/models")}
 
 
+class TestScratch:
+    def test_only_what_a_block_made_goes_with_it(self, spark, new_scratch):
+        earlier = stage(spark.range(1))
+        with Scratch(spark) as outer:
+            with Scratch(spark) as inner:
+                made = side_by_side(spark, lambda save: save(spark.range(3)), [stage, checkpoint])
+                assert len(new_scratch()) > 2
+                passed_on = inner.keep(made[stage].union(made[checkpoint]))
+            assert len(new_scratch()) == 2
+            result = outer.keep(passed_on)
+        assert (earlier.count(), result.count(), len(new_scratch())) == (1, 6, 2)
+
+    def test_a_failure_releases_the_block_too(self, spark, new_scratch):
+        with pytest.raises(ZeroDivisionError), Scratch(spark):
+            stage(spark.range(1)).count() / 0
+        assert not new_scratch()
+
+
 class TestSharedFolder:
     def cluster_session(self, setting):
         """A made-up session that is not local."""

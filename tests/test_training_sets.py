@@ -83,9 +83,11 @@ class TestDeduplicatedSets:
 
         changed = dict(features=["gender"], sampling=Sampling(0.5, test_share=0), output=output)
         rows = build_training_sets(spark, odd_dir, categories=["toys", "category1"], **changed)
-        kept = records(rows.where("split != 'dropped'").drop("fraction"))
+        window = read_window(spark, odd_dir, Lookback(), "TW")
+        expected = records(split_window(window, ["category1"], ["gender"], changed["sampling"]))
         written = stored(tmp_path / "sets/starting_day=2020-10-31")
-        assert_same_rows(only(written, *kept[0]), kept)
+        assert_same_rows(only(written, *rows.columns), expected)
+        assert_same_rows(records(rows), expected)
         assert other_day and files_under(tmp_path / "sets/starting_day=2020-10-24") == other_day
 
         reports = grouped(stored(tmp_path / "window_reports/starting_day=2020-10-31"), "category")
