@@ -6,42 +6,58 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import (
+    Bucketizer,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexerModel,
+    VectorAssembler,
+)
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.values import filled_number, quoted
 from buyerlens.operators.examples import text_and_numeric
 from buyerlens.operators.features import value_counts
 from buyerlens.operators.ranking import exact_quantiles
-from buyerlens.settings import UNKNOWN
-from buyerlens.sources.workspace import checkpoint
+from buyerlens.settings import UNKNOWN, Boosting
+from buyerlens.sources.workspace import Scratch, checkpoint
 
-_FILLED, _BIN = "__filled", "__bin"
+# Every task carries the vocabulary, and every cell takes four bytes per word during a fit.
+MAX_WORDS, MAX_VOCABULARY_BYTES = 20_000, 16 << 20
+
+_FILLED, _BIN, _SLOTS = "__filled", "__bin", "__slots"
+
+# MLlib names a slot after its word and refuses an empty name, so every word gets this in front.
+_WORD_MARK = "="
 
 
 @dataclass(frozen=True)
 class FeatureBins:
-    """Per text feature its frequent ``words``, and per numeric feature the ``bounds`` of its bins.
+    """Per text feature its ``words``, and per numeric feature the ``bounds`` of its bins.
 
-    A word's bin is its position; all rarer and unseen words share one more. A number, with null and
-    NaN as 0, is in bin ``i`` from ``bounds[i]`` up to but not including the next bound.
+    Every word has a one-hot slot of its own; any other text leaves all slots at 0. A number, with
+    null and NaN as 0, is in bin ``i`` from ``bounds[i]`` up to but not including the next bound.
     """
 
     words: dict[str, list[str]]
     bounds: dict[str, list[float]]
 
     @classmethod
-    def learn(cls, train: DataFrame, features: Sequence[str], max_bins: int) -> "FeatureBins":
-        """Bins from one scan. Quantiles are exact, so the layout of the rows cannot change them."""
+    def learn(cls, train: DataFrame, features: Sequence[str], boosting: Boosting) -> "FeatureBins":
+        """Bins from one scan. Quantiles are exact, so the layout of the rows cannot change them.
+
+        A word with fewer rows than a node needs gets no slot, since no tree could split on it.
+        """
         texts, numbers = text_and_numeric(train, features)
         if not texts + numbers:
             raise ValueError("at least one feature is needed")
         filled = train.withColumns({name: filled_number(name) for name in numbers})
-        counts = checkpoint(value_counts(filled, [*texts, *numbers]))
-        words = dict(_frequent_words(counts, max_bins - 1).collect())
-        numeric_counts = counts.where(F.col("value").isNotNull())
-        edges = dict(exact_quantiles(numeric_counts, ["feature"], max_bins).collect())
+        with Scratch(train.sparkSession):
+            counts = checkpoint(value_counts(filled, [*texts, *numbers]))
+            words = _splittable_words(counts, boosting.min_instances)
+            numeric_counts = counts.where(F.col("value").isNotNull())
+            edges = dict(exact_quantiles(numeric_counts, ["feature"], boosting.max_bins).collect())
         return cls(
             {name: words.get(name, [UNKNOWN]) for name in texts},
             {name: _bounds(edges.get(name, [])) for name in numbers},
@@ -53,35 +69,42 @@ class FeatureBins:
         words, bounds = {}, {}
         for stage in model.stages:
             if isinstance(stage, StringIndexerModel):
-                words = _by_feature(stage.getOutputCols(), stage.labelsArray)
+                plain = [label.removeprefix(_WORD_MARK) for label in stage.labels]
+                words |= _by_feature([stage.getOutputCol()], [plain])
             elif isinstance(stage, Bucketizer):
                 bounds = _by_feature(stage.getOutputCols(), stage.getSplitsArray())
         return cls(words, bounds)
 
     @property
     def features(self) -> list[str]:
-        """The features in the order of the model's input vector."""
         return [*self.words, *self.bounds]
 
+    @property
+    def slots(self) -> list[tuple[str, str | None]]:
+        """For each entry of the model's input vector, its feature and, for text, its word."""
+        one_hot = [(name, word) for name, words in self.words.items() for word in words]
+        return one_hot + [(name, None) for name in self.bounds]
+
     def stages(self) -> list[Transformer]:
         """Built-in stages that add one bin column per feature, so any Spark can load a model."""
-        fills = {name: f"coalesce({quoted(name)}, '{UNKNOWN}')" for name in self.words}
+        text_fill = f"concat('{_WORD_MARK}', coalesce({{}}, '{UNKNOWN}'))"
+        fills = {name: text_fill.format(quoted(name)) for name in self.words}
         fills |= {name: f"coalesce(nanvl(double({quoted(name)}), 0D), 0D)" for name in self.bounds}
         added = ", ".join(f"{fill} AS {quoted(name + _FILLED)}" for name, fill in fills.items())
         stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")]
-        if self.words:
-            indexer = StringIndexerModel.from_arrays_of_labels(
-                list(self.words.values()), handleInvalid="keep", **_wiring(self.words)
-            )
-            stages.append(indexer)
+        for name, words in self.words.items():
+            labels, columns = [_WORD_MARK + word for word in words], (name + _FILLED, name + _BIN)
+            stages.append(StringIndexerModel.from_labels(labels, *columns, handleInvalid="keep"))
         if self.bounds:
             stages.append(Bucketizer(splitsArray=[*self.bounds.values()], **_wiring(self.bounds)))
         return stages
 
-    def assembler(self) -> VectorAssembler:
-        """The stage that packs the bin columns into the vector ``features``."""
-        bin_columns = [name + _BIN for name in self.features]
-        return VectorAssembler(inputCols=bin_columns, outputCol="features")
+    def vector_stages(self, binned: DataFrame) -> list[Transformer]:
+        """The stages that turn the bin columns into the vector ``features``; they read no rows."""
+        wiring = _wiring(self.words, _BIN, _SLOTS)
+        inputs = wiring["outputCols"] + [name + _BIN for name in self.bounds]
+        one_hot = [OneHotEncoder(dropLast=True, **wiring).fit(binned)] if self.words else []
+        return [*one_hot, VectorAssembler(inputCols=inputs, outputCol="features")]
 
     def mark_ordered(self, binned: DataFrame) -> DataFrame:
         """Bucketizer marks its output as categories, which would make trees ignore the order."""
@@ -90,16 +113,27 @@ class FeatureBins:
         return binned
 
 
-def _frequent_words(counts: DataFrame, limit: int) -> DataFrame:
-    """Per text feature its ``limit`` most frequent words; each task sends only its own best."""
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("n_rows"), "text")
-    return (
-        counts.where(F.col("text").isNotNull())
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= limit)
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_list("text")))
-    )
+def bin_columns(binned: DataFrame) -> list[str]:
+    return [name for name in binned.columns if name.endswith(_BIN)]
+
+
+def split_at_bins(model: PipelineModel) -> tuple[PipelineModel, PipelineModel]:
+    """The part of a model that assigns the bins, and the part that needs nothing but them."""
+    kinds = SQLTransformer, StringIndexerModel, Bucketizer
+    n_binners = sum(isinstance(stage, kinds) for stage in model.stages)
+    return PipelineModel(model.stages[:n_binners]), PipelineModel(model.stages[n_binners:])
+
+
+def _splittable_words(counts: DataFrame, min_rows: int) -> dict[str, list[str]]:
+    """Per text feature all words with enough rows; a vocabulary beyond the bounds is refused."""
+    words = counts.where(F.col("text").isNotNull() & (F.col("n_rows") >= min_rows))
+    n_words, n_bytes = words.agg(F.count("*"), F.sum(F.octet_length("text"))).collect()[0]
+    if n_words > MAX_WORDS or (n_bytes or 0) > MAX_VOCABULARY_BYTES:
+        raise ValueError(
+            f"the text features have {n_words} values ({n_bytes} bytes) with at least {min_rows} "
+            "rows each, too many to encode; raise min_instances or leave a feature out"
+        )
+    return dict(words.groupBy("feature").agg(F.sort_array(F.collect_list("text"))).collect())
 
 
 def _bounds(edges: Sequence[float]) -> list[float]:
@@ -111,10 +145,10 @@ def _bounds(edges: Sequence[float]) -> list[float]:
     return sorted({-math.inf, -sys.float_info.max, *above_edges, math.inf})
 
 
-def _wiring(features: Iterable[str]) -> dict[str, list[str]]:
+def _wiring(features: Iterable[str], source: str = _FILLED, target: str = _BIN) -> dict:
     return {
-        "inputCols": [name + _FILLED for name in features],
-        "outputCols": [name + _BIN for name in features],
+        "inputCols": [name + source for name in features],
+        "outputCols": [name + target for name in features],
     }
 
 

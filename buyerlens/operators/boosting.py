@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 from buyerlens.functions.labels import class_counts
 from buyerlens.functions.logistic import margin_probability
 from buyerlens.functions.values import quoted
-from buyerlens.operators.binning import FeatureBins
+from buyerlens.operators.binning import FeatureBins, bin_columns, split_at_bins
 from buyerlens.operators.layout import task_slots
 from buyerlens.operators.metrics import CLASSES, curve_areas, curve_of_steps, if_both_classes
 from buyerlens.settings import DECISION_THRESHOLD, Boosting
-from buyerlens.sources.workspace import checkpoint
+from buyerlens.sources.workspace import Scratch, checkpoint
 
 AGGREGATION_MEMORY_MB = 2048
 
 # A task with fewer cells than this spends more time being scheduled than counting.
 _MIN_CELLS_PER_TASK = 8_000
-_MAX_CELLS_PER_TASK = 2_000_000
+
+# A task keeps one integer per cell and slot of the input vector in memory.
+_MAX_SLOTS_PER_TASK = 20_000_000
 
 # Keeping each cell's node between levels costs extra jobs, which pays off only for large tasks.
 _CELLS_PER_TASK_FOR_NODE_CACHE = 500_000
@@ -53,36 +55,36 @@ class BinnedExamples:
 def bin_examples(
     train: DataFrame,
     features: Sequence[str],
-    max_bins: int = Boosting.max_bins,
+    boosting: Boosting = Boosting(),
     validation: DataFrame | None = None,
 ) -> BinnedExamples:
     """Learn the bins on ``train`` alone and merge the examples into cells.
 
-    The result can be shared by several fits. With ``validation`` they stop early.
+    Fits whose nodes are no smaller can share the result. With ``validation`` they stop early.
     """
-    bins = FeatureBins.learn(train, features, max_bins)
-    binners, assembler = bins.stages(), bins.assembler()
+    bins = FeatureBins.learn(train, features, boosting)
+    binners = bins.stages()
     rows = train.select("label", *bins.features, F.lit(False).alias("held_out"))
     if validation is not None:
         rows = rows.unionByName(validation.withColumn("held_out", F.lit(True)).select(rows.columns))
 
-    keys = ["held_out", "label", *assembler.getInputCols()]
     binned = PipelineModel(binners).transform(rows)
+    keys, vectorisers = ["held_out", "label", *bin_columns(binned)], bins.vector_stages(binned)
     cells = checkpoint(binned.groupBy(*keys).agg(F.count("*").alias("weight")))
     n_cells, n_train = cells.where("not held_out").agg(F.count("*"), F.sum("weight")).first()
     if not n_cells:
         raise NothingToTrain("there are no training rows")
-    if n_cells < max_bins:
+    if n_cells < boosting.max_bins:
         # MLlib insists on as many rows as a feature has categories; weightless copies add nothing.
         cells = cells.unionByName(cells.withColumn("weight", F.lit(0)))
 
     n_tasks = min(math.ceil(n_cells / _MIN_CELLS_PER_TASK), task_slots(train.sparkSession))
-    n_tasks = max(n_tasks, math.ceil(n_cells / _MAX_CELLS_PER_TASK))
+    n_tasks = max(n_tasks, math.ceil(n_cells * len(bins.slots) / _MAX_SLOTS_PER_TASK))
     in_order = bins.mark_ordered(cells).repartition(n_tasks, *keys).sortWithinPartitions(*keys)
-    vectors = assembler.transform(in_order).select("held_out", "label", "features", "weight")
+    vectors = PipelineModel(vectorisers).transform(in_order)
     return BinnedExamples(
-        encoder=[*binners, assembler],
-        cells=checkpoint(vectors),
+        encoder=[*binners, *vectorisers],
+        cells=checkpoint(vectors.select("held_out", "label", "features", "weight")),
         n_train=n_train,
         has_validation=validation is not None,
         cells_per_task=n_cells // n_tasks,
@@ -116,7 +118,8 @@ def fit_model(
     train: DataFrame, features: Sequence[str], boosting: Boosting = Boosting()
 ) -> PipelineModel:
     """Fit on rows with a ``label`` of 0 or 1. Missing and unseen values never drop a row."""
-    return fit_trees(bin_examples(train, features, boosting.max_bins), boosting)
+    with Scratch(train.sparkSession):
+        return fit_trees(bin_examples(train, features, boosting), boosting)
 
 
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -132,15 +135,12 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 def model_curve(model: PipelineModel, examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The model's exact curve on each group of examples, for which each cell is scored once."""
-    *binners, assembler, trees = model.stages
-    cells = (
-        PipelineModel(binners)
-        .transform(examples)
-        .groupBy(*keys, *assembler.getInputCols())
-        .agg(F.count("*").alias("n_rows"), *class_counts())
-    )
+    binner, scorer = split_at_bins(model)
+    binned = binner.transform(examples)
+    sizes = F.count("*").alias("n_rows"), *class_counts()
+    cells = binned.groupBy(*keys, *bin_columns(binned)).agg(*sizes)
     steps = (
-        score(PipelineModel([assembler, trees]), cells)
+        score(scorer, cells)
         .groupBy(*keys, F.col("probability").alias("score"))
         .agg(*[F.sum(name).alias(name) for name in ("n_rows", *CLASSES)])
     )

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.values import filled_text, finite, tagged_structs
 from buyerlens.operators.examples import fill_profiles, text_and_numeric
 from buyerlens.operators.layout import as_lookup
+from buyerlens.operators.ranking import ranks
 
 _SKETCH_ACCURACY = 5_000
 
@@ -67,10 +68,9 @@ class VectorEncoding:
         texts, numbers = text_and_numeric(rows, features)
         slots, widths, means = None, dict.fromkeys(texts, 0), {}
         if texts:
-            # A feature's values are as many as its entries in a single output vector.
-            slot = F.row_number().over(Window.partitionBy("feature").orderBy("text")) - 1
-            vocabulary = value_counts(rows, texts).select("feature", "text")
-            slots = as_lookup(vocabulary.withColumn("slot", slot))
+            vocabulary = ranks(value_counts(rows, texts), ["feature"], ["text"])
+            slot = (F.col("rank") - 1).cast("int").alias("slot")
+            slots = as_lookup(vocabulary.select("feature", "text", slot))
             widths |= dict(slots.groupBy("feature").count().collect())
         if numbers:
             averages = [F.zeroifnull(F.avg(finite(name) / _SUM_SCALE)) for name in numbers]

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.values import tagged_structs
@@ -14,16 +14,12 @@ from buyerlens.sources.tables import small_table
 def node_rows(trees: DataFrame, tree_weights: Sequence[float], bins: FeatureBins) -> DataFrame:
     """MLlib's saved ``trees`` as rows of the table ``model_nodes``, still without a ``model_id``.
 
-    A node row can only list the words that go left. Where MLlib sends all unlisted words left, the
-    children are therefore swapped and the other words are listed.
+    A node row can only list the words that go left. Where MLlib sends the rows without a word left,
+    the children are therefore swapped.
     """
-    test = F.col("split.leftCategoriesOrThreshold")
-    swapped = F.array_contains(test, F.array_size("words").cast("double")).eqNullSafe(True)
-
-    def goes_left(_word: Column, position: Column) -> Column:
-        return F.array_contains(test, position.cast("double")) != swapped
-
-    # One row per feature.
+    test, is_text = F.col("split.leftCategoriesOrThreshold"), F.isnotnull("word")
+    swapped = is_text & F.array_contains(test, 0.0)
+    # One row per slot, of which ``FeatureBins`` allows a bounded number.
     tested = F.broadcast(_bin_table(trees.sparkSession, bins))
     left, right = F.col("leftChild"), F.col("rightChild")
     return (
@@ -35,7 +31,7 @@ def node_rows(trees: DataFrame, tree_weights: Sequence[float], bins: FeatureBins
             F.get(F.lit(list(tree_weights)), "treeID").alias("tree_weight"),
             "feature",
             F.get("bin_tops", F.get(test, 0).cast("int")).alias("threshold"),
-            F.filter("words", goes_left).alias("left_values"),
+            F.when(is_text, F.array("word")).alias("left_values"),
             F.when(swapped, right).otherwise(left).alias("left_no"),
             F.when(swapped, left).otherwise(right).alias("right_no"),
             "prediction",
@@ -58,14 +54,11 @@ def gain_shares(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _bin_table(spark: SparkSession, bins: FeatureBins) -> DataFrame:
-    """Per position in the input vector: the feature, and its words or each bin's highest value."""
+    """Per position in the input vector: the feature, and its word or each bin's highest value."""
     tops = {
         name: [math.nextafter(bound, -math.inf) for bound in bounds[1:]]
         for name, bounds in bins.bounds.items()
     }
-    rows = [
-        (position, name, bins.words.get(name), tops.get(name))
-        for position, name in enumerate(bins.features)
-    ]
-    columns = "position int, feature string, words array<string>, bin_tops array<double>"
+    rows = [(place, name, word, tops.get(name)) for place, (name, word) in enumerate(bins.slots)]
+    columns = "position int, feature string, word string, bin_tops array<double>"
     return small_table(spark, rows, columns)

@@ -1,11 +1,14 @@
 """Fitting on weighted cells, scoring odd profiles, and exporting trees as node rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
 from buyerlens import Boosting
+from buyerlens.operators import binning
 from buyerlens.operators.binning import FeatureBins
 from buyerlens.operators.boosting import (
     NothingToTrain,
@@ -13,6 +16,7 @@ from buyerlens.operators.boosting import (
     fit_model,
     fit_trees,
     log_losses,
+    roc_area,
     score,
 )
 from buyerlens.operators.model_export import node_rows
@@ -20,9 +24,9 @@ from buyerlens.settings import FEATURES
 from buyerlens.sources import models
 from buyerlens.sources.snapshots import read_snapshots
 from tests.odd_tables import shoppers, write_tables
-from tests.support import column, margin_of, records, trees_of
+from tests.support import column, files_under, margin_of, records, trees_of
 
-# So few bins that rare words must share one.
+# Fewer bins than there are words.
 SMALL = Boosting(max_iter=4, max_depth=4, max_bins=5, min_instances=40)
 
 
@@ -52,13 +56,14 @@ def test_cells_give_the_model_that_mllib_fits_on_all_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"profile_snapshots": shoppers(range(20))})
     features = ["gender", "visits_30d", "spend_30d"]
     train = read_snapshots(spark, data_dir).selectExpr("label_category2 AS label", *features)
-    binned = bin_examples(train, features, SMALL.max_bins)
+    binned = bin_examples(train, features, SMALL)
     assert binned.n_train == 3000 and binned.cells.count() <= 2 * 3 * 5 * 5
 
-    bins = FeatureBins.learn(train, features, SMALL.max_bins)
+    bins = FeatureBins.learn(train, features, SMALL)
     every_row = bins.mark_ordered(PipelineModel(bins.stages()).transform(train))
     plain = GBTClassifier(maxIter=4, maxDepth=4, maxBins=5, minInstancesPerNode=40)
-    expected = PipelineModel([*binned.encoder, plain.fit(bins.assembler().transform(every_row))])
+    vectors = PipelineModel(bins.vector_stages(every_row)).transform(every_row)
+    expected = PipelineModel([*binned.encoder, plain.fit(vectors)])
     model = fit_trees(binned, SMALL)
     assert margins(model, train) == pytest.approx(margins(expected, train))
 
@@ -67,6 +72,23 @@ def test_cells_give_the_model_that_mllib_fits_on_all_rows(spark, tmp_path):
     assert log_losses(model, binned, held_out=False)[-1] == pytest.approx(log_loss)
 
 
+def test_a_model_tells_apart_more_words_than_it_has_bins(spark):
+    rows = spark.range(64_000).selectExpr("string(id % 64) AS gender", "int(id % 2) AS label")
+    model = fit_model(rows, ["gender"], Boosting(max_iter=8))
+    assert roc_area(model, rows) > 0.99
+    unseen = spark.createDataFrame([("new",), ("",), (None,)], "gender string")
+    assert len(set(margins(model, unseen))) == 1 and np.isfinite(margins(model, unseen)).all()
+
+
+def test_only_words_too_rare_for_a_node_lack_a_slot_and_too_many_are_refused(spark, monkeypatch):
+    rows = spark.createDataFrame([("",)] * 3 + [(None,)] * 3 + [("rare",)] * 2, "gender string")
+    bins = FeatureBins.learn(rows, ["gender"], Boosting(min_instances=3))
+    assert bins.slots == [("gender", ""), ("gender", "unknown")]
+    monkeypatch.setattr(binning, "MAX_WORDS", 2)
+    with pytest.raises(ValueError, match="3 values"):
+        FeatureBins.learn(rows, ["gender"], Boosting(min_instances=2))
+
+
 def test_the_layout_of_the_rows_does_not_change_the_model(odd_examples, odd_model):
     refitted = fit_model(odd_examples.repartition(5), FEATURES, SMALL)
     assert margins(refitted, odd_examples) == margins(odd_model, odd_examples)
@@ -92,6 +114,14 @@ def test_plain_mllib_loads_a_saved_model(spark, odd_examples, odd_model, folder)
     assert models.load_settings(spark, folder) == SMALL
 
 
+def test_an_earlier_model_stays_until_the_new_one_is_whole(spark, odd_model, folder, monkeypatch):
+    before = files_under(f"{folder}/..")
+    monkeypatch.setattr(models.files, "write_text", Mock(side_effect=OSError("made-up outage")))
+    with pytest.raises(OSError, match="outage"):
+        models.save_model(spark, odd_model, folder, SMALL)
+    assert files_under(f"{folder}/..") == before
+
+
 def test_a_model_without_its_marker_is_not_loaded(spark, odd_model, tmp_path):
     odd_model.save(f"{tmp_path}/model")
     with pytest.raises(FileNotFoundError, match="completely saved"):
