@@ -1,20 +1,12 @@
-"""Running independent pieces of a job side by side, without letting one stop the others."""
+"""Running one training task so that its failure does not stop the others."""
 
 import logging
 import time
-from collections.abc import Callable, Hashable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
-
 from buyerlens.operators.boosting import NothingToTrain
-from buyerlens.operators.layout import task_slots
-
-# A fit is a long chain of short jobs that leaves most cores idle, so several fits share them.
-MIN_THREADS, MAX_THREADS = 4, 16
 
 logger = logging.getLogger(__name__)
 
@@ -33,16 +25,6 @@ class Outcome:
         return self.status, self.error, self.duration_s
 
 
-def side_by_side[Key: Hashable, Result](
-    spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]
-) -> dict[Key, Result]:
-    """Call ``work`` for each key from a few threads that inherit the caller's job properties."""
-    n_threads = min(max(task_slots(spark), MIN_THREADS), MAX_THREADS)
-    with ThreadPoolExecutor(n_threads) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
-    return {key: task.result() for key, task in running.items()}
-
-
 def attempt_training(name: str, train: Callable[[str], Any]) -> Outcome:
     """Run ``train(name)``, and log and return a failure instead of raising it."""
     started = time.perf_counter()
@@ -52,7 +34,7 @@ def attempt_training(name: str, train: Callable[[str], Any]) -> Outcome:
         logger.warning("Skipping %s: %s", name, reason)
         return Outcome("skipped", str(reason), time.perf_counter() - started)
     except Exception as error:
-        logger.exception("Training %s failed", name)
+        logger.exception("The task for %s failed", name)
         return Outcome("failed", f"{type(error).__name__}: {error}", time.perf_counter() - started)
-    logger.info("Trained %s", name)
+    logger.info("Finished %s", name)
     return Outcome("trained", None, time.perf_counter() - started, result)

@@ -7,14 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators.windows import within
-from buyerlens.plans.tasks import attempt_training, side_by_side
 from buyerlens.plans.training.daily import train_categories
-from buyerlens.plans.training_sets.prepare import read_run_days
 from buyerlens.settings import LIGHT_BOOSTING, STARTING_DAY, TrainingRun, as_day
-from buyerlens.sources.ledger import Ledger, TaskRecord
+from buyerlens.sources.ledger import Ledger
 from buyerlens.sources.models import is_saved, model_folder
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
+from buyerlens.threads import side_by_side
 
 BACKFILL_DAYS = (date(2020, 9, 20), date(2020, 10, 24), STARTING_DAY)
 BACKFILL_RUN = TrainingRun(
@@ -34,7 +32,7 @@ def resume_category_training(
 
     The second start knows only what the first left in ``output``.
     """
-    output = output or new_workspace(spark, "backfill")
+    output = output_folder(spark, output, "backfill")
     first_days = [day for day in starting_days if as_day(day) <= as_day(stop_after)]
     backfill_models(spark, data_dir, first_days, run, output)
     return backfill_models(spark, data_dir, starting_days, run, output).select(
@@ -67,20 +65,8 @@ def backfill_models(
         if categories := [name for name in run.categories if (day, name) not in finished]:
             pending[day] = replace(run.starting_on(day), categories=categories)
 
-    needed = sorted({day for one in pending.values() for day in one.lookback.days})
-    snapshots = read_run_days(spark, data_dir, run, needed)
-
     def train_day(day: date) -> None:
-        _train_window(snapshots.where(within(pending[day].lookback)), pending[day], output, ledger)
+        train_categories(spark, data_dir, pending[day], output, ledger)
 
     side_by_side(spark, train_day, pending)
     return ledger.tasks().where(requested)
-
-
-def _train_window(window: DataFrame, run: TrainingRun, output: str, ledger: Ledger) -> None:
-    """A window that cannot be prepared, say for a broken file, fails only its own tasks."""
-    name = f"the window ending {run.day}"
-    outcome = attempt_training(name, lambda _: train_categories(window, run, output, ledger))
-    if outcome.status == "failed":
-        for category in run.categories:
-            ledger.record(TaskRecord(run.day, category, *outcome.ending))

@@ -9,14 +9,14 @@ It writes these under its output folder:
 ``class_ratios``
     Each category's ratio on the starting day, and how long computing the ratios took.
 ``window_reports``
-    Missing days, unusable labels, the window's class ratio, the fraction and the split sizes.
+    Missing and skipped days, unusable labels, the class ratio, the fraction and the split sizes.
 ``ledger``
     Each task's status, error and duration.
 """
 
 import logging
-import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -24,15 +24,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.labels import label_name
-from buyerlens.operators.balance import daily_class_ratios
 from buyerlens.operators.boosting import NothingToTrain, fit_model, model_curve
+from buyerlens.operators.metrics import CLASSES
 from buyerlens.operators.splitting import as_sets
 from buyerlens.plans.evaluation.areas import summarize_runs
 from buyerlens.plans.evaluation.predictions import RUN, RUN_SPLIT
-from buyerlens.plans.tasks import attempt_training, side_by_side
-from buyerlens.plans.training_sets.prepare import PreparedSets, prepare_sets, read_run_days
+from buyerlens.plans.tasks import Outcome, attempt_training
+from buyerlens.plans.training_sets.prepare import PreparedSets, prepare_sets
 from buyerlens.settings import (
     CATEGORIES,
+    DATABASE,
     FEATURES,
     REGION,
     SPLITS,
@@ -44,10 +45,13 @@ from buyerlens.settings import (
     Sampling,
     TrainingRun,
 )
+from buyerlens.sources.catalog import snapshot_source
 from buyerlens.sources.ledger import Ledger, TaskRecord
 from buyerlens.sources.models import model_folder, save_model
+from buyerlens.sources.snapshots import Source
 from buyerlens.sources.tables import replace_partitions, small_table
-from buyerlens.sources.workspace import checkpoint, new_workspace
+from buyerlens.sources.workspace import Scratch, checkpoint, leaves_no_scratch, output_folder
+from buyerlens.threads import side_by_side
 
 _RESULT = (
     "category string, split string, positives long, negatives long, n_rows long, "
@@ -57,6 +61,26 @@ _RESULT = (
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CategoryResult:
+    """How a category ended, with the summary rows of its model, and its window's ``report``."""
+
+    outcome: Outcome
+    report: Row | None = None
+
+    @property
+    def has_model(self) -> bool:
+        return bool(self.outcome.result)
+
+    def count(self, name: str) -> int:
+        return self.report[name] if self.report else 0
+
+    def areas(self, split: str) -> tuple[float | None, float | None]:
+        """The ROC and precision-recall areas on a split; null without a model or rows."""
+        own = (row for row in self.outcome.result or [] if row.split == split)
+        return next(((row.roc_auc, row.pr_auc) for row in own), (None, None))
+
+
 def train_category_models(
     spark: SparkSession,
     data_dir: str,
@@ -69,11 +93,16 @@ def train_category_models(
     boosting: Boosting = Boosting(),
     method: Method = Method.DEDUPLICATED,
     region: str = REGION,
+    database: str = DATABASE,
+    table: str | None = None,
 ) -> DataFrame:
-    """Train, save and evaluate each category's model on the window that ends on a day."""
+    """Train, save and evaluate each category's model on the window that ends on a day.
+
+    With a ``table`` name the snapshots come from the catalog instead of ``data_dir``.
+    """
     lookback = Lookback(starting_day, length)
     run = TrainingRun(lookback, categories, features, sampling, boosting, method, region)
-    return run_training(spark, data_dir, run, output)
+    return run_training(spark, snapshot_source(data_dir, database, table), run, output)
 
 
 def train_strided_models(
@@ -93,31 +122,42 @@ def train_strided_models(
 
 
 def run_training(
-    spark: SparkSession, data_dir: str, run: TrainingRun, output: str | None = None
+    spark: SparkSession, source: Source, run: TrainingRun, output: str | None = None
 ) -> DataFrame:
     """Run the job, and return per category and split the class counts, its size and its areas."""
-    output = output or new_workspace(spark, "training")
-    window = read_run_days(spark, data_dir, run, run.lookback.days)
-    _report_class_ratios(window, run, output)
-    return train_categories(window, run, output, Ledger(spark, f"{output}/ledger"))
-
-
-def train_categories(window: DataFrame, run: TrainingRun, output: str, ledger: Ledger) -> DataFrame:
-    """Prepare all categories together, then train them side by side and record each one's end."""
-    spark, sets = window.sparkSession, prepare_sets(window, run, output)
-
-    def task(category: str) -> list[tuple]:
-        report = sets.reports[category]
-        outcome = attempt_training(category, lambda name: _train(sets, name, run, output))
-        areas = dict.fromkeys(SPLITS, (None, None))
-        areas |= {row.split: (row.roc_auc, row.pr_auc) for row in outcome.result or []}
-        figures = report.n_examples, areas["test"][0]
-        ledger.record(TaskRecord(run.day, category, *outcome.ending, *figures))
-        classes = report.positives, report.negatives
-        return [(category, split, *classes, report[split], *areas[split]) for split in SPLITS]
-
-    results = side_by_side(spark, task, run.categories)
-    return small_table(spark, [row for rows in results.values() for row in rows], _RESULT)
+    output = output_folder(spark, output, "training")
+    results = train_categories(spark, source, run, output, Ledger(spark, f"{output}/ledger"))
+    rows = [
+        (category, split, *map(result.count, (*CLASSES, split)), *result.areas(split))
+        for category, result in results.items()
+        for split in SPLITS
+    ]
+    return small_table(spark, rows, _RESULT)
+
+
+@leaves_no_scratch
+def train_categories(
+    spark: SparkSession, source: Source, run: TrainingRun, output: str, ledger: Ledger
+) -> dict[str, CategoryResult]:
+    """Prepare all categories together, then train them side by side and record each one's end.
+
+    If the preparation fails, that is the end of every category.
+    """
+    name = f"the window ending {run.day}"
+    preparation = attempt_training(name, lambda _: _prepare(spark, source, run, output))
+    sets = preparation.result
+
+    def task(category: str) -> CategoryResult:
+        result = CategoryResult(preparation)
+        if sets is not None:
+            with Scratch(spark):
+                outcome = attempt_training(category, lambda _: _train(sets, category, run, output))
+            result = CategoryResult(outcome, sets.reports[category])
+        figures = result.count("n_examples"), result.areas("test")[0]
+        ledger.record(TaskRecord(run.day, category, *result.outcome.ending, *figures))
+        return result
+
+    return side_by_side(spark, task, run.categories)
 
 
 def save_with_summary(
@@ -139,15 +179,15 @@ def _train(sets: PreparedSets, category: str, run: TrainingRun, output: str) ->
         raise ValueError(f"the snapshots have no column {label_name(category)}")
     if not (report.positives and report.negatives):
         raise NothingToTrain(f"{report.positives} positives and {report.negatives} negatives")
+    if not 0 < report.train_positives < report.train:
+        logger.warning("The train split of %s lacks a class, so there is no model", category)
+        return []
     model = fit_model(as_sets(examples).train, run.features, run.boosting)
     return save_with_summary(model, examples, category, run, output)
 
 
-def _report_class_ratios(window: DataFrame, run: TrainingRun, output: str) -> None:
-    started = time.perf_counter()
-    newest = window.where(F.col("grass_date") == run.day)
-    ratios = checkpoint(daily_class_ratios(newest, [run.day], run.categories))
-    seconds = time.perf_counter() - started
-    logger.info("Class ratios took %.1f s: %s", seconds, [row.asDict() for row in ratios.collect()])
-    timed = ratios.withColumn("duration_s", F.lit(seconds))
-    replace_partitions(timed, f"{output}/class_ratios", ["starting_day", "category"])
+def _prepare(spark: SparkSession, source: Source, run: TrainingRun, output: str) -> PreparedSets:
+    sets = prepare_sets(spark, source, run, output)
+    logger.info("Class ratios: %s", [row.asDict() for row in sets.class_ratios.collect()])
+    replace_partitions(sets.class_ratios, f"{output}/class_ratios", ["starting_day", "category"])
+    return sets

@@ -14,12 +14,14 @@ from buyerlens.operators.boosting import model_curve, roc_area, score
 from buyerlens.operators.examples import distinct_examples, labeled_examples
 from buyerlens.operators.splitting import as_sets, draw_split
 from buyerlens.operators.unions import union_sources
-from buyerlens.plans.tasks import side_by_side
-from buyerlens.plans.training.single import fit_if_possible, read_splits
+from buyerlens.plans.training.single import fit_if_possible, read_splits, stage_splits
+from buyerlens.plans.training_sets.prepare import window_request
 from buyerlens.settings import LIGHT_BOOSTING, STARTING_DAY, TRAIN_ONLY, Method, TrainingRun, as_day
 from buyerlens.sources.snapshots import read_days, read_window
-from buyerlens.sources.tables import small_table
-from buyerlens.sources.workspace import stage
+from buyerlens.sources.sound_days import SoundDays, with_sound_days
+from buyerlens.sources.tables import detached, small_table
+from buyerlens.sources.workspace import leaves_no_scratch, stage
+from buyerlens.threads import side_by_side
 
 SWEEP_RUN = TrainingRun(categories=["category1"], boosting=LIGHT_BOOSTING)
 BACKTEST_RUN = TrainingRun(categories=["category2"], sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING)
@@ -31,6 +33,7 @@ _SWEEP = (
 _METHODS = "method string, train_rows long, test_roc_auc double, next_day_roc_auc double"
 
 
+@leaves_no_scratch
 def np_ratio_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -51,6 +54,7 @@ def np_ratio_sweep(
     return small_table(spark, side_by_side(spark, trial, np_ratios).values(), _SWEEP)
 
 
+@leaves_no_scratch
 def compare_example_methods(
     spark: SparkSession,
     data_dir: str,
@@ -65,8 +69,16 @@ def compare_example_methods(
     next_day = read_days(spark, data_dir, [run.lookback.next_day], run.region)
     judged = stage(labeled_examples(next_day, [run.category], run.features))
 
+    def split_by_all(window: SoundDays) -> dict[Method, DataFrame]:
+        runs = {method: replace(run, method=method) for method in methods}
+        return side_by_side(spark, lambda method: stage_splits(window, runs[method]), methods)
+
+    # This method needs the most of a window, so one read of it serves all.
+    request = window_request(replace(run, method=Method.EVERY_ROW))
+    examples = with_sound_days(spark, data_dir, request, split_by_all)
+
     def trial(method: Method) -> tuple:
-        train, _, test = as_sets(read_splits(spark, data_dir, replace(run, method=method)))
+        train, _, test = as_sets(examples[method])
         model = fit_if_possible(train, run)
         areas = [roc_area(model, examples) if model else None for examples in (test, judged)]
         return str(method), train.count(), *areas
@@ -74,6 +86,7 @@ def compare_example_methods(
     return small_table(spark, side_by_side(spark, trial, methods).values(), _METHODS)
 
 
+@leaves_no_scratch
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -99,7 +112,7 @@ def walk_forward_backtest(
     slots = [(day, ahead) for day in days for ahead in days_ahead]
     can_judge = F.col("has_model") & has_both_classes()
     judged = [F.when(can_judge, F.col(name)).alias(name) for name in ("roc_auc", "pr_auc")]
-    return (
+    return detached(
         small_table(spark, slots, "starting_day date, days_ahead int")
         .join(areas, keys, "left")
         .fillna(0, list(metrics.CLASSES))

@@ -1,25 +1,29 @@
 """Jobs that fit a model and put it to work on the day after its window."""
 
-from collections.abc import Mapping
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import class_counts, label_of
+from buyerlens.functions.labels import class_counts, label_of, with_all_labels
 from buyerlens.operators.boosting import NothingToTrain, fit_model, score
 from buyerlens.operators.examples import category_rows, distinct_examples, feature_names
 from buyerlens.operators.layout import as_lookup
 from buyerlens.operators.splitting import as_sets, balancing_fractions, split_examples
-from buyerlens.operators.unions import union_sources
 from buyerlens.operators.windows import within
-from buyerlens.plans.tasks import attempt_training, side_by_side
+from buyerlens.plans.tasks import attempt_training
 from buyerlens.plans.training.single import fit_if_possible, read_splits
 from buyerlens.settings import LIGHT_BOOSTING, TRAIN_ONLY, TrainingRun
+from buyerlens.sources.files import partition_folder
 from buyerlens.sources.models import load_model, model_folder, save_model
-from buyerlens.sources.snapshots import read_days, read_snapshots
-from buyerlens.sources.tables import replace_partitions, small_table
-from buyerlens.sources.workspace import new_workspace, stage
+from buyerlens.sources.snapshots import read_days, read_period
+from buyerlens.sources.tables import (
+    read_partitioned,
+    replace_partitions,
+    replace_table,
+    small_table,
+)
+from buyerlens.sources.workspace import Scratch, leaves_no_scratch, output_folder, stage
+from buyerlens.threads import side_by_side
 
 REGION_RUN = TrainingRun(categories=["category2"], sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING)
 
@@ -39,14 +43,16 @@ def fit_save_reload_score(
 
     The job fails if the copy scores any profile differently. Without training rows scores are null.
     """
-    folder = model_folder(output or new_workspace(spark, "training"), run.category, run.day)
-    fitted, loaded = fit_if_possible(as_sets(read_splits(spark, data_dir, run)).train, run), None
+    folder = model_folder(output_folder(spark, output, "training"), run.category, run.day)
+    with Scratch(spark):
+        train = as_sets(read_splits(spark, data_dir, run)).train
+        fitted, loaded = fit_if_possible(train, run), None
     if fitted is not None:
         save_model(spark, fitted, folder, run.boosting)
         loaded = load_model(spark, folder)
 
     next_day = read_days(spark, data_dir, [run.lookback.next_day], run.region)
-    profiles = category_rows(next_day, run.category, run.features)
+    profiles = category_rows(with_all_labels(next_day, run.categories), run.category, run.features)
     expected = score(fitted, profiles).select(*profiles.columns, F.col("margin").alias("expected"))
     scores = stage(score(loaded, expected).drop(*feature_names(run.features)))
     if n_differing := scores.where(F.col("margin") != F.col("expected")).count():
@@ -54,25 +60,33 @@ def fit_save_reload_score(
     return scores.select("user_id", "label", "probability", "prediction")
 
 
+@leaves_no_scratch
 def train_region_models(
     spark: SparkSession, data_dir: str, run: TrainingRun = REGION_RUN, output: str | None = None
 ) -> DataFrame:
     """Train one model per market, and score each market's next day with its own model.
 
-    Models go to ``models/<region>/<category>/<day>/model``, and how each region ended to
-    ``region_outcomes``. Every fit is a distributed job, so a market may be of any size.
+    Models go to ``models/<region>/<category>/<day>/model``, scores to ``region_scores``, and how
+    each region ended to ``region_outcomes``. Every fit is a distributed job, so a market may be of
+    any size.
     """
-    output = output or new_workspace(spark, "region-training")
-    snapshots, by = read_snapshots(spark, data_dir), ["grass_region"]
+    output = output_folder(spark, output, "region-training")
+    of_category = partition_folder("category", run.category)
+    scores_root = f"{output}/region_scores/{of_category}/model_day={run.day}"
+    by, next_day = ["grass_region"], run.lookback.next_day
+    snapshots = read_period(spark, data_dir, run.lookback.first_day, next_day)
     window = snapshots.where(within(run.lookback))
     examples = stage(distinct_examples(window, [run.category], run.features, by), *by)
     fractions = as_lookup(balancing_fractions(examples, by, run.sampling.np_ratio))
     train = as_sets(split_examples(examples, fractions, run.sampling)).train
 
-    next_day = snapshots.where(F.col("grass_date") == run.lookback.next_day)
+    shown = [*by, "user_id", label_of(snapshots, run.category).alias("label")]
+    profiles = snapshots.where(F.col("grass_date") == next_day)
+    profiles = stage(profiles.select(*shown, *feature_names(run.features)), *by)
     # Regions that appear only on the next day are listed too, without examples.
-    listed = examples.unionByName(next_day.select(*by), allowMissingColumns=True)
+    listed = examples.unionByName(profiles.select(*by), allowMissingColumns=True)
     counts = {row.grass_region: row for row in listed.groupBy(*by).agg(*class_counts()).collect()}
+    folders = {region: f"{scores_root}/{partition_folder(*by, region)}" for region in counts}
 
     def train_region(region: str) -> PipelineModel:
         positives, negatives = counts[region].positives, counts[region].negatives
@@ -82,20 +96,20 @@ def train_region_models(
         save_model(spark, model, model_folder(output, region, run.category, run.day), run.boosting)
         return model
 
-    outcomes = side_by_side(spark, lambda region: attempt_training(region, train_region), counts)
-    endings = [(run.day, run.category, region, *end.ending) for region, end in outcomes.items()]
+    def train_and_score(region: str) -> tuple:
+        outcome = attempt_training(region, train_region)
+        scores = _scored(outcome.result, profiles.where(F.col("grass_region") == region))
+        replace_table(scores.drop(*by), folders[region])
+        return run.day, run.category, region, *outcome.ending
+
+    endings = side_by_side(spark, train_and_score, counts).values()
     recorded = small_table(spark, endings, _REGION_OUTCOMES)
     replace_partitions(recorded, f"{output}/region_outcomes", ["starting_day", "category"])
-
-    models = {region: outcome.result for region, outcome in outcomes.items() if outcome.result}
-    profiles = next_day.withColumn("label", label_of(snapshots, run.category))
-    has_model = F.isnotnull("probability").alias("has_model")
-    scores = _score_by_region(models, profiles)
-    return scores.select("grass_region", "user_id", "label", has_model, "probability")
+    schema = _scored(None, profiles).schema
+    return read_partitioned(spark, scores_root, schema, by, list(folders.values()))
 
 
-def _score_by_region(models: Mapping[str, PipelineModel], profiles: DataFrame) -> DataFrame:
-    """Each profile under its own region's model, and with null scores if there is none."""
-    region = F.col("grass_region")
-    scored = [score(model, profiles.where(region == name)) for name, model in models.items()]
-    return union_sources([score(None, profiles.where(~region.isin(list(models)))), *scored])
+def _scored(model: PipelineModel | None, profiles: DataFrame) -> DataFrame:
+    has_model = F.lit(model is not None).alias("has_model")
+    scores = score(model, profiles)
+    return scores.select("grass_region", "user_id", "label", has_model, "probability")

@@ -10,42 +10,44 @@ from buyerlens.operators.boosting import score
 from buyerlens.operators.ensembles import Ensembles
 from buyerlens.operators.examples import feature_names
 from buyerlens.operators.model_export import gain_shares, node_rows
-from buyerlens.plans.tasks import side_by_side
 from buyerlens.plans.training.backfill import backfill_models
-from buyerlens.settings import LIGHT_BOOSTING, TrainingRun
+from buyerlens.settings import TrainingRun
 from buyerlens.sources import models
 from buyerlens.sources.snapshots import read_days
 from buyerlens.sources.tables import small_table
-from buyerlens.sources.workspace import checkpoint, new_workspace
+from buyerlens.sources.workspace import checkpoint, leaves_no_scratch, output_folder
+from buyerlens.threads import side_by_side
 
 _IMPORTANCES = "category string, model_day date, feature string, n_splits long, gain_share double"
 
 
+@leaves_no_scratch
 def publish_model_tables(
     spark: SparkSession,
     data_dir: str,
-    run: TrainingRun = TrainingRun(boosting=LIGHT_BOOSTING),
+    run: TrainingRun = TrainingRun(),
     output: str | None = None,
 ) -> DataFrame:
     """Publish a run's models as table rows, and report which features their trees rely on.
 
-    Models that ``output`` does not hold yet are trained first. Each is appended to the tables
-    ``saved_models`` and ``model_nodes`` in ``output``, but only if its node rows score every
-    profile of the starting day as the pipeline does.
+    Models that ``output`` does not hold yet are trained first, as the daily job would. Each is
+    appended once, with the id and time of its save, to ``saved_models`` and ``model_nodes`` in
+    ``output``, but only if its node rows score the starting day's profiles as the pipeline does.
     """
-    output = output or new_workspace(spark, "training")
+    output = output_folder(spark, output, "training")
     backfill_models(spark, data_dir, [run.day], run, output)
     profiles = read_days(spark, data_dir, [run.day], run.region)
     folders = {name: models.model_folder(output, name, run.day) for name in run.categories}
 
     def convert(category: str) -> models.TableModel:
-        folder, model_id = folders[category], models.new_model_id()
+        folder = folders[category]
+        model_id, saved_at = models.load_stamp(spark, folder)
         model, settings = models.load_model(spark, folder), models.load_settings(spark, folder)
         bins = FeatureBins.of_model(model)
         nodes = node_rows(models.read_trees(spark, folder), model.stages[-1].treeWeights, bins)
         nodes = checkpoint(nodes.select(F.lit(model_id).cast("long").alias("model_id"), "*"))
         _require_equal_scores(model, bins, nodes, profiles)
-        return models.TableModel(model_id, category, run.day, settings, nodes)
+        return models.TableModel(model_id, category, run.day, saved_at, settings, nodes)
 
     trained = [category for category, folder in folders.items() if models.is_saved(spark, folder)]
     importances = []

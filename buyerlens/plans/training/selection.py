@@ -16,13 +16,13 @@ from buyerlens.operators.boosting import (
     roc_area,
 )
 from buyerlens.operators.splitting import TrainingSets, as_sets
-from buyerlens.plans.tasks import side_by_side
 from buyerlens.plans.training.daily import save_with_summary
 from buyerlens.plans.training.single import read_splits
 from buyerlens.settings import Boosting, TrainingRun
 from buyerlens.sources.models import model_folder, save_model
 from buyerlens.sources.tables import small_table
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import leaves_no_scratch, output_folder
+from buyerlens.threads import side_by_side
 
 TUNING_RUN = TrainingRun(categories=["category2"], boosting=Boosting(max_iter=10))
 
@@ -39,6 +39,7 @@ class _Candidate(NamedTuple):
     validation_roc_auc: float | None = None
 
 
+@leaves_no_scratch
 def train_with_early_stopping(
     spark: SparkSession,
     data_dir: str,
@@ -54,9 +55,9 @@ def train_with_early_stopping(
     if train.isEmpty() or validation.isEmpty():
         return small_table(spark, [], _LOSSES)
 
-    binned = bin_examples(train, run.features, run.boosting.max_bins, validation)
+    binned = bin_examples(train, run.features, run.boosting, validation)
     model = fit_trees(binned, run.boosting)
-    save_with_summary(model, examples, category, run, output or new_workspace(spark, "training"))
+    save_with_summary(model, examples, category, run, output_folder(spark, output, "training"))
 
     n_examples = examples.count()
     train_losses = log_losses(model, binned, held_out=False)
@@ -68,6 +69,7 @@ def train_with_early_stopping(
     return small_table(spark, rows, _LOSSES)
 
 
+@leaves_no_scratch
 def tune_tree_settings(
     spark: SparkSession,
     data_dir: str,
@@ -80,7 +82,7 @@ def tune_tree_settings(
 
     The best has the highest validation ROC area; ties go to the simpler trees.
     """
-    folder = model_folder(output or new_workspace(spark, "training"), run.category, run.day)
+    folder = model_folder(output_folder(spark, output, "training"), run.category, run.day)
     examples = read_splits(spark, data_dir, run)
     simplest_first = [
         replace(run.boosting, max_depth=depth, min_instances=node_size)
@@ -105,7 +107,8 @@ def _fit_candidates(
     sets: TrainingSets, run: TrainingRun, grid: Sequence[Boosting]
 ) -> list[_Candidate]:
     try:
-        binned = bin_examples(sets.train, run.features, run.boosting.max_bins)
+        finest = min(grid, key=lambda boosting: boosting.min_instances)
+        binned = bin_examples(sets.train, run.features, finest)
     except NothingToTrain:
         return [_Candidate(boosting) for boosting in grid]
 

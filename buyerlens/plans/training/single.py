@@ -1,19 +1,24 @@
 """Steps shared by the jobs that work on a single category."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators.boosting import NothingToTrain, fit_model
-from buyerlens.plans.training_sets.prepare import assign_splits
+from buyerlens.plans.training_sets.prepare import assign_splits, window_request
 from buyerlens.settings import TrainingRun
-from buyerlens.sources.snapshots import read_window
+from buyerlens.sources.sound_days import SoundDays, with_sound_days
 from buyerlens.sources.workspace import stage
 
 
 def read_splits(spark: SparkSession, data_dir: str, run: TrainingRun) -> DataFrame:
     """All the run's examples, computed once and stored in a folder per ``split``."""
-    window = read_window(spark, data_dir, run.lookback, run.region)
-    return stage(assign_splits(window, run), "split")
+    return with_sound_days(spark, data_dir, window_request(run), partial(stage_splits, run=run))
+
+
+def stage_splits(window: SoundDays, run: TrainingRun) -> DataFrame:
+    return stage(assign_splits(window.rows, run), "split")
 
 
 def fit_if_possible(train: DataFrame, run: TrainingRun) -> PipelineModel | None:

@@ -3,7 +3,7 @@
 import json
 import secrets
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from buyerlens.settings import Boosting
 from buyerlens.sources import files
-from buyerlens.sources.tables import small_table, table_path
+from buyerlens.sources.tables import read_partitioned, small_table, table_path
 
 _MARKER = "_COMPLETE"
 _SETTINGS = "settings.json"
+_STAMP = "stamp.json"
 
 
 class TableModel(NamedTuple):
@@ -24,6 +25,7 @@ class TableModel(NamedTuple):
     model_id: int
     category: str
     model_day: date
+    saved_at: datetime
     settings: Boosting
     nodes: DataFrame
 
@@ -34,9 +36,23 @@ def model_folder(output: str, *names: object) -> str:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str, settings: Boosting) -> None:
-    """Replace the model in ``folder``. A marker written last tells it from a half-written one."""
-    model.write().overwrite().save(folder)
-    files.write_text(spark, f"{folder}/{_SETTINGS}", json.dumps(asdict(settings)))
+    """Write the model beside ``folder``, with a new id and the time, and swap it in once whole.
+
+    An earlier model is set aside as ``<folder>.replaced-<new id>``; its owner may delete it.
+    """
+    now = spark.sql("SELECT localtimestamp()").collect()[0][0]
+    stamp = {"model_id": secrets.randbits(63), "saved_at": now.isoformat()}
+    draft = f"{folder}.draft-{stamp['model_id']}"
+    try:
+        model.save(draft)
+        files.write_text(spark, f"{draft}/{_SETTINGS}", json.dumps(asdict(settings)))
+        files.write_text(spark, f"{draft}/{_STAMP}", json.dumps(stamp))
+        if files.exists(spark, folder):
+            files.move(spark, folder, f"{folder}.replaced-{stamp['model_id']}")
+        files.move(spark, draft, folder)
+    finally:
+        files.remove_folder(spark, draft)
+    # On an object store a move is a copy that can stop halfway, so the marker comes after it.
     files.write_text(spark, f"{folder}/{_MARKER}")
 
 
@@ -53,7 +69,13 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 def load_settings(spark: SparkSession, folder: str) -> Boosting:
     """The settings that the model in ``folder`` was fitted with."""
-    return Boosting(**json.loads(spark.read.text(f"{folder}/{_SETTINGS}").first().value))
+    return Boosting(**_read_json(spark, f"{folder}/{_SETTINGS}"))
+
+
+def load_stamp(spark: SparkSession, folder: str) -> tuple[int, datetime]:
+    """The id that the model in ``folder`` got when it was saved, and the time of that."""
+    stamp = _read_json(spark, f"{folder}/{_STAMP}")
+    return stamp["model_id"], datetime.fromisoformat(stamp["saved_at"])
 
 
 def read_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,15 +84,11 @@ def read_trees(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/stages/{last_stage}/data")
 
 
-def new_model_id() -> int:
-    """An id that is unique without a look at the earlier saves."""
-    return secrets.randbits(63)
-
-
 def append_to_model_tables(data_dir: str, save: TableModel) -> None:
-    """Add one save to ``model_nodes`` and ``saved_models``, which take one writer at a time.
+    """Add a save to ``model_nodes`` and ``saved_models``, which take one writer at a time.
 
-    The nodes come first, so a job that stops in between leaves no save with missing trees.
+    The nodes come first, so a job that stops in between leaves no save with missing trees. A table
+    that holds the save already is left alone.
     """
     params = F.struct(
         F.lit(save.settings.max_depth).alias("max_depth"),
@@ -78,10 +96,19 @@ def append_to_model_tables(data_dir: str, save: TableModel) -> None:
         F.lit(save.settings.max_bins).alias("max_bins"),
         F.lit(save.settings.min_instances).alias("min_instances_per_node"),
     )
+    spark = save.nodes.sparkSession
     row = small_table(
-        save.nodes.sparkSession,
-        [(save.model_id, save.category, save.model_day)],
-        "model_id long, category string, model_day date",
-    ).withColumns({"saved_at": F.localtimestamp(), "model_params": params})
-    save.nodes.write.mode("append").parquet(table_path(data_dir, "model_nodes"))
-    row.write.mode("append").parquet(table_path(data_dir, "saved_models"))
+        spark,
+        [(save.model_id, save.category, save.model_day, save.saved_at)],
+        "model_id long, category string, model_day date, saved_at timestamp_ntz",
+    )
+    additions = {"model_nodes": save.nodes, "saved_models": row.withColumn("model_params", params)}
+    for table, rows in additions.items():
+        path = table_path(data_dir, table)
+        held = read_partitioned(spark, path, rows.select("model_id").schema, [])
+        if held.where(F.col("model_id") == save.model_id).isEmpty():
+            rows.write.mode("append").parquet(path)
+
+
+def _read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path).first().value)

@@ -7,11 +7,12 @@ import pytest
 
 from buyerlens import Lookback, TrainingRun
 from buyerlens.operators.splitting import as_sets, split_window
-from buyerlens.plans.training.daily import train_category_models
+from buyerlens.plans.training.daily import train_category_models, train_strided_models
 from buyerlens.plans.training.experiments import np_ratio_sweep, walk_forward_backtest
 from buyerlens.plans.training.next_day import fit_save_reload_score, train_region_models
 from buyerlens.plans.training.selection import train_with_early_stopping, tune_tree_settings
-from buyerlens.settings import CATEGORIES, FEATURES, LIGHT_BOOSTING, NUMERIC_FEATURES
+from buyerlens.settings import CATEGORIES, FEATURES, LIGHT_BOOSTING, NUMERIC_FEATURES, STARTING_DAY
+from buyerlens.sources.models import load_model, model_folder
 from buyerlens.sources.snapshots import read_window
 from tests.support import assert_binomial, column, grouped, query, records, roc_auc
 
@@ -54,6 +55,31 @@ def test_daily_models(spark, large_dir, to_beat):
             assert_binomial(row.n_rows, row.positives + row.negatives, 0.05)
 
 
+def test_a_model_of_production_size(spark, large_dir, to_beat, tmp_path):
+    result = train_category_models(spark, large_dir, categories=["category1"], output=str(tmp_path))
+    assert result.where("split = 'test'").first().roc_auc > to_beat["category1"]
+    trees = load_model(spark, model_folder(str(tmp_path), "category1", STARTING_DAY)).stages[-1]
+    assert (trees.getNumTrees, trees.getMaxDepth()) == (210, 12)
+
+
+def test_the_strided_model_and_the_sizes_of_its_splits(spark, large_dir):
+    rows = query(
+        large_dir,
+        "SELECT *, label_category1 AS label FROM profile_snapshots WHERE grass_region = 'TW' "
+        "AND DATE '2020-10-31' - grass_date IN (FROM range(0, 28, 3))",
+    )
+    labels = column(rows, "label")
+    newest = column(grouped(rows, "grass_date")[STARTING_DAY], "label")
+    n_examples = labels.count(0) + labels.count(1)
+    fraction = 2 * newest.count(1) / len(newest)
+    kept = 0.95 * (labels.count(1) + labels.count(0) * fraction) / n_examples
+    chances = dict(train=0.8 * kept, validation=0.2 * kept, test=0.05)
+    for row in train_strided_models(spark, large_dir, boosting=LIGHT_BOOSTING).collect():
+        assert_binomial(row.n_rows, n_examples, chances.pop(row.split))
+        assert row.roc_auc > best_single_feature(rows) and row.pr_auc > labels.count(1) / n_examples
+    assert not chances
+
+
 def test_tuned_model(spark, large_dir, to_beat):
     candidates = tune_tree_settings(spark, large_dir).collect()
     best = max(candidates, key=lambda row: row.validation_roc_auc)

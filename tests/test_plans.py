@@ -5,14 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from buyerlens import Method, TrainingRun
+from buyerlens import Boosting, Method, TrainingRun
 from buyerlens.jobs import JOBS
 from buyerlens.operators.audiences import with_standing
 from buyerlens.operators.layout import as_lookup
-from buyerlens.plans.training_sets.prepare import assign_splits, read_run_days
+from buyerlens.plans.training_sets.prepare import assign_splits, window_request
 from buyerlens.sources.snapshots import SnapshotStore, read_snapshots
+from buyerlens.sources.sound_days import with_sound_days
 from tests.support import assert_same_rows, plan_of, records
 
+ONE_STUMP = TrainingRun(categories=["category1"], boosting=Boosting(max_iter=1, max_depth=1))
+
+
+def snapshot_scans(frames) -> list[str]:
+    return re.findall(r"FileScan .*profile_snapshots.*", "\n".join(map(plan_of, frames)))
+
 
 def final_plan(frame) -> str:
     frame.collect()
@@ -50,8 +57,29 @@ def test_reshaping_labels_needs_no_shuffle(spark, small_dir):
 def test_splitting_every_row_of_snapshot_folders_shuffles_no_row(spark, odd_dir, tmp_path):
     store = SnapshotStore.create(read_snapshots(spark, odd_dir), str(tmp_path))
     run = TrainingRun(method=Method.EVERY_ROW)
-    examples = assign_splits(read_run_days(spark, store.root, run, run.lookback.days), run)
-    assert "hashpartitioning" not in plan_of(examples)
+    window = with_sound_days(spark, store.root, window_request(run), lambda days: days.rows)
+    assert "hashpartitioning" not in plan_of(assign_splits(window, run))
+
+
+def test_comparing_methods_scans_the_window_once_and_pruned(spark, odd_dir, staged):
+    JOBS["compare_example_methods"](spark, odd_dir, ONE_STUMP)
+    next_day, window = snapshot_scans(staged)
+    assert "In(grass_date" in window
+    assert not re.search("last_search|label_category2", next_day + window)
+
+
+def test_all_regions_share_one_scan_of_the_next_day(spark, odd_dir, staged):
+    scores = JOBS["train_region_models"](spark, odd_dir, ONE_STUMP)
+    scans = snapshot_scans([*staged, scores])
+    assert sum("EqualTo(grass_date,2020-11-01)" in scan for scan in scans) == 1
+    assert plan_of(scores).count("FileScan") == 1
+
+
+def test_a_leaf_refresh_writes_the_stops_once(spark, small_dir, staged):
+    JOBS["refresh_leaf_values"](spark, small_dir)
+    stops, *margins = [frame.columns for frame in staged]
+    assert "stop_0" in stops and len(margins) > 1
+    assert all(columns == ["route_id", "margin"] for columns in margins)
 
 
 def test_a_heavy_tie_is_split_in_the_join_with_its_standing(spark, settings, many_partitions):

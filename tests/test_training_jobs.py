@@ -1,6 +1,8 @@
 """The training jobs end to end: what they save, record, skip and resume."""
 
 from dataclasses import replace
+from functools import partial
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -9,9 +11,13 @@ from buyerlens import Boosting, Lookback, Method, Sampling, TrainingRun
 from buyerlens.jobs import JOBS
 from buyerlens.operators.boosting import score
 from buyerlens.operators.splitting import split_window
+from buyerlens.plans.balance.reports import class_ratio_report
+from buyerlens.plans.scoring.maintenance import validate_saved_models
 from buyerlens.plans.scoring.serving import score_daily_snapshots
+from buyerlens.plans.snapshots.loading import catalog_snapshot_table
 from buyerlens.plans.training import daily
 from buyerlens.plans.training.backfill import backfill_models, resume_category_training
+from buyerlens.plans.training.catalog_run import train_catalog_categories
 from buyerlens.plans.training.experiments import (
     BACKTEST_RUN,
     compare_example_methods,
@@ -21,9 +27,9 @@ from buyerlens.plans.training.next_day import REGION_RUN, fit_save_reload_score,
 from buyerlens.plans.training.publishing import publish_model_tables
 from buyerlens.plans.training.selection import train_with_early_stopping, tune_tree_settings
 from buyerlens.settings import FEATURES, SPLITS
-from buyerlens.sources.models import load_model, load_settings, model_folder
-from buyerlens.sources.snapshots import SnapshotStore, read_days, read_window
-from tests.odd_tables import october, shoppers, write_tables
+from buyerlens.sources.models import load_model, load_settings, load_stamp, model_folder
+from buyerlens.sources.snapshots import SnapshotStore, read_days, read_snapshots, read_window
+from tests.odd_tables import october, shoppers, snapshot, write_tables
 from tests.support import (
     assert_same_rows,
     column,
@@ -87,8 +93,14 @@ class TestDailyJob:
         assert statuses(f"{output}/class_ratios", "category") == ratios
         assert column(stored(f"{output}/window_reports"), "missing_days") == [[october(25)]] * 3
 
+    def test_a_failed_preparation_is_recorded_for_every_category(self, spark, shop_dir, output):
+        result = daily.train_category_models(spark, shop_dir, output=output, features=["shoe_size"])
+        assert only(records(result), "n_rows", "roc_auc") == [dict(n_rows=0, roc_auc=None)] * 6
+        failure = dict(status="failed", error="ValueError: the input lacks the columns shoe_size")
+        assert only(stored(f"{output}/ledger"), *failure) == [failure] * 2
+
     def test_a_failing_save_does_not_stop_the_next_category(
-        self, spark, shop_dir, output, monkeypatch
+        self, spark, shop_dir, output, monkeypatch, new_scratch
     ):
         def save_model(_spark, _model, folder, _settings):
             if "category1" in folder:
@@ -99,6 +111,7 @@ class TestDailyJob:
         daily.train_category_models(spark, shop_dir, **options)
         errors = {row["category"]: row["error"] for row in stored(f"{output}/ledger")}
         assert errors == {"category1": "OSError: made-up outage", "category2": None}
+        assert not new_scratch()
 
     def test_the_strided_job_counts_every_row_and_replaces_its_model(self, spark, odd_dir, output):
         for max_iter in (2, 1):
@@ -136,15 +149,55 @@ def test_a_backfill_resumes_and_refits_only_half_written_models(spark, shop_dir,
     assert load_model(spark, broken)
 
 
-def test_a_broken_file_fails_only_the_windows_that_hold_it(spark, shop_dir, output):
+def test_a_backfill_goes_on_without_a_broken_day(spark, shop_dir, output):
     days = [october(20), october(31)]
     store = SnapshotStore.create(read_days(spark, shop_dir, days, "TW"), f"{output}/snapshots")
     # Made up for the test: a file that is not Parquet.
-    Path(store.folder("TW", days[0]), "part-broken.parquet").write_text("not a table at all")
+    Path(store.folder("TW", days[1]), "part-broken.parquet").write_text("not a table at all")
     tasks = backfill_models(spark, store.root, days, ONE_CATEGORY, output)
-    broken, whole = tasks.sort("starting_day").collect()
-    assert (broken.status, whole.status) == ("failed", "trained")
-    assert "part-broken.parquet" in broken.error
+    assert [task.status for task in tasks.sort("starting_day").collect()] == ["trained", "skipped"]
+    (report,) = stored(f"{output}/window_reports/starting_day=2020-10-31")
+    assert "part-broken.parquet" in report["skipped_days"][0]["error"]
+
+
+def test_both_classes_count_as_trained_even_if_neither_reaches_train(spark, tmp_path, output):
+    rows = [snapshot(31, user_id=label, label_category2=label) for label in (0, 1)]
+    data_dir = write_tables(tmp_path / "data", {"profile_snapshots": rows})
+    run = replace(ONE_CATEGORY, sampling=Sampling(test_share=0.999))
+    (task,) = resume_category_training(spark, data_dir, [october(31)], run=run).collect()
+    assert (task.status, task.n_examples, task.test_roc_auc) == ("trained", 2, None)
+
+
+class TestCatalog:
+    def test_a_table_name_gives_the_same_rows_as_folders(self, spark, shop_dir, output):
+        catalog_snapshot_table(spark, shop_dir, "lasting", "profiles")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+        assert all(warehouse in file for file in spark.table("lasting.profiles").inputFiles())
+        root = SnapshotStore.create(read_snapshots(spark, shop_dir), output).root
+        for job in (class_ratio_report, partial(daily.train_category_models, boosting=TINY)):
+            by_name = job(spark, "unused", database="lasting", table="profiles")
+            assert_same_rows(records(by_name), records(job(spark, root)))
+
+    def test_every_category_is_trained_and_its_day_replaced(self, spark, odd_dir, new_scratch):
+        for day in (24, 31, 31):
+            result = train_catalog_categories(spark, odd_dir, "results", "days", october(day), TINY)
+        rows = {row.category: row for row in result.collect()}
+        assert [name for name, row in rows.items() if not row.trained] == ["category4"]
+        assert len(rows) == 7 and rows["category4"][2:] == (0, False, None, None)
+
+        kept = grouped(records(spark.table("results.training_results")), "starting_day")
+        assert {day.day: len(own) for day, own in kept.items()} == {24: 7, 31: 7}
+        (flags,) = grouped(kept[october(31)], "category")["category7"]
+        assert flags["test_roc_auc"] == rows["category7"].test_roc_auc
+        assert load_model(spark, flags["model_path"]) and not new_scratch()
+
+
+@pytest.mark.parametrize(
+    "name", ["train_region_models", "tune_tree_settings", "np_ratio_sweep", "walk_forward_backtest"]
+)
+def test_training_leaves_no_intermediate_data(spark, shop_dir, new_scratch, name):
+    assert JOBS[name](spark, shop_dir, ONE_CATEGORY).collect()
+    assert not new_scratch()
 
 
 def test_the_reloaded_model_scores_every_odd_profile_by_its_features(spark, odd_dir, output):
@@ -248,11 +301,23 @@ def test_published_models_feed_the_daily_scoring(spark, shop_dir, tmp_path, outp
     assert_same_rows(only(served["category1"], *expected.columns), records(expected), 1e-7)
 
 
+def test_publishing_twice_leaves_one_valid_save_with_its_own_time(spark, shop_dir, output):
+    daily.run_training(spark, shop_dir, ONE_CATEGORY, output)
+    model_id, saved_at = load_stamp(spark, model_folder(output, "category2", october(31)))
+    for _ in range(2):
+        publish_model_tables(spark, shop_dir, ONE_CATEGORY, output)
+    (save,) = stored(f"{output}/saved_models.parquet")
+    assert (save["model_id"], save["saved_at"]) == (model_id, saved_at)
+    assert column(records(validate_saved_models(spark, output)), "verdict") == ["ok"]
+    assert signature(publish_model_tables).parameters["run"].default == TrainingRun()
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"),
     [
         ("train_category_models", 6),
         ("train_strided_models", 3),
+        ("train_catalog_categories", 7),
         ("resume_category_training", 9),
         ("fit_save_reload_score", 0),
         ("train_region_models", 0),
