@@ -7,9 +7,10 @@ prediction times its tree weight, and a row's margin is the sum of its stop node
 """
 
 from collections.abc import Iterator, Sequence
+from copy import copy
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from buyerlens.operators.tree_joins import read_by_joins
 from buyerlens.operators.tree_masks import compile_trees
 from buyerlens.operators.unions import union_sources
 from buyerlens.settings import NUMERIC_FEATURES, TEXT_FEATURES
+from buyerlens.sources.tables import distinct_values
+from buyerlens.sources.workspace import stage
 
 cloudpickle.register_pickle_by_value(tree_arrays)
 
@@ -32,6 +35,11 @@ MAX_COMPILED_BYTES = 512 << 20
 _BYTES_PER_NODE = 128
 
 
+class _Compiled(NamedTuple):
+    broadcast: Broadcast
+    left_to_joins: list[int]
+
+
 def newest_saves(saved_models: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the save with the greatest model day, then save time, then id."""
     order = [name for name in ("model_day", "saved_at", "model_id") if name not in by]
@@ -50,7 +58,8 @@ class Ensembles:
     """Chosen ``models`` (rows with ``model_id`` and ``category``), ready to score profiles.
 
     Models are measured first and broadcast in groups of bounded size, so that scoring needs no
-    shuffle. A single model beyond the bound is applied with joins instead.
+    shuffle. Several groups take turns, so only one broadcast lives at a time. A single model beyond
+    the bound is applied with joins instead.
     """
 
     def __init__(
@@ -66,12 +75,20 @@ class Ensembles:
             "value", F.col("tree_weight") * F.col("prediction")
         )
         self.texts, self.features = list(texts), [*texts, *numbers]
-        self._broadcasts: list[tuple[list[int], Broadcast]] = []
-        sizes = self._measure()
-        self._joined = [model_id for model_id, size in sizes.items() if size > max_bytes]
-        small = {model_id: size for model_id, size in sizes.items() if size <= max_bytes}
-        for model_ids in _pack(small, max_bytes):
-            self._compile(model_ids)
+        self._max_bytes, self._compiled = max_bytes, None
+        self._sizes = dict.fromkeys(distinct_values(self.models, "model_id"), 0) | self._measure()
+
+    def in_turns(self) -> Iterator["Ensembles"]:
+        """The models in groups that fit one broadcast, which is destroyed when its turn ends."""
+        for model_ids in _pack(self._sizes, self._max_bytes):
+            group, is_own = copy(self), F.col("model_id").isin(model_ids)
+            group.models, group.nodes = self.models.where(is_own), self.nodes.where(is_own)
+            group._sizes, group._compiled = {one: self._sizes[one] for one in model_ids}, None
+            try:
+                yield group
+            finally:
+                if group._compiled:
+                    group._compiled.broadcast.destroy()
 
     @property
     def trees(self) -> DataFrame:
@@ -117,35 +134,39 @@ class Ensembles:
                 raise ValueError(f"model {model_id} tests {feature}, which is not a given feature")
         return {model_id: n_bytes for model_id, n_bytes, _ in models}
 
-    def _compile(self, model_ids: list[int]) -> None:
-        nodes, compiled = self.nodes.where(F.col("model_id").isin(model_ids)).toArrow(), {}
-        for model_id in model_ids:
-            own = nodes.filter(pc.field("model_id") == model_id)
-            if trees := compile_trees(own, self.features, self.texts):
+    def _compile(self) -> _Compiled:
+        """Fetch and compile one model at a time, unless it is too large, and broadcast them all."""
+        compiled, joined = {}, []
+        for model_id, size in self._sizes.items():
+            trees = None
+            if 0 < size <= self._max_bytes:
+                nodes = self.nodes.where(F.col("model_id") == model_id).toArrow()
+                trees = compile_trees(nodes, self.features, self.texts)
+            if trees:
                 compiled[model_id] = trees
-            else:
-                self._joined.append(model_id)
-        context = self.nodes.sparkSession.sparkContext
-        self._broadcasts.append((list(compiled), context.broadcast(compiled)))
+            elif size:
+                joined.append(model_id)
+        return _Compiled(self.nodes.sparkSession.sparkContext.broadcast(compiled), joined)
 
     def _with_reading(self, rows: DataFrame, reading: str, item_type: str) -> DataFrame:
         model_id = F.col("model_id")
+        if len(list(_pack(self._sizes, self._max_bytes))) > 1:
+            rows, parts = stage(rows, "model_id"), []
+            for group in self.in_turns():
+                own = rows.where(model_id.isin(list(group._sizes)))
+                parts.append(stage(group._with_reading(own, reading, item_type)))
+            return union_sources(parts)
+
+        broadcast, joined = self._compiled = self._compiled or self._compile()
         values = [
             (filled_text(name) if name in self.texts else filled_number(name)).alias(name)
             for name in self.features
         ]
-        (_, first), *further = self._broadcasts
-        elsewhere = self._joined + [model for model_ids, _ in further for model in model_ids]
-        # The first group also takes the rows of models without trees.
-        groups = [(~model_id.isin(elsewhere), first)]
-        groups += [(model_id.isin(model_ids), broadcast) for model_ids, broadcast in further]
-        parts = []
-        for is_own, broadcast in groups:
-            read = _reader(broadcast, reading, item_type)
-            parts.append(rows.where(is_own).withColumn(reading, read(model_id, *values)))
-        if self._joined:
+        read = _reader(broadcast, reading, item_type)(model_id, *values)
+        parts = [rows.where(~model_id.isin(joined)).withColumn(reading, read)]
+        if joined:
             keys = ["model_id", "profile"]
-            keyed = rows.where(model_id.isin(self._joined)).withColumn("profile", F.struct(*values))
+            keyed = rows.where(model_id.isin(joined)).withColumn("profile", F.struct(*values))
             profiles = keyed.select(*keys).distinct()
             readings = read_by_joins(profiles, self.trees, self.nodes, reading, self.texts)
             parts.append(keyed.join(readings, keys))
@@ -153,9 +174,10 @@ class Ensembles:
 
 
 def _pack(sizes: dict[int, int], max_bytes: int) -> Iterator[list[int]]:
-    """Groups of models that stay within ``max_bytes``; always at least one, which may be empty."""
+    """Groups of models whose broadcast stays within ``max_bytes``; always at least one."""
     group, used = [], 0
     for model_id, size in sizes.items():
+        size = size if size <= max_bytes else 0
         if used + size > max_bytes:
             yield group
             group, used = [], 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buyerlens.operators.ensembles import Ensembles
 from buyerlens.operators.tree_masks import NO_NODE
 from buyerlens.sources.tables import distinct_values, small_table
-from buyerlens.sources.workspace import cached, stage
+from buyerlens.sources.workspace import Scratch, cached, stage
 
 TREES_PER_STAGE = 10
 
@@ -31,17 +31,14 @@ def refit_leaves(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
     The trees are walked once, and examples that stop at the same nodes everywhere are merged. Each
     tree then costs one aggregation, whose result is one row per leaf.
     """
-    walked = ensembles.with_stops(ensembles.pair(examples))
-    merged = walked.groupBy("model_id", "label", "stops").agg(F.count("*").alias("n_rows"))
-    routes = stage(merged, "model_id")
-    leaves = [
-        (model_id, *leaf)
-        for model_id in distinct_values(routes, "model_id")
-        for leaf in _refit_model(
-            routes.where(F.col("model_id") == model_id),
-            ensembles.nodes.where(F.col("model_id") == model_id),
-        )
-    ]
+    examples, leaves = ensembles.pair(examples), []
+    for group in ensembles.in_turns():
+        for model_id in distinct_values(group.nodes, "model_id"):
+            is_own = F.col("model_id") == model_id
+            with Scratch(examples.sparkSession):
+                walked = group.with_stops(examples.where(is_own))
+                refitted = _refit_model(walked, group.nodes.where(is_own))
+            leaves += [(model_id, *leaf) for leaf in refitted]
     columns = "model_id long, tree_no int, node_no int, n_rows long, new_prediction double"
     return small_table(examples.sparkSession, leaves, columns)
 
@@ -53,22 +50,26 @@ def with_new_leaves(nodes: DataFrame, leaves: DataFrame) -> DataFrame:
     return refreshed.select(*nodes.columns)
 
 
-def _refit_model(routes: DataFrame, nodes: DataFrame) -> list[_Leaf]:
+def _refit_model(walked: DataFrame, nodes: DataFrame) -> list[_Leaf]:
     """One model's refitted leaves, by rising tree number.
 
-    Margins are written out every few trees, with one column per tree still to come. A pass thus
-    reads only a few narrow, cached columns, and a lost executor repeats only the pass it was in.
+    The routes are written once, with one column per tree. Every few trees only their margins are
+    written again, and joined with the next few columns. A pass thus reads a few narrow, cached
+    columns, and a lost executor repeats only the pass it was in.
     """
     tree_nos = distinct_values(nodes, "tree_no")
     stop_of = {tree_no: f"stop_{position}" for position, tree_no in enumerate(tree_nos)}
     stops = [f"stops[{position}] AS {name}" for position, name in enumerate(stop_of.values())]
-    rows = routes.selectExpr("2 * label - 1 AS sign", "n_rows", "0D AS margin", *stops)
-    leaves, sign = [], F.col("sign")
+    merged = walked.groupBy("label", "stops").agg(F.count("*").alias("n_rows"))
+    numbered = merged.withColumn("route_id", F.monotonically_increasing_id())
+    routes = stage(numbered.selectExpr("route_id", "2 * label - 1 AS sign", "n_rows", *stops))
+    leaves, sign, margins = [], F.col("sign"), routes.selectExpr("route_id", "0D AS margin")
     for trees in batched(tree_nos, TREES_PER_STAGE):
         own = nodes.where(F.col("tree_no").isin(*trees)).select("tree_no", "node_no", "tree_weight")
         weight = {(tree_no, node_no): value for tree_no, node_no, value in own.collect()}
-        rows, margin, walked = stage(rows), F.col("margin"), [stop_of[one] for one in trees]
-        with cached(rows.select("sign", "n_rows", "margin", *walked)) as narrow:
+        margin, next_stops = F.col("margin"), [stop_of[one] for one in trees]
+        rows = routes.select("route_id", "sign", "n_rows", *next_stops).join(margins, "route_id")
+        with cached(rows) as narrow:
             for tree_no in trees:
                 is_first = tree_no == tree_nos[0]
                 target = sign if is_first else 4 * sign / (1 + F.exp(2 * sign * margin))
@@ -79,7 +80,7 @@ def _refit_model(routes: DataFrame, nodes: DataFrame) -> list[_Leaf]:
                 }
                 margin += _looked_up(gains | {NO_NODE: 0.0}, stop_of[tree_no])
                 leaves += refitted
-        rows = rows.withColumn("margin", margin).drop(*walked)
+            margins = stage(narrow.select("route_id", margin.alias("margin")))
     return leaves
 
 

@@ -1,23 +1,15 @@
 """What stored models do on new rows: loss per tree, reasons for a score, and feature importance."""
 
-import random
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.draws import row_hash
 from buyerlens.functions.logistic import margin_probability, rounded_margin, signed_label, softplus
-from buyerlens.functions.values import tagged_structs
-from buyerlens.operators.copies import number_copies
+from buyerlens.functions.values import filled_number, filled_text
 from buyerlens.operators.ensembles import Ensembles
-from buyerlens.operators.layout import as_lookup, spread
-from buyerlens.operators.ranking import ranks
-from buyerlens.settings import Sampling
+from buyerlens.operators.layout import as_lookup
+from buyerlens.operators.unions import union_sources
 from buyerlens.sources.workspace import checkpoint
 
-SHUFFLES = 10
-
 
 def loss_after_each_tree(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
     """Per model and ``tree_no``: ``log_loss`` and ``n_errors`` using the trees up to that one."""
@@ -55,53 +47,63 @@ def explain_margins(profiles: DataFrame, ensembles: Ensembles) -> DataFrame:
     return credited.select("model_id", "user_id", *rounded)
 
 
-def shuffled_errors(
-    examples: DataFrame, ensembles: Ensembles, shuffles: int = SHUFFLES, seed: int = Sampling.seed
-) -> DataFrame:
-    """Per model and feature: ``brier``, and ``shuffled_brier`` with that feature permuted.
+def shuffled_errors(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
+    """Per model and feature: ``brier``, and its exact mean over all permutations of that feature.
 
-    ``examples`` are those of one category. They are put in a random circle once, and each shuffle
-    hands every row the value of the row a random distance away. That permutes among all rows with
-    one sort and one evenly keyed join. Only rows whose value changed are scored again.
+    In a random permutation a row gets each value with that value's share of the rows. Values that
+    pass the same tests of a model are alike to it, so rows are merged into cells of such values,
+    and each cell is scored once per kind of value that a feature has.
     """
-    features = ensembles.features
-    numbered = number_copies(examples.select("category", "label", *features))
-    shuffled = numbered.withColumn("draw", row_hash(numbered.columns, "circle", seed))
-    circle = checkpoint(ranks(shuffled, [], ["draw"]))
-    n_rows = circle.count()
-    distances = random.Random(seed).sample(range(n_rows), min(shuffles, n_rows)) or [0]
-
-    scored = ensembles.with_margin(ensembles.pair(spread(circle)), rounded=False)
-    own = checkpoint(scored.withColumn("error", _squared_error()).drop("margin"))
-    donors = circle.withColumn("distance", F.explode(F.lit(distances))).select(
-        ((F.col("rank") - 1 + F.col("distance")) % F.col("total_rows") + 1).alias("rank"),
-        F.struct(*features).alias("donor"),
-    )
-    variants = {name: _with_donated(name, features) for name in features}
-    changed = (
-        own.join(donors, "rank")
-        .select("model_id", "label", "error", F.inline(tagged_structs("feature", variants)))
-        .where("changed")
-    )
-    growth = (
-        ensembles.with_margin(changed, rounded=False)
-        .groupBy("model_id", "feature")
-        .agg((F.sum(_squared_error() - F.col("error")) / (n_rows * len(distances))).alias("growth"))
-    )
+    features, rows = ensembles.features, F.sum("n_rows").alias("n_rows")
+    tested = ensembles.pair(examples).join(as_lookup(_tested_values(ensembles)), "model_id", "left")
+    kinds = [_alike(name, name in ensembles.texts).alias(name) for name in features]
+    alike = tested.groupBy("model_id", "label", *kinds)
+    cells = checkpoint(alike.agg(F.count("*").alias("n_rows")))
+    totals = as_lookup(cells.groupBy("model_id").agg(F.sum("n_rows").alias("total")))
+
+    variants = [cells.withColumns({"feature": F.lit(None).cast("string"), "chance": F.lit(1.0)})]
+    for name in features:
+        donors = cells.groupBy("model_id", name).agg(rows).join(totals, "model_id")
+        donors = donors.select("model_id", name, (F.col("n_rows") / F.col("total")).alias("chance"))
+        takers = cells.groupBy(*cells.drop(name, "n_rows").columns).agg(rows)
+        varied = as_lookup(donors.where(F.col("chance") < 1).withColumn("feature", F.lit(name)))
+        variants.append(takers.join(varied, "model_id"))
+
+    scored = ensembles.with_margin(union_sources(variants).join(totals, "model_id"), rounded=False)
+    # Decimals add up to the same digits in any order.
+    part = _squared_error() * F.col("chance") * F.col("n_rows") / F.col("total")
+    error = F.sum(part.cast("decimal(28, 26)")).cast("double").alias("error")
+    errors = checkpoint(scored.groupBy("model_id", "feature").agg(error))
     return (
-        own.groupBy("model_id")
-        .agg(F.avg("error").alias("brier"))
+        errors.where(F.isnull("feature"))
         .withColumn("feature", F.explode(F.lit(features)))
-        .join(growth, ["model_id", "feature"], "left")
-        .withColumn("shuffled_brier", F.col("brier") + F.zeroifnull("growth"))
-        .drop("growth")
+        .withColumnRenamed("error", "brier")
+        .join(errors, ["model_id", "feature"], "left")
+        .withColumn("shuffled_brier", F.coalesce("error", "brier"))
+        .drop("error")
+    )
+
+
+def _tested_values(ensembles: Ensembles) -> DataFrame:
+    """Per model, each feature's thresholds or words as ``tested_<feature>``."""
+    tests = ensembles.nodes.withColumn("word", F.explode_outer("left_values"))
+    values = dict.fromkeys(ensembles.features, "threshold") | dict.fromkeys(ensembles.texts, "word")
+    return tests.groupBy("model_id").agg(
+        *[
+            F.collect_set(F.when(F.col("feature") == name, F.col(value))).alias(f"tested_{name}")
+            for name, value in values.items()
+        ]
     )
 
 
-def _with_donated(swapped: str, features: Sequence[str]) -> dict[str, Column]:
-    """A row's features with one of them taken from its ``donor``, and whether that changed it."""
-    own, donated = {name: F.col(name) for name in features}, F.col("donor")[swapped]
-    return own | {swapped: donated, "changed": ~donated.eqNullSafe(own[swapped])}
+def _alike(feature: str, is_text: bool) -> Column:
+    """The one value that stands for all that pass the same tests of the row's model."""
+    tested = F.coalesce(f"tested_{feature}", F.array())
+    if is_text:
+        text, beyond_all = filled_text(feature), F.concat_ws("", F.array_max(tested), F.lit("?"))
+        return F.when(F.array_contains(tested, text), text).otherwise(beyond_all)
+    above = F.filter(tested, lambda threshold: filled_number(feature) <= threshold)
+    return F.coalesce(F.array_min(above), F.lit(float("inf")))
 
 
 def _squared_error() -> Column:

@@ -5,23 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerlens.operators.layout import as_lookup, task_slots
 from buyerlens.operators.tree_masks import NO_NODE
 from buyerlens.operators.unions import union_sources
 from buyerlens.sources.workspace import checkpoint
 
-_ADDRESS = ["model_id", "tree_no", "node_no"]
+_ADDRESS = ["model_id", "tree_no", "node_no", "salt"]
 _NODE = ["node_no", "value", "feature", "threshold", "left_values", "left_no", "right_no"]
 
 
 def read_by_joins(
     profiles: DataFrame, trees: DataFrame, nodes: DataFrame, reading: str, texts: Sequence[str]
 ) -> DataFrame:
-    """The ``reading`` of each distinct ``model_id`` and ``profile``, as in ``tree_arrays``."""
+    """The ``reading`` of each distinct ``model_id`` and ``profile``, as in ``tree_arrays``.
+
+    All profiles start at a tree's root, so the nodes are repeated under as many salts as there are
+    cores, and each profile keeps to one of them.
+    """
     features = profiles.schema["profile"].dataType.names
     deciders = [*features, None]
+    n_salts = task_slots(profiles.sparkSession)
+    nodes = nodes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     nodes = nodes.select(*_ADDRESS, F.struct(*_NODE).alias("reached"))
     walkers = (
-        profiles.join(trees, "model_id")
+        profiles.withColumn("salt", F.pmod(F.hash("profile"), n_salts))
+        .join(as_lookup(trees), "model_id")
         .withColumn("node_no", F.lit(0))
         .join(nodes, _ADDRESS, "left")
         .withColumnRenamed("reached", "node")

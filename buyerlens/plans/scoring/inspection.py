@@ -69,13 +69,12 @@ def permutation_importance(
     category: str = "category2",
     model_day: date | str = MODEL_DAY,
     day: date | str = STARTING_DAY,
-    shuffles: int = model_analysis.SHUFFLES,
     region: str = REGION,
 ) -> DataFrame:
     """How much each save's Brier score on a labeled day grows when one feature is shuffled."""
     ensembles = read_ensembles(spark, data_dir, [category], model_day)
     examples = read_examples(spark, data_dir, [category], Lookback(day, length=1), region)
-    return model_analysis.shuffled_errors(examples, ensembles, shuffles)
+    return model_analysis.shuffled_errors(spread(examples), ensembles)
 
 
 def read_ensembles(

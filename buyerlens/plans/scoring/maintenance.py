@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from buyerlens.operators.ensembles import newest_saves
 from buyerlens.operators.layout import as_lookup, spread
 from buyerlens.operators.leaf_refresh import refit_leaves, with_new_leaves
+from buyerlens.operators.model_checks import model_verdicts
 from buyerlens.operators.unions import union_sources
 from buyerlens.plans.scoring.inspection import read_ensembles, read_examples
 from buyerlens.settings import REGION, Lookback
 from buyerlens.sources.snapshots import read_days
-from buyerlens.sources.tables import distinct_values, read_table, replace_partitions
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.tables import (
+    distinct_values,
+    read_table,
+    replace_partitions,
+    replace_table,
+    table_path,
+)
+from buyerlens.sources.workspace import leaves_no_scratch, output_folder
 
 # A model is stale once the rows that came after its save exceed this percentage of those before.
 LATE_ROWS_PERCENT = 1
@@ -55,6 +62,7 @@ def models_needing_retraining(
     )
 
 
+@leaves_no_scratch
 def refresh_leaf_values(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +82,29 @@ def refresh_leaf_values(
 
     original = ensembles.nodes.drop("value").withColumn("edition", F.lit("original"))
     refreshed = with_new_leaves(original, leaves).withColumn("edition", F.lit("refreshed"))
-    output = output or new_workspace(spark, "refreshed-models")
+    output = output_folder(spark, output, "refreshed-models")
     replace_partitions(original.unionByName(refreshed), output, ["model_id", "edition"])
     return leaves
+
+
+@leaves_no_scratch
+def validate_saved_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Pass on the saves whose trees are all present and well formed, and quarantine the others.
+
+    The model tables in ``passed`` hold the former unchanged, for the scoring jobs. Those in
+    ``quarantine`` hold the rest with their verdict.
+    """
+    output = output_folder(spark, output, "validated-models")
+    tables = {name: read_table(spark, data_dir, name) for name in ("saved_models", "model_nodes")}
+    replace_table(model_verdicts(*tables.values()), table_path(output, "verdicts"))
+    verdicts = read_table(spark, output, "verdicts")
+    lookup, is_ok = as_lookup(verdicts.select("model_id", "verdict")), F.col("verdict") == "ok"
+    # The nodes come first, so that no reader finds a passed save without its trees.
+    for name, rows in reversed(tables.items()):
+        judged = rows.join(lookup, "model_id")
+        passed = judged.where(is_ok).select(rows.columns)
+        replace_table(passed, table_path(f"{output}/passed", name))
+        replace_table(judged.where(~is_ok), table_path(f"{output}/quarantine", name))
+    return verdicts

@@ -1,21 +1,37 @@
 """Scoring profiles with the stored models."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.logistic import margin_probability
-from buyerlens.operators.ensembles import Ensembles, serving_periods
+from buyerlens.operators.ensembles import MAX_COMPILED_BYTES, Ensembles, serving_periods
 from buyerlens.operators.examples import text_and_numeric
-from buyerlens.operators.layout import spread
+from buyerlens.operators.layout import as_lookup, spread
 from buyerlens.settings import CATEGORIES, FEATURES, REGION, STARTING_DAY, as_day
-from buyerlens.sources.snapshots import read_snapshots
-from buyerlens.sources.tables import publish, read_table
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.snapshots import read_period
+from buyerlens.sources.tables import (
+    detached,
+    distinct_values,
+    read_partitioned,
+    read_table,
+    replace_partitions,
+)
+from buyerlens.sources.workspace import checkpoint, leaves_no_scratch, output_folder
 
+# The day and the model of each mean score that a shift is made of.
+_MEANS = (
+    ("previous_day", "previous_model_id", "mean_before"),
+    ("grass_date", "previous_model_id", "mean_same_model"),
+    ("grass_date", "model_id", "mean_after"),
+)
 
+
+@leaves_no_scratch
 def score_daily_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -25,26 +41,70 @@ def score_daily_snapshots(
     features: Sequence[str] = FEATURES,
     region: str = REGION,
     output: str | None = None,
+    max_model_bytes: int = MAX_COMPILED_BYTES,
 ) -> DataFrame:
     """Score the profiles of each later day with each category's newest model from before that day.
 
-    Scores are stored by category and day, and scoring a day again replaces only that day.
+    Scores are stored by category and day, and scoring a day again replaces only that day. Over a
+    long period the models take turns in groups of ``max_model_bytes``, each reading only its days.
     """
-    after, until, day = as_day(after), as_day(until), F.col("grass_date")
+    after, until = as_day(after), as_day(until)
     saves = read_table(spark, data_dir, "saved_models").where(F.col("category").isin(*categories))
-    last_day = F.coalesce("replaced_on", F.lit(date.max))
-    periods = serving_periods(saves).where((last_day > after) & (F.col("model_day") < until))
-    snapshots, nodes = read_snapshots(spark, data_dir), read_table(spark, data_dir, "model_nodes")
-    ensembles = Ensembles(periods, nodes, *text_and_numeric(snapshots, features))
-
-    profiles = (
-        snapshots.where((F.col("grass_region") == region) & (day > after) & (day <= until))
-        .select("user_id", "grass_date", *ensembles.features)
-        .transform(spread)
-        .withColumn("category", F.explode(F.array_distinct(F.lit(list(categories)))))
+    periods = serving_periods(saves).where((_last_day() > after) & (F.col("model_day") < until))
+    snapshots = read_period(spark, data_dir, after + timedelta(1), until, region)
+    nodes, kinds = read_table(spark, data_dir, "model_nodes"), text_and_numeric(snapshots, features)
+    output, layout = output_folder(spark, output, "scores"), ["category", "grass_date"]
+    for group in Ensembles(periods, nodes, *kinds, max_model_bytes).in_turns():
+        scores = _served_scores(snapshots, group)
+        replace_partitions(scores, output, layout)
+    return read_partitioned(spark, output, scores.schema, layout)
+
+
+@leaves_no_scratch
+def attribute_score_shift(spark: SparkSession, data_dir: str, region: str = REGION) -> DataFrame:
+    """Split each day's move in a category's mean score into the data's part and the model's.
+
+    From ``mean_before`` to ``mean_same_model`` only the profiles change, and from there to
+    ``mean_after`` only the model. A day is scored twice only if its model is a new one.
+    """
+    snapshots, day = read_period(spark, data_dir, date.min, date.max, region), F.col("grass_date")
+    days = F.explode(F.lit(distinct_values(snapshots, "grass_date")).cast("array<date>"))
+    periods = serving_periods(read_table(spark, data_dir, "saved_models"))
+    in_service = periods.withColumn("grass_date", days).where(_serves(day))
+    in_order = Window.partitionBy("category").orderBy("grass_date")
+    calendar = checkpoint(
+        in_service.select(
+            "category",
+            "grass_date",
+            F.lag("grass_date").over(in_order).alias("previous_day"),
+            F.lag("model_id").over(in_order).alias("previous_model_id"),
+            "model_id",
+        )
     )
-    served = ensembles.pair(profiles).where((F.col("model_day") < day) & (day <= last_day))
-    scores = ensembles.with_margin(served).select(
+    both_models = F.array_distinct(F.array_compact(F.array("previous_model_id", "model_id")))
+    needed = as_lookup(calendar.select("grass_date", F.explode(both_models).alias("model_id")))
+    models = calendar.select("category", "model_id").distinct()
+    ensembles = Ensembles(models, read_table(spark, data_dir, "model_nodes"))
+    profiles = spread(snapshots.select(day, *ensembles.features)).join(needed, "grass_date")
+    mean = F.avg(margin_probability(F.col("margin")))
+    scored = ensembles.with_margin(profiles, rounded=False)
+    means = checkpoint(scored.groupBy("grass_date", "model_id").agg(mean))
+
+    shifts = calendar
+    for *keys, name in _MEANS:
+        shifts = shifts.join(means.toDF(*keys, name), keys)
+    return detached(shifts.select(*calendar.columns, *[name for *_, name in _MEANS]))
+
+
+def _served_scores(snapshots: DataFrame, ensembles: Ensembles) -> DataFrame:
+    day, periods = F.col("grass_date"), ensembles.models.collect()
+    spans = {(one.model_day, one.replaced_on or date.max) for one in periods}
+    is_served = reduce(or_, [(day > first) & (day <= last) for first, last in spans], F.lit(False))
+    categories = F.lit(sorted({one.category for one in periods})).cast("array<string>")
+    profiles = spread(snapshots.where(is_served).select("user_id", day, *ensembles.features))
+    paired = ensembles.pair(profiles.withColumn("category", F.explode(categories)))
+    served = paired.where(_serves(day))
+    return ensembles.with_margin(served).select(
         "user_id",
         "grass_date",
         "category",
@@ -53,4 +113,11 @@ def score_daily_snapshots(
         margin_probability(F.col("margin")).alias("probability"),
         (F.col("margin") > 0).cast("int").alias("prediction"),
     )
-    return publish(scores, output or new_workspace(spark, "scores"), ["category", "grass_date"])
+
+
+def _last_day() -> Column:
+    return F.coalesce("replaced_on", F.lit(date.max))
+
+
+def _serves(day: Column) -> Column:
+    return (F.col("model_day") < day) & (day <= _last_day())

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import assume, given, settings, strategies
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from buyerlens.operators.ensembles import MAX_COMPILED_BYTES, Ensembles
@@ -16,9 +17,10 @@ from buyerlens.operators.tree_masks import compile_trees
 from buyerlens.plans.scoring.inspection import permutation_importance
 from buyerlens.plans.scoring.maintenance import refresh_leaf_values
 from buyerlens.plans.scoring.serving import score_daily_snapshots
-from buyerlens.settings import FEATURES, TEXT_FEATURES
+from buyerlens.settings import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from buyerlens.sources.tables import read_table, small_table
-from tests.odd_tables import FEATURE_VALUES, SCHEMAS, october, odd_trees
+from buyerlens.statements import sql_statements
+from tests.odd_tables import FEATURE_VALUES, SCHEMAS, october, odd_trees, snapshot, write_tables
 from tests.support import (
     assert_same_rows,
     column,
@@ -28,7 +30,6 @@ from tests.support import (
     node_value,
     only,
     path_through,
-    plan_of,
     query,
     records,
     stored,
@@ -114,16 +115,35 @@ class TestMasks:
         assert_masks_agree_with_walk(nodes, profiles, compiled_from(nodes))
 
 
+@pytest.fixture
+def live_broadcasts(spark, monkeypatch):
+    """How many broadcasts from Python were alive just after each was made."""
+    alive, counts = set(), []
+    make, destroy = spark.sparkContext.broadcast, Broadcast.destroy
+
+    def counted_make(value):
+        alive.add(made := make(value))
+        counts.append(len(alive))
+        return made
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", counted_make)
+    monkeypatch.setattr(Broadcast, "destroy", lambda made: (alive.remove(made), destroy(made)))
+    return counts
+
+
 @pytest.mark.parametrize(
     ("max_bytes", "n_broadcasts"), [(MAX_COMPILED_BYTES, 1), (300_000, 3), (1, None)]
 )
-def test_models_beyond_the_broadcast_bound_score_the_same(spark, odd_dir, max_bytes, n_broadcasts):
+def test_models_beyond_the_broadcast_bound_score_the_same(
+    spark, odd_dir, live_broadcasts, max_bytes, n_broadcasts
+):
     saves = read_table(spark, odd_dir, "saved_models").selectExpr("model_id", "'any' AS category")
     ensembles = Ensembles(saves, read_table(spark, odd_dir, "model_nodes"), max_bytes=max_bytes)
     profiles = [("any", *profile.values()) for profile in odd_profiles(random.Random(2), 25)] * 2
     rows = ensembles.pair(small_table(spark, profiles, f"category string, {PROFILE}"))
     if n_broadcasts:
-        assert plan_of(ensembles.with_stops(rows)).count("ArrowEvalPython") == n_broadcasts
+        ensembles.with_stops(rows)
+        assert live_broadcasts == [1] * n_broadcasts
 
     nodes = query(odd_dir, "FROM model_nodes")
     trees = {save.model_id: trees_of(nodes, save.model_id) for save in saves.collect()}
@@ -144,6 +164,12 @@ def test_scoring_a_day_again_leaves_the_other_days_alone(spark, odd_dir, tmp_pat
     assert before and files_under(earlier_day) == before
 
 
+def test_daily_scoring_keeps_one_broadcast_alive_at_a_time(spark, odd_dir, live_broadcasts):
+    scores = records(score_daily_snapshots(spark, odd_dir, max_model_bytes=150_000))
+    assert len(live_broadcasts) > 1 and set(live_broadcasts) == {1}
+    assert_same_rows(scores, query(odd_dir, sql_statements()["score_daily_snapshots"]))
+
+
 def test_a_model_that_tests_a_feature_left_out_is_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="tests spend_30d"):
         score_daily_snapshots(spark, odd_dir, features=FEATURES[:-1])
@@ -195,7 +221,7 @@ class TestPermutationImportance:
         return float(np.average(errors, weights=list(map(len, donors))))
 
     @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
-    def test_is_close_to_the_mean_over_all_permutations(self, spark, request, tables):
+    def test_is_the_mean_over_all_permutations(self, spark, request, tables):
         data_dir = request.getfixturevalue(tables)
         rows = labeled_rows(data_dir, "category2", "2020-10-31")
         models = chosen_models(data_dir, "category2", "2020-10-29")
@@ -204,13 +230,35 @@ class TestPermutationImportance:
         for (model_id, feature), (row,) in result.items():
             assert row["brier"] == pytest.approx(self.brier(models[model_id], rows))
             expected = self.mean_over_all_permutations(models[model_id], rows, feature)
-            assert row["shuffled_brier"] == pytest.approx(expected, abs=0.25 / math.sqrt(len(rows)))
+            assert row["shuffled_brier"] == pytest.approx(expected)
             assert models[model_id] or row["shuffled_brier"] == row["brier"]
 
+    @pytest.mark.parametrize("n_rows", [400, 3200])
+    def test_a_confident_model_of_parity_falls_to_a_half(self, spark, tmp_path, n_rows):
+        node = dict(model_id=0, tree_no=0, tree_weight=1.0, threshold=0.5)
+        nodes = [
+            node
+            | dict(node_no=place - 1, left_no=2 * place - 1, right_no=2 * place)
+            | dict(feature=[*NUMERIC_FEATURES, None][place.bit_length() - 1])
+            | dict(prediction=-5.0 if place.bit_count() % 2 else 5.0)
+            for place in range(1, 16)
+        ]
+        bits = [[number >> bit & 1 for bit in range(3)] for number in range(n_rows)]
+        rows = [
+            snapshot(31, label_category2=sum(own) % 2, **dict(zip(NUMERIC_FEATURES, own)))
+            for own in bits
+        ]
+        saves = [dict(model_id=0, category="category2", model_day=october(29))]
+        tables = dict(profile_snapshots=rows, saved_models=saves, model_nodes=nodes)
+        result = permutation_importance(spark, write_tables(tmp_path, tables))
+        expected = dict.fromkeys(TEXT_FEATURES, 0) | dict.fromkeys(NUMERIC_FEATURES, 0.5)
+        shuffled = dict(result.select("feature", "shuffled_brier").collect())
+        assert shuffled == pytest.approx(expected, abs=1e-4)
+
     def test_finds_the_strongest_feature_in_every_run(self, spark, medium_dir):
         by_harm = F.desc("shuffled_brier")
         first, second = (permutation_importance(spark, medium_dir).sort(by_harm) for _ in range(2))
         rows = records(first)
-        assert_same_rows(records(second), rows, tolerance=1e-12)
+        assert records(second) == rows
         assert rows[0]["feature"] == "spend_30d"
         assert rows[0]["shuffled_brier"] > rows[0]["brier"]
