@@ -1,27 +1,32 @@
 """Choosing among repeated deliveries of the same region and day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.layout import as_lookup
 
-_DELIVERY = ["grass_region", "grass_date", "delivery_rank"]
-
 
 def as_originals(snapshots: DataFrame) -> DataFrame:
     """The rows that first came for their days, marked by a null ``delivery_no``."""
     return snapshots.withColumn("delivery_no", F.lit(None).cast("int"))
 
 
-def newest_deliveries(rows: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
-    """The ``rows`` whose ``delivery_no`` is the day's greatest, also among those of ``rivals``.
+def delivery_rank() -> Column:
+    """The order of a day's deliveries. A null number marks the original rows, which come first."""
+    return F.coalesce(F.col("delivery_no").cast("long"), F.lit(-(1 << 62)))
+
 
-    A null number marks the original rows and is lower than any other.
-    """
-    rank = F.coalesce(F.col("delivery_no").cast("long"), F.lit(-(1 << 62)))
-    ranked = rows.withColumn("delivery_rank", rank)
-    known = ranked.select(*_DELIVERY)
+def newest_deliveries(
+    rows: DataFrame, rivals: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``rows`` of each day's last delivery, also among ``rivals``, within each group ``by``."""
+    day = [*by, "grass_region", "grass_date"]
+    delivery = [*day, "delivery_rank"]
+    ranked = rows.withColumn("delivery_rank", delivery_rank())
+    known = ranked.select(*delivery)
     if rivals is not None:
-        known = known.unionByName(rivals.withColumn("delivery_rank", rank).select(*_DELIVERY))
-    newest = known.groupBy(*_DELIVERY[:2]).agg(F.max("delivery_rank").alias("delivery_rank"))
-    return ranked.join(as_lookup(newest), _DELIVERY, "left_semi").drop("delivery_rank")
+        known = known.union(rivals.select(*day, delivery_rank()))
+    newest = known.groupBy(*day).agg(F.max("delivery_rank").alias("delivery_rank"))
+    return ranked.join(as_lookup(newest), delivery, "left_semi").drop("delivery_rank")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from buyerlens.operators.examples import fill_profiles
 from buyerlens.settings import TEXT_FEATURES
 from buyerlens.sources.snapshots import read_snapshots
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 from buyerlens.streaming.landing import batch_writer
 from buyerlens.streaming.replay import replay, snapshot_feed
 from buyerlens.streaming.state import KeyedState
@@ -26,7 +26,7 @@ def stream_latest_profiles(
 ) -> DataFrame:
     """Keep each user's newest profile while the snapshots are replayed, and return the table."""
     feed = snapshot_feed(read_snapshots(spark, data_dir), [], ["user_id", *features])
-    output = output or new_workspace(spark, "profiles")
+    output = output_folder(spark, output, "profiles")
     replay(partial(profile_writer, features=features), output, feed)
     return read_profiles(feed.table, output, features)
 

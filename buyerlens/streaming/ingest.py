@@ -12,7 +12,7 @@ from buyerlens.operators.examples import labeled_examples, long_labels
 from buyerlens.settings import CATEGORIES, TEXT_FEATURES
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import read_partitioned
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 from buyerlens.streaming.replay import replay, snapshot_feed
 
 STORE_PARTITIONS = ("category", "grass_date")
@@ -27,7 +27,7 @@ def stream_snapshot_ingest(
 ) -> DataFrame:
     """Append replayed snapshots to the training store exactly once, and return the store."""
     feed = snapshot_feed(read_snapshots(spark, data_dir), categories, ["user_id", *features])
-    output = output or new_workspace(spark, "ingest")
+    output = output_folder(spark, output, "ingest")
     replay(partial(ingest_writers, categories=categories, features=features), output, feed)
     schema = labeled_examples(feed.table, categories, features, PARTITION_COLUMNS).schema
     return read_partitioned(spark, f"{output}/examples", schema, STORE_PARTITIONS)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from buyerlens.sources.workspace import Scratch
+
 # Bounds a batch after an outage, so that its retry costs a bounded amount of work.
 MAX_BATCH_BYTES = 256 << 30
 
@@ -27,9 +29,15 @@ def batch_writer(
     """Call ``handle`` with each batch and its id, saving progress in ``<output>/progress``.
 
     After a stop the last batch may come again with the same id, so ``handle`` must be idempotent.
+    What it stages or checkpoints is removed when the batch ends.
     """
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress")
-    return writer.foreachBatch(handle)
+    return writer.foreachBatch(handle_and_release)
 
 
 def catch_up(writers: Writers) -> None:

@@ -16,7 +16,7 @@ from buyerlens.operators.windows import count_per_window, last_day_of_window, wi
 from buyerlens.settings import CATEGORIES, DAYS_OPEN, REGION, TEXT_FEATURES, Lookback, Sampling
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 from buyerlens.streaming.landing import batch_writer
 from buyerlens.streaming.replay import replay, snapshot_feed
 from buyerlens.streaming.state import KeyedState
@@ -41,7 +41,7 @@ def stream_daily_class_ratio(
     output: str | None = None,
 ) -> DataFrame:
     """Keep each day's class ratio while the snapshots are replayed, and return the table."""
-    output = output or new_workspace(spark, "daily-ratios")
+    output = output_folder(spark, output, "daily-ratios")
     feed = snapshot_feed(read_snapshots(spark, data_dir), categories, [])
     replay(partial(daily_ratio_writer, categories=categories, days_open=days_open), output, feed)
     return daily_ratio_table(spark, output).read()
@@ -100,7 +100,7 @@ def stream_rolling_window_ratio(
     output: str | None = None,
 ) -> DataFrame:
     """Keep every sliding window's class counts while the snapshots are replayed; return them."""
-    output = output or new_workspace(spark, "window-ratios")
+    output = output_folder(spark, output, "window-ratios")
     columns = ["user_id", *windows.features]
     feed = snapshot_feed(read_snapshots(spark, data_dir), windows.categories, columns)
     replay(partial(window_ratio_writer, windows=windows), output, feed)

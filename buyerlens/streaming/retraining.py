@@ -4,6 +4,8 @@ The job keeps these under its output folder:
 
 ``snapshots``
     The region's rows by day and batch, every delivery included.
+``arrivals``
+    How many rows of each day were loaded when, which decides when days close.
 ``models/<category>/<day>/model``
     Every challenger, promoted or not.
 ``decisions``
@@ -12,48 +14,42 @@ The job keeps these under its output folder:
     Each arriving profile's probability under the model that served when it arrived.
 """
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from buyerlens.functions.labels import is_usable
-from buyerlens.operators.boosting import NothingToTrain, fit_model, roc_area, score
-from buyerlens.operators.deliveries import as_originals, newest_deliveries
-from buyerlens.operators.examples import category_rows
-from buyerlens.operators.splitting import as_sets
+from buyerlens.operators.boosting import score
+from buyerlens.operators.deliveries import as_originals
 from buyerlens.operators.unions import union_sources
-from buyerlens.plans.tasks import attempt_training, side_by_side
-from buyerlens.plans.training_sets.prepare import assign_splits
-from buyerlens.settings import DAYS_OPEN, LIGHT_BOOSTING, TRAIN_ONLY, TrainingRun
+from buyerlens.settings import DAYS_OPEN, TRAIN_ONLY, Boosting, TrainingRun
 from buyerlens.sources import files
-from buyerlens.sources.models import load_model, model_folder, save_model
+from buyerlens.sources.models import load_model, model_folder
 from buyerlens.sources.snapshots import read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_partitions, small_table
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.sources.workspace import new_workspace, stage
+from buyerlens.sources.workspace import output_folder
+from buyerlens.streaming.closing import ArrivalClock, ClosedDay, arrived_on
+from buyerlens.streaming.contests import Contests, days_needed
 from buyerlens.streaming.landing import batch_writer
 from buyerlens.streaming.replay import replay, snapshot_feed
+from buyerlens.threads import side_by_side
 
-RETRAINING_RUN = TrainingRun(sampling=TRAIN_ONLY, boosting=LIGHT_BOOSTING)
+# A replay fits one model per category and day of history, so by default they are small.
+RETRAINING_RUN = TrainingRun(
+    sampling=TRAIN_ONLY, boosting=Boosting(max_iter=5, max_depth=3, min_instances=32)
+)
 
 _DECISIONS = (
-    "category string, batch_id long, model_day date, judged_day date, status string, error string, "
-    "challenger_roc_auc double, serving_roc_auc double, promoted boolean"
+    "category string, model_day date, judged_day date, closed_on date, status string, "
+    "error string, challenger_roc_auc double, serving_roc_auc double, promoted boolean"
 )
 
 
-class _Verdict(NamedTuple):
-    challenger_roc_auc: float | None = None
-    serving_roc_auc: float | None = None
-    promoted: bool = False
-
-
 def stream_retrain_and_promote(
     spark: SparkSession, data_dir: str, run: TrainingRun = RETRAINING_RUN, output: str | None = None
 ) -> DataFrame:
@@ -63,14 +59,14 @@ def stream_retrain_and_promote(
     """
     originals = as_originals(read_snapshots(spark, data_dir))
     snapshots = union_sources([originals, read_table(spark, data_dir, "late_snapshots")])
-    output = output or new_workspace(spark, "retraining")
+    output = output_folder(spark, output, "retraining")
     feed = snapshot_feed(snapshots, run.categories, ["user_id", "delivery_no", *run.features])
     replay(partial(retraining_writer, run=run), output, feed)
 
     served_by = StructType.fromDDL("category string, model_day date")
     scores = read_partitioned(spark, f"{output}/scores", served_by, ["category"])
     usage = scores.groupBy(served_by.names).agg(F.count("*").alias("rows_scored"))
-    decisions = decision_table(spark, output).read().drop("batch_id", "error")
+    decisions = decision_table(spark, output).read().drop("error")
     return decisions.join(usage, served_by.names, "left").fillna(0, "rows_scored")
 
 
@@ -81,12 +77,12 @@ def decision_table(spark: SparkSession, output: str) -> VersionedTable:
 def retraining_writer(
     snapshots: DataFrame, output: str, run: TrainingRun = RETRAINING_RUN, days_open: int = DAYS_OPEN
 ) -> DataStreamWriter:
-    """Score arriving ``snapshots``, and hold a contest per category whenever a day has closed.
+    """Hold a contest per category for every day that closes, and score the arriving ``snapshots``.
 
-    A day closes once a row is loaded more than ``days_open`` days after it; if one batch closes
-    several, only the newest counts. The challenger is trained on the window before that day, so
+    ``closing`` says when a day closes. The challenger is trained on the window before that day, so
     neither it nor the serving model has seen the day on which they are compared. Of each day only
-    the rows with the highest ``delivery_no`` are used.
+    the rows with the highest ``delivery_no`` are used. A promoted model serves the rows loaded
+    after its day closed. While rows arrive in order, no result depends on where batches are cut.
     """
     job = _Retraining(snapshots.sparkSession, snapshots.schema, output, run, days_open)
     return batch_writer(snapshots.where(F.col("grass_region") == run.region), job.handle, output)
@@ -96,98 +92,54 @@ class _Retraining:
     def __init__(
         self, spark: SparkSession, schema: StructType, output: str, run: TrainingRun, days_open: int
     ) -> None:
-        self.spark, self.schema, self.output = spark, schema, output
-        self.run, self.days_open = run, days_open
+        self.spark, self.schema, self.output, self.run = spark, schema, output, run
         self.store = f"{output}/snapshots"
+        self.clock = ArrivalClock(spark, f"{output}/arrivals", days_open)
         self.decisions = decision_table(spark, output)
-        self._loaded: dict[str, tuple[date, PipelineModel]] = {}
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Only earlier batches' decisions count, so a batch that is run again does the same."""
+        """Every step replaces or skips what it did before, so a batch can be run again."""
         batch = batch.withColumn("batch_id", F.lit(batch_id))
         replace_partitions(batch, self.store, ["grass_date", "batch_id"])
+        self.clock.add(batch, batch_id)
+
         history = self.decisions.read(before=batch_id)
-        promotions = history.where("promoted").groupBy("category").agg(F.max("model_day"))
-        serving = dict(promotions.collect())
-        if serving:
-            self._write_scores(batch, serving)
-
-        closed = self._newest_closed_day(batch)
-        if closed and _is_due(closed, history) and not self.decisions.has(batch_id):
-            decided = self._hold_contests(closed, serving, batch_id)
-            self.decisions.upsert(decided, batch_id, keys=["category", "batch_id"])
-
-    def _write_scores(self, batch: DataFrame, serving: dict[str, date]) -> None:
-        scores = [
-            score(self._model(category, model_day), batch)
-            .select("user_id", "grass_date", "batch_id", "probability")
-            .withColumns({"category": F.lit(category), "model_day": F.lit(model_day)})
-            for category, model_day in serving.items()
-        ]
-        replace_partitions(union_sources(scores), f"{self.output}/scores", ["category", "batch_id"])
-
-    def _day_folders(self) -> dict[date, str]:
-        names = files.list_names(self.spark, self.store, "grass_date=*")
-        return {date.fromisoformat(name.split("=")[1]): f"{self.store}/{name}" for name in names}
-
-    def _newest_closed_day(self, batch: DataFrame) -> date | None:
-        today = batch.agg(F.max("loaded_at").cast("date")).first()[0] or date.min
-        closed = (day for day in self._day_folders() if (today - day).days > self.days_open)
-        return max(closed, default=None)
-
-    def _hold_contests(self, day: date, serving: dict[str, date], batch_id: int) -> DataFrame:
-        run, stored = self.run.starting_on(day - timedelta(1)), self._day_folders()
-        folders = [stored[one] for one in (day, *run.lookback.days) if one in stored]
-        rows = newest_deliveries(read_partitioned(self.spark, self.store, self.schema, [], folders))
-        is_judged = F.col("grass_date") == day
-        judged, window = rows.where(is_judged), rows.where(~is_judged)
-        train = stage(as_sets(assign_splits(window, run)).train, "category")
-
-        def contest(category: str) -> _Verdict:
-            own = train.where(F.col("category") == category)
-            challenger = fit_model(own, run.features, run.boosting)
-            folder = model_folder(self.output, category, run.day)
-            save_model(self.spark, challenger, folder, run.boosting)
-            rival = self._model(category, serving[category]) if category in serving else None
-            examples = category_rows(judged, category, run.features).where(is_usable())
-            verdict = _compare(challenger, rival, examples)
-            if verdict.promoted:
-                self._loaded[category] = run.day, challenger
-            return verdict
-
-        def decide(category: str) -> tuple:
-            outcome = attempt_training(category, contest)
-            verdict = outcome.result or _Verdict()
-            return category, batch_id, run.day, day, outcome.status, outcome.error, *verdict
-
-        decisions = side_by_side(self.spark, decide, run.categories)
-        return small_table(self.spark, decisions.values(), _DECISIONS)
-
-    def _model(self, category: str, model_day: date) -> PipelineModel:
-        loaded_day, model = self._loaded.get(category, (None, None))
-        if loaded_day != model_day:
+        judged = {day for (day,) in history.select("judged_day").distinct().collect()}
+        due = [closed for closed in self.clock.closed_days() if closed.day not in judged]
+        if due and not self.decisions.has(batch_id):
+            promotions = history.where("promoted").groupBy("category").agg(F.max("model_day"))
+            contests = Contests(self._stored_rows(due), due, self.run, self.output)
+            serving = dict(promotions.collect())
+            decided = small_table(self.spark, contests.decide(serving), _DECISIONS)
+            self.decisions.replace(history.unionByName(decided), batch_id)
+        self._write_scores(batch)
+
+    def _stored_rows(self, due: Sequence[ClosedDay]) -> DataFrame:
+        days = sorted({day for closed in due for day in days_needed(self.run, closed.day)})
+        folders = [f"{self.store}/{files.partition_folder('grass_date', day)}" for day in days]
+        stored = [folder for folder in folders if files.exists(self.spark, folder)]
+        return read_partitioned(self.spark, self.store, self.schema, [], stored)
+
+    def _write_scores(self, batch: DataFrame) -> None:
+        """Outside a catch-up, a batch meets one model per category, or two around a promotion."""
+        first, last = batch.agg(F.min(arrived_on()), F.max(arrived_on())).collect()[0]
+        in_turn = Window.partitionBy("category").orderBy("model_day")
+        since, until = F.col("closed_on"), F.col("until")
+        terms = (
+            self.decisions.read()
+            .where("promoted")
+            .withColumn("until", F.coalesce(F.lead(since).over(in_turn), F.lit(date.max)))
+            .where((since < until) & (since < F.lit(last)) & (until >= F.lit(first)))
+            .select("category", "model_day", since, until)
+        )
+
+        def scored(term: tuple[str, date, date, date]) -> DataFrame:
+            category, model_day, closed_on, last_day = term
             model = load_model(self.spark, model_folder(self.output, category, model_day))
-            self._loaded[category] = model_day, model
-        return model
+            served = batch.where((arrived_on() > closed_on) & (arrived_on() <= last_day))
+            scores = score(model, served).select("user_id", "grass_date", "batch_id", "probability")
+            return scores.withColumns({"category": F.lit(category), "model_day": F.lit(model_day)})
 
-
-def _is_due(day: date, history: DataFrame) -> bool:
-    """Each day is tried once. A later day blocks it only if that one could be judged.
-
-    A stray row dated far ahead therefore cannot put an end to retraining.
-    """
-    judged_day, was_trained = F.col("judged_day"), F.col("status") == "trained"
-    return history.where((judged_day == day) | ((judged_day > day) & was_trained)).isEmpty()
-
-
-def _compare(
-    challenger: PipelineModel, rival: PipelineModel | None, examples: DataFrame
-) -> _Verdict:
-    """A first model needs only to beat chance; a later one must beat the ``rival`` that serves."""
-    area = roc_area(challenger, examples)
-    if area is None:
-        raise NothingToTrain("the judged day lacks a class")
-    if rival is None:
-        return _Verdict(area, promoted=area > 0.5)
-    rival_area = roc_area(rival, examples)
-    return _Verdict(area, rival_area, promoted=area > rival_area)
+        if parts := list(side_by_side(self.spark, scored, terms.collect()).values()):
+            layout = ["category", "batch_id"]
+            replace_partitions(union_sources(parts), f"{self.output}/scores", layout)

@@ -18,7 +18,7 @@ from buyerlens.settings import CATEGORIES, REGION
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, read_snapshots
 from buyerlens.sources.tables import read_partitioned, read_table, replace_partitions
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 from buyerlens.streaming.landing import batch_writer
 from buyerlens.streaming.replay import Feed, replay, snapshot_feed
 from buyerlens.streaming.state import KeyedState
@@ -35,7 +35,7 @@ def stream_score_deliveries(
     deliveries = read_table(spark, data_dir, "late_snapshots")
     newest = newest_saves(read_table(spark, data_dir, "saved_models"), ["category"])
     ensembles = Ensembles(newest, read_table(spark, data_dir, "model_nodes"))
-    output = output or new_workspace(spark, "delivery-scores")
+    output = output_folder(spark, output, "delivery-scores")
     feed = snapshot_feed(deliveries, [], [*DELIVERY_COLUMNS, *ensembles.features])
     replay(partial(score_writer, ensembles=ensembles), output, feed)
     fields = [*deliveries.select(*DELIVERY_COLUMNS).schema, *StructType.fromDDL(_SCORE_COLUMNS)]
@@ -74,7 +74,7 @@ def stream_score_outcomes(
     output: str | None = None,
 ) -> DataFrame:
     """Match replayed scores with replayed labels, and return the confusion counts per day."""
-    output = output or new_workspace(spark, "outcomes")
+    output = output_folder(spark, output, "outcomes")
     replay(
         partial(outcome_writer, categories=categories, region=region),
         output,

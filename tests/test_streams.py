@@ -21,7 +21,7 @@ from buyerlens.streaming.replay import WAVES
 from buyerlens.streaming.retraining import decision_table, retraining_writer
 from buyerlens.streaming.scoring import confusion_table, outcome_writer
 from tests.odd_tables import SCHEMAS, october, shoppers, snapshot
-from tests.support import assert_same_rows, column, files_under, grouped, query, records, stored
+from tests.support import assert_same_rows, files_under, grouped, query, records, stored
 
 ONE_DAY_RUN = TrainingRun(
     Lookback(length=1),
@@ -130,37 +130,56 @@ def test_a_later_row_moves_a_case_between_the_published_counts(spark, tmp_path):
     assert counts_after(labels, snapshot(1, user_id=1, label_category1=1)) == [(1, 0, 0, 0)]
 
 
-def test_only_a_better_model_takes_over_and_a_crash_changes_nothing(spark, tmp_path):
-    landing = Landing(spark, tmp_path / "landing", SCHEMAS["late_snapshots"])
+def test_a_streams_scratch_does_not_grow_over_ten_batches(spark, tmp_path, new_scratch):
+    scores = Landing(spark, tmp_path / "scores", SCHEMAS["served_scores"])
+    labels = Landing(spark, tmp_path / "labels", SCHEMAS["profile_snapshots"])
+    writer = outcome_writer(scores.stream, labels.stream, str(tmp_path))
+    for users in (300, *[1] * 9):
+        labels.land(shoppers([1], users))
+        catch_up(writer)
+        assert not new_scratch()
 
-    def deliver(*days):
-        landing.land([row for rows in days for row in rows])
-        catch_up(retraining_writer(landing.stream, str(tmp_path), ONE_DAY_RUN, days_open=0))
 
-    def contrary(day, **fixed):
+class TestRetraining:
+    def contrary(self, day: int, **fixed) -> list[dict]:
         rows = shoppers([day], **fixed)
         return [row | {"label_category1": 1 - row["label_category1"]} for row in rows]
 
-    deliver(shoppers([1, 2]))
-    deliver(contrary(3), shoppers([4]))
-    # From here on the shoppers really have changed; day 5 is corrected by a second delivery.
-    deliver(shoppers([5], users=900), contrary(5, delivery_no=1), contrary(6))
-    lose_last_commit(tmp_path)
-    late = dict(users=10, loaded_at=datetime(2020, 10, 7, 9))
-    deliver(shoppers([1], **late))
-
-    decisions = decision_table(spark, str(tmp_path)).read().sort("model_day").collect()
-    assert [(one.model_day.day, one.promoted) for one in decisions] == [(1, 1), (3, 0), (5, 1)]
-    scores = grouped(stored(tmp_path / "scores"), "batch_id")
-    served_by = {batch: column(rows, "model_day") for batch, rows in scores.items()}
-    assert served_by == {1: [october(1)] * 300, 2: [october(1)] * 1200, 3: [october(5)] * 10}
-
-
-def test_a_stray_row_dated_far_ahead_does_not_end_retraining(spark, tmp_path):
-    landing = Landing(spark, tmp_path / "landing", SCHEMAS["late_snapshots"])
-    writer = retraining_writer(landing.stream, str(tmp_path), ONE_DAY_RUN, days_open=0)
-    for rows in ([snapshot(9000)], shoppers([1, 2])):
-        landing.land(rows)
-        catch_up(writer)
-    decisions = decision_table(spark, str(tmp_path)).read().sort("batch_id").collect()
-    assert [(one.status, one.promoted) for one in decisions] == [("skipped", 0), ("trained", 1)]
+    def decisions(self, spark, folder: Path, batches: list[list[dict]], crash_after=None) -> list:
+        folder.mkdir(exist_ok=True)
+        landing = Landing(spark, folder / "landing", SCHEMAS["late_snapshots"])
+        for number, rows in enumerate(batches):
+            landing.land(rows)
+            catch_up(retraining_writer(landing.stream, str(folder), ONE_DAY_RUN, days_open=1))
+            if number == crash_after:
+                lose_last_commit(folder)
+        return decision_table(spark, str(folder)).read().sort("closed_on", "judged_day").collect()
+
+    def test_only_better_models_take_over_however_batches_are_cut(self, spark, tmp_path):
+        # From day 4 on the shoppers really have changed; a second delivery corrects that day.
+        corrected = shoppers([4], users=900) + self.contrary(4, delivery_no=1)
+        days = [shoppers([1]), shoppers([2]), shoppers([3]), corrected, *map(self.contrary, (5, 6))]
+        daily = self.decisions(spark, tmp_path / "daily", days, crash_after=2)
+        at_once = self.decisions(spark, tmp_path / "at_once", [sum(days, [])])
+        assert daily == at_once
+        assert [one.judged_day.day for one in daily] == [1, 2, 3, 4, 5]
+        assert [one.model_day.day for one in daily if one.promoted] == [1, 4]
+        for cut in ("daily", "at_once"):
+            scores = grouped(stored(tmp_path / cut / "scores"), "grass_date", "model_day")
+            served = {(day.day, model.day): len(rows) for (day, model), rows in scores.items()}
+            assert served == {(3, 1): 150, (4, 1): 1050, (5, 1): 150, (6, 4): 150}
+
+    def test_stray_rows_dated_far_ahead_close_no_day_and_end_nothing(self, spark, tmp_path):
+        strays = [snapshot(9000), snapshot(2, loaded_at=datetime(2030, 1, 1))]
+        first = shoppers([1]) + shoppers([2], users=20) + strays
+        assert [one.judged_day.day for one in self.decisions(spark, tmp_path / "a", [first])] == [1]
+        decisions = self.decisions(spark, tmp_path / "b", [first, shoppers([2, 3])])
+        assert [(one.status, one.promoted) for one in decisions] == [("skipped", 0), ("trained", 1)]
+
+    def test_a_late_day_gets_its_contest_but_replaces_no_newer_model(self, spark, tmp_path):
+        late = self.contrary(2, delivery_no=1, loaded_at=datetime(2020, 10, 7))
+        rows = self.contrary(1) + shoppers([3, 4]) + late + shoppers([7])
+        *_, newer, older = self.decisions(spark, tmp_path, [rows])
+        assert (newer.judged_day.day, newer.promoted) == (4, True)
+        assert (older.judged_day.day, older.promoted) == (2, False)
+        assert older.challenger_roc_auc > older.serving_roc_auc
