@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buyerlens.operators import audiences
 from buyerlens.sources.tables import distinct_values, publish, read_table
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 
 CURRENT_SCORES = (
     "category string, user_id long, score_day date, probability double, "
@@ -22,7 +22,7 @@ def export_top_audiences(
 ) -> DataFrame:
     """Export the best-scored users, ranked, into one replaceable folder per category and day."""
     best = audiences.top_audiences(_read_scores(spark, data_dir), percent)
-    return publish(best, output or new_workspace(spark, "audiences"), audiences.SCORING)
+    return publish(best, output_folder(spark, output, "audiences"), audiences.SCORING)
 
 
 def approx_audience_cutoffs(
@@ -54,7 +54,7 @@ def merge_current_scores(
     merged day.
     """
     served = audiences.valid_scores(read_table(spark, data_dir, "served_scores"))
-    table = VersionedTable(spark, output or new_workspace(spark, "current-scores"), CURRENT_SCORES)
+    table = VersionedTable(spark, output_folder(spark, output, "current-scores"), CURRENT_SCORES)
     if table.last_version() is not None:
         served = served.where(F.col("score_day") > date.fromordinal(table.last_version()))
     for day in distinct_values(served, "score_day"):

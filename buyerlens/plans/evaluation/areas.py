@@ -9,7 +9,7 @@ from buyerlens.operators.bootstrap import RESAMPLES, pr_auc_intervals
 from buyerlens.plans.evaluation.predictions import RUN, RUN_SPLIT, read_judgeable
 from buyerlens.settings import TEXT_FEATURES
 from buyerlens.sources.tables import publish, read_table
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 
 # Two-sided 5% level of the normal distribution.
 SIGNIFICANT_Z = 1.96
@@ -23,7 +23,7 @@ def write_model_summaries(
     blanked = {name: F.when(usable, F.col(name)) for name in ("label", "probability")}
     predictions = read_table(spark, data_dir, "past_predictions").withColumns(blanked)
     summaries = summarize_runs(metrics.exact_curve(predictions, RUN_SPLIT))
-    return publish(summaries, output or new_workspace(spark, "summaries"), RUN)
+    return publish(summaries, output_folder(spark, output, "summaries"), RUN)
 
 
 def summarize_runs(curves: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Watching the scoring service on the day itself, before its quality can be judged."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from buyerlens.operators.calibration import PROBABILITY_BINS, probability_bin
 from buyerlens.operators.drift import stability_index
 from buyerlens.operators.examples import long_labels
 from buyerlens.settings import REGION, SERVED_CATEGORIES
-from buyerlens.sources.snapshots import read_days
-from buyerlens.sources.tables import distinct_values, read_table
+from buyerlens.sources.snapshots import read_period
+from buyerlens.sources.tables import read_table
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +48,13 @@ def serving_coverage(
 ) -> DataFrame:
     """Per category and day of service: the users who got no valid score, and the buyers among them.
 
-    Quality metrics see only scored users, so they cannot show an outage. ``without_profile`` counts
+    Quality metrics see only scored users, so they cannot show an outage. Every snapshot day from
+    the first score on is a day of service, even one without any score. ``without_profile`` counts
     the scored users whom the day's snapshot lacks.
     """
     served = read_table(spark, data_dir, "served_scores")
-    snapshots = read_days(spark, data_dir, distinct_values(served, "score_day"), region)
+    first_day = served.agg(F.min("score_day")).collect()[0][0] or date.max
+    snapshots = read_period(spark, data_dir, first_day, date.max, region)
     known = snapshots.where(F.isnotnull("user_id"))
     profiles = long_labels(known, categories, keep=["user_id", "grass_date"]).selectExpr(
         "category", "grass_date AS score_day", "user_id", "true AS listed", "label = 1 AS bought"

@@ -6,7 +6,7 @@ WITH profiles AS (
             ('category3', label_category3)
     ) AS l(category, label)
     WHERE grass_region = 'TW' AND user_id IS NOT NULL
-        AND grass_date IN (SELECT score_day FROM served_scores)
+        AND grass_date >= (SELECT min(score_day) FROM served_scores)
     GROUP BY ALL
 ),
 scores AS (

@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, StringType
 
 from buyerlens.functions.labels import label_name, label_of, labels_of
 from buyerlens.operators.copies import number_copies
-from buyerlens.operators.deliveries import as_originals, newest_deliveries
+from buyerlens.operators.deliveries import as_originals, delivery_rank, newest_deliveries
+from buyerlens.operators.unions import union_sources
 from buyerlens.settings import CATEGORIES, NUMERIC_FEATURES, TEXT_FEATURES
+from buyerlens.sources import files
 from buyerlens.sources.snapshots import PARTITION_COLUMNS, SnapshotStore, read_snapshots
 from buyerlens.sources.tables import (
     distinct_values,
@@ -19,8 +21,9 @@ from buyerlens.sources.tables import (
     read_table,
     replace_table,
     require_columns,
+    table_path,
 )
-from buyerlens.sources.workspace import new_workspace
+from buyerlens.sources.workspace import output_folder
 
 
 def validate_snapshots(
@@ -36,7 +39,7 @@ def validate_snapshots(
     """
     snapshots = read_snapshots(spark, data_dir)
     check_snapshot_columns(snapshots, categories)
-    output = output or new_workspace(spark, "validated")
+    output = output_folder(spark, output, "validated")
 
     zone = F.when(F.col("verdict") == "clean", "clean").otherwise("quarantine")
     judged = with_verdicts(snapshots, categories).withColumn("zone", zone)
@@ -86,7 +89,7 @@ def replace_redelivered_days(
 ) -> DataFrame:
     """Build the store, apply the late deliveries to it, and size each day as read back."""
     originals = as_originals(read_snapshots(spark, data_dir))
-    store = SnapshotStore.create(originals, output or new_workspace(spark, "snapshots"))
+    store = SnapshotStore.create(originals, output_folder(spark, output, "snapshots"))
     apply_deliveries(store, read_table(spark, data_dir, "late_snapshots"))
 
     stored = store.read_all()
@@ -114,22 +117,45 @@ def apply_deliveries(store: SnapshotStore, deliveries: DataFrame) -> None:
 def snapshot_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each region's snapshots are some days later, to choose when a day can close.
 
-    There is one row per region and delay that occurs. ``share_arrived`` is the share of the
-    region's rows loaded by then, and ``days_incomplete`` counts the days that got rows even later.
+    There is one row per region and delay that occurs. A day is measured by its first delivery, even
+    if that was a late one: ``share_arrived`` is the share of those rows loaded by then,
+    ``days_absent`` counts the days without any row yet, and ``days_incomplete`` those that got rows
+    even later. Further deliveries of a day are counted apart, as redelivered.
     """
-    days_after = F.datediff(F.col("loaded_at").cast("date"), "grass_date").alias("days_after")
+    deliveries = [as_originals(read_snapshots(spark, data_dir))]
+    if files.exists(spark, table_path(data_dir, "late_snapshots")):
+        deliveries.append(read_table(spark, data_dir, "late_snapshots"))
+    delay = F.datediff(F.col("loaded_at").cast("date"), "grass_date").alias("days_after")
+    keys = [*PARTITION_COLUMNS, delivery_rank().alias("rank"), delay]
+    arrivals = union_sources([rows.groupBy(*keys).count() for rows in deliveries])
+
+    day, is_first = Window.partitionBy(*PARTITION_COLUMNS), F.col("is_first")
+    own_delay = F.when(is_first, F.col("days_after"))
+    per_delay = (
+        arrivals.withColumn("is_first", F.col("rank") == F.min("rank").over(day))
+        .withColumn("opens", own_delay == F.min(own_delay).over(day))
+        .withColumn("completes", own_delay == F.max(own_delay).over(day))
+        .groupBy("grass_region", "days_after")
+        .agg(
+            F.sum(F.when(is_first, F.col("count")).otherwise(0)).alias("n_rows"),
+            F.sum(F.when(is_first, 0).otherwise(F.col("count"))).alias("rows_redelivered"),
+            F.count_distinct(F.when(~is_first, F.col("grass_date"))).alias("days_redelivered"),
+            *[F.count_if(event).alias(event) for event in ("opens", "completes")],
+        )
+    )
     region = Window.partitionBy("grass_region")
     until_now = region.orderBy("days_after")
-    last_arrival = F.max("days_after").over(Window.partitionBy(*PARTITION_COLUMNS))
-    rows, completed = F.sum("n_rows"), F.sum("days_completed")
-    return (
-        read_snapshots(spark, data_dir)
-        .groupBy(*PARTITION_COLUMNS, days_after)
-        .count()
-        .withColumn("is_last", F.col("days_after") == last_arrival)
-        .groupBy("grass_region", "days_after")
-        .agg(F.sum("count").alias("n_rows"), F.count_if("is_last").alias("days_completed"))
-        .withColumn("share_arrived", rows.over(until_now) / rows.over(region))
-        .withColumn("days_incomplete", completed.over(region) - completed.over(until_now))
-        .drop("days_completed")
+
+    def still_to_come(event: str) -> Column:
+        return F.sum(event).over(region) - F.sum(event).over(until_now)
+
+    return per_delay.select(
+        "grass_region",
+        "days_after",
+        "n_rows",
+        (F.sum("n_rows").over(until_now) / F.sum("n_rows").over(region)).alias("share_arrived"),
+        still_to_come("opens").alias("days_absent"),
+        still_to_come("completes").alias("days_incomplete"),
+        "rows_redelivered",
+        "days_redelivered",
     )
