@@ -17,12 +17,18 @@ from pyspark.sql import SparkSession
 
 from buyerlens.jobs import JOBS, JOBS_BY_TOPIC
 from buyerlens.settings import Method
+from buyerlens.sources.workspace import Scratch
 
 SHOWN_ROWS = 40
 
+# Without this, Spark leaves a join's hot key in one task where an aggregation on that key follows.
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Help texts of the options that many jobs share.
 _MEANINGS = {
     "output": "folder for what the job writes; without it a new one under spark.checkpoint.dir",
+    "database": "database of the session's catalog",
+    "table": "name of the table",
     "region": "market whose snapshots are read",
     "categories": "product categories, each with a column label_<category>",
     "features": "profile columns to use",
@@ -55,11 +61,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("buyerlens").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"buyerlens {options.job}").getOrCreate()
-    result = job(spark, options.data_dir, **parameters)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    spark.conf.set(_SPLIT_HOT_KEYS, spark.conf.get(_SPLIT_HOT_KEYS, None) or "true")
+    with Scratch(spark):
+        result = job(spark, options.data_dir, **parameters)
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show(SHOWN_ROWS, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

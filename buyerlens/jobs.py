@@ -5,8 +5,16 @@ from buyerlens.plans.balance import history, reports, requests
 from buyerlens.plans.evaluation import areas, audits, calibration, decisions, monitoring
 from buyerlens.plans.features import profiles
 from buyerlens.plans.scoring import inspection, maintenance, serving
-from buyerlens.plans.snapshots import events, loading, upkeep
-from buyerlens.plans.training import backfill, daily, experiments, next_day, publishing, selection
+from buyerlens.plans.snapshots import events, loading, repair, upkeep
+from buyerlens.plans.training import (
+    backfill,
+    catalog_run,
+    daily,
+    experiments,
+    next_day,
+    publishing,
+    selection,
+)
 from buyerlens.plans.training_sets import builders, rolling
 from buyerlens.streaming import current_profiles, ingest, ratios, retraining, scoring
 
@@ -19,6 +27,8 @@ JOBS_BY_TOPIC = {
         upkeep.validate_snapshots,
         upkeep.replace_redelivered_days,
         upkeep.snapshot_arrival_delays,
+        repair.recover_damaged_window,
+        repair.unify_snapshot_history,
         events.snapshots_from_events,
     ),
     "Class balance": (
@@ -48,6 +58,7 @@ JOBS_BY_TOPIC = {
     "Training": (
         daily.train_category_models,
         daily.train_strided_models,
+        catalog_run.train_catalog_categories,
         backfill.resume_category_training,
         next_day.fit_save_reload_score,
         next_day.train_region_models,
@@ -76,12 +87,14 @@ JOBS_BY_TOPIC = {
     ),
     "Stored models": (
         serving.score_daily_snapshots,
+        serving.attribute_score_shift,
         inspection.evaluate_saved_models,
         inspection.loss_by_boosting_round,
         inspection.explain_scores,
         inspection.permutation_importance,
         maintenance.models_needing_retraining,
         maintenance.refresh_leaf_values,
+        maintenance.validate_saved_models,
     ),
     "Audiences": (
         campaigns.export_top_audiences,
