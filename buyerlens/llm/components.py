@@ -5,7 +5,7 @@ any, until every component is a star around its smallest node. Long chains take
 many steps, and a node's neighbours are only ever aggregated, never gathered.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.sources.workspace import stage
@@ -17,10 +17,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges
 
 
+def totals_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row per ``key``, to be joined back to ``rows`` even if a key holds most of them.
+
+    The totals are staged because Spark splits a join's hot partition only if it shuffles both sides
+    for that join, which it would not do for a side that was just aggregated by the same key.
+    """
+    return stage(rows.groupBy(key).agg(*aggregates))
+
+
 def _neighbours(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "other").union(edges.select("root", "node"))
 
@@ -28,14 +37,14 @@ def _neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to the least node around it."""
     neighbours = _neighbours(edges)
-    least = neighbours.groupBy("node").agg(F.least(F.min("other"), "node").alias("root"))
+    least = totals_by(neighbours, "node", F.least(F.min("other"), "node").alias("root"))
     larger = neighbours.where(F.col("other") > F.col("node"))
     return larger.join(least, "node").select(F.col("other").alias("node"), "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours over to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = totals_by(edges, "node", F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
 

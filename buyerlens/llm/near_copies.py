@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.llm.batches import map_texts, run_offsets, text_or_empty
-from buyerlens.llm.components import connected_components
+from buyerlens.llm.components import connected_components, totals_by
 from buyerlens.llm.order_minhash import OrderMinHash
 from buyerlens.sources.workspace import Scratch, stage
 
@@ -48,7 +48,7 @@ def near_copy_classes(
             )
         )
         smallest = [F.min(name).alias(name) for name in ("doc_id", "weight", "bands")]
-        originals = stage(sketches.groupBy("digest").agg(*smallest))
+        originals = totals_by(sketches, "digest", *smallest)
         copies = sketches.select("digest", F.col("doc_id").alias("other")).join(originals, "digest")
 
         members = _bucket_members(originals)
@@ -72,10 +72,10 @@ def drop_near_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The texts of each bucket that has several, with the ``hub`` that meets most others overall."""
     entries = sketches.select("doc_id", "weight", F.explode("bands").alias("group"))
-    shared = entries.groupBy("group").count().where(F.col("count") > 1)
+    shared = totals_by(entries, "group", F.count("*").alias("count")).where(F.col("count") > 1)
     reach = F.sum("count").over(Window.partitionBy("doc_id")).alias("reach")
     members = stage(entries.join(shared, "group").select("group", "doc_id", "weight", reach))
-    hubs = members.groupBy("group").agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub"))
+    hubs = totals_by(members, "group", F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub"))
     return stage(members.drop("reach").join(hubs, "group"))
 
 
@@ -89,7 +89,7 @@ class _Linker:
         """Links (``doc_id``, ``other``) that connect all linked texts which share a bucket."""
         is_hub = F.col("doc_id") == F.col("hub")
         stars = members.select(F.col("hub").alias("group"), "doc_id", "weight", is_hub.alias("probe"))
-        to_hubs = stage(self._links(stars.distinct().withColumn("known", F.col("doc_id"))))
+        to_hubs = stage(self._links(stage(stars.distinct()).withColumn("known", F.col("doc_id"))))
 
         hubs_of = to_hubs.groupBy(F.col("other")).agg(F.collect_set("doc_id").alias("hubs"))
         others = members.where(~is_hub).join(hubs_of.toDF("doc_id", "hubs"), "doc_id", "left")
@@ -108,8 +108,8 @@ class _Linker:
         Such buckets form around a common passage. A link needs the threshold's share of a text's
         shingles in another text, and one that is not yet ``known`` to be connected with it.
         """
-        sizes = members.groupBy("group").agg(F.sum("weight").alias("size"), F.max("probe").alias("open"))
-        crowds = sizes.where(F.col("open") & (F.col("size") > _CROWDED_BLOCKS * self._block_bytes))
+        is_crowd = F.max("probe") & (F.sum("weight") > _CROWDED_BLOCKS * self._block_bytes)
+        crowds = totals_by(members, "group", is_crowd.alias("is_crowd")).where("is_crowd")
         if crowds.count() == 0:
             return members
         crowded = stage(members.join(crowds, "group", "semi"))
@@ -119,7 +119,7 @@ class _Linker:
             "doc_id", "known", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
         )
         spans_classes = (F.min("known") != F.max("known")).alias("shared")
-        shared = shingles.groupBy("shingle").agg(spans_classes).where("shared")
+        shared = totals_by(shingles, "shingle", spans_classes).where("shared")
         enough = F.count("*") >= F.floor(self._method.threshold * F.min("size"))
         hopes = shingles.join(shared, "shingle", "semi").groupBy("doc_id").agg(enough.alias("hope"))
         hopeful = crowded.join(hopes.where("hope"), "doc_id", "semi")
@@ -154,7 +154,9 @@ class _Linker:
         of the other members never meet each other.
         """
         probe = F.col("probe")
-        groups = members.groupBy("group").agg(
+        groups = totals_by(
+            members,
+            "group",
             F.count("*").alias("n_members"),
             (F.sum("weight") <= self._block_bytes).alias("small"),
             *[
