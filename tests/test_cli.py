@@ -52,6 +52,8 @@ def test_a_result_is_printed_or_saved(spark, odd_dir, tmp_path, capsys):
     command = ["class_ratio_report", odd_dir, *options]
     main(command)
     assert "Infinity" in capsys.readouterr().out
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
     main([*command, "--result", f"{tmp_path}/ratios"])
+    spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
     saved = only(stored(tmp_path / "ratios"), "category", "negatives", "status")
     assert saved == [dict(category="category4", negatives=0, status="ok")]
