@@ -70,8 +70,9 @@ def write_sets(
         for folder in filter(partial(files.exists, spark), folders):
             # Replacing partitions alone would keep the old rows of a split that is now empty.
             replace_table(rows.drop("category").limit(0), folder, ["split"])
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*layout).parquet(root)
+        if categories:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*layout).parquet(root)
         written = list(filter(partial(files.exists, spark), folders))
         return read_partitioned(spark, root, rows.schema, layout, written)
 
