@@ -4,12 +4,24 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+BATCH_BYTES = 20 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in batches of ``BATCH_BYTES``, unless the session chose a size.
+
+    A task holds several copies of a batch outside the heap, where Spark's default is too generous.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
@@ -73,6 +85,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
 
 def map_texts(kernel: Callable[[pa.Array], pa.Array], result: str, text: Column | str) -> Column:
     """A column of type ``result`` that ``kernel`` computes from slices of non-null texts."""
+    limit_arrow_batches(SparkSession.active())
 
     @F.arrow_udf(result)
     def per_text(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole documents.
 
-No token crosses white space, so a slice of documents is split there and reduced to its distinct
+No token crosses white space, so a batch of documents is split there and reduced to its distinct
 chunks, and those to their distinct words. Only these go through the trie (see ``bpe_trie``), and
 Arrow copies their tokens to wherever they occur. Nothing is shuffled.
 """
@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from buyerlens.functions.values import quoted
 from buyerlens.llm.batches import (
     bounded_slices,
-    byte_view,
+    limit_arrow_batches,
     list_array,
     offsets_of,
     text_or_empty,
@@ -27,31 +27,41 @@ from buyerlens.llm.batches import (
 from buyerlens.llm.bpe_trie import MergeRules
 from buyerlens.llm.vocabulary import SPECIAL_MARK, Vocabulary, WordSplitter
 
-# The more text is encoded together, the more words it shares, and the more memory it takes.
-_SLICE_BYTES = 20 << 20
-_SLICE_TOKENS = 1 << 19
+_SLICE_TOKENS = 1 << 18
 _TRIE_BYTES = 1 << 14
 
+_TOKEN_IDS = StructField("token_ids", ArrayType(IntegerType()))
+_DECODED = StructField("decoded", StringType())
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str] = ("doc_id",),
+    with_decoded: bool = False,
+) -> DataFrame:
     """The ``keep`` columns of every row, and the ``token_ids`` of its whole text.
 
     The ids are those of the ``tokenizers`` library without added special tokens; a special token
     that is spelled out in a text becomes its id. A null, empty or blank text has no tokens.
     Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
+    ``with_decoded`` adds what ``decode`` would give, without a second Python process per task.
     """
+    limit_arrow_batches(docs.sparkSession)
     # A vocabulary's size is that of its file, whatever the corpus.
-    rules = (vocabulary.merges, vocabulary.ids, vocabulary.special_ids)
-    shared = docs.sparkSession.sparkContext.broadcast(rules)
-    schema = _schema(docs, keep, StructField("token_ids", ArrayType(IntegerType())))
+    rules = vocabulary.merges, vocabulary.ids, vocabulary.special_ids
+    shared = docs.sparkSession.sparkContext.broadcast((rules, vocabulary.spellings))
+    schema = _schema(docs, keep, _TOKEN_IDS, *[_DECODED] * with_decoded)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        (rules, spellings), encoder = shared.value, None
         for batch in batches:
-            encoder = encoder or TextEncoder(*shared.value)
-            for part in bounded_slices(byte_view(batch.columns[-1])[1], _SLICE_BYTES):
-                *kept, texts = batch[part].columns
-                yield pa.record_batch([*kept, encoder.encode(texts)], schema.names)
+            encoder, done = encoder or TextEncoder(*rules), 0
+            for ids in encoder.encode(batch.columns[-1]):
+                kept = batch.slice(done, len(ids)).columns[:-1]
+                decoded = [spell_out(ids, spellings)] if with_decoded else []
+                yield pa.record_batch([*kept, ids, *decoded], schema.names)
+                done += len(ids)
 
     return docs.select(*map(quoted, keep), text_or_empty()).mapInArrow(encode_batches, schema)
 
@@ -62,10 +72,11 @@ def decode(
     """The ``keep`` columns of every row, and its ``token_ids`` as ``decoded`` text.
 
     As in the ``tokenizers`` library, that is the tokens as the file spells them, special ones
-    included, with a space between them. Null and unknown ids are skipped, and a null list is empty.
+    included, with spaces between them. Null and unknown ids are skipped; a null list is empty.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(vocabulary.spellings, pa.string()))
-    schema = _schema(encoded, keep, StructField("decoded", StringType()))
+    limit_arrow_batches(encoded.sparkSession)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    schema = _schema(encoded, keep, _DECODED)
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,15 +97,17 @@ class TextEncoder:
         marked = [(SPECIAL_MARK + token).encode() for token in special_ids]
         self._specials = {word: [number] for number, word in enumerate(marked, len(ids))}
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        return _through_distinct(pc.ascii_split_whitespace(texts), self._encode_chunks)
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The texts' lists of token ids, in order and a few at a time."""
+        chunks = map(pc.ascii_split_whitespace, text_slices(texts))
+        return _through_distinct(chunks, self._encode_chunks)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        words = [
+        words = (
             pa.array(map(self._splitter.split, part.to_pylist()), pa.list_(pa.binary()))
             for part in text_slices(chunks, _TRIE_BYTES)
-        ]
-        return _through_distinct(pa.concat_arrays(words), self._encode_words)
+        )
+        return pa.concat_arrays(list(_through_distinct(words, self._encode_words)))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Sorting brings shared prefixes together, so the trie can be built one part at a time."""
@@ -118,16 +131,22 @@ def spell_out(token_ids: pa.Array, spellings: pa.Array) -> pa.Array:
     return pc.binary_join(list_array(tokens.drop_null(), offsets), " ")
 
 
-def _through_distinct(lists: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """For each list, the tokens of its items in a row; ``encode`` sees every item only once."""
-    items = lists.flatten().dictionary_encode()
-    tokens = encode(items.dictionary).take(items.indices)
-    return list_array(tokens.values, tokens.offsets.to_numpy()[_list_offsets(lists)])
+def _through_distinct(
+    parts: Iterable[pa.Array], encode: Callable[[pa.Array], pa.Array]
+) -> Iterator[pa.Array]:
+    """Per part and list, the tokens of its items in a row; ``encode`` sees every item only once."""
+    items, offsets = zip(*((one.flatten().dictionary_encode(), _list_offsets(one)) for one in parts))
+    items = pa.chunked_array(items).unify_dictionaries().chunks
+    pa.default_memory_pool().release_unused()
+    encoded = encode(items[0].dictionary)
+    for own_items, own_offsets in zip(items, offsets):
+        tokens = encoded.take(own_items.indices)
+        yield list_array(tokens.values, tokens.offsets.to_numpy()[own_offsets])
 
 
 def _list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(lists.value_lengths().to_numpy())
 
 
-def _schema(rows: DataFrame, keep: Sequence[str], added: StructField) -> StructType:
-    return StructType([*(rows.schema[name] for name in keep), added])
+def _schema(rows: DataFrame, keep: Sequence[str], *added: StructField) -> StructType:
+    return StructType([*(rows.schema[name] for name in keep), *added])

@@ -13,7 +13,7 @@ WORD_END = 256
 N_LETTERS = 512
 
 _ENDS_HERE = -1
-_MAX_REMEMBERED_PAIRS = 1 << 19
+_MAX_REMEMBERED_PAIRS = 1 << 17
 
 Trie = dict[int, "Trie | bytes"]
 

@@ -58,14 +58,14 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of their decoded text."""
-    vocabulary = Vocabulary.load(tokenizer)
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
+    docs, vocabulary = read_documents(spark, data_dir), Vocabulary.load(tokenizer)
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    sized = encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(spelled_ids, 256)}
+    return bpe.encode(docs, vocabulary, with_decoded=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(sized, vocabulary, keep=("doc_id", "n_tokens", "ids_sha256"))
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

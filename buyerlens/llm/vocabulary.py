@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from itertools import batched
 from pathlib import Path
 
+import pyarrow as pa
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
@@ -38,7 +39,7 @@ class Vocabulary:
     merges: list[tuple[int, int]]
     ids: list[int]
     special_ids: dict[str, int]
-    spellings: list[str | None]
+    spellings: pa.Array
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -60,7 +61,7 @@ class Vocabulary:
             merges=[(numbers[left], numbers[right]) for left, right in model["merges"]],
             ids=[model["vocab"][name] for name in names],
             special_ids=special_ids,
-            spellings=[by_id.get(number) for number in range(max(by_id) + 1)],
+            spellings=pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string()),
         )
 
 
