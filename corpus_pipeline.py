@@ -45,8 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row its origin, its token ids, and a digest of what they decode to, for later checks."""
     vocabulary, origin = Vocabulary.load(), ("doc_id", "lang", "source")
-    encoded = bpe.encode(spread(docs), vocabulary, keep=origin)
-    return bpe.decode(encoded, vocabulary, keep=(*origin, "token_ids")).select(
+    return bpe.encode(spread(docs), vocabulary, origin, with_decoded=True).select(
         *origin,
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
