@@ -74,7 +74,7 @@ def _equal_run(first: list[int], second: list[int]) -> int:
 
 
 def _subsequence_lengths(first: list[int], second: list[int]) -> np.ndarray:
-    """The length of the longest subsequence that ``first`` shares with each prefix of ``second``."""
+    """The length of the longest subsequence of ``first`` in each prefix of ``second``."""
     items, lengths = np.array(second), np.zeros(len(second) + 1, np.int32)
     for item in first:
         lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (items == item)))

@@ -135,7 +135,8 @@ def _through_distinct(
     parts: Iterable[pa.Array], encode: Callable[[pa.Array], pa.Array]
 ) -> Iterator[pa.Array]:
     """Per part and list, the tokens of its items in a row; ``encode`` sees every item only once."""
-    items, offsets = zip(*((one.flatten().dictionary_encode(), _list_offsets(one)) for one in parts))
+    reduced = ((part.flatten().dictionary_encode(), _list_offsets(part)) for part in parts)
+    items, offsets = zip(*reduced)
     items = pa.chunked_array(items).unify_dictionaries().chunks
     pa.default_memory_pool().release_unused()
     encoded = encode(items[0].dictionary)

@@ -88,7 +88,7 @@ class MergeRules:
         return answer
 
     def _meet(self, left: int, right: int, deadline: int) -> bool:
-        """Whether both tokens get built side by side, with no merge before ``deadline`` between them.
+        """Whether both tokens get built side by side and are not merged before ``deadline``.
 
         The merges are undone from the latest on. Whatever touched across the border must not have
         had a merge that came sooner than the one undone; of equal merges the leftmost comes first.

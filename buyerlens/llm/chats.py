@@ -74,7 +74,7 @@ def _maximal(turns: DataFrame) -> DataFrame:
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     heading = F.concat(F.lit(template.opening), template.defused("role"), F.lit("\n"))
     body = F.concat(template.defused("text"), F.lit(template.closing))
-    parts = turns.withColumn("body", body).withColumn("part", F.concat(heading, "body", F.lit("\n")))
+    parts = turns.withColumns({"body": body, "part": F.concat(heading, body, F.lit("\n"))})
     end = F.sum(F.length("part")).over(_so_far()) - 1
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     learnt = F.when(F.col("role").isin(*template.learnt_roles), span)

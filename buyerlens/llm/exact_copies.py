@@ -13,7 +13,7 @@ from buyerlens.llm.batches import text_or_empty
 from buyerlens.llm.ranges import KeyRanges, splitter_sample
 from buyerlens.sources.workspace import stage
 
-# Splitters hold this many leading characters and a hash of the whole, so long texts keep them small.
+# A splitter holds this many leading characters and a hash of the whole, so it is always small.
 SPLITTER_CHARS = 32
 
 # Every run of ASCII white space that is not already a single space.
@@ -28,7 +28,7 @@ def normalised(text: Column | str) -> Column:
 def mark_exact_copies(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Rows are copies if their ``normalised`` texts are equal, however long; null equals empty. Exactly
+    Rows are copies if their whole ``normalised`` texts are equal; null equals empty. Exactly
     one row of a group is ``kept``, the one with the smallest id, even if that row is repeated. A
     null id counts as larger than all others. Other columns are ignored, and no rows give no rows.
     """
@@ -77,7 +77,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _reunited(runs: DataFrame) -> DataFrame:
-    """Add ``keep_id``, ``group_size`` and ``kept``, counting equal runs of several ranges as one."""
+    """Add ``keep_id``, ``group_size`` and ``kept``; equal runs of several ranges count as one."""
     run = Window.partitionBy("range", "run")
     runs = stage(
         runs.withColumns({"run_id": F.min("doc_id").over(run), "run_size": F.count("*").over(run)})

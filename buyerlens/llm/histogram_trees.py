@@ -7,7 +7,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``min_leaf_rows`` and the ``l2`` penalty on leaf values keep trees from fitting label noise."""
+    """``min_leaf_rows`` and the ``l2`` penalty on leaf values keep trees from fitting noise."""
 
     n_trees: int = 80
     depth: int = 4

@@ -10,8 +10,8 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hgroup html legend li main menu nav ol p pre section summary
-    table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form header hgroup html legend li main menu nav ol p pre section
+    summary table tbody td tfoot th thead tr ul""".split()
 )
 _BREAKS = frozenset({"br", "hr"})
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())

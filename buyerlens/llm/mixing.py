@@ -63,7 +63,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         size = F.greatest(tokens.cast("long"), F.lit(0)).alias("size")
         sizes = stage(docs.select("doc_id", *_leaf_names(), size))
-        totals = sizes.groupBy(*_LEAF).agg(F.count("*").alias("n_docs"), F.sum("size").alias("n_tokens"))
+        sums = F.count("*").alias("n_docs"), F.sum("size").alias("n_tokens")
+        totals = sizes.groupBy(*_LEAF).agg(*sums)
         leaves = stage(_budgets(stage(totals), recipe))
         return scratch.keep(leaves.join(_last_draws(sizes, leaves, recipe.seed), _LEAF, "left"))
 
@@ -74,8 +75,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     ``tokens`` counts a row's tokens, by default its words. A null language or source is the name
     ``unknown``. Documents are never cut, so a leaf misses its budget by up to half of one. An empty
     or null text costs nothing and goes with its place in the order. Rows of a leaf with the same
-    id, or without one, are taken together. If the corpus cannot fill the budget, every document with
-    a weight is used ``max_epochs`` times, unless its leaf has no tokens at all. No rows give no rows.
+    id, or without one, are taken together. If the corpus cannot fill the budget, every document
+    with a weight is used ``max_epochs`` times, unless its leaf has no tokens at all. Other columns
+    pass through whatever their names, and no rows give no rows.
     """
     plan = plan_mixture(docs, recipe, word_count() if tokens is None else tokens)
     rows = docs.select("doc_id", *_leaf_names(), F.struct("*").alias("row"))
@@ -129,7 +131,9 @@ def _last_draws(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     """
     unspent = F.col("budget") - F.col("full_epochs") * F.col("n_tokens")
     shift = 63 - F.floor(F.log2("n_docs") / 2).cast("int")
-    unfinished = leaves.select(*_LEAF, "full_epochs", unspent.alias("unspent"), shift.alias("shift"))
+    unfinished = leaves.select(
+        *_LEAF, "full_epochs", unspent.alias("unspent"), shift.alias("shift")
+    )
     drawn = sizes.join(as_lookup(unfinished.where(F.col("unspent") > 0)), _LEAF)
     drawn = drawn.withColumn("draw", _draw(seed)).withColumn("bin", F.expr("draw >> shift"))
 

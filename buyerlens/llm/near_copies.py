@@ -56,7 +56,8 @@ def near_copy_classes(
         links = _Linker(texts, method, block_bytes).within_buckets(members)
         roots = connected_components(links.union(copies.select("doc_id", "other")))
         classes = docs.select("doc_id").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        return scratch.keep(classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id")))
+        class_id = F.coalesce("root", "doc_id").alias("class_id")
+        return scratch.keep(classes.select("doc_id", class_id))
 
 
 def drop_near_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -70,7 +71,7 @@ def drop_near_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The texts of each bucket that has several, with the ``hub`` that meets most others overall."""
+    """The texts of each bucket that has several, and its ``hub``: the one that meets the most."""
     entries = sketches.select("doc_id", "weight", F.explode("bands").alias("group"))
     shared = totals_by(entries, "group", F.count("*").alias("count")).where(F.col("count") > 1)
     reach = F.sum("count").over(Window.partitionBy("doc_id")).alias("reach")
@@ -88,7 +89,7 @@ class _Linker:
     def within_buckets(self, members: DataFrame) -> DataFrame:
         """Links (``doc_id``, ``other``) that connect all linked texts which share a bucket."""
         is_hub = F.col("doc_id") == F.col("hub")
-        stars = members.select(F.col("hub").alias("group"), "doc_id", "weight", is_hub.alias("probe"))
+        stars = members.withColumns({"group": F.col("hub"), "probe": is_hub}).drop("hub")
         to_hubs = stage(self._links(stage(stars.distinct()).withColumn("known", F.col("doc_id"))))
 
         hubs_of = to_hubs.groupBy(F.col("other")).agg(F.collect_set("doc_id").alias("hubs"))
@@ -116,7 +117,10 @@ class _Linker:
         suspects = self._texts.join(crowded.select("doc_id", "known").distinct(), "doc_id")
         lists = map_texts(self._method.shingle_lists, "array<long>", "text").alias("shingles")
         shingles = stage(suspects.select("doc_id", "known", lists)).select(
-            "doc_id", "known", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+            "doc_id",
+            "known",
+            F.size("shingles").alias("size"),
+            F.explode("shingles").alias("shingle"),
         )
         spans_classes = (F.min("known") != F.max("known")).alias("shared")
         shared = totals_by(shingles, "shingle", spans_classes).where("shared")
@@ -126,14 +130,14 @@ class _Linker:
         return stage(members.join(crowds, "group", "anti").unionByName(hopeful))
 
     def _links(self, members: DataFrame) -> DataFrame:
-        """Test each ``probe`` of a group against all its members; (probe's ``doc_id``, ``other``)."""
+        """Test each ``probe`` of a group against all its members; a link names the probe first."""
         method, block, partner = self._method, F.col("block"), F.col("partner")
         tiles = (
             self._blocks(members)
             .join(self._texts, "doc_id")
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
             .select(
-                F.xxhash64("group", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
+                F.xxhash64("group", F.sort_array(F.array(block, partner))).alias("tile"),
                 "doc_id",
                 "known",
                 "text",
@@ -176,7 +180,9 @@ class _Linker:
         )
 
 
-def _link_tiles(batches: Iterable[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
+def _link_tiles(
+    batches: Iterable[pa.RecordBatch], method: OrderMinHash
+) -> Iterator[pa.RecordBatch]:
     for batch in _whole_tiles(batches):
         tiles, ids, known, probes, targets = (
             batch[name].to_numpy(zero_copy_only=False)

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from buyerlens.llm.alignment import common_subsequence
 from buyerlens.llm.batches import bounded_slices, byte_view, text_or_empty
@@ -66,7 +67,7 @@ def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
         .partition_with_overlap(rows, reach)
         .sortWithinPartitions("key", "html")
         .select("page_id", "url", "key.host", "key.path", "own", "html")
-        .mapInArrow(lambda batches: _extract(batches, reach), "page_id long, url string, text string")
+        .mapInArrow(lambda batches: _extract(batches, reach), from_arrow_schema(_RESULT))
     )
 
 
@@ -87,7 +88,7 @@ def template_lines(page: Page, neighbours: Iterable[Page]) -> set[int]:
 
 
 def _shared_lines(page: Page, other: Page) -> list[int]:
-    """Lines that only one page has cannot be part of a common subsequence, and are left out first."""
+    """A line that only one page has is in no common subsequence, so those are left out first."""
     common = set(page.texts).intersection(other.texts) - {""}
     if not common:
         return []

@@ -1,4 +1,4 @@
-"""What a single page's markup says about its lines: which are furniture, and where the article is."""
+"""What a page's own markup says about its lines: which are furniture, and where the article is."""
 
 import re
 from collections.abc import Collection
@@ -9,10 +9,12 @@ from buyerlens.llm.html_lines import HEADINGS, Element, Line, read_outline
 
 # Tags, ARIA roles, and words in class names and ids that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
 )
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs

@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from buyerlens.llm import checksums
 from buyerlens.llm.batches import map_texts, offsets_of
@@ -53,7 +52,7 @@ BASE_RECOGNISERS = (
     ),
     Recogniser(
         "card", r"[0-9](?:[ -]?[0-9])++",
-        checksums.is_card_number, 0.65, "amex card carte credit debit karte mastercard tarjeta visa",
+        checksums.is_card_number, 0.65, "card carte credit debit karte mastercard tarjeta visa",
     ),
     Recogniser(
         "phone", r"\+[0-9][ ().0-9-]+[0-9]",

@@ -27,7 +27,7 @@ def phrase_signature(text: Column | str = "text", n_bins: int = 128) -> Column:
 
 
 def likeness(signature: Column | str, other: Column | str) -> Column:
-    """From 0 to 1: of the bins that either text fills, the share that agree; 1 if both are empty."""
+    """Of the bins that either text fills, the share that agree; 1 if both texts are empty."""
     votes = F.zip_with(
         signature, other, lambda mine, theirs: F.when(mine.bitwiseOR(theirs) != 0, mine == theirs)
     )
@@ -41,7 +41,7 @@ def spelled(signature: Column | str) -> Column:
 
 
 def lempel_ziv_phrases(text: str) -> list[str]:
-    """The dictionary of the LZ78 parse, in text order. A last phrase that is not new adds nothing."""
+    """The dictionary of the LZ78 parse, in text order. A known last phrase adds nothing."""
     phrases, phrase = {}, ""
     for character in text:
         phrase += character

@@ -50,7 +50,7 @@ def fit_quality_model(
 
 
 def quality_score(model: FlatTrees, text: Column | str = "text") -> Column:
-    """The chance, from 0 to 1, that the whole text is good. A null text scores like an empty one."""
+    """The chance that the whole text is good. A null text scores like an empty one."""
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(document_statistics(texts)))

@@ -77,6 +77,7 @@ class KeyRanges:
         steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(table, passed + step - 1) <= F.col("key"), step).otherwise(0)
+            is_passed = F.get(table, passed + step - 1) <= F.col("key")
+            return F.when(is_passed, passed + step).otherwise(passed)
 
         return F.aggregate(steps, F.lit(0), advance)

@@ -51,7 +51,7 @@ def remove_repeated_passages(
 
     Earlier means in a document with a smaller id, or before it in the same one. Strings are judged
     on the input's UTF-8 bytes, may overlap, and never cross documents. Returns per row ``doc_id``,
-    ``n_bytes``, the maximal ``removed`` byte spans, and the ``kept`` bytes, which are binary because
+    ``n_bytes``, the maximal ``removed`` byte spans, and the ``kept`` bytes, which are binary since
     a cut can fall inside a character.
 
     A null text is empty, and a long one is read whole. Of repeated rows one counts as the earlier.
@@ -195,7 +195,7 @@ def _find_repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
 def _copied_pieces(
     data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, leads: np.ndarray
 ) -> np.ndarray:
-    """Sort the first suffix of each piece to the piece's end, which settles whole copies at once."""
+    """Sort each piece's first suffix up to the piece's end, which settles whole copies at once."""
     lengths = np.diff(offsets)
     limit = lengths.max() + 1
     buckets = (owners_of(run_offsets(keys)) * limit + leads) * limit + lengths
@@ -203,7 +203,7 @@ def _copied_pieces(
 
 
 def _copied_windows(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Sort all suffixes that have the same anchor at the same distance; return the repeated spans."""
+    """Sort the suffixes that have the same anchor at the same distance; return repeated spans."""
     data, offsets = byte_view(pieces["data"])
     anchors = run_offsets(pieces["key"].to_numpy())
     anchor = owners_of(anchors)

@@ -62,7 +62,9 @@ class Suffixes:
             width *= 2
         return order
 
-    def _merge(self, order: np.ndarray, middles: np.ndarray, lengths: np.ndarray, width: int) -> None:
+    def _merge(
+        self, order: np.ndarray, middles: np.ndarray, lengths: np.ndarray, width: int
+    ) -> None:
         right = places_in(middles, lengths)
         moving, low = order[right], np.repeat(middles - width, lengths)
         for halvings in range(1, width.bit_length() + 1):

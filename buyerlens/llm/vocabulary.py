@@ -34,7 +34,7 @@ SPECIAL_MARK = " "
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``merges`` are numbered as in ``bpe_trie``, and ``ids`` turns those numbers into the file's."""
+    """``merges`` number tokens as ``bpe_trie`` does; ``ids`` gives each number's id in the file."""
 
     merges: list[tuple[int, int]]
     ids: list[int]
@@ -71,7 +71,8 @@ class WordSplitter:
     def __init__(self, special_tokens: Collection[str]) -> None:
         longest_first = sorted(special_tokens, key=len, reverse=True)
         special = "|".join(map(re.escape, longest_first)) or "(?!)"
-        self._special, self._unusual = re.compile(f"({special})"), re.compile(f"{_NOT_LATIN}|{special}")
+        self._special = re.compile(f"({special})")
+        self._unusual = re.compile(f"{_NOT_LATIN}|{special}")
         self._word = regex.compile(_WORD_PATTERN)
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self._splitter = pre_tokenizers.Split(Regex(_WORD_PATTERN), "removed", invert=True)

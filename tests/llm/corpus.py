@@ -27,7 +27,7 @@ def edited(text: str, places, word: str = "changed") -> str:
 
 def documents(spark, texts, partitions: int = 3):
     """A table of documents from texts, numbered from 0, or from pairs of id and text."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [one if isinstance(one, tuple) else (number, one) for number, one in enumerate(texts)]
     extras = [f"'extra' AS `{name}`" for name in (*CLASHING, "dotted.name")]
     return (
         spark.createDataFrame(rows, "doc_id long, text string")
@@ -43,5 +43,6 @@ def by_id(frame, name: str = "doc_id") -> dict:
 def _word(draw: random.Random) -> str:
     if draw.random() < 0.3:
         return draw.choice(["the", "of", "and", "to", "in"])
-    syllables = (draw.choice("bdklmnrst") + draw.choice("aeioué") for _ in range(draw.randint(1, 4)))
+    length = draw.randint(1, 4)
+    syllables = (draw.choice("bdklmnrst") + draw.choice("aeioué") for _ in range(length))
     return "".join(syllables)

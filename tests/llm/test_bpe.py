@@ -52,7 +52,7 @@ def library():
 
 def merge_loop(word: bytes, merged: dict) -> list[int]:
     tokens = [*word[:-1], word[-1] + WORD_END]
-    while found := [(merged[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in merged]:
+    while found := [(merged[two], at) for at, two in enumerate(pairwise(tokens)) if two in merged]:
         token, at = min(found)
         tokens[at : at + 2] = [token]
     return tokens
@@ -98,7 +98,8 @@ def test_awkward_texts_there_and_back(spark, vocabulary, library):
 
 def test_null_and_unknown_ids_are_skipped(spark, vocabulary):
     rows = [(0, [518, None, -1, 10**6, 49407]), (1, None)]
-    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), vocabulary)
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
+    decoded = bpe.decode(encoded, vocabulary)
     assert column(records(decoded.orderBy("doc_id")), "decoded") == ["the</w> <|endoftext|>", ""]
 
 

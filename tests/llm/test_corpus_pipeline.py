@@ -8,6 +8,11 @@ from tests.llm.corpus import documents, edited, prose
 from tests.support import column, query, records
 
 
+def write_labels(spark, labels: list[tuple], folder) -> None:
+    table = spark.createDataFrame(labels, "doc_id long, quality int")
+    table.write.parquet(f"{folder}/labels.parquet")
+
+
 def after_each_stage(spark, docs, data_dir) -> dict[str, Counter]:
     ids, columns = {}, docs.dtypes
     for name, apply in corpus_pipeline.STAGES:
@@ -23,7 +28,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     clean = [prose(seed, 150) for seed in range(60)]
     texts = [*clean, *junk, clean[0].replace(" ", "  ", 1), edited(clean[1], {70})]
     labels = [(number, int(number < 60)) for number in range(90)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    write_labels(spark, labels, tmp_path)
 
     ids = after_each_stage(spark, documents(spark, texts), str(tmp_path))
     assert ids["quality_filter"] == Counter([*range(60), 90, 91])
@@ -34,7 +39,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 
 
 def test_odd_rows_and_no_rows_pass_all_stages(spark, tmp_path):
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    write_labels(spark, [], tmp_path)
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, prose(0, 100_000))]
     ids = after_each_stage(spark, documents(spark, rows), str(tmp_path))
     assert ids["near_dedup"] == Counter([1, 3, None, 4]) and ids["bpe_encoding"][4] == 1

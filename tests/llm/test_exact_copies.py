@@ -36,7 +36,7 @@ def test_a_group_that_spans_many_ranges_is_reunited(spark):
 
 
 def test_one_of_repeated_rows_stays_and_a_null_id_comes_last(spark):
-    docs = documents(spark, [(5, "x"), (5, "x"), (None, "x"), (None, "y"), (None, "y"), (-2, "z  ")])
+    docs = documents(spark, [(5, "x"), (5, "x"), (None, "x"), *[(None, "y")] * 2, (-2, "z  ")])
     kept = [row for row in records(mark_exact_copies(docs)) if row["kept"]]
     sizes = {row["doc_id"]: row["group_size"] for row in kept}
     assert len(kept) == 3 and sizes == {5: 3, None: 2, -2: 1}

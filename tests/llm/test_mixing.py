@@ -88,7 +88,11 @@ def test_a_wrong_recipe_is_refused(wrong):
 def test_the_sample_documents_reach_the_target_weights(spark, large_dir):
     rows = records(source_mixture(spark, large_dir))
     total = sum(column(rows, "n_tokens"))
-    targets = dict(domain=dict(web=0.5, books=0.3, news=0.2), lang=dict(en=0.4, de=0.2, fr=0.2, es=0.2))
+    targets = {
+        "domain": dict(web=0.5, books=0.3, news=0.2),
+        "lang": dict(en=0.4, de=0.2, fr=0.2, es=0.2),
+    }
     for level, target in targets.items():
-        shares = {name: sum(column(own, "n_tokens")) / total for name, own in grouped(rows, level).items()}
+        parts = grouped(rows, level).items()
+        shares = {name: sum(column(own, "n_tokens")) / total for name, own in parts}
         assert shares == pytest.approx(target, abs=0.01)

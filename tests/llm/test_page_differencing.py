@@ -54,9 +54,9 @@ def test_the_common_subsequence_is_a_longest_one(first, second):
 @pytest.mark.parametrize(
     "markup",
     [
-        f"<header><h1>Site</h1></header><nav>Menu</nav><article>{STORY}</article><footer>c</footer>",
-        f'<main>{STORY}<aside>More</aside><form>Sign up</form><div id="comments"><p>Hi</div></main>',
-        f'<article>{STORY}<div class="ad-slot">Buy</div><p hidden>No</p><footer>Tags</footer></article>',
+        f"<header><h1>Site</h1></header><nav>Menu</nav><article>{STORY}</article><footer>Legal",
+        f'<main>{STORY}<aside>More</aside><form>Join</form><div id="comments"><p>Hi</div></main>',
+        f'<article>{STORY}<div class="ad-slot">Buy</div><p hidden>No</p><footer>Tags</footer>',
         f"<article>{STORY}</article><section><article><p>{prose(0, 50)}</p></article></section>",
         f'<body class="menu"><div class="page has-sidebar"><div>{LINKS}</div><div>{STORY}</div>',
         f"<div><div>{STORY}</div><div><div><b>Reader</b><p>A comment.</p></div></div></div>",
@@ -72,7 +72,8 @@ def test_markup_gives_away_what_surrounds_the_story(markup):
 
 def test_references_white_space_and_inline_markup():
     markup = (
-        '<p title="a>b">\n 1 < 2 &amp;amp; caf&eacute;&nbsp; <b>b</b>old&#x21; <a href=/x/>see</a> it'
+        '<p title="a>b">\n 1 < 2 &amp;amp; caf&eacute;&nbsp; <b>b</b>old&#x21; '
+        "<a href=/x/>see</a> it"
         "<br>&lt;p&gt;<ul><li>one<li>two</ul>"
     )
     assert Page(markup).main_text() == "1 < 2 &amp; café bold! see it\n<p>\none\ntwo"
@@ -92,9 +93,10 @@ def test_deep_nesting_and_endless_references_do_no_harm():
 def test_a_template_is_learnt_from_the_nearest_paths_of_the_same_host(spark):
     pages, stories = [], [f"{prose(seed, 8)}\n{prose(-seed, 9)}" for seed in range(1, 121)]
     for number, story in enumerate(stories):
-        host, section = ["https://www.a.test", "HTTP://A.test:80", "//b.test"][number % 3], number % 4
+        host = ["https://www.a.test", "HTTP://A.test:80", "//b.test"][number % 3]
+        section, lines = number % 4, story.split("\n")
         frame = f"Welcome to section {section} of {'b' if number % 3 == 2 else 'a'}"
-        pages.append((f"{host}/{section}/{number}#top", bare_page(frame, *story.split("\n"), "Bye")))
+        pages.append((f"{host}/{section}/{number}#top", bare_page(frame, *lines, "Bye")))
     pages.append(("https://c.test/0/1", bare_page("Alone", "Bye")))
     assert extracted(spark, pages) == [*stories, "Alone\nBye"]
 
@@ -113,7 +115,8 @@ def test_a_declared_article_loses_only_lines_that_all_neighbours_have(spark):
 
 def test_copies_and_revisions_do_not_erase_each_other(spark):
     pages = [(1, "http://a.test/x", bare_page("Same", "Again"))] * 3
-    pages += [(2, "http://b.test/x", STORY), (3, "http://b.test/x?v=2", STORY.replace("one", "try"))]
+    revised = STORY.replace("one", "try")
+    pages += [(2, "http://b.test/x", STORY), (3, "http://b.test/x?v=2", revised)]
     expected = [STORY_TEXT, STORY_TEXT.replace("one", "try")]
     assert extracted(spark, pages) == ["Same\nAgain"] * 3 + expected
 
@@ -121,7 +124,8 @@ def test_copies_and_revisions_do_not_erase_each_other(spark):
 def test_nulls_a_long_page_and_no_rows(spark):
     lines = [prose(seed, 10) for seed in range(20_000)]
     pages = [(None, None, bare_page("Same", "One")), (1, None, bare_page("Same", "Other"))]
-    pages += [(2, "", None), (3, "not a url", ""), (4, "http://a.test/" + "x" * 9999, bare_page(*lines))]
+    pages += [(2, "", None), (3, "not a url", "")]
+    pages += [(4, "http://a.test/" + "x" * 9999, bare_page(*lines))]
     assert extracted(spark, pages) == ["Same\nOne", "Same\nOther", "", "", "\n".join(lines)]
     assert extracted(spark, []) == []
 

@@ -2,7 +2,12 @@
 
 import pytest
 
-from buyerlens.llm.phrase_fingerprints import lempel_ziv_phrases, likeness, phrase_signature, spelled
+from buyerlens.llm.phrase_fingerprints import (
+    lempel_ziv_phrases,
+    likeness,
+    phrase_signature,
+    spelled,
+)
 from tests.llm.corpus import documents, prose
 
 

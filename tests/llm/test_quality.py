@@ -15,7 +15,8 @@ from tests.support import column, query, records, roc_auc
 
 # Every third text is junk, made up for the test by shouting.
 TEXTS = [
-    prose(seed, 80) if seed % 3 else prose(seed, 80).upper().replace(" ", "!! ") for seed in range(90)
+    prose(seed, 80) if seed % 3 else prose(seed, 80).upper().replace(" ", "!! ")
+    for seed in range(90)
 ]
 LABELS = [(number, int(number % 3 > 0)) for number in range(len(TEXTS))]
 

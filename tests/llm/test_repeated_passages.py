@@ -67,7 +67,7 @@ def test_a_collision_is_noticed():
 @pytest.mark.parametrize("crowd", [2, 8192])
 def test_passages_copies_and_odd_texts(spark, crowd):
     passage, base = prose(0, 60), prose(1, 300)
-    texts = [None, "", "x" * 99, "x" * 99, "y" * 100, "y" * 100, "z" * 101, "é" * 400, "ab" * 90_000]
+    texts = [None, "", *["x" * 99, "y" * 100] * 2, "z" * 101, "é" * 400, "ab" * 90_000]
     texts += [f"{prose(seed, 20)} {passage} {prose(-seed, 5)}" for seed in range(2, 40)]
     texts += [base, base, *(edited(base, {seed, 3 * seed}) for seed in range(1, 90, 7))]
     texts += [passage[:70], passage[70:140], prose(99, 40_000) + passage]
