@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.values import filled_text
 from buyerlens.llm.batches import text_or_empty
+from buyerlens.operators.layout import as_lookup
+from buyerlens.operators.ranking import ranks
+
+_PART = ["conv_id", "part"]
+
+# A prefix has two 64-bit hashes, since a single one would collide among billions.
+_HALVES = ("high", "low")
 
 _ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
@@ -33,66 +40,95 @@ class ChatTemplate:
         return value
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096
+) -> DataFrame:
     """Render the maximal conversations of a log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``n_turns``, ``n_copies`` (logged conversations equal to it, of which the
-    smallest id stays), the rendered ``text``, and the ``loss_spans``: code point ranges, end
-    exclusive, over the text and closing marker of each turn that a model should learn.
+    A conversation is one row, ``part`` 0, unless it has more than ``part_turns`` turns; then its
+    parts are handled by different tasks, and their texts in order are the whole. A row has
+    ``n_turns``, ``n_copies`` (logged conversations equal to it, of which the smallest id stays),
+    the rendered ``text``, and the ``loss_spans``: code point ranges, end exclusive, over the text
+    and closing marker of each turn that a model should learn.
 
     Turn numbers only give the order; null ones come last, and ties go by role and text. A repeated
     row counts once. A null role is ``unknown``, a null text is empty, a long one stays whole, and a
     row without ``conv_id`` is dropped. Other columns are ignored, and no rows give no rows.
     """
-    turns = turns.select(
+    turns = turns.where(F.isnotnull("conv_id")).select(
         "conv_id", "turn", filled_text("role").alias("role"), text_or_empty().alias("text")
     )
-    turns = turns.where(F.isnotnull("conv_id")).repartition("conv_id").distinct()
-    return _rendered(turns.join(_maximal(turns), "conv_id"), template)
-
-
-def _maximal(turns: DataFrame) -> DataFrame:
-    """The ``conv_id`` and ``n_copies`` of each distinct conversation that no other continues."""
-    numbered = turns.withColumn("place", F.row_number().over(_in_order()))
-    # Two 64-bit hashes, since a single one would collide among billions of prefixes.
-    halves = [
-        F.bit_xor(F.xxhash64(F.lit(half), "place", "role", "text")).over(_so_far()).alias(half)
-        for half in ("high", "low")
-    ]
-    ends = F.isnull(F.lead("place").over(_in_order())).alias("ends")
-    prefixes, prefix = numbered.select("conv_id", "place", *halves, ends), ["place", "high", "low"]
+    overlong = as_lookup(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    long = _in_parts(turns.join(overlong, "conv_id", "semi").distinct(), part_turns)
+    single_part = {name: F.lit(0) for name in ("part", "later_parts", *_HALVES)}
+    short = turns.join(overlong, "conv_id", "anti").withColumns(single_part)
+    turns = short.unionByName(long).repartition(*_PART).distinct()
+    return _rendered(turns.join(_maximal(turns, part_turns), _PART), template)
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``, the number of ``later_parts``, and the hash of all earlier ones."""
+    ranked = ranks(turns, ["conv_id"], _turn_order()).withColumnRenamed("rank", "place")
+    part, last_part = (F.expr(f"({name} - 1) div {part_turns}") for name in ("place", "total_rows"))
+    ranked = ranked.withColumns({"part": part, "later_parts": last_part - part})
+    by_part = Window.partitionBy("conv_id").orderBy("part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranked.groupBy(*_PART)
+        .agg(*[_rolled(half).alias(half) for half in _HALVES])
+        .withColumns({half: F.zeroifnull(F.bit_xor(half).over(earlier)) for half in _HALVES})
+    )
+    return ranked.drop("place", "total_rows").join(carried, _PART)
+
+
+def _maximal(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The parts and ``n_copies`` of each distinct conversation that no other continues."""
+    place = F.col("part") * part_turns + F.row_number().over(_in_order())
+    halves = [_rolled(half).over(_so_far()).bitwiseXOR(F.col(half)).alias(half) for half in _HALVES]
+    ends = F.isnull(F.lead("place").over(_in_order())) & (F.col("later_parts") == 0)
+    prefixes = turns.withColumn("place", place).select(*_PART, "place", *halves, ends.alias("ends"))
+    prefix = ["place", *_HALVES]
     continued = prefixes.where(~F.col("ends")).select(*prefix).distinct()
     return (
         prefixes.where("ends")
-        .groupBy(*prefix)
+        .groupBy(*prefix, "part")
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
         .join(continued, prefix, "anti")
-        .drop(*prefix)
+        .select("conv_id", F.explode(F.sequence(F.lit(0), "part")).alias("part"), "n_copies")
     )
 
 
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     heading = F.concat(F.lit(template.opening), template.defused("role"), F.lit("\n"))
     body = F.concat(template.defused("text"), F.lit(template.closing))
-    parts = turns.withColumns({"body": body, "part": F.concat(heading, body, F.lit("\n"))})
-    end = F.sum(F.length("part")).over(_so_far()) - 1
+    written = turns.withColumns({"body": body, "written": F.concat(heading, body, F.lit("\n"))})
+    end = F.sum(F.length("written")).over(_so_far()) - 1
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     learnt = F.when(F.col("role").isin(*template.learnt_roles), span)
-    in_order = F.sort_array(F.collect_list(F.struct("end", "part")))
+    in_order = F.sort_array(F.collect_list(F.struct("end", "written")))
     return (
-        parts.withColumn("end", end)
-        .groupBy("conv_id")
+        written.withColumn("end", end)
+        .groupBy(*_PART)
         .agg(
             F.count("*").alias("n_turns"),
             F.max("n_copies").alias("n_copies"),
-            F.array_join(in_order["part"], "").alias("text"),
+            F.array_join(in_order["written"], "").alias("text"),
             F.sort_array(F.collect_list(learnt)).alias("loss_spans"),
         )
     )
 
 
+def _rolled(half: str) -> Column:
+    """The hash of some turns at their places. One more turn changes it by one exclusive or."""
+    return F.bit_xor(F.xxhash64(F.lit(half), "place", "role", "text"))
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
+
 def _in_order() -> WindowSpec:
-    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    return Window.partitionBy(*_PART).orderBy(*_turn_order())
 
 
 def _so_far() -> WindowSpec:

@@ -5,13 +5,17 @@ import random
 from buyerlens.llm.chats import format_chats
 from buyerlens.llm.jobs import chat_transcripts
 from tests.llm.corpus import by_id
-from tests.support import grouped, query
+from tests.support import column, grouped, query, records
 
 
-def formatted(spark, rows) -> dict:
+def log_of(spark, rows):
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     clashing = [f"0 AS {name}" for name in ("place", "high", "ends", "part", "end", "n_copies")]
-    return by_id(format_chats(turns.repartition(3).selectExpr("*", *clashing)), "conv_id")
+    return turns.repartition(3).selectExpr("*", *clashing)
+
+
+def formatted(spark, rows) -> dict:
+    return by_id(format_chats(log_of(spark, rows)), "conv_id")
 
 
 def learnt(row: dict) -> list[str]:
@@ -38,6 +42,20 @@ def test_only_maximal_conversations_stay(spark):
     assert {one: (row["n_turns"], row["n_copies"]) for one, row in result.items()} == expected
 
 
+def test_long_conversations_come_in_parts_and_still_absorb_their_prefixes(spark):
+    turns = [(at // 3, "assistant", f"text {at:02}") for at in range(25)]
+    logs = [turns[:7], turns[:10], turns[:20], turns * 2, turns, [*turns[:20], (9, "user", "no")]]
+    logs += [turns[:9] * 3, turns[1:]]
+    rows = [(one, *turn) for one, log in enumerate(logs) for turn in log]
+    whole = formatted(spark, rows)
+    parts = records(format_chats(log_of(spark, rows), part_turns=10).orderBy("conv_id", "part"))
+    assert column(parts, "conv_id") == [3] * 3 + [5] * 3 + [7] * 3 and sorted(whole) == [3, 5, 7]
+    for one, own in grouped(parts, "conv_id").items():
+        assert "".join(column(own, "text")) == whole[one]["text"]
+        assert sum(map(learnt, own), []) == learnt(whole[one])
+        assert set(column(own, "n_copies")) == {whole[one]["n_copies"]}
+
+
 def test_nulls_ties_repeats_and_a_long_turn(spark):
     long = "x" * 1_000_000
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, long)]
