@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -17,6 +17,9 @@ _BREAKS = frozenset({"br", "hr"})
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 
+# Elements whose end tag is ignored inside a block that was opened after them.
+_FORMATTING = frozenset("b big code em font i mark s small span strong sub sup u".split())
+
 # Elements whose end tag may be left out, by the start tag that then ends them.
 _ENDED_BY = {
     "a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"},
@@ -94,8 +97,9 @@ class _Builder:
     def __init__(self) -> None:
         root = Element("html", "", None, 0)
         self.outline = Outline(elements=[root])
-        self._open, self._blocks, self._n_open = [root], [root], Counter()
-        self._fragments = []
+        self._open, self._blocks, self._fragments = [root], [root], []
+        # Per tag, the blocks in which its open elements were opened.
+        self._opened_in = defaultdict(list)
 
     def add_text(self, text: str) -> None:
         if text and (self._fragments or not text.isspace()):
@@ -114,33 +118,39 @@ class _Builder:
             self.end_line()
             while self._is_ended(self._blocks[-1].tag, tag):
                 self.close(self._blocks[-1].tag)
-        elif tag in _ENDED_BY:
+        elif tag in _ENDED_BY and self._is_open_in_block(tag):
             self.close(tag)
         element = Element(tag, markup, self._open[-1], len(self.outline.lines), 0, is_block)
         self.outline.elements.append(element)
         self._open.append(element)
-        self._n_open[tag] += 1
+        self._opened_in[tag].append(self._blocks[-1])
         if is_block:
             self._blocks.append(element)
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        while self._n_open[tag] and self._pop().tag != tag:
+        elif tag in _FORMATTING and not self._is_open_in_block(tag):
+            return
+        while self._opened_in[tag] and self._pop().tag != tag:
             pass
 
     def finish(self) -> Outline:
-        while self._open:
-            self._pop()
+        self.end_line()
+        for element in self._open:
+            element.stop = len(self.outline.lines)
         return self.outline
 
+    def _is_open_in_block(self, tag: str) -> bool:
+        return self._opened_in[tag][-1:] == self._blocks[-1:]
+
     def _pop(self) -> Element:
         element = self._open.pop()
         if element.is_block:
             self.end_line()
             self._blocks.pop()
         element.stop = len(self.outline.lines)
-        self._n_open[element.tag] -= 1
+        self._opened_in[element.tag].pop()
         return element
 
     @staticmethod

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from buyerlens.llm.alignment import common_subsequence
-from buyerlens.llm.batches import bounded_slices, byte_view, text_or_empty
+from buyerlens.llm.batches import bounded_slices, byte_view, limit_arrow_batches, text_or_empty
 from buyerlens.llm.page_layout import Page
 from buyerlens.llm.ranges import KeyRanges, splitter_sample
 
@@ -53,6 +53,7 @@ def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     empty text, and long HTML is read whole. Equal addresses are ordered by id, and repeated rows
     stay repeated without erasing each other. Other columns are ignored, and no rows give no rows.
     """
+    limit_arrow_batches(pages.sparkSession)
     host, path = (F.regexp_extract(text_or_empty("url"), _ADDRESS, part) for part in (1, 2))
     key = F.struct(
         F.lower(F.substring(host, 1, _KEY_CHARS)).alias("host"),

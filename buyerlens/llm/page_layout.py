@@ -24,6 +24,15 @@ _FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 _HEADER_WORDS = frozenset({"head", "header"})
+_STORY_WORDS = frozenset({"article", "content", "entry", "post", "story"})
+
+# First lines by which a box announces that it is not part of the article.
+_FURNITURE_CAPTION = re.compile(
+    r"\W*(?:(?:\d+ |readers?'? )?(?:comments?|replies)|\d+ responses?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement|sponsored)[\W\d]*",
+    re.IGNORECASE,
+)
+_MAX_CAPTION_CHARS = 60
 
 # In a class name such as "has-sidebar" or "tag-social", the rest does not say what the element is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
@@ -42,6 +51,9 @@ _MAX_LINK_SHARE = 2 / 3
 # Of the remaining text, what a container must hold besides a headline, or if there is none.
 _SHARE_BY_HEADLINE, _SHARE_BY_LENGTH = 0.2, 0.5
 
+# This much text beside a headline is more than a byline and a summary, whatever else the page has.
+_STORY_CHARS = 500
+
 
 class Place(NamedTuple):
     """What an element inherits from those around it."""
@@ -110,7 +122,8 @@ class Page:
         anchor = headlines[0] if headlines else max(left, key=lambda number: len(texts[number]))
         needed = _SHARE_BY_LENGTH * before[-1]
         if headlines:
-            needed = len(texts[anchor]) + _SHARE_BY_HEADLINE * (before[-1] - len(texts[anchor]))
+            rest = before[-1] - len(texts[anchor])
+            needed = len(texts[anchor]) + min(_SHARE_BY_HEADLINE * rest, _STORY_CHARS)
         holder = self._lines[anchor].block
         while holder.parent and (size(holder) < needed or not _is_container(holder)):
             holder = holder.parent
@@ -126,20 +139,33 @@ class Page:
             return Place(furniture=True)
         if "main" in (tag, role):
             return outer._replace(main=outer.main or element)
-        if (tag == "form" or words & _FURNITURE_WORDS) and not self._wraps_page(element):
+        is_suspect = tag == "form" or words & _FURNITURE_WORDS or self._has_caption(element)
+        if is_suspect and not self._wraps_page(element):
             return Place(furniture=True)
         if (tag == "header" or words & _HEADER_WORDS) and not self._wraps_page(element):
-            inside = outer.article or outer.main
+            inside = outer.article or outer.main or words & _STORY_WORDS or tag in HEADINGS
             return outer._replace(in_header=True) if inside else Place(furniture=True)
         if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
             return outer._replace(article=outer.article or element)
         return outer._replace(linked=True) if "href" in attributes else outer
 
+    def _has_caption(self, element: Element) -> bool:
+        """Whether a box opens with a line of its own such as "3 comments"."""
+        if not element.is_block or element.stop - element.start < 2:
+            return False
+        block, fragments = self._lines[element.start]
+        size = self._chars_before[element.start + 1] - self._chars_before[element.start]
+        is_own = block is element or (block.parent is element and block.tag in HEADINGS)
+        if not is_own or size > _MAX_CAPTION_CHARS:
+            return False
+        return bool(_FURNITURE_CAPTION.fullmatch("".join(text for _, text in fragments)))
+
     def _wraps_page(self, element: Element) -> bool:
-        """An element with a headline and most of the text is no furniture, whatever its name."""
+        """With a headline, neither an article nor what holds most of the text is furniture."""
         chars = self._chars_before[element.stop] - self._chars_before[element.start]
         has_headline = self._headlines_before[element.stop] > self._headlines_before[element.start]
-        return element.tag != "header" and has_headline and 2 * chars > self._chars_before[-1]
+        is_major = element.tag == "article" or 2 * chars > self._chars_before[-1]
+        return has_headline and is_major and element.tag != "header"
 
     def _text_of(self, line: Line) -> str:
         place, tag = self._places[line.block], line.block.tag

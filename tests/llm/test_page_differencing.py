@@ -60,6 +60,10 @@ def test_the_common_subsequence_is_a_longest_one(first, second):
         f"<article>{STORY}</article><section><article><p>{prose(0, 50)}</p></article></section>",
         f'<body class="menu"><div class="page has-sidebar"><div>{LINKS}</div><div>{STORY}</div>',
         f"<div><div>{STORY}</div><div><div><b>Reader</b><p>A comment.</p></div></div></div>",
+        f"<div>{STORY}<div><h3>2 Comments</h3><p>{prose(0, 90)}<p>Thanks</div></div>",
+        f'<div><div class="post-header"><h1>Title</h1>By us</div>{STORY[14:]}</div>',
+        f'<article class="comments-open">{STORY}</article><div>{prose(0, 90)}</div>',
+        f'<a name=top><b><article>{STORY.replace("of the", "of</b> <a href=/>the</a>")}</article>x',
         f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather: fine</table>",
         f'<form id="page"><div role="navigation">Menu</div>{STORY}</form>',
         f'<title>T</title><script>a = "</p><p>b";</script><STYLE>p{{}}</Style><!-- <p>c -->{STORY}',
