@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from buyerlens.llm.batches import map_texts, run_offsets, text_or_empty
 from buyerlens.llm.components import connected_components, totals_by
 from buyerlens.llm.order_minhash import OrderMinHash
+from buyerlens.operators.layout import as_lookup
 from buyerlens.sources.workspace import Scratch, stage
 
 BLOCK_BYTES = 4 << 20
@@ -52,7 +53,7 @@ def near_copy_classes(
         copies = sketches.select("digest", F.col("doc_id").alias("other")).join(originals, "digest")
 
         members = _bucket_members(originals)
-        texts = stage(docs.join(members.select("doc_id").distinct(), "doc_id", "semi"))
+        texts = stage(docs.join(as_lookup(members.select("doc_id").distinct()), "doc_id", "semi"))
         links = _Linker(texts, method, block_bytes).within_buckets(members)
         roots = connected_components(links.union(copies.select("doc_id", "other")))
         classes = docs.select("doc_id").join(roots.toDF("doc_id", "root"), "doc_id", "left")
@@ -101,7 +102,7 @@ class _Linker:
             (~F.array_contains("hubs", F.col("hub")).eqNullSafe(True)).alias("probe"),
             F.coalesce(F.array_min("hubs"), "doc_id").alias("known"),
         )
-        return to_hubs.union(self._links(self._without_hopeless(stage(others))))
+        return to_hubs.union(stage(self._links(self._without_hopeless(stage(others)))))
 
     def _without_hopeless(self, members: DataFrame) -> DataFrame:
         """Take out of crowded buckets the texts that provably have no further link there.
