@@ -62,13 +62,18 @@ def near_copy_classes(
 
 
 def drop_near_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """One row of each class, with the smallest id and all its columns. Rows without id all stay."""
-    later = near_copy_classes(docs, method).where(F.col("class_id") != F.col("doc_id"))
+    """One row of each class, with the smallest id and all its columns. Rows without id all stay.
+
+    Of several rows with that id, the one with the smallest text stays. Only those rows are grouped.
+    """
+    classes = near_copy_classes(docs, method).where(F.isnotnull("doc_id"))
+    leads = (F.min("class_id") == F.col("doc_id")).alias("leads")
+    ids = totals_by(classes, "doc_id", leads, (F.count("*") > 1).alias("repeats"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")).alias("number")
-    named = rows.where(F.isnotnull("doc_id")).select("*", first).where(F.col("number") == 1)
-    kept = named.join(later, "doc_id", "anti").select("row")
-    return kept.union(rows.where(F.isnull("doc_id")).select("row")).select("row.*")
+    single = rows.join(as_lookup(ids.where("repeats or not leads")[["doc_id"]]), "doc_id", "anti")
+    repeated = rows.join(as_lookup(ids.where("repeats and leads")[["doc_id"]]), "doc_id", "semi")
+    first = F.min_by("row", text_or_empty("row.text")).alias("row")
+    return single.unionByName(repeated.groupBy("doc_id").agg(first)).select("row.*")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:

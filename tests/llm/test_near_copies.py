@@ -112,6 +112,13 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert Counter(column(records(kept), "doc_id")) == {3: 1, 8: 1, None: 2}
 
 
+def test_of_rows_with_one_id_the_smallest_text_stays_unless_an_earlier_id_leads(spark):
+    text = prose(0, 100)
+    rows = [(1, "b"), (1, "a"), (2, "c"), (2, None), (3, text), (4, text), (4, edited(text, {9}))]
+    kept = drop_near_copies(documents(spark, rows)).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(1, "a"), (2, None), (3, text)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).count() == 0
 
