@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole documents.
 
-No token crosses white space, so a batch of documents is split there and reduced to its distinct
-chunks, and those to their distinct words. Only these go through the trie (see ``bpe_trie``), and
-Arrow copies their tokens to wherever they occur. Nothing is shuffled.
+No token runs on into white space, so a batch of documents is split there and reduced to its
+distinct chunks, and those to their distinct words. Only these go through the trie (see
+``bpe_trie``), and Arrow copies their tokens to wherever they occur. Nothing is shuffled.
 """
 
 from array import array
@@ -17,7 +17,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from buyerlens.functions.values import quoted
 from buyerlens.llm.batches import (
+    binary_array,
     bounded_slices,
+    byte_view,
     limit_arrow_batches,
     list_array,
     offsets_of,
@@ -43,23 +45,24 @@ def encode(
     """The ``keep`` columns of every row, and the ``token_ids`` of its whole text.
 
     The ids are those of the ``tokenizers`` library without added special tokens; a special token
-    that is spelled out in a text becomes its id. A null, empty or blank text has no tokens.
-    Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
+    that is spelled out in a text becomes its id. A null or empty text has no tokens, and a blank
+    one has some only in a lossless vocabulary. Repeated rows stay repeated, other columns are
+    ignored, and no rows give no rows.
+
     ``with_decoded`` adds what ``decode`` would give, without a second Python process per task.
     """
     limit_arrow_batches(docs.sparkSession)
     # A vocabulary's size is that of its file, whatever the corpus.
-    rules = vocabulary.merges, vocabulary.ids, vocabulary.special_ids
-    shared = docs.sparkSession.sparkContext.broadcast((rules, vocabulary.spellings))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = _schema(docs, keep, _TOKEN_IDS, *[_DECODED] * with_decoded)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (rules, spellings), encoder = shared.value, None
+        encoder = None
         for batch in batches:
-            encoder, done = encoder or TextEncoder(*rules), 0
+            encoder, done = encoder or TextEncoder(shared.value), 0
             for ids in encoder.encode(batch.columns[-1]):
                 kept = batch.slice(done, len(ids)).columns[:-1]
-                decoded = [spell_out(ids, spellings)] if with_decoded else []
+                decoded = [spell_out(ids, shared.value)] if with_decoded else []
                 yield pa.record_batch([*kept, ids, *decoded], schema.names)
                 done += len(ids)
 
@@ -71,11 +74,12 @@ def decode(
 ) -> DataFrame:
     """The ``keep`` columns of every row, and its ``token_ids`` as ``decoded`` text.
 
-    As in the ``tokenizers`` library, that is the tokens as the file spells them, special ones
-    included, with spaces between them. Null and unknown ids are skipped; a null list is empty.
+    As in the ``tokenizers`` library, a lossless vocabulary gives the text back, with U+FFFD for a
+    broken character. Another gives its tokens as the file spells them, with spaces between them.
+    Special tokens are included, null and unknown ids are skipped, and a null list is empty.
     """
     limit_arrow_batches(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     schema = _schema(encoded, keep, _DECODED)
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,18 +95,23 @@ def decode(
 class TextEncoder:
     """Encodes many texts at once, doing the work for each distinct chunk and word only once."""
 
-    def __init__(self, merges: list, ids: list[int], special_ids: dict[str, int]) -> None:
-        self._rules, self._splitter = MergeRules(merges), WordSplitter(special_ids)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        ids, special_ids, lossless = vocabulary.ids, vocabulary.special_ids, vocabulary.lossless
+        self._rules = MergeRules(vocabulary.merges, word_ends=not lossless)
+        self._splitter = WordSplitter(special_ids, lossless)
+        self._chunks = _cut_before_spaces if lossless else pc.ascii_split_whitespace
         self._ids = np.array([*ids, *special_ids.values()], np.int32)
         marked = [(SPECIAL_MARK + token).encode() for token in special_ids]
         self._specials = {word: [number] for number, word in enumerate(marked, len(ids))}
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The texts' lists of token ids, in order and a few at a time."""
-        chunks = map(pc.ascii_split_whitespace, text_slices(texts))
+        chunks = map(self._chunks, text_slices(texts))
         return _through_distinct(chunks, self._encode_chunks)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        if not len(chunks):
+            return pa.array([], pa.list_(pa.int32()))
         words = (
             pa.array(map(self._splitter.split, part.to_pylist()), pa.list_(pa.binary()))
             for part in text_slices(chunks, _TRIE_BYTES)
@@ -121,14 +130,30 @@ class TextEncoder:
         return list_array(self._ids[np.asarray(tokens)], offsets_of(lengths)).take(order.argsort())
 
 
-def spell_out(token_ids: pa.Array, spellings: pa.Array) -> pa.Array:
-    """Each list of ids as its known tokens' spellings, joined by spaces."""
-    ids = token_ids.flatten().fill_null(-1).to_numpy()
+def spell_out(token_ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Each list of ids as the text of its known tokens."""
+    ids, spellings = token_ids.flatten().fill_null(-1).to_numpy(), vocabulary.spellings
     tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
     offsets = _list_offsets(token_ids)
     if tokens.null_count:
         offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-    return pc.binary_join(list_array(tokens.drop_null(), offsets), " ")
+    lists = list_array(tokens.drop_null(), offsets)
+    if not vocabulary.lossless:
+        return pc.binary_join(lists, " ")
+    texts = pc.binary_join(lists, b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _cut_before_spaces(texts: pa.Array) -> pa.Array:
+    """Each text as a list of chunks, cut where a space or line break follows an ASCII sign."""
+    data, offsets = byte_view(texts)
+    is_sign = (data > ord(" ")) & (data <= ord("~"))
+    is_space = (data == ord(" ")) | (data == ord("\n"))
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-1] = is_sign[:-1] & is_space[1:]
+    borders[offsets] = True
+    cuts = np.flatnonzero(borders)
+    return list_array(binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets))
 
 
 def _through_distinct(

@@ -19,9 +19,12 @@ Trie = dict[int, "Trie | bytes"]
 
 
 class MergeRules:
-    """The merges in their order of priority; merge i makes token ``N_LETTERS + i`` of its pair."""
+    """The merges in their order of priority; merge i makes token ``N_LETTERS + i`` of its pair.
 
-    def __init__(self, merges: Sequence[tuple[int, int]]) -> None:
+    Without ``word_ends``, the last byte of a word is the same letter as anywhere else.
+    """
+
+    def __init__(self, merges: Sequence[tuple[int, int]], word_ends: bool = True) -> None:
         self._halves = [None] * N_LETTERS + list(merges)
         self._merged = {pair: token for token, pair in enumerate(merges, N_LETTERS)}
         self._apart: dict[int, bool] = {}
@@ -39,6 +42,8 @@ class MergeRules:
         for token, spelling in enumerate(spellings):
             if possible[token]:
                 (self._final if ends_word[token] else self._inner)[spelling] = token
+        if not word_ends:
+            self._final = self._inner
 
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each of the distinct, non-empty ``words`` with its tokens."""

@@ -1,4 +1,8 @@
-"""Tokenizer files for lower-case byte-pair encoding with word ends, and their rules for words."""
+"""Tokenizer files for byte-pair encoding, and their rules for words.
+
+Two kinds are read. One marks word ends, lowers the case and drops white space. The other is
+lossless: it keeps every byte, and a space belongs to the word after it.
+"""
 
 import json
 import os
@@ -22,65 +26,74 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
-# The split pattern of such tokenizers: contractions, letters, single digits, and other signs.
+# The split patterns of the two kinds: contractions, letters, digits, other signs, white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LOSSLESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Within the Latin blocks, all versions of Unicode agree and nothing combines.
 _NOT_LATIN = f"[^\0-{chr(0x24F)}]"
 
-# No word holds a space, so one in front tells a special token from any word.
-SPECIAL_MARK = " "
+# No word has a sign after a line break, so one in front tells a special token from any word.
+SPECIAL_MARK = "\n"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``merges`` number tokens as ``bpe_trie`` does; ``ids`` gives each number's id in the file."""
+    """``merges`` number tokens as ``bpe_trie`` does; ``ids`` gives each number's id in the file.
+
+    ``spellings`` has, by id, the bytes of a ``lossless`` vocabulary's tokens, else their names.
+    """
 
     merges: list[tuple[int, int]]
     ids: list[int]
     special_ids: dict[str, int]
     spellings: pa.Array
+    lossless: bool
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
         """Read a ``tokenizers`` JSON file; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
-        if not _is_supported(settings):
-            raise ValueError(f"{path} is not a lower-case byte-pair encoding with word ends")
-        model = settings["model"]
+        model, lossless = settings["model"], _is_lossless(settings)
+        if not (_merges_plainly(settings) and (lossless or _marks_word_ends(settings))):
+            raise ValueError(f"{path} is no byte-pair encoding that is lossless or marks word ends")
         letters = _byte_spellings()
-        names = letters + [letter + model["end_of_word_suffix"] for letter in letters]
-        names += [left + right for left, right in model["merges"]]
-        numbers = {name: number for number, name in enumerate(names)}
-        if len(numbers) != N_LETTERS + len(model["merges"]):
+        names = letters + [letter + (model.get("end_of_word_suffix") or "") for letter in letters]
+        merged = [left + right for left, right in model["merges"]]
+        if len(set(merged).difference(names)) != len(merged):
             raise ValueError(f"{path} has several merges that make the same token")
+        numbers = {name: names.index(name) for name in names}
+        numbers |= {name: number for number, name in enumerate(merged, N_LETTERS)}
         special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        by_id = {number: name for name, number in (model["vocab"] | special_ids).items()}
         return cls(
             merges=[(numbers[left], numbers[right]) for left, right in model["merges"]],
-            ids=[model["vocab"][name] for name in names],
+            ids=[model["vocab"][name] for name in names + merged],
             special_ids=special_ids,
-            spellings=pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string()),
+            spellings=_spellings(model["vocab"] | special_ids, lossless),
+            lossless=lossless,
         )
 
 
 class WordSplitter:
     """Turns text into its normalised words and its special tokens, which get ``SPECIAL_MARK``."""
 
-    def __init__(self, special_tokens: Collection[str]) -> None:
+    def __init__(self, special_tokens: Collection[str], lossless: bool) -> None:
         longest_first = sorted(special_tokens, key=len, reverse=True)
         special = "|".join(map(re.escape, longest_first)) or "(?!)"
+        pattern = _LOSSLESS_PATTERN if lossless else _WORD_PATTERN
+        steps = [] if lossless else [normalizers.NFC(), normalizers.Lowercase()]
+        self._lossless = lossless
         self._special = re.compile(f"({special})")
         self._unusual = re.compile(f"{_NOT_LATIN}|{special}")
-        self._word = regex.compile(_WORD_PATTERN)
-        self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self._splitter = pre_tokenizers.Split(Regex(_WORD_PATTERN), "removed", invert=True)
+        self._word = regex.compile(pattern)
+        self._normalizer = normalizers.Sequence(steps)
+        self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
     def split(self, text: str) -> list[str]:
         """Other scripts go by the Unicode tables of ``tokenizers``, which differ from Python's."""
         if not self._unusual.search(text):
-            return self._word.findall(text.lower())
+            return self._word.findall(text if self._lossless else text.lower())
         found = []
         for ordinary, *special in batched(self._special.split(text), 2):
             words = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(ordinary))
@@ -88,13 +101,20 @@ class WordSplitter:
         return found
 
 
-def _is_supported(settings: dict) -> bool:
-    model = settings["model"]
-    steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+def _merges_plainly(settings: dict) -> bool:
+    """Whether the merges alone decide a word's tokens, and special tokens match as they are."""
+    model, loose = settings["model"], ("single_word", "lstrip", "rstrip")
     return (
         model.get("type") == "BPE"
-        and bool(model.get("end_of_word_suffix"))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and not any(token.get(option) for token in settings["added_tokens"] for option in loose)
+    )
+
+
+def _marks_word_ends(settings: dict) -> bool:
+    steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        bool(settings["model"].get("end_of_word_suffix"))
         and (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
         and [step["type"] for step in steps] == ["Split", "ByteLevel"]
         and steps[0]["pattern"] == {"Regex": _WORD_PATTERN}
@@ -103,6 +123,26 @@ def _is_supported(settings: dict) -> bool:
     )
 
 
+def _is_lossless(settings: dict) -> bool:
+    splitter, decoder = settings["pre_tokenizer"] or {}, settings["decoder"] or {}
+    return (
+        not settings["model"].get("end_of_word_suffix")
+        and settings["normalizer"] is None
+        and splitter.get("type") == decoder.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+    )
+
+
+def _spellings(ids: dict[str, int], as_bytes: bool) -> pa.Array:
+    by_id = {number: name for name, number in ids.items()}
+    if as_bytes:
+        raw = {letter: bytes([byte]) for byte, letter in enumerate(_byte_spellings())}
+        for number, name in by_id.items():
+            by_id[number] = b"".join(raw.get(letter) or letter.encode() for letter in name)
+    return pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
+
+
 def _byte_spellings() -> list[str]:
     """How the file spells each byte: a visible one as itself, the others as letters from U+0100."""
     stand_ins = map(chr, range(256, 512))

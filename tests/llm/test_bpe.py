@@ -1,9 +1,11 @@
 """Byte-pair encoding against the merge loop and against the ``tokenizers`` library."""
 
+import json
 import os
 import sys
 from hashlib import sha256
 from itertools import batched, pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -22,17 +24,29 @@ AWKWARD_TEXTS = [
     None, "", " \t\n", "It's we'LL 12.5% x²", "ΟΔΟΣ İstanbul STRAẞE", "é ́a\xa0b c",
     "a<|endoftext|>b <|startoftext|><|ENDOFTEXT|> <|endoftext|", "日本語 🙂🙂", "a\0b\x1c\x85\x7fc",
     "a" * 50_001, "!" * 999 + "?", prose(0, 100_000),
+    "  two  spaces \n\n é\xa0 \u2003 x <|endoftext|>  ", "'s 's\n's\t'S",
 ]
 
+LOSSLESS_FILE = "byte_bpe_50k.json"
+
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@pytest.fixture(scope="module", params=[DEFAULT_FILE, LOSSLESS_FILE])
+def tokenizer(request):
+    return tokenizer_path(request.param)
+
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return Vocabulary.load()
+def vocabulary(tokenizer):
+    return Vocabulary.load(tokenizer)
 
 
 @pytest.fixture(scope="module")
 def rules(vocabulary):
-    return MergeRules(vocabulary.merges)
+    return MergeRules(vocabulary.merges, word_ends=not vocabulary.lossless)
 
 
 @pytest.fixture(scope="module")
@@ -42,16 +56,16 @@ def merged(vocabulary):
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return bpe.TextEncoder(vocabulary.merges, vocabulary.ids, vocabulary.special_ids)
+    return bpe.TextEncoder(vocabulary)
 
 
 @pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+def library(tokenizer):
+    return Tokenizer.from_file(tokenizer)
 
 
-def merge_loop(word: bytes, merged: dict) -> list[int]:
-    tokens = [*word[:-1], word[-1] + WORD_END]
+def merge_loop(word: bytes, merged: dict, lossless: bool) -> list[int]:
+    tokens = list(word) if lossless else [*word[:-1], word[-1] + WORD_END]
     while found := [(merged[two], at) for at, two in enumerate(pairwise(tokens)) if two in merged]:
         token, at = min(found)
         tokens[at : at + 2] = [token]
@@ -66,13 +80,14 @@ def test_words_share_the_nodes_of_their_common_prefix():
 
 @settings(deadline=None)
 @given(st.sets(st.text("aehnt.", min_size=1, max_size=40).map(str.encode), max_size=30))
-def test_the_trie_walk_agrees_with_the_merge_loop(rules, merged, words):
+def test_the_trie_walk_agrees_with_the_merge_loop(vocabulary, rules, merged, words):
     words |= {word[: len(word) // 2 + 1] for word in words}
-    assert dict(rules.encode_words(words)) == {word: merge_loop(word, merged) for word in words}
+    expected = {word: merge_loop(word, merged, vocabulary.lossless) for word in words}
+    assert dict(rules.encode_words(words)) == expected
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(), min_size=1))
+@given(st.lists(st.text() | st.text(" \n\t\xa0'sé1."), min_size=1))
 def test_any_text_is_encoded_as_the_library_does(encoder, library, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert pa.chunked_array(encoder.encode(pa.array(texts))).to_pylist() == expected
@@ -96,10 +111,24 @@ def test_awkward_texts_there_and_back(spark, vocabulary, library):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
-def test_null_and_unknown_ids_are_skipped(spark, vocabulary):
+def test_a_lossless_vocabulary_gives_every_text_back(spark):
+    vocabulary = Vocabulary.load(tokenizer_path(LOSSLESS_FILE))
+    encoded = bpe.encode(documents(spark, AWKWARD_TEXTS), vocabulary, with_decoded=True)
+    decoded = column(records(encoded.select("doc_id", "decoded").orderBy("doc_id")), "decoded")
+    assert decoded == [text or "" for text in AWKWARD_TEXTS]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 255) | st.integers(0, 51_000)))
+def test_any_ids_are_decoded_as_the_library_does(vocabulary, library, ids):
+    decoded = bpe.spell_out(pa.array([ids], pa.list_(pa.int32())), vocabulary)
+    assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
+
+
+def test_null_and_unknown_ids_are_skipped(spark):
     rows = [(0, [518, None, -1, 10**6, 49407]), (1, None)]
     encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
-    decoded = bpe.decode(encoded, vocabulary)
+    decoded = bpe.decode(encoded, Vocabulary.load())
     assert column(records(decoded.orderBy("doc_id")), "decoded") == ["the</w> <|endoftext|>", ""]
 
 
@@ -107,13 +136,24 @@ def test_no_rows_give_no_rows(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).count() == 0
 
 
-def test_another_kind_of_tokenizer_is_refused():
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"normalizer": {"type": "NFKC"}},
+        {"pre_tokenizer": {"type": "Whitespace"}},
+        {"model": {"type": "Unigram"}},
+        {"added_tokens": [{"id": 0, "content": "<mask>", "lstrip": True}]},
+    ],
+)
+def test_another_kind_of_tokenizer_is_refused(tokenizer, tmp_path, change):
+    altered = tmp_path / "altered.json"
+    altered.write_text(json.dumps(json.loads(Path(tokenizer).read_bytes()) | change))
     with pytest.raises(ValueError, match="word ends"):
-        Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        Vocabulary.load(str(altered))
 
 
-def test_the_report_on_the_sample_documents(spark, medium_dir, library):
-    report = by_id(token_report(spark, medium_dir))
+def test_the_report_on_the_sample_documents(spark, medium_dir, tokenizer, library):
+    report = by_id(token_report(spark, medium_dir, tokenizer))
     for doc in query(medium_dir, "SELECT doc_id, text FROM documents"):
         ids = library.encode(doc["text"], add_special_tokens=False).ids
         spellings = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
