@@ -1,6 +1,6 @@
 """Handing texts from Spark to NumPy in slices of bounded size, without copying them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
-BATCH_BYTES = 20 << 20
+BATCH_BYTES = 3 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -83,6 +83,19 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     return (texts[part] for part in bounded_slices(byte_view(texts)[1], limit))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches in groups; a group ends as soon as it holds ``limit`` bytes."""
+    group, size = [], 0
+    for batch in batches:
+        group.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def map_texts(kernel: Callable[[pa.Array], pa.Array], result: str, text: Column | str) -> Column:
     """A column of type ``result`` that ``kernel`` computes from slices of non-null texts."""
     limit_arrow_batches(SparkSession.active())

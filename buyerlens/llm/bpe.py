@@ -20,6 +20,7 @@ from buyerlens.llm.batches import (
     binary_array,
     bounded_slices,
     byte_view,
+    gathered,
     limit_arrow_batches,
     list_array,
     offsets_of,
@@ -29,6 +30,9 @@ from buyerlens.llm.batches import (
 from buyerlens.llm.bpe_trie import MergeRules
 from buyerlens.llm.vocabulary import SPECIAL_MARK, Vocabulary, WordSplitter
 
+# The documents in this many bytes share the work on their words, however Spark batches them.
+_GROUP_BYTES = 20 << 20
+
 _SLICE_TOKENS = 1 << 18
 _TRIE_BYTES = 1 << 14
 
@@ -58,13 +62,11 @@ def encode(
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
-            encoder, done = encoder or TextEncoder(shared.value), 0
-            for ids in encoder.encode(batch.columns[-1]):
-                kept = batch.slice(done, len(ids)).columns[:-1]
+        for group in gathered(_sliced_by_text(batches), _GROUP_BYTES):
+            encoder = encoder or TextEncoder(shared.value)
+            for ids, rows in zip(encoder.encode(rows.columns[-1] for rows in group), group):
                 decoded = [spell_out(ids, shared.value)] if with_decoded else []
-                yield pa.record_batch([*kept, ids, *decoded], schema.names)
-                done += len(ids)
+                yield pa.record_batch([*rows.columns[:-1], ids, *decoded], schema.names)
 
     return docs.select(*map(quoted, keep), text_or_empty()).mapInArrow(encode_batches, schema)
 
@@ -104,10 +106,9 @@ class TextEncoder:
         marked = [(SPECIAL_MARK + token).encode() for token in special_ids]
         self._specials = {word: [number] for number, word in enumerate(marked, len(ids))}
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """The texts' lists of token ids, in order and a few at a time."""
-        chunks = map(self._chunks, text_slices(texts))
-        return _through_distinct(chunks, self._encode_chunks)
+    def encode(self, slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """For each slice of texts, their lists of token ids."""
+        return _through_distinct(map(self._chunks, slices), self._encode_chunks)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         if not len(chunks):
@@ -144,6 +145,11 @@ def spell_out(token_ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
+def _sliced_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[part] for part in bounded_slices(byte_view(batch.columns[-1])[1]))
+
+
 def _cut_before_spaces(texts: pa.Array) -> pa.Array:
     """Each text as a list of chunks, cut where a space or line break follows an ASCII sign."""
     data, offsets = byte_view(texts)

@@ -90,14 +90,14 @@ def test_the_trie_walk_agrees_with_the_merge_loop(vocabulary, rules, merged, wor
 @given(st.lists(st.text() | st.text(" \n\t\xa0'sé1."), min_size=1))
 def test_any_text_is_encoded_as_the_library_does(encoder, library, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert pa.chunked_array(encoder.encode(pa.array(texts))).to_pylist() == expected
+    assert pa.chunked_array(encoder.encode([pa.array(texts)])).to_pylist() == expected
 
 
 def test_code_points_of_all_planes_are_encoded_as_the_library_does(encoder, library):
     points = [*range(0x3000), *range(0x3000, 0xD800, 37), *range(0xE000, sys.maxunicode, 101)]
     texts = [" ".join(f"a{chr(point)}'s" for point in some) for some in batched(points, 100)]
     expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
-    assert pa.chunked_array(encoder.encode(pa.array(texts))).to_pylist() == expected
+    assert pa.chunked_array(encoder.encode([pa.array(texts)])).to_pylist() == expected
 
 
 def test_awkward_texts_there_and_back(spark, vocabulary, library):
