@@ -1,6 +1,7 @@
 """What a page's own markup says about its lines: which are furniture, and where the article is."""
 
 import re
+from collections import Counter
 from collections.abc import Collection
 from itertools import accumulate
 from typing import NamedTuple
@@ -34,6 +35,9 @@ _FURNITURE_CAPTION = re.compile(
 )
 _MAX_CAPTION_CHARS = 60
 
+# First lines by which a box shows that one of the site's visitors wrote it.
+_SIGNATURE = re.compile(r"(?:anonymous|reader|visitor)[\W\d]*", re.IGNORECASE)
+
 # In a class name such as "has-sidebar" or "tag-social", the rest does not say what the element is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 
@@ -41,6 +45,8 @@ _QUALIFIERS = frozenset("category has is no tag with without".split())
 _PARTS = HEADINGS | frozenset(
     "blockquote dd dl dt figcaption figure header hgroup li ol p pre section ul".split()
 )
+_CELLS = frozenset({"td", "th"})
+_TEXT_TAGS = _PARTS | _CELLS
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -48,12 +54,6 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A line with more than this share of link text is a menu entry, unless it is an article's prose.
 _MAX_LINK_SHARE = 2 / 3
 
-# Of the remaining text, what a container must hold besides a headline, or if there is none.
-_SHARE_BY_HEADLINE, _SHARE_BY_LENGTH = 0.2, 0.5
-
-# This much text beside a headline is more than a byline and a summary, whatever else the page has.
-_STORY_CHARS = 500
-
 
 class Place(NamedTuple):
     """What an element inherits from those around it."""
@@ -63,6 +63,8 @@ class Place(NamedTuple):
     in_header: bool = False
     article: Element | None = None
     main: Element | None = None
+    cell: Element | None = None
+    n_sections: int = 0
 
 
 class Page:
@@ -81,7 +83,7 @@ class Page:
 
     def in_article(self, number: int) -> bool:
         """Whether the markup declares this line to be part of an article."""
-        return self._places[self._lines[number].block].article is not None
+        return self._place_at(number).article is not None
 
     def is_plain_prose(self, number: int) -> bool:
         """Whether this line is a paragraph or heading without any attribute."""
@@ -93,41 +95,79 @@ class Page:
         return [text for line, text in lines if text and line.block.tag == "h1"]
 
     def main_text(self, deleted: Collection[int] = ()) -> str:
-        """The lines, but for the ``deleted`` ones, of the element that holds the article."""
-        texts = ["" if number in deleted else text for number, text in enumerate(self.texts)]
-        left = [number for number, text in enumerate(texts) if text]
-        if not left:
-            return ""
-        headlines = [number for number in left if self._lines[number].block.tag == "h1"]
-        holder = self._holder(texts, left, headlines)
-        chosen = [number for number in left if holder.start <= number < holder.stop]
-        if set(headlines).isdisjoint(chosen):
-            chosen = [number for number in headlines if number < holder.start][-1:] + chosen
-        return "\n".join(texts[number] for number in chosen)
-
-    def _holder(self, texts: list[str], left: list[int], headlines: list[int]) -> Element:
-        """A declared article or main part, else what surrounds the headline or the longest line."""
-        before = [0, *accumulate(map(len, texts))]
-
-        def size(element: Element) -> int:
-            return before[element.stop] - before[element.start]
-
-        for kind in ("article", "main"):
-            for lines, share in ((headlines, 0), (left, _SHARE_BY_HEADLINE)):
-                around = (getattr(self._places[self._lines[one].block], kind) for one in lines)
-                largest = max(filter(None, around), key=size, default=None)
-                if largest and size(largest) >= share * before[-1]:
-                    return largest
-
-        anchor = headlines[0] if headlines else max(left, key=lambda number: len(texts[number]))
-        needed = _SHARE_BY_LENGTH * before[-1]
-        if headlines:
-            rest = before[-1] - len(texts[anchor])
-            needed = len(texts[anchor]) + min(_SHARE_BY_HEADLINE * rest, _STORY_CHARS)
-        holder = self._lines[anchor].block
-        while holder.parent and (size(holder) < needed or not _is_container(holder)):
-            holder = holder.parent
-        return holder
+        """All lines but the ``deleted`` ones and those that the markup sets apart from the story.
+
+        A story may lie in any number of boxes of any size, so a line in doubt stays.
+        """
+        left = [number for number, text in enumerate(self.texts) if text and number not in deleted]
+        for rule in (self._teasers, self._comments, self._side_labels, self._strays):
+            apart = rule(left)
+            left = [number for number in left if number not in apart]
+        return "\n".join(self.texts[number] for number in left)
+
+    def _teasers(self, left: list[int]) -> set[int]:
+        """Articles of one paragraph, listed in a deeper section than those with a headline."""
+        articles = {number: one for number in left if (one := self._place_at(number).article)}
+        depths = {one: self._places[one].n_sections for one in articles.values()}
+        own = (depths[one] for number, one in articles.items() if self._is_headline(number))
+        deepest = max(own, default=max(depths.values(), default=0))
+        sizes = Counter(
+            one for number, one in articles.items() if self._lines[number].block.tag not in HEADINGS
+        )
+        teasers = {one for one, depth in depths.items() if depth > deepest and sizes[one] <= 1}
+        return {number for number, one in articles.items() if one in teasers}
+
+    def _comments(self, left: list[int]) -> set[int]:
+        """A box at the page's end that holds nothing but entries signed by visitors."""
+        n_signed = Counter()
+        for number in left[1:]:
+            entry = self._lines[number].block
+            is_opening = entry.start == number and _is_container(entry)
+            if is_opening and _SIGNATURE.fullmatch(self.texts[number]):
+                n_signed[entry.parent] += entry.stop - entry.start
+        threads = (box for box, count in n_signed.items() if count == box.stop - box.start)
+        start = min((box.start for box in threads if box.stop > left[-1]), default=len(self.texts))
+        return {number for number in left if number >= start and not self._is_declared(number)}
+
+    def _side_labels(self, left: list[int]) -> set[int]:
+        """Cells with a mere label, beside the one in which a layout table holds the story."""
+        cells = {self._place_at(number).cell for number in left if self._is_headline(number)}
+        rows = {cell.parent for cell in cells if cell and _is_container(cell)}
+
+        def is_label(number: int) -> bool:
+            block, text = self._lines[number].block, self.texts[number]
+            is_beside = block.parent in rows and block.tag in _CELLS and not _is_container(block)
+            return is_beside and len(text) <= _MAX_CAPTION_CHARS and text[-1] not in ".!?"
+
+        return {number for number in left if is_label(number) and not self._is_declared(number)}
+
+    def _strays(self, left: list[int]) -> set[int]:
+        """What lies around the declared articles and main parts, if it is only loose lines."""
+        declared = [at for at, number in enumerate(left) if self._is_declared(number)]
+        if not declared:
+            return set()
+        has_headline = any(self._is_headline(left[at]) for at in declared)
+
+        def is_loose(numbers: list[int]) -> bool:
+            blocks = {self._lines[number].block for number in numbers}
+            if len(blocks) < len(numbers) or any(block.tag in _TEXT_TAGS for block in blocks):
+                return False
+            # Beside a part without a headline, even one long line may be the story.
+            n_long = sum(len(self.texts[number]) > _MAX_CAPTION_CHARS for number in numbers)
+            return n_long <= (1 if has_headline else 0)
+
+        margins = left[: declared[0]], left[declared[-1] + 1 :]
+        return set().union(*margins) if all(map(is_loose, margins)) else set()
+
+    def _is_declared(self, number: int) -> bool:
+        place = self._place_at(number)
+        return bool(place.article or place.main)
+
+    def _is_headline(self, number: int) -> bool:
+        return self._lines[number].block.tag == "h1"
+
+    def _place_at(self, number: int) -> Place:
+        return self._places[self._lines[number].block]
 
     def _place_of(self, element: Element, outer: Place) -> Place:
         tag = element.tag
@@ -147,6 +187,10 @@ class Page:
             return outer._replace(in_header=True) if inside else Place(furniture=True)
         if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
             return outer._replace(article=outer.article or element)
+        if tag == "section":
+            return outer._replace(n_sections=outer.n_sections + 1)
+        if tag in _CELLS:
+            return outer._replace(cell=element)
         return outer._replace(linked=True) if "href" in attributes else outer
 
     def _has_caption(self, element: Element) -> bool:

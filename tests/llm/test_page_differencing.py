@@ -74,6 +74,53 @@ def test_markup_gives_away_what_surrounds_the_story(markup):
     assert Page(markup).main_text() == STORY_TEXT
 
 
+@pytest.mark.parametrize("n_paragraphs", [2, 60])
+@pytest.mark.parametrize("n_lead_words", [5, 110, 3000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div>{lead}</div><div>{body}{end}</div></div>",
+        "<div><div><div>{lead}</div><div>{body}</div></div></div>{advert}<div>{end}</div>",
+        "<div>{lead}</div><article>{body}</article><div>{end}</div>",
+        "<article>{lead}</article>{advert}<article>{body}</article><article>{end}</article>",
+        "<section><article>{lead}</article></section><section><article>{body}{end}</article>",
+        "<article>{lead}</article><section><article>{body}{end}</article></section>",
+        "<article>{lead}</article><div>{body}{end}</div>",
+        "<article>{lead}</article>{bare}",
+        "<main>{lead}</main><div>{body}{end}</div>",
+        "<table><tr><td>{lead}<td>{body}<tr><td>{end}</table>",
+    ],
+)
+def test_a_story_in_several_boxes_stays_whole(layout, n_lead_words, n_paragraphs):
+    lead, rest = prose(0, n_lead_words), [prose(seed + 1, 60) for seed in range(n_paragraphs)]
+    story = layout.format(
+        lead=f"<h1>Title</h1><p>{lead}</p>",
+        body="".join(f"<p>{line}</p>" for line in rest[:-1]),
+        end=f"<p>{rest[-1]}</p>",
+        bare=bare_page(*rest),
+        advert='<div class="ad"><p>Buy</p></div>',
+    )
+    markup = f"<div>{LINKS}</div>{story}<div><h3>1 comment</h3><p>Thanks</p></div>"
+    assert Page(markup).main_text().split("\n") == ["Title", lead, *rest]
+
+
+def test_a_story_without_a_headline_keeps_its_smaller_boxes():
+    lines = [prose(0, 200), prose(1, 20), "The end."]
+    markup = f"<div>{bare_page(*lines[:2])}</div>{bare_page(lines[2])}"
+    assert Page(markup).main_text().split("\n") == lines
+
+
+def test_a_note_declared_as_an_article_does_not_displace_a_bare_story():
+    story = prose(0, 200)
+    assert Page(f"{bare_page(story)}<article>A note</article>").main_text() == f"{story}\nA note"
+
+
+def test_bold_labels_and_tables_after_the_lead_belong_to_the_story():
+    turns = "<div><b>Reader</b><p>Why?</p></div><div><b>Editor</b><p>See below.</p></div>"
+    markup = f"<div>{STORY}</div><div>{turns}</div><table><tr><td>Rain<td>3 mm</table>"
+    assert Page(markup).main_text() == f"{STORY_TEXT}\nReader\nWhy?\nEditor\nSee below.\nRain\n3 mm"
+
+
 def test_references_white_space_and_inline_markup():
     markup = (
         '<p title="a>b">\n 1 < 2 &amp;amp; caf&eacute;&nbsp; <b>b</b>old&#x21; '
