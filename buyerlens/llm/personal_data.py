@@ -87,7 +87,7 @@ FURTHER_RECOGNISERS = (
         bool, 0.8, "access aws key",
     ),
     Recogniser(
-        "secret", r"""[=:] {0,3}["']?\K[A-Za-z0-9+/_-]{16,}+""",
+        "secret", r"""[=:](?:[ \t\r]*+\n\s*+| {0,3})["']?\K[A-Za-z0-9+/_-]{16,}+""",
         checksums.mixes_letters_and_digits, 0.25, "apikey key passwd password secret token",
     ),
 )
@@ -95,6 +95,9 @@ FURTHER_RECOGNISERS = (
 # No span crosses a line, and a line that holds one also holds one of these.
 _TELLTALE = r"[0-9@:]|AKIA|ASIA"
 
+# The end of a label whose value stands on a later line.
+_OPEN_FIELD = re.compile(r"[=:]\s*+\Z")
+
 
 class Span(NamedTuple):
     """Code points from ``start`` up to, but without, ``end``."""
@@ -115,7 +118,8 @@ def personal_spans(text: Column | str = "text", min_score: float = MIN_SCORE) ->
     They are ordered by start and then as the recognisers are listed. Matches of one kind are
     leftmost and never overlap, and one that fails its validator is not tried again in parts. Base
     kinds may overlap each other, but further kinds are added only outside all earlier spans. A null
-    or empty text has no spans. Only the text counts, whatever else its row holds.
+    or empty text has no spans. Only the text counts, whatever else its row holds. Context words
+    count across line breaks, but other lines never lower the score of a further kind.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -148,28 +152,33 @@ class SpanFinder:
         starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
         starts = starts[:-1] - starts[split.offsets.to_numpy()[owners]]
         suspects = pc.indices_nonzero(pc.match_substring_regex(lines, _TELLTALE)).to_numpy()
-        found = [[] for _ in range(len(texts))]
+        whole, found = texts.to_pylist(), [[] for _ in range(len(texts))]
         for number, line in zip(suspects, lines.take(suspects).to_pylist()):
-            spans = self._in_line(line, int(starts[number]))
+            spans = self._in_line(whole[owners[number]], line, int(starts[number]))
             found[owners[number]] += sorted(spans, key=lambda span: span.start)
         return found
 
-    def _in_line(self, line: str, offset: int) -> Iterator[Span]:
+    def _in_line(self, text: str, line: str, offset: int) -> Iterator[Span]:
+        if field := _OPEN_FIELD.search(text, max(offset - _BEFORE, 0), offset):
+            line, offset = field.group() + line, field.start()
         covered = bytearray(len(line))
         for recogniser, pattern in self._patterns:
             for match in pattern.finditer(line):
                 if not recogniser.validator(match.group()):
                     continue
                 start, end = match.span()
-                score = _score(recogniser, line, start, end)
-                is_news = score >= self._min_score and not any(covered[start:end])
-                if recogniser.kind in BASE_KINDS or is_news:
-                    covered[start:end] = b"\1" * (end - start)
-                    yield Span(recogniser.kind, offset + start, offset + end, score)
-
-
-def _score(recogniser: Recogniser, line: str, start: int, end: int) -> float:
-    around = f"{line[max(start - _BEFORE, 0) : start]} {line[end : end + _AFTER]}"
+                score = _score(recogniser, text, offset + start, offset + end)
+                if recogniser.kind not in BASE_KINDS:
+                    # A word such as "order" in a form's next field must not unmask this one.
+                    score = max(score, _score(recogniser, line, start, end))
+                    if score < self._min_score or any(covered[start:end]):
+                        continue
+                covered[start:end] = b"\1" * (end - start)
+                yield Span(recogniser.kind, offset + start, offset + end, score)
+
+
+def _score(recogniser: Recogniser, text: str, start: int, end: int) -> float:
+    around = f"{text[max(start - _BEFORE, 0) : start]} {text[end : end + _AFTER]}"
     words = set(re.findall(r"[^\W\d_]+", around.lower()))
     support = _SUPPORT * (not words.isdisjoint(recogniser.context.split()))
     doubt = _DOUBT * (not words.isdisjoint(_DOUBTING_WORDS))
