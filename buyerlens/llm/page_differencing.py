@@ -25,9 +25,6 @@ from buyerlens.llm.ranges import KeyRanges, splitter_sample
 # Scheme, user and "www." are skipped; then come the host and, after any port, the path and query.
 _ADDRESS = r"(?i)^(?:[a-z][a-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)[^/?#]*+([^#]*)"
 
-# Hosts and paths are ordered by this many characters, which keeps the range splitters small.
-_KEY_CHARS = 256
-
 # The share of a page's neighbours that must have a line for it to count as template.
 _MAJORITY = 0.75
 
@@ -55,9 +52,10 @@ def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     """
     limit_arrow_batches(pages.sparkSession)
     host, path = (F.regexp_extract(text_or_empty("url"), _ADDRESS, part) for part in (1, 2))
+    # The splitters are whole keys too, so paths with a long common start still span many tasks.
     key = F.struct(
-        F.lower(F.substring(host, 1, _KEY_CHARS)).alias("host"),
-        F.substring(path, 1, _KEY_CHARS).alias("path"),
+        F.lower(host).alias("host"),
+        path.alias("path"),
         F.zeroifnull("page_id").alias("id"),
     )
     rows = pages.select(

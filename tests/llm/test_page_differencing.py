@@ -152,6 +152,16 @@ def test_a_template_is_learnt_from_the_nearest_paths_of_the_same_host(spark):
     assert extracted(spark, pages) == [*stories, "Alone\nBye"]
 
 
+@pytest.mark.parametrize("start", ["a.test/" + "x" * 300 + "/", "x" * 300], ids=["path", "host"])
+def test_addresses_with_a_long_common_start_find_their_nearest_pages(spark, start):
+    stories = [prose(seed, 12) for seed in range(60)]
+    pages = [
+        (f"http://{start}{number % 4}/{number}", bare_page(f"Section {number % 4}", story))
+        for number, story in enumerate(stories)
+    ]
+    assert extracted(spark, pages) == stories
+
+
 def test_a_line_counts_as_shared_only_in_its_aligned_place(spark):
     lines = [("Menu", "Top", "One", "Menu", "End"), ("Menu", "Top", "Another", "End")]
     pages = [(f"http://a.test/{number}", bare_page(*own)) for number, own in enumerate(lines)]
