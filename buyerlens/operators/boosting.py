@@ -1,14 +1,18 @@
-"""Fitting and applying MLlib's gradient-boosted trees.
+"""Fitting and applying gradient-boosted trees as MLlib models.
 
-MLlib passes over its input once per tree level, which is some 2,500 times for the default model.
-But trees only see a feature's bin, so examples with the same bins and label always share their
-margin and gradient. They are therefore merged into weighted *cells* first. The passes then run over
-cells, whose number is bounded by the bins however many examples there are.
+Trees only see a feature's bin, so examples with the same bins and label always share their margin
+and gradient. They are therefore counted into a histogram of weighted *cells* first, whose number is
+bounded by the bins however many examples there are.
+
+Boosting passes over the cells once per tree level, some 2,500 times for the default model. MLlib
+starts a job with a shuffle for each pass, which pays only for a large histogram. One that is
+measured to be within the bounds of ``histogram_fit`` gets all its trees from a single job.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
@@ -16,10 +20,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.labels import class_counts
+from buyerlens.functions.labels import class_counts, is_usable
 from buyerlens.functions.logistic import margin_probability
-from buyerlens.functions.values import quoted
+from buyerlens.functions.values import quoted, tagged_structs
 from buyerlens.operators.binning import FeatureBins, bin_columns, split_at_bins
+from buyerlens.operators.histogram_fit import fit_histogram, fits_one_task
 from buyerlens.operators.layout import task_slots
 from buyerlens.operators.metrics import CLASSES, curve_areas, curve_of_steps, if_both_classes
 from buyerlens.settings import DECISION_THRESHOLD, Boosting
@@ -43,13 +48,39 @@ class NothingToTrain(Exception):
 
 @dataclass(frozen=True)
 class BinnedExamples:
-    """Weighted ``cells``, the ``encoder`` that made them, and the number of training rows."""
+    """A ``histogram`` of the classes per combination of ``bins``, and the ``encoder`` that made it.
+
+    The ``n_train`` training rows have ``n_combinations``, or ``n_cells`` if told apart by label.
+    """
 
+    bins: FeatureBins
     encoder: list[Transformer]
-    cells: DataFrame
+    histogram: DataFrame
     n_train: int
+    n_combinations: int
+    n_cells: int
     has_validation: bool
-    cells_per_task: int
+    max_bins: int
+
+    @property
+    def n_tasks(self) -> int:
+        slots = task_slots(self.histogram.sparkSession)
+        wanted = min(math.ceil(self.n_cells / _MIN_CELLS_PER_TASK), slots)
+        return max(wanted, math.ceil(self.n_cells * len(self.bins.slots) / _MAX_SLOTS_PER_TASK))
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """The histogram as MLlib reads it: a ``weight`` per ``label`` and vector of features."""
+        weights = {1: {"weight": F.col("positives")}, 0: {"weight": F.col("negatives")}}
+        cells = self.histogram.select("*", F.inline(tagged_structs("label", weights)))
+        cells, keys = cells.where("weight > 0"), ["held_out", "label", *bin_columns(cells)]
+        if self.n_cells < self.max_bins:
+            # MLlib wants as many rows as a feature has categories; weightless copies add nothing.
+            cells = cells.unionByName(cells.withColumn("weight", F.lit(0)))
+        dealt = self.bins.mark_ordered(cells).repartition(self.n_tasks, *keys)
+        _, vectoriser = split_at_bins(PipelineModel(self.encoder))
+        vectors = vectoriser.transform(dealt.sortWithinPartitions(*keys))
+        return checkpoint(vectors.select("held_out", "label", "features", "weight"))
 
 
 def bin_examples(
@@ -68,26 +99,24 @@ def bin_examples(
     if validation is not None:
         rows = rows.unionByName(validation.withColumn("held_out", F.lit(True)).select(rows.columns))
 
-    binned = PipelineModel(binners).transform(rows)
-    keys, vectorisers = ["held_out", "label", *bin_columns(binned)], bins.vector_stages(binned)
-    cells = checkpoint(binned.groupBy(*keys).agg(F.count("*").alias("weight")))
-    n_cells, n_train = cells.where("not held_out").agg(F.count("*"), F.sum("weight")).first()
-    if not n_cells:
+    label = F.when(is_usable(), F.col("label")).otherwise(F.raise_error("labels must be 0 or 1"))
+    binned = PipelineModel(binners).transform(rows.withColumn("label", label))
+    histogram = checkpoint(binned.groupBy("held_out", *bin_columns(binned)).agg(*class_counts()))
+    sizes = histogram.where("not held_out").agg(
+        sum(F.sum(name) for name in CLASSES).alias("n_train"),
+        F.count("*").alias("n_combinations"),
+        sum(F.count_if(F.col(name) > 0) for name in CLASSES).alias("n_cells"),
+    )
+    (sizes,) = sizes.collect()
+    if not sizes.n_train:
         raise NothingToTrain("there are no training rows")
-    if n_cells < boosting.max_bins:
-        # MLlib insists on as many rows as a feature has categories; weightless copies add nothing.
-        cells = cells.unionByName(cells.withColumn("weight", F.lit(0)))
-
-    n_tasks = min(math.ceil(n_cells / _MIN_CELLS_PER_TASK), task_slots(train.sparkSession))
-    n_tasks = max(n_tasks, math.ceil(n_cells * len(bins.slots) / _MAX_SLOTS_PER_TASK))
-    in_order = bins.mark_ordered(cells).repartition(n_tasks, *keys).sortWithinPartitions(*keys)
-    vectors = PipelineModel(vectorisers).transform(in_order)
     return BinnedExamples(
-        encoder=[*binners, *vectorisers],
-        cells=checkpoint(vectors.select("held_out", "label", "features", "weight")),
-        n_train=n_train,
+        bins=bins,
+        encoder=[*binners, *bins.vector_stages(binned)],
+        histogram=histogram,
         has_validation=validation is not None,
-        cells_per_task=n_cells // n_tasks,
+        max_bins=boosting.max_bins,
+        **sizes.asDict(),
     )
 
 
@@ -106,11 +135,14 @@ def fit_trees(binned: BinnedExamples, boosting: Boosting = Boosting()) -> Pipeli
         maxBins=boosting.max_bins,
         minWeightFractionPerNode=min_share if can_split else 0.0,
         maxMemoryInMB=AGGREGATION_MEMORY_MB,
-        cacheNodeIds=binned.cells_per_task >= _CELLS_PER_TASK_FOR_NODE_CACHE,
+        cacheNodeIds=binned.n_cells // binned.n_tasks >= _CELLS_PER_TASK_FOR_NODE_CACHE,
         seed=boosting.seed,
     )
     if binned.has_validation:
         classifier.setParams(validationIndicatorCol="held_out", validationTol=0.0)
+    elif fits_one_task(binned.n_combinations, binned.n_train, binned.bins, boosting):
+        trees = fit_histogram(binned.histogram, binned.bins, boosting, classifier)
+        return PipelineModel([*binned.encoder, trees])
     return PipelineModel([*binned.encoder, classifier.fit(binned.cells)])
 
 

@@ -1,5 +1,6 @@
 """Fitting on weighted cells, scoring odd profiles, and exporting trees as node rows."""
 
+from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
 from buyerlens import Boosting
-from buyerlens.operators import binning
+from buyerlens.operators import binning, histogram_fit
 from buyerlens.operators.binning import FeatureBins
 from buyerlens.operators.boosting import (
     NothingToTrain,
@@ -72,6 +73,38 @@ def test_cells_give_the_model_that_mllib_fits_on_all_rows(spark, tmp_path):
     assert log_losses(model, binned, held_out=False)[-1] == pytest.approx(log_loss)
 
 
+def test_more_and_deeper_trees_take_no_more_jobs(spark, odd_examples):
+    binned, context = bin_examples(odd_examples, FEATURES, SMALL), spark.sparkContext
+
+    def n_jobs(boosting: Boosting) -> int:
+        context.setLocalProperty("spark.jobGroup.id", str(boosting))
+        try:
+            assert fit_trees(binned, boosting).stages[-1].getNumTrees == boosting.max_iter
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(str(boosting)))
+
+    assert 0 < n_jobs(replace(SMALL, max_iter=30, max_depth=12)) <= n_jobs(SMALL)
+
+
+@pytest.mark.parametrize("bound", ["MAX_ENTRIES", "MAX_COUNTERS"])
+def test_a_histogram_too_large_for_one_task_gives_the_same_trees(odd_examples, monkeypatch, bound):
+    deep = Boosting(max_iter=6, max_depth=12, min_instances=40)
+    in_one_job = fit_model(odd_examples, FEATURES, deep)
+    monkeypatch.setattr(histogram_fit, bound, 0)
+    monkeypatch.setattr(histogram_fit, "_grown_nodes", Mock(side_effect=AssertionError))
+    level_by_level = fit_model(odd_examples, FEATURES, deep)
+    assert margins(in_one_job, odd_examples) == pytest.approx(margins(level_by_level, odd_examples))
+    own, other = in_one_job.stages[-1], level_by_level.stages[-1]
+    assert own.totalNumNodes == other.totalNumNodes and own.treeWeights == other.treeWeights
+    assert own.featureImportances.toArray() == pytest.approx(other.featureImportances.toArray())
+
+
+def test_a_label_that_is_no_class_is_refused(spark):
+    with pytest.raises(Exception, match="labels must be 0 or 1"):
+        fit_model(spark.range(3).selectExpr("id AS visits_30d", "id AS label"), ["visits_30d"])
+
+
 def test_a_model_tells_apart_more_words_than_it_has_bins(spark):
     rows = spark.range(64_000).selectExpr("string(id % 64) AS gender", "int(id % 2) AS label")
     model = fit_model(rows, ["gender"], Boosting(max_iter=8))
