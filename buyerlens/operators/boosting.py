@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from buyerlens.functions.logistic import margin_probability
 from buyerlens.functions.values import quoted, tagged_structs
 from buyerlens.operators.binning import FeatureBins, bin_columns, split_at_bins
 from buyerlens.operators.histogram_fit import fit_histogram, fits_one_task
-from buyerlens.operators.layout import task_slots
+from buyerlens.operators.layout import as_lookup, task_slots
 from buyerlens.operators.metrics import CLASSES, curve_areas, curve_of_steps, if_both_classes
 from buyerlens.settings import DECISION_THRESHOLD, Boosting
 from buyerlens.sources.workspace import Scratch, checkpoint
@@ -41,6 +41,12 @@ _MAX_SLOTS_PER_TASK = 20_000_000
 # Keeping each cell's node between levels costs extra jobs, which pays off only for large tasks.
 _CELLS_PER_TASK_FOR_NODE_CACHE = 500_000
 
+# A model with fewer nodes stays in the processor's cache, so arranging its input gains nothing.
+_NODES_WORTH_ARRANGING = 5_000
+
+# Trees read a dense vector faster than a sparse one, unless it takes too long to fill.
+_MAX_DENSE_SLOTS = 1_000
+
 
 class NothingToTrain(Exception):
     """The examples cannot yield a model; a job skips the task instead of failing."""
@@ -161,8 +167,19 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     else:
         margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
         scored = model.transform(rows).select(*map(quoted, rows.columns), margin)
-    scored = scored.withColumn("probability", margin_probability(F.col("margin")))
-    return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
+    return _with_decision(scored)
+
+
+def score_by_cell(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Like ``score``, for stored rows: the trees are walked now, once per combination of bins."""
+    if model is None:
+        return score(None, rows)
+    binner, scorer = split_at_bins(model)
+    binned = binner.transform(rows)
+    bins = bin_columns(binned)
+    margins = _score_cells(scorer, binned.select(*bins).distinct()).select(*bins, "margin")
+    scored = binned.join(as_lookup(margins), bins, "left")
+    return _with_decision(scored.select(*map(quoted, rows.columns), "margin"))
 
 
 def model_curve(model: PipelineModel, examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -190,3 +207,27 @@ def log_losses(model: PipelineModel, binned: BinnedExamples, held_out: bool) ->
     cells = binned.cells.where(F.col("held_out") == held_out)
     # MLlib reports the deviance, which is twice the log loss.
     return [deviance / 2 for deviance in model.stages[-1].evaluateEachIteration(cells)]
+
+
+def _score_cells(scorer: PipelineModel, cells: DataFrame) -> DataFrame:
+    """Cells are few bytes but much work for a large model, so every core gets a share of them.
+
+    Cells with the same bins share one walk, and sorted neighbours take nearly the same paths.
+    """
+    *vectorisers, trees = scorer.stages
+    if trees.totalNumNodes < _NODES_WORTH_ARRANGING:
+        return score(scorer, cells)
+    bins = bin_columns(cells)
+    alike = cells.groupBy(*bins).agg(F.collect_list(F.struct(*cells.columns)).alias("_cells"))
+    dealt = alike.repartitionByRange(task_slots(cells.sparkSession), *bins)
+    vectors = PipelineModel(vectorisers).transform(checkpoint(dealt.sortWithinPartitions(*bins)))
+    features = F.col("features")
+    if trees.numFeatures <= _MAX_DENSE_SLOTS:
+        features = array_to_vector(vector_to_array(features))
+    scored = score(PipelineModel([trees]), vectors.select("_cells", features.alias("features")))
+    return scored.select(F.inline("_cells"), "margin", "probability", "prediction")
+
+
+def _with_decision(scored: DataFrame) -> DataFrame:
+    scored = scored.withColumn("probability", margin_probability(F.col("margin")))
+    return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))

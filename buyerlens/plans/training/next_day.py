@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.labels import class_counts, label_of, with_all_labels
-from buyerlens.operators.boosting import NothingToTrain, fit_model, score
+from buyerlens.operators.boosting import NothingToTrain, fit_model, score, score_by_cell
 from buyerlens.operators.examples import category_rows, distinct_examples, feature_names
 from buyerlens.operators.layout import as_lookup
 from buyerlens.operators.splitting import as_sets, balancing_fractions, split_examples
@@ -53,8 +53,10 @@ def fit_save_reload_score(
 
     next_day = read_days(spark, data_dir, [run.lookback.next_day], run.region)
     profiles = category_rows(with_all_labels(next_day, run.categories), run.category, run.features)
-    expected = score(fitted, profiles).select(*profiles.columns, F.col("margin").alias("expected"))
-    scores = stage(score(loaded, expected).drop(*feature_names(run.features)))
+    with Scratch(spark) as scratch:
+        margin = F.col("margin").alias("expected")
+        expected = score_by_cell(fitted, profiles).select(*profiles.columns, margin)
+        scores = scratch.keep(score_by_cell(loaded, expected).drop(*feature_names(run.features)))
     if n_differing := scores.where(F.col("margin") != F.col("expected")).count():
         raise RuntimeError(f"the loaded model scores {n_differing} profiles unlike the fitted one")
     return scores.select("user_id", "label", "probability", "prediction")

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
 from buyerlens import Boosting
 from buyerlens.operators import binning, histogram_fit
@@ -19,13 +19,14 @@ from buyerlens.operators.boosting import (
     log_losses,
     roc_area,
     score,
+    score_by_cell,
 )
 from buyerlens.operators.model_export import node_rows
 from buyerlens.settings import FEATURES
 from buyerlens.sources import models
 from buyerlens.sources.snapshots import read_snapshots
 from tests.odd_tables import shoppers, write_tables
-from tests.support import column, files_under, margin_of, records, trees_of
+from tests.support import assert_same_rows, column, files_under, margin_of, records, trees_of
 
 # Fewer bins than there are words.
 SMALL = Boosting(max_iter=4, max_depth=4, max_bins=5, min_instances=40)
@@ -170,3 +171,24 @@ def test_node_rows_score_raw_profiles_like_the_pipeline(spark, odd_examples, odd
     assert set(column(nodes, "feature")) == {None, *FEATURES}
     assert min(column(nodes, "n_rows")) >= SMALL.min_instances
     assert {tree[0]["n_rows"] for tree in trees.values()} == {len(walked)}
+
+
+@pytest.fixture
+def walked(monkeypatch):
+    """Every DataFrame that trees are applied to during the test."""
+    frames, transform = [], GBTClassificationModel._transform
+
+    def recording(trees, rows):
+        frames.append(rows)
+        return transform(trees, rows)
+
+    monkeypatch.setattr(GBTClassificationModel, "_transform", recording)
+    return frames
+
+
+def test_rows_with_the_same_bins_share_one_walk_of_the_trees(odd_examples, odd_model, walked):
+    twice = odd_examples.union(odd_examples)
+    scores = records(score_by_cell(odd_model, twice))
+    (cells,) = walked
+    assert cells.count() < odd_examples.count()
+    assert_same_rows(scores, records(score(odd_model, twice)))
