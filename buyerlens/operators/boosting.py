@@ -189,7 +189,7 @@ def model_curve(model: PipelineModel, examples: DataFrame, keys: Sequence[str] =
     sizes = F.count("*").alias("n_rows"), *class_counts()
     cells = binned.groupBy(*keys, *bin_columns(binned)).agg(*sizes)
     steps = (
-        score(scorer, cells)
+        _score_cells(scorer, cells)
         .groupBy(*keys, F.col("probability").alias("score"))
         .agg(*[F.sum(name).alias(name) for name in ("n_rows", *CLASSES)])
     )

@@ -17,6 +17,7 @@ from buyerlens.operators.boosting import (
     fit_model,
     fit_trees,
     log_losses,
+    model_curve,
     roc_area,
     score,
     score_by_cell,
@@ -186,6 +187,15 @@ def walked(monkeypatch):
     return frames
 
 
+def test_all_cores_share_the_cells_of_a_large_models_curve(
+    spark, odd_examples, odd_model, walked, monkeypatch
+):
+    expected = records(model_curve(odd_model, odd_examples))
+    monkeypatch.setattr("buyerlens.operators.boosting._NODES_WORTH_ARRANGING", 0)
+    assert_same_rows(records(model_curve(odd_model, odd_examples)), expected)
+    assert walked[-1].rdd.getNumPartitions() >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_rows_with_the_same_bins_share_one_walk_of_the_trees(odd_examples, odd_model, walked):
     twice = odd_examples.union(odd_examples)
     scores = records(score_by_cell(odd_model, twice))
