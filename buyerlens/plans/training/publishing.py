@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.logistic import MARGIN_DECIMALS
 from buyerlens.operators.binning import FeatureBins
-from buyerlens.operators.boosting import score
+from buyerlens.operators.boosting import score_by_cell
 from buyerlens.operators.ensembles import Ensembles
 from buyerlens.operators.examples import feature_names
+from buyerlens.operators.layout import task_slots
 from buyerlens.operators.model_export import gain_shares, node_rows
 from buyerlens.plans.training.backfill import backfill_models
 from buyerlens.settings import TrainingRun
@@ -64,10 +65,12 @@ def _require_equal_scores(
     any_category = F.lit("").alias("category")
     save = nodes.select("model_id", any_category).distinct()
     ensembles = Ensembles(save, nodes, texts=list(bins.words), numbers=list(bins.bounds))
-    expected = score(model, profiles).select(
-        any_category, *bins.features, F.col("margin").alias("expected")
+    alike = profiles.groupBy(*bins.features).agg(F.count("*").alias("_copies"))
+    expected = score_by_cell(model, alike).select(
+        any_category, *alike.columns, F.col("margin").alias("expected")
     )
-    both = ensembles.with_margin(ensembles.pair(expected), rounded=False)
+    dealt = expected.repartition(task_slots(nodes.sparkSession), *bins.features)
+    both = ensembles.with_margin(ensembles.pair(dealt), rounded=False)
     differing = both.where(F.abs(F.col("margin") - F.col("expected")) > 10**-MARGIN_DECIMALS)
-    if n_differing := differing.count():
+    if n_differing := differing.agg(F.sum("_copies")).collect()[0][0]:
         raise RuntimeError(f"the node rows score {n_differing} profiles unlike the pipeline")
