@@ -10,9 +10,10 @@ from collections.abc import Iterator, Sequence
 from copy import copy
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.logistic import rounded_margin
@@ -121,6 +122,34 @@ class Ensembles:
         """Add ``stops``: per tree, the node where the row stops, or -1 if there is no root."""
         return self._with_reading(rows, "stops", "int")
 
+    def sweepable_models(self) -> list[int]:
+        """The models of one turn that ``with_mean_errors`` takes: compiled, with finite values."""
+        broadcast, _ = self._compiled = self._compiled or self._compile()
+        compiled = broadcast.value.items() if len(self.features) > 1 else []
+        return [model_id for model_id, trees in compiled if np.isfinite(trees.value).all()]
+
+    def with_mean_errors(self, rows: DataFrame, feature: str, donors: DataFrame) -> DataFrame:
+        """Add ``errors``: the mean squared error for label 0 and 1 over all values of ``feature``.
+
+        ``donors`` gives each value's ``chance`` per model, in at most a row per kind of value that
+        the model tells apart. One sweep through a row's trees covers all of them.
+        """
+        broadcast, _ = self._compiled = self._compiled or self._compile()
+        index, donors, chances = self.features.index(feature), donors.toArrow(), {}
+        for model_id in donors["model_id"].unique().to_pylist():
+            own = donors.filter(donors["model_id"].to_numpy() == model_id)
+            levels = broadcast.value[model_id].levels[index]
+            codes = tree_arrays.codes_of(levels, own[feature].combine_chunks())
+            chances[model_id] = np.bincount(codes, own["chance"].to_numpy())
+        others = [value for name, value in zip(self.features, self._values()) if name != feature]
+        return rows.withColumn("errors", _sweeper(broadcast, index, chances)("model_id", *others))
+
+    def _values(self) -> list[Column]:
+        return [
+            (filled_text(name) if name in self.texts else filled_number(name)).alias(name)
+            for name in self.features
+        ]
+
     def _measure(self) -> dict[int, int]:
         """Per model, a bound on the bytes needed: each node meets each distinct tested value."""
         tests = self.nodes.select("*", F.posexplode_outer("left_values").alias("word_no", "word"))
@@ -158,10 +187,7 @@ class Ensembles:
             return union_sources(parts)
 
         broadcast, joined = self._compiled = self._compiled or self._compile()
-        values = [
-            (filled_text(name) if name in self.texts else filled_number(name)).alias(name)
-            for name in self.features
-        ]
+        values = self._values()
         read = _reader(broadcast, reading, item_type)(model_id, *values)
         parts = [rows.where(~model_id.isin(joined)).withColumn(reading, read)]
         if joined:
@@ -193,3 +219,16 @@ def _reader(models: Broadcast, reading: str, item_type: str):
 
     # Keeps the optimizer from copying the call into filters, which would score each row twice.
     return read.asNondeterministic()
+
+
+def _sweeper(models: Broadcast, feature: int, chances: dict[int, np.ndarray]):
+    @F.arrow_udf("array<double>")
+    def sweep(model_ids: pa.Array, *others: pa.Array) -> pa.Array:
+        ids, errors = model_ids.to_numpy(), np.zeros((len(model_ids), 2))
+        for model_id in np.unique(ids):
+            rows, trees = np.flatnonzero(ids == model_id), models.value[model_id]
+            own = [column.take(rows) for column in others]
+            errors[rows] = tree_arrays.mean_squared_errors(trees, feature, chances[model_id], own)
+        return pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * 2, errors.ravel())
+
+    return sweep.asNondeterministic()

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.labels import class_counts
 from buyerlens.functions.logistic import margin_probability, rounded_margin, signed_label, softplus
 from buyerlens.functions.values import filled_number, filled_text
 from buyerlens.operators.ensembles import Ensembles
-from buyerlens.operators.layout import as_lookup
+from buyerlens.operators.layout import as_lookup, task_slots
+from buyerlens.operators.metrics import CLASSES
 from buyerlens.operators.unions import union_sources
-from buyerlens.sources.workspace import checkpoint
+from buyerlens.sources.workspace import Scratch, checkpoint
 
 
 def loss_after_each_tree(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
@@ -52,28 +54,12 @@ def shuffled_errors(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
 
     In a random permutation a row gets each value with that value's share of the rows. Values that
     pass the same tests of a model are alike to it, so rows are merged into cells of such values,
-    and each cell is scored once per kind of value that a feature has.
+    and each cell's error is averaged over the kinds of value that a feature has. Labels are 0 or 1.
     """
-    features, rows = ensembles.features, F.sum("n_rows").alias("n_rows")
-    tested = ensembles.pair(examples).join(as_lookup(_tested_values(ensembles)), "model_id", "left")
-    kinds = [_alike(name, name in ensembles.texts).alias(name) for name in features]
-    alike = tested.groupBy("model_id", "label", *kinds)
-    cells = checkpoint(alike.agg(F.count("*").alias("n_rows")))
-    totals = as_lookup(cells.groupBy("model_id").agg(F.sum("n_rows").alias("total")))
-
-    variants = [cells.withColumns({"feature": F.lit(None).cast("string"), "chance": F.lit(1.0)})]
-    for name in features:
-        donors = cells.groupBy("model_id", name).agg(rows).join(totals, "model_id")
-        donors = donors.select("model_id", name, (F.col("n_rows") / F.col("total")).alias("chance"))
-        takers = cells.groupBy(*cells.drop(name, "n_rows").columns).agg(rows)
-        varied = as_lookup(donors.where(F.col("chance") < 1).withColumn("feature", F.lit(name)))
-        variants.append(takers.join(varied, "model_id"))
-
-    scored = ensembles.with_margin(union_sources(variants).join(totals, "model_id"), rounded=False)
-    # Decimals add up to the same digits in any order.
-    part = _squared_error() * F.col("chance") * F.col("n_rows") / F.col("total")
-    error = F.sum(part.cast("decimal(28, 26)")).cast("double").alias("error")
-    errors = checkpoint(scored.groupBy("model_id", "feature").agg(error))
+    features = ensembles.features
+    with Scratch(examples.sparkSession) as scratch:
+        turns = [checkpoint(_mean_errors(examples, group)) for group in ensembles.in_turns()]
+        errors = scratch.keep(union_sources(turns))
     return (
         errors.where(F.isnull("feature"))
         .withColumn("feature", F.explode(F.lit(features)))
@@ -84,15 +70,49 @@ def shuffled_errors(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
     )
 
 
+def _mean_errors(examples: DataFrame, ensembles: Ensembles) -> DataFrame:
+    """Per model the ``error`` with each ``feature`` shuffled that can change it, and with none."""
+    features, classes = ensembles.features, [F.sum(name).alias(name) for name in CLASSES]
+    tested = ensembles.pair(examples).join(as_lookup(_tested_values(ensembles)), "model_id", "left")
+    kinds = [_alike(name, name in ensembles.texts).alias(name) for name in features]
+    cells = checkpoint(tested.groupBy("model_id", *kinds).agg(*class_counts()))
+    n_rows = F.sum(F.col("positives") + F.col("negatives"))
+    totals = as_lookup(cells.groupBy("model_id").agg(n_rows.alias("total")))
+    is_swept = F.col("model_id").isin(ensembles.sweepable_models())
+    slots = task_slots(examples.sparkSession)
+
+    unchanged = {"feature": F.lit(None).cast("string"), "chance": F.lit(1.0)}
+    variants, parts = [cells.withColumns(unchanged)], []
+    for name in features:
+        donors = cells.groupBy("model_id", name).agg(n_rows.alias("own")).join(totals, "model_id")
+        donors = donors.select("model_id", name, (F.col("own") / F.col("total")).alias("chance"))
+        varied = as_lookup(donors.where(F.col("chance") < 1).withColumn("feature", F.lit(name)))
+        others = cells.drop(name, *CLASSES).columns
+        takers = cells.join(varied, "model_id", "left_semi").groupBy(*others).agg(*classes)
+        takers = checkpoint(takers)
+        # A model that cannot be swept scores a copy of each cell per kind of value.
+        variants.append(takers.where(~is_swept).join(varied, "model_id"))
+        dealt = takers.where(is_swept).repartition(slots, *others)
+        swept = ensembles.with_mean_errors(dealt, name, varied.where(is_swept))
+        error = _summed_error(F.get("errors", 0), F.get("errors", 1))
+        parts.append(swept.select("model_id", F.lit(name).alias("feature"), error.alias("error")))
+
+    probability = margin_probability(F.col("margin"))
+    error = _summed_error(probability**2, (probability - 1) ** 2) * F.col("chance")
+    scored = ensembles.with_margin(union_sources(variants), rounded=False)
+    errors = union_sources([*parts, scored.withColumn("error", error)]).join(totals, "model_id")
+    # Decimals add up to the same digits in any order.
+    mean = F.sum((F.col("error") / F.col("total")).cast("decimal(28, 26)")).cast("double")
+    return errors.groupBy("model_id", "feature").agg(mean.alias("error"))
+
+
 def _tested_values(ensembles: Ensembles) -> DataFrame:
-    """Per model, each feature's thresholds or words as ``tested_<feature>``."""
+    """Per model, each feature's sorted thresholds or words as ``tested_<feature>``."""
     tests = ensembles.nodes.withColumn("word", F.explode_outer("left_values"))
     values = dict.fromkeys(ensembles.features, "threshold") | dict.fromkeys(ensembles.texts, "word")
+    own = {name: F.when(F.col("feature") == name, F.col(value)) for name, value in values.items()}
     return tests.groupBy("model_id").agg(
-        *[
-            F.collect_set(F.when(F.col("feature") == name, F.col(value))).alias(f"tested_{name}")
-            for name, value in values.items()
-        ]
+        *[F.sort_array(F.collect_set(value)).alias(f"tested_{name}") for name, value in own.items()]
     )
 
 
@@ -102,9 +122,21 @@ def _alike(feature: str, is_text: bool) -> Column:
     if is_text:
         text, beyond_all = filled_text(feature), F.concat_ws("", F.array_max(tested), F.lit("?"))
         return F.when(F.array_contains(tested, text), text).otherwise(beyond_all)
-    above = F.filter(tested, lambda threshold: filled_number(feature) <= threshold)
-    return F.coalesce(F.array_min(above), F.lit(float("inf")))
+    thresholds = F.col(f"tested_{feature}")
+    next_above = F.get(thresholds, _count_below(thresholds, filled_number(feature)))
+    return F.coalesce(next_above, F.lit(float("inf")))
+
+
+def _count_below(ascending: Column, number: Column) -> Column:
+    """How many entries of a sorted array are below ``number``, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) < number, further).otherwise(count)
+
+    highest_power = F.ceil(F.log2(F.array_size(ascending) + 1)).cast("int")
+    return F.aggregate(F.sequence(highest_power, F.lit(0)), F.lit(0), advance)
 
 
-def _squared_error() -> Column:
-    return (margin_probability(F.col("margin")) - F.col("label")) ** 2
+def _summed_error(if_negative: Column, if_positive: Column) -> Column:
+    return F.col("negatives") * if_negative + F.col("positives") * if_positive

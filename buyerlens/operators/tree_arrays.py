@@ -8,7 +8,7 @@ branching (Lucchese et al., "QuickScorer", SIGIR 2015).
 This module is shipped to Python workers by value, so executors need only NumPy and PyArrow.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -48,18 +48,78 @@ def codes_of(levels: np.ndarray | pa.Array, values: pa.Array) -> np.ndarray:
     return pc.index_in(values, levels).fill_null(len(levels)).to_numpy()
 
 
+def mean_squared_errors(
+    trees: SimpleNamespace,
+    feature: int,
+    chances: np.ndarray,
+    others: Sequence[pa.Array],
+) -> np.ndarray:
+    """Per row, the squared errors for label 0 and 1 if ``feature`` takes codes by ``chances``.
+
+    ``others`` are the columns of all other features.
+    """
+    kept = [index for index in range(len(trees.levels)) if index != feature]
+    codes = [
+        codes_of(trees.levels[index], column) + trees.first_code[index]
+        for index, column in zip(kept, others)
+    ]
+    masks = trees.masks[trees.first_code[feature] + np.flatnonzero(chances)]
+    is_number = isinstance(trees.levels[feature], np.ndarray)
+    sweep = _margins_per_number if is_number else _margins_per_word
+    chances, tables = chances[chances > 0], []
+    for margins in sweep(trees, masks, _open_paths(trees, np.array(codes), len(masks))):
+        probability = (1 + np.tanh(margins)) / 2
+        errors = [((probability - label) ** 2 * chances).sum(axis=1) for label in (0, 1)]
+        tables.append(np.column_stack(errors))
+    return np.concatenate(tables)
+
+
+def _margins_per_word(
+    trees: SimpleNamespace, masks: np.ndarray, chunks: Iterator[np.ndarray]
+) -> Iterator[np.ndarray]:
+    for words in chunks:
+        yield np.hstack([_along_paths(trees, "margin", _paths(words & mask)) for mask in masks])
+
+
+def _margins_per_number(
+    trees: SimpleNamespace, masks: np.ndarray, chunks: Iterator[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """A path allows one run of a number's codes, so the margin changes only at the runs' ends."""
+    allowed, width = _bits(masks), len(masks) + 1
+    start = allowed.argmax(axis=0)
+    end = start + allowed.sum(axis=0)
+    for words in chunks:
+        row, path = np.divmod(np.flatnonzero(_bits(words)), len(start))
+        gained, lost = (
+            np.bincount(row * width + edge[path], trees.value[path], len(words) * width)
+            for edge in (start, end)
+        )
+        yield (gained - lost).reshape(-1, width)[:, :-1].cumsum(axis=1)
+
+
+def _bits(words: np.ndarray) -> np.ndarray:
+    return np.unpackbits(words.view(np.uint8), axis=1, bitorder="little").view(bool)
+
+
 def _read(trees: SimpleNamespace, reading: str, columns: Sequence[pa.Array]) -> np.ndarray:
     codes = np.array(list(map(codes_of, trees.levels, columns))) + trees.first_code[:, None]
-    n_words, tables = trees.masks.shape[1], []
-    rows_at_once = max(1, _WORDS_IN_CACHE // n_words)
-    first_bit = np.tile(np.arange(n_words) * WORD_BITS, rows_at_once)
+    chunks = _open_paths(trees, codes)
+    return np.concatenate([_along_paths(trees, reading, _paths(words)) for words in chunks])
+
+
+def _open_paths(trees: SimpleNamespace, codes: np.ndarray, width: int = 1) -> Iterator[np.ndarray]:
+    """The AND of each row's masks, in chunks that fit the cache with ``width`` results per row."""
+    rows_at_once = max(1, _WORDS_IN_CACHE // max(trees.masks.shape[1], width))
     for start in range(0, codes.shape[1], rows_at_once):
-        words = np.bitwise_and.reduce(trees.masks.take(codes[:, start : start + rows_at_once], 0))
-        hits = np.flatnonzero(words != 0).reshape(len(words), -1)
-        # A hit has a single bit set, whose position is the number of ones below it.
-        paths = first_bit.take(hits) + np.bitwise_count(words.take(hits) - np.uint64(1))
-        tables.append(_along_paths(trees, reading, paths))
-    return np.concatenate(tables)
+        yield np.bitwise_and.reduce(trees.masks.take(codes[:, start : start + rows_at_once], 0))
+
+
+def _paths(words: np.ndarray) -> np.ndarray:
+    """Per row of ``words``, the one path of each tree that is left."""
+    hits = np.flatnonzero(words != 0).reshape(len(words), -1)
+    first_bit = (hits - np.arange(len(words))[:, None] * words.shape[1]) * WORD_BITS
+    # A hit has a single bit set, whose position is the number of ones below it.
+    return first_bit + np.bitwise_count(words.take(hits) - np.uint64(1))
 
 
 def _along_paths(trees: SimpleNamespace, reading: str, paths: np.ndarray) -> np.ndarray:

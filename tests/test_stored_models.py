@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from buyerlens.operators.ensembles import MAX_COMPILED_BYTES, Ensembles
+from buyerlens.operators.model_analysis import shuffled_errors
 from buyerlens.operators.tree_arrays import read_batch
 from buyerlens.operators.tree_masks import compile_trees
 from buyerlens.plans.scoring.inspection import permutation_importance
@@ -262,3 +263,32 @@ class TestPermutationImportance:
         assert records(second) == rows
         assert rows[0]["feature"] == "spend_30d"
         assert rows[0]["shuffled_brier"] > rows[0]["brier"]
+
+    @pytest.mark.parametrize(("max_bytes", "n_scored"), [(MAX_COMPILED_BYTES, 12), (1, 12 * 25)])
+    def test_only_a_model_beyond_the_broadcast_scores_a_row_per_value(
+        self, spark, tmp_path, monkeypatch, max_bytes, n_scored
+    ):
+        nodes = [
+            dict(model_id=0, tree_no=tree_no, tree_weight=0.1, threshold=tree_no + 0.5)
+            | dict(node_no=number, left_no=2 * number + 1, right_no=2 * number + 2)
+            | dict(feature=feature, prediction=(-1.3) ** number)
+            for tree_no in range(11)
+            for number, feature in enumerate(["spend_30d", *["visits_30d"] * 2, *[None] * 4])
+        ]
+        table = read_table(spark, write_tables(tmp_path, {"model_nodes": nodes}), "model_nodes")
+        saves = small_table(spark, [(0, "a")], "model_id long, category string")
+        profiles = [("a", n % 2, None, None, 0, n, 5.0 * n % 12) for n in range(12)]
+        examples = small_table(spark, profiles, f"category string, label int, {PROFILE}")
+        sizes, with_margin = [], Ensembles.with_margin
+
+        def counted(ensembles, rows, **options):
+            sizes.append(rows.count())
+            return with_margin(ensembles, rows, **options)
+
+        monkeypatch.setattr(Ensembles, "with_margin", counted)
+        result = records(shuffled_errors(examples, Ensembles(saves, table, max_bytes=max_bytes)))
+        assert sizes == [n_scored] and len(result) == len(FEATURES)
+        trees, rows = trees_of(nodes, 0), records(examples)
+        for row in result:
+            expected = self.mean_over_all_permutations(trees, rows, row["feature"])
+            assert row["shuffled_brier"] == pytest.approx(expected)
