@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.values import quoted
 from buyerlens.operators.layout import task_slots
+from buyerlens.sources.workspace import checkpoint
 
 COPIES_PER_CHUNK = 1 << 16
 
+# The bit set that marks repeated rows has at most this many words of 64 bits.
+MARK_WORDS = 1 << 20
+
 
 def tell_copies_apart(rows: DataFrame) -> DataFrame:
     """The same rows, made unique by a ``copy_no`` unless they already have one."""
@@ -46,3 +50,20 @@ def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     copy_nos = F.sequence(first, F.least(first + (chunk - 1), copies))
     chunks = ordinary.unionByName(hot)
     return chunks.withColumn("copy_no", F.explode(copy_nos)).drop("_copies", "_first")
+
+
+def number_rare_copies(scan: DataFrame, n_words: int = MARK_WORDS) -> DataFrame:
+    """Like ``number_copies``, for a stored table of wide rows that mostly occur once.
+
+    Only the rows' hashes are shuffled to find those that repeat, which are marked in a bit set of
+    bounded size. A row without a mark has no copy; the marked ones are compared in full.
+    """
+    columns = list(map(quoted, scan.columns))
+    hashed = scan.withColumn("_hash", F.xxhash64(*columns))
+    word, bit = F.pmod(F.shiftright("_hash", 6), n_words), F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    marks = checkpoint(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks")))
+    marked = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    is_single = F.zeroifnull("_marks").bitwiseAND(bit) == 0
+    singles = marked.where(is_single).select(*columns, F.lit(1).cast("long").alias("copy_no"))
+    return singles.unionByName(number_copies(marked.where(~is_single).select(*columns)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, StringType
 
 from buyerlens.functions.labels import label_name, label_of, labels_of
-from buyerlens.operators.copies import number_copies
+from buyerlens.operators.copies import number_rare_copies
 from buyerlens.operators.deliveries import as_originals, delivery_rank, newest_deliveries
 from buyerlens.operators.unions import union_sources
 from buyerlens.settings import CATEGORIES, NUMERIC_FEATURES, TEXT_FEATURES
@@ -23,9 +23,10 @@ from buyerlens.sources.tables import (
     require_columns,
     table_path,
 )
-from buyerlens.sources.workspace import output_folder
+from buyerlens.sources.workspace import leaves_no_scratch, output_folder
 
 
+@leaves_no_scratch
 def validate_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -61,7 +62,7 @@ def with_verdicts(snapshots: DataFrame, categories: Sequence[str]) -> DataFrame:
         .when(usable, "repeat")
         .otherwise("bad_label")
     )
-    return number_copies(snapshots).withColumn("verdict", verdict).drop("copy_no")
+    return number_rare_copies(snapshots).withColumn("verdict", verdict).drop("copy_no")
 
 
 def check_snapshot_columns(snapshots: DataFrame, categories: Sequence[str]) -> None:

@@ -8,11 +8,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from buyerlens.operators.copies import locate_copies, number_copies
+from buyerlens.operators.copies import MARK_WORDS, locate_copies, number_copies, number_rare_copies
 from buyerlens.operators.ranking import exact_quantiles, ranks, running_totals
 from buyerlens.sources.tables import small_table
 from tests.odd_tables import NAN
-from tests.support import column, grouped, plan_of, records
+from tests.support import assert_same_rows, column, grouped, plan_of, records
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -78,3 +78,11 @@ def test_copies_from_any_source_are_told_apart(spark, tmp_path, file_format):
     assert unique.columns == ["label", "copy_no"]
     assert unique.distinct().count() == 300
     assert ("Exchange" in plan_of(unique)) == (file_format != "parquet")
+
+
+@pytest.mark.parametrize("n_words", [1, MARK_WORDS])
+def test_rows_that_share_a_hash_or_a_mark_are_still_told_apart(spark, n_words):
+    repeated = [(NAN, 1.0)] * 3 + [(None, None)] * 2 + [(float(n), 0.0) for n in range(40)] * 2
+    singles = [(None, 5.0), (5.0, None), *[(float(n), 1.0) for n in range(200)]]
+    rows = small_table(spark, repeated + singles, "`a.b` double, c double")
+    assert_same_rows(records(number_rare_copies(rows, n_words)), records(number_copies(rows)))

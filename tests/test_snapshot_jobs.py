@@ -1,10 +1,12 @@
 """What the snapshot jobs leave in storage."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from buyerlens.operators import copies
 from buyerlens.operators.deliveries import as_originals
 from buyerlens.operators.unions import union_sources
 from buyerlens.plans.snapshots.events import snapshots_from_events
@@ -13,6 +15,7 @@ from buyerlens.plans.snapshots.upkeep import (
     apply_deliveries,
     check_snapshot_columns,
     validate_snapshots,
+    with_verdicts,
 )
 from buyerlens.sources.snapshots import SnapshotStore, read_snapshots
 from buyerlens.sources.tables import read_table, small_table
@@ -109,3 +112,12 @@ def test_event_days_written_again_are_replaced(spark, tmp_path):
     write("first", (1, 7), (2, 7))
     days = write("second", (2, 8)).select("ds", "user_id")
     assert sorted(days.collect()) == [(october(1), 7), (october(2), 8)]
+
+
+def test_validation_compares_only_repeated_rows_in_full(spark, tmp_path, monkeypatch):
+    rows = [snapshot(1, user_id=user, label_category1=0) for user in [*range(500), 7, 7]]
+    snapshots = read_snapshots(spark, write_tables(tmp_path, {"profile_snapshots": rows}))
+    monkeypatch.setattr(copies, "number_copies", compare := Mock(wraps=copies.number_copies))
+    verdicts = with_verdicts(snapshots, ["category1"]).groupBy("verdict").count()
+    assert dict(verdicts.collect()) == {"clean": 500, "repeat": 2}
+    assert compare.call_args.args[0].count() == 3
