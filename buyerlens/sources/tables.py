@@ -50,9 +50,11 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     _write(rows, path, partition_by, "dynamic")
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` in place of the whole table."""
-    _write(rows, path, partition_by, "static")
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> None:
+    """Write ``rows`` in place of the whole table; without ``rebalance``, from their own tasks."""
+    _write(rows, path, partition_by, "static", rebalance)
 
 
 def read_partitioned(
@@ -84,8 +86,10 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFram
     return read_partitioned(rows.sparkSession, path, rows.schema, partition_by)
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
-    if partition_by:
+def _write(
+    rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str, rebalance: bool = True
+) -> None:
+    if partition_by and rebalance:
         # Gives a small partition one file, and spreads a large one over many tasks.
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.partitionBy(*partition_by).mode("overwrite")

@@ -58,11 +58,12 @@ class VersionedTable:
         ]
         return read_partitioned(self.spark, self.root, self.schema, self._partition_by, folders)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
+    def replace(self, rows: DataFrame, version: int, rebalance: bool = True) -> None:
         """Commit ``rows`` as the whole table or, if it is partitioned, as their partitions."""
         if self.has(version):
             return
-        replace_table(rows.to(self.schema.toNullable()), self._folder(version), self._partition_by)
+        declared = rows.to(self.schema.toNullable())
+        replace_table(declared, self._folder(version), self._partition_by, rebalance)
         files.write_text(self.spark, f"{self._folder(version)}/{_MARKER}")
         self._written_here.add(self._folder(version))
         for folder in self._written_here.intersection(self.superseded_folders()):

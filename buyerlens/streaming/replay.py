@@ -61,7 +61,10 @@ def _land(spark: SparkSession, folder: str, wave: int) -> None:
 
 
 def _write_waves(feed: Feed, folder: str, waves: int) -> None:
-    """Cut the table between days of arrival into waves of about equal size, without a shuffle."""
+    """Cut the table between days of arrival into waves of about equal size, without a shuffle.
+
+    Each wave has its own write, since a partitioned one would sort a task's whole input in memory.
+    """
     day = F.col(feed.arrived_at).cast("date")
     sizes = dict(sorted(feed.table.groupBy(day).count().dropna().collect()))
     total, last_days = sum(sizes.values()), {}
@@ -70,4 +73,7 @@ def _write_waves(feed: Feed, folder: str, waves: int) -> None:
     wave = F.coalesce(
         *[F.when(day <= last_day, number) for number, last_day in last_days.items()], F.lit(0)
     )
-    feed.table.withColumn("wave", wave).write.mode("overwrite").partitionBy("wave").parquet(folder)
+    for number in {0, *last_days}:
+        rows = feed.table.where(wave == number)
+        if last_days or not rows.isEmpty():
+            rows.write.mode("overwrite").parquet(f"{folder}/wave={number}")

@@ -21,6 +21,9 @@ from buyerlens.sources.versioned import VersionedTable
 # Recent rows are settled once they reach this share of the partitions that they touch.
 RECENT_SHARE = 0.1
 
+# A task holds the rows that it settles in memory, to merge them and to sort them into partitions.
+ROWS_PER_TASK = 1_000_000
+
 
 class Change(NamedTuple):
     """The rows of the same keys before and after a batch; all other keys stayed as they were."""
@@ -59,10 +62,17 @@ class KeyedState:
         unsettled = union_sources([batch, *self._recent_rows(before=batch_id)])
         n_unsettled, touched = self._measure(unsettled)
         settled = self._settled.read(before=batch_id, only=touched)
-        if n_unsettled >= RECENT_SHARE * settled.count():
+        n_settled = settled.count()
+        n_tasks = math.ceil((n_unsettled + n_settled) / ROWS_PER_TASK)
+        if n_unsettled < RECENT_SHARE * n_settled:
+            self._recent.replace(self._reduced(unsettled), batch_id)
+        elif n_tasks <= 1:
             self._settled.replace(self._reduced(unsettled, settled), batch_id)
         else:
-            self._recent.replace(self._reduced(unsettled), batch_id)
+            # Reduced first, so that a key brings at most two rows to its task.
+            both = union_sources([self._reduced(unsettled), settled])
+            merged = self._reduced(both.repartition(n_tasks, *self._keys))
+            self._settled.replace(merged, batch_id, rebalance=False)
 
     def change_by(self, batch: DataFrame, batch_id: int) -> Change:
         """What adding the last batch did."""

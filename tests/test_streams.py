@@ -17,7 +17,7 @@ from buyerlens.statements import sql_statements
 from buyerlens.streaming.current_profiles import profile_writer, read_profiles
 from buyerlens.streaming.ingest import ingest_writers, stream_snapshot_ingest
 from buyerlens.streaming.landing import catch_up, read_arrivals
-from buyerlens.streaming.replay import WAVES
+from buyerlens.streaming.replay import WAVES, Feed, replay
 from buyerlens.streaming.retraining import decision_table, retraining_writer
 from buyerlens.streaming.scoring import confusion_table, outcome_writer
 from tests.odd_tables import SCHEMAS, october, shoppers, snapshot
@@ -82,6 +82,20 @@ def test_a_replay_takes_several_batches_and_can_be_repeated(spark, odd_dir, tmp_
     assert len(list(tmp_path.glob("progress/examples/commits/[0-9]"))) == WAVES
 
 
+def test_a_replay_lands_all_rows_in_order_without_sorting_them(spark, tmp_path):
+    table = spark.range(800).selectExpr("id", "date '2020-10-01' + int(id % 8) AS loaded_at")
+    replay(lambda _stream, _output: [], str(tmp_path), Feed(table, "loaded_at"))
+    for wave in range(WAVES):
+        landed = spark.read.parquet(f"{tmp_path}/feeds/0/landing/{wave}")
+        assert_same_rows(records(landed), records(table.where(f"id % 8 div 2 = {wave}")))
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(30)
+    plans = [runs.apply(number).physicalPlanDescription() for number in range(runs.size())]
+    writes = [plan for plan in plans if f"{tmp_path}/feeds/0/waiting" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
+
+
 def test_ingest_quarantines_each_unusable_label(spark, tmp_path):
     landing = Landing(spark, tmp_path / "landing", SCHEMAS["profile_snapshots"])
     landing.land([snapshot(1, user_id=7, label_category1=1, label_category2=2), snapshot(2)])
@@ -114,6 +128,18 @@ def test_a_trickle_of_profiles_does_not_rewrite_the_table(spark, tmp_path):
     assert files_under(tmp_path / "profiles/settled") != settled
 
 
+def test_a_large_batch_is_settled_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("buyerlens.streaming.state.ROWS_PER_TASK", 100)
+    landing = Landing(spark, tmp_path / "landing", SCHEMAS["profile_snapshots"])
+    for day, n_users in ((6, 300), (5, 600)):
+        landing.land([snapshot(day, user_id=user) for user in range(n_users)])
+        catch_up(profile_writer(landing.stream, str(tmp_path)))
+    days = read_profiles(landing.stream, str(tmp_path)).groupBy("grass_date").count()
+    assert dict(days.collect()) == {october(5): 300, october(6): 300}
+    written = (tmp_path / "profiles/settled").rglob("*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in written) < 150
+
+
 def test_a_later_row_moves_a_case_between_the_published_counts(spark, tmp_path):
     scores = Landing(spark, tmp_path / "scores", SCHEMAS["served_scores"])
     labels = Landing(spark, tmp_path / "labels", SCHEMAS["profile_snapshots"])
