@@ -1,28 +1,33 @@
 """Training a challenger for each closed day, and promoting it if it beats the serving model."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.boosting import NothingToTrain, fit_model, model_curve
 from buyerlens.operators.deliveries import newest_deliveries
-from buyerlens.operators.examples import labeled_examples
+from buyerlens.operators.examples import feature_names, labeled_examples
+from buyerlens.operators.layout import as_lookup
 from buyerlens.operators.metrics import curve_areas, if_both_classes
-from buyerlens.operators.splitting import as_sets
+from buyerlens.operators.splitting import as_sets, split_by_own_ratio
+from buyerlens.operators.windows import WINDOWS_PER_BLOCK, example_coverage
 from buyerlens.plans.tasks import Outcome, attempt_training
 from buyerlens.plans.training_sets.prepare import assign_splits
-from buyerlens.settings import TrainingRun
+from buyerlens.settings import Method, TrainingRun
 from buyerlens.sources.models import load_model, model_folder, save_model
 from buyerlens.sources.tables import small_table
 from buyerlens.sources.workspace import Scratch, stage
 from buyerlens.streaming.closing import ClosedDay, arrived_on
 from buyerlens.threads import side_by_side
 
+_NEEDS = "closed_on date, judged_day date, grass_date date, block long, windows long"
+
 
 class Decision(NamedTuple):
     category: str
@@ -46,27 +51,43 @@ def days_needed(run: TrainingRun, judged_day: date) -> list[date]:
 
 
 class Contests:
-    """One contest per category and ``due`` day, each on what had arrived when its day closed."""
+    """One contest per category and ``due`` day, each on what had arrived when its day closed.
+
+    A *load* is the rows of one delivery of a day that arrived on the same day. Which loads a
+    contest sees is settled on their short list, so no row is copied for each window that holds it.
+    """
 
     def __init__(
         self, snapshots: DataFrame, due: Sequence[ClosedDay], run: TrainingRun, output: str
     ) -> None:
         self._spark, self._due, self._run, self._output = snapshots.sparkSession, due, run, output
-        needs = [(*one, day) for one in due for day in days_needed(run, one.day)]
+        self._places = {one.day: divmod(no, WINDOWS_PER_BLOCK) for no, one in enumerate(due)}
+        needs = [
+            (*one, day, block, 1 << bit)
+            for one, (block, bit) in zip(due, self._places.values())
+            for day in days_needed(run, one.day)
+        ]
         # One row per due day and day of its window.
-        needs = small_table(self._spark, needs, "closed_on date, judged_day date, grass_date date")
-        needed = snapshots.join(F.broadcast(needs), "grass_date")
-        known = needed.where(arrived_on() <= F.col("closed_on"))
-        self._rows = stage(newest_deliveries(known, by=["judged_day"]), "judged_day")
+        needs = F.broadcast(small_table(self._spark, needs, _NEEDS))
+        day = "grass_region", "grass_date", "delivery_no"
+        # As one struct, a load also matches where its number is null.
+        self._rows = snapshots.withColumn("load", F.struct(*day, arrived_on().alias("arrived_on")))
+        loads = self._rows.select(*day, "load.arrived_on").distinct()
+        needed = loads.withColumn("load", F.struct(*loads.columns)).join(needs, "grass_date")
+        known = needed.where(F.col("arrived_on") <= F.col("closed_on"))
+        self._uses = stage(newest_deliveries(known, by=["judged_day"]))
+        self._judged_loads = as_lookup(self._uses.where(~_is_for_training()).select("load"))
 
     def decide(self, serving: Mapping[str, date]) -> list[Decision]:
         """Fit all challengers side by side, then let them meet the ``serving`` models in order."""
         spark, days = self._spark, [one.day for one in self._due]
-        trains = side_by_side(spark, self._training_rows, days)
+        examples = self._distinct_examples() if self._run.method is Method.DEDUPLICATED else None
 
         def enter(entry: tuple[str, date]) -> Outcome:
             category, day = entry
-            return attempt_training(category, lambda _: self._challenge(category, day, trains[day]))
+            with Scratch(spark):
+                train = self._training_rows(category, day, examples)
+                return attempt_training(category, lambda _: self._challenge(category, day, train))
 
         entries = side_by_side(spark, enter, product(self._run.categories, days))
 
@@ -77,15 +98,32 @@ class Contests:
         decisions = side_by_side(spark, judge, self._run.categories)
         return [decision for own in decisions.values() for decision in own]
 
-    def _training_rows(self, day: date) -> DataFrame:
-        window = self._rows.where((F.col("judged_day") == day) & (F.col("grass_date") < day))
-        examples = assign_splits(window, challenger_run(self._run, day))
-        return stage(as_sets(examples).train, "category")
+    def _distinct_examples(self) -> DataFrame:
+        """The examples of all windows from one shuffle, each with its windows as bits."""
+        uses = self._uses.where(_is_for_training()).groupBy("load", "block")
+        rows = self._rows.join(as_lookup(uses.agg(F.bit_or("windows").alias("windows"))), "load")
+        examples = example_coverage(rows, self._run.categories, self._run.features)
+        return stage(examples, "category")
+
+    def _training_rows(self, category: str, day: date, examples: DataFrame | None) -> DataFrame:
+        """A challenger's train split, drawn from the distinct ``examples`` if there are such."""
+        run = replace(challenger_run(self._run, day), categories=[category])
+        columns = "label", *feature_names(run.features)
+        if examples is None:
+            loads = self._uses.where(_is_for_training() & (F.col("judged_day") == day))
+            window = self._rows.where(F.col("grass_date").isin(run.lookback.days))
+            assigned = assign_splits(window.join(as_lookup(loads), "load", "left_semi"), run)
+        else:
+            block, bit = self._places[day]
+            in_window = (F.col("block") == block) & (F.getbit("windows", F.lit(bit)) == 1)
+            own = examples.where(in_window & (F.col("category") == category))
+            assigned = split_by_own_ratio(own.select("category", "user_id", *columns), run.sampling)
+        return stage(as_sets(assigned).train.select(*columns))
 
     def _challenge(self, category: str, day: date, train: DataFrame) -> tuple[PipelineModel, float]:
         """Fit and save a challenger, and measure its ROC area on the judged day."""
         run = challenger_run(self._run, day)
-        model = fit_model(train.where(F.col("category") == category), run.features, run.boosting)
+        model = fit_model(train, run.features, run.boosting)
         area = self._areas(model, category, [day]).get(day)
         if area is None:
             raise NothingToTrain("the judged day lacks a class")
@@ -115,9 +153,13 @@ class Contests:
         return decisions
 
     def _areas(self, model: PipelineModel, category: str, days: list[date]) -> dict[date, float]:
-        judged_day = F.col("judged_day")
-        judged = self._rows.where(judged_day.isin(days) & (F.col("grass_date") == judged_day))
+        rows = self._rows.where(F.col("grass_date").isin(days))
+        judged = rows.join(self._judged_loads, "load").withColumn("judged_day", F.col("grass_date"))
         examples = labeled_examples(judged, [category], self._run.features, ["judged_day"])
         with Scratch(self._spark):
             areas = curve_areas(model_curve(model, examples, ["judged_day"]), ["judged_day"])
             return dict(areas.select("judged_day", if_both_classes("roc_auc")).collect())
+
+
+def _is_for_training() -> Column:
+    return F.col("grass_date") < F.col("judged_day")

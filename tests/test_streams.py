@@ -1,6 +1,7 @@
 """Streams under crashes, reversed arrival and trickles of late rows."""
 
 import uuid
+from dataclasses import replace
 from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from buyerlens import Boosting, Lookback, TrainingRun
 from buyerlens.jobs import JOBS
 from buyerlens.settings import TRAIN_ONLY
+from buyerlens.sources import workspace
 from buyerlens.statements import sql_statements
 from buyerlens.streaming.current_profiles import profile_writer, read_profiles
 from buyerlens.streaming.ingest import ingest_writers, stream_snapshot_ingest
@@ -209,3 +211,18 @@ class TestRetraining:
         assert (newer.judged_day.day, newer.promoted) == (4, True)
         assert (older.judged_day.day, older.promoted) == (2, False)
         assert older.challenger_roc_auc > older.serving_roc_auc
+
+    def test_a_row_is_not_stored_again_for_each_window(self, spark, tmp_path, monkeypatch):
+        landing = Landing(spark, tmp_path / "landing", SCHEMAS["late_snapshots"])
+        landing.land(rows := shoppers([1, 2, 3, 4]))
+        run, sizes, write = replace(ONE_DAY_RUN, lookback=Lookback(length=3)), [], workspace._stage
+
+        def measured(owner, frame, partition_by):
+            table = write(owner, frame, partition_by)
+            sizes.append(table.count())
+            return table
+
+        monkeypatch.setattr(workspace, "_stage", measured)
+        catch_up(retraining_writer(landing.stream, str(tmp_path), run, days_open=0))
+        assert decision_table(spark, str(tmp_path)).read().where("status = 'trained'").count() == 2
+        assert 0 < max(sizes) <= len(rows)
